@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 8, seed: int = 1) -> Clust
     if clusters > 1:
         # K-means draws per partition. Partitions that depend on the data alone make it repeatable anywhere.
         fixed = shapes.repartition(total // _SHAPES_PER_TASK + 1, "code").sortWithinPartitions("code")
-        centres = KMeans(k=clusters, seed=seed, featuresCol="shape", maxIter=100).fit(fixed).clusterCenters()
+        features = fixed.select(array_to_vector("shape").alias("features"))
+        centres = KMeans(k=clusters, seed=seed, maxIter=100).fit(features).clusterCenters()
     return settle_clusters(shapes, centres, clusters)
 
 

@@ -42,7 +42,7 @@ def summarise_errors(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("calls"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )
     # Naming one array lets the scan tell that there is a payload without reading the other five.
-    answered = responses.where("error IS NULL AND (payload.timestamp IS NOT NULL OR payload IS NOT NULL)")
+    answered = responses.where("error IS NULL AND (array_size(payload.timestamp) > 0 OR payload IS NOT NULL)")
     successes = answered.groupBy("symbol").agg(F.max("fetched_at").alias("succeeded"))
     return (
         join_on_hot_keys(failures, successes, ["symbol"], "left")

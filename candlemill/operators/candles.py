@@ -73,10 +73,11 @@ def running_bars(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
         .withColumn("slot", slot_start("ts", slot_minutes))
         .repartition("code", "slot")
     )
+    # Both uses of the moments share one shuffle as long as they need the same columns and rows. Hence
+    # the close in the low, which it cannot change, and the outer join, which adds no filter.
     slots = moments.groupBy("code", "slot").agg(
         F.min_by("open", "ts").alias("open"),
         F.max("high").alias("high"),
-        # A close is never below the low. Naming it gives both uses of the moments one shared shuffle.
         F.min(F.least("low", "close")).alias("low"),
         F.sum("volume").alias("volume"),
         F.sum("value").alias("value"),
@@ -84,7 +85,7 @@ def running_bars(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
     earlier_slots = Window.partitionBy("code", date_of("slot")).orderBy("slot")
     carried = slots.select("code", "slot", _accumulated(earlier_slots, until=-1).alias("earlier"))
     this_slot = _accumulated(Window.partitionBy("code", "slot").orderBy("ts"), until=0)
-    running = moments.join(carried, ["code", "slot"]).select("code", "ts", "close", "earlier", this_slot.alias("own"))
+    running = moments.withColumn("own", this_slot).join(carried, ["code", "slot"], "left")
     return running.selectExpr(
         "code",
         "ts",

@@ -12,7 +12,7 @@ match. The newest dates can only come from the newest load, so theirs is the lev
 from __future__ import annotations
 
 from collections import deque
-from math import log
+from math import log10
 from statistics import median
 
 import pandas as pd
@@ -32,6 +32,8 @@ _MIN_SEAM_RATIO, _MAX_SEAM_GAP_DAYS, _SEAM_TOLERANCE = 2, 10, 0.06
 _SEAM_PRICE_ENTRIES, _SEAM_VOLUME_ENTRIES = 3, 10
 # Entries after which a level that no bar was on counts as ended.
 _LEVEL_MEMORY = 20
+# A spike is as far-fetched an explanation as a real move of about 25%, in powers of ten.
+_SPIKE_PENALTY = 0.1
 
 
 def level_splits(stocks: DataFrame) -> DataFrame:
@@ -78,9 +80,11 @@ def split_evidence(rows: DataFrame) -> DataFrame:
     )
     spread = _split_ratio(F.expr("highest / lowest"), _MIN_OVERLAP_RATIO, _OVERLAP_TOLERANCE, per_unit=10)
     days = days.withColumns({"seam": _seam(), "overlap": spread})
-    days = days.withColumn("overlap", F.expr(f"if(abs(volume_ratio / overlap - 1) < {_OVERLAP_TOLERANCE}, overlap, NULL)"))
-    support = F.count("overlap").over(Window.partitionBy("code"))
-    overlap = F.when(support >= _MIN_OVERLAP_DAYS, F.col("overlap"))
+    # Once a ratio is established, it also explains days whose volumes are too thin or unfinished to show it.
+    same_value = F.abs(F.expr("volume_ratio / overlap - 1")) < _OVERLAP_TOLERANCE
+    support = F.count_if(same_value).over(Window.partitionBy("code", "overlap"))
+    has_seam = F.count("seam").over(Window.partitionBy("code")) > 0
+    overlap = F.when(support >= F.when(has_seam, 1).otherwise(_MIN_OVERLAP_DAYS), F.col("overlap"))
     return days.select("code", "trade_date", "lowest", "highest", overlap.alias("overlap"), "seam")
 
 
@@ -137,4 +141,10 @@ def _trace_levels(days: pd.DataFrame) -> pd.DataFrame:
 
 
 def _nearest(ratio: float, factors: list[float]) -> float:
-    return min(factors, key=lambda factor: abs(log(ratio / factor)))
+    """The factor that best explains ``ratio``, if need be together with a spike by a power of ten."""
+
+    def miss(factor: float) -> float:
+        decades = log10(ratio / factor)
+        return min(abs(decades), abs(decades - round(decades)) + _SPIKE_PENALTY)
+
+    return min(factors, key=miss)

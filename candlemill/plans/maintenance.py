@@ -28,6 +28,7 @@ QUARANTINE_LAYOUT = Layout("line_id bigint, fetched_at timestamp_ntz, raw_line s
 PROJECTION_LAYOUT = Layout("code string, closes bigint, last_date date, projected_close double", order=("code",))
 # Of the bars that landed lines hold for one code and date, the greatest in this order is current.
 LINE_PRECEDENCE = ("fetched_at", "line_id", "datetime", "position")
+_UNFINISHED_MOVE = "unfinished move"
 
 
 def upsert_answers(table: Table, responses: DataFrame) -> None:
@@ -44,24 +45,24 @@ def top_up(table: Table, responses: DataFrame) -> DataFrame:
     return append_bars(newer_finished_bars(table.read(), responses), table)
 
 
-def expire_bars(table: Table, as_of: date, years: int = HISTORY_YEARS, archive: Table | None = None) -> None:
-    """Remove the bars older than ``years``, after copying them to ``archive`` if there is one.
+def expire_bars(table: Table, archive: Table, as_of: date, years: int = HISTORY_YEARS) -> None:
+    """Move the bars older than ``years`` to ``archive``: first copy them, then remove them.
 
-    Both tables count their moves. An archive that is ahead holds a copy whose removal never happened;
-    it is taken back, so that the move can be made again from what the table holds now.
+    The table notes a copy before the archive shows it, and clears the note as it removes the bars. A
+    note that is left over marks a copy whose removal never happened. That copy is withdrawn, and the
+    move is made again from what the table holds now.
     """
+    if table.note(_UNFINISHED_MOVE):
+        archive.withdraw(table.note(_UNFINISHED_MOVE))
     cutoff = Period.trailing(as_of, years).start
-    moves = table.note("moves", 0)
-    if archive is not None and archive.note("moves", 0) > moves:
-        archive.restore(archive.note("version before move"))
     old_partitions = [first_day for first_day in table.partitions if first_day < cutoff.isoformat()]
     candidates, expired = table.read(old_partitions), F.col("datetime") < midnight(cutoff)
-    if candidates.where(expired).isEmpty():
+    copy = archive.stage(candidates.where(expired))
+    if not copy:
         return
-    if archive is not None:
-        moves += 1
-        archive.append(candidates.where(expired), {"moves": moves, "version before move": archive.version})
-    table.replace(candidates.where(~expired), old_partitions, {"moves": moves})
+    table.publish({}, notes={_UNFINISHED_MOVE: copy})
+    archive.publish(copy)
+    table.replace(candidates.where(~expired), old_partitions, {_UNFINISHED_MOVE: None})
 
 
 def reload_restated(table: Table, responses: DataFrame) -> DataFrame:

@@ -6,3 +6,25 @@ write to scratch space that lasts as long as the application. The dataset itself
 A constant named ``*_SQL`` states the result of the job above it as plain DuckDB SQL, without regard
 to cost. The tests hold each job to its statement.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_HELPER_MODULES = ("common", "sql")
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job by name."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name not in _HELPER_MODULES]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

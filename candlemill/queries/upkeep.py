@@ -87,7 +87,7 @@ def expire_old_bars(
     """Move the bars older than three years to an archive, and count what each code has in both places."""
     out_dir = output_folder(spark, out_dir)
     table, archive = stocked_table(spark, data_dir, out_dir), ensure_table(spark, f"{out_dir}/archive")
-    maintenance.expire_bars(table, as_of, archive=archive)
+    maintenance.expire_bars(table, archive, as_of)
     kept = table.read().groupBy("code").agg(F.expr("count(*) AS kept_rows"), F.expr("min(datetime) AS first_kept"))
     archived = archive.read().groupBy("code").agg(
         F.expr("count(*) AS archived_rows"), F.expr("max(datetime) AS last_archived")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,14 +62,11 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
         self.schema = StructType.fromDDL(layout.schema)
-        shape = [self.schema.simpleString(), layout.dated_by, layout.grain]
-        versions = [name for name in files.list_names(spark, f"{self.path}/versions") if name.endswith(".json")]
-        if versions:
-            self._state = self._load(int(versions[-1].removesuffix(".json")))
-        else:
-            self._store({"version": 0, "shape": shape, "folders": {}, "notes": {}})
-        if self._state["shape"] != shape:
-            raise ValueError(f"{self.path} holds a table of {self._state['shape']}, not of {shape}")
+        self._state = _newest_state(spark, self.path)
+        if self._state is None:
+            self._store({"version": 0, "layout": asdict(layout), "folders": {}, "notes": {}})
+        if _stored_layout(self._state) != layout:
+            raise ValueError(f"{self.path} holds a table of {_stored_layout(self._state)}, not of {layout}")
 
     @property
     def version(self) -> int:
@@ -142,13 +139,15 @@ class Table:
         """Make the next version: this one without the partitions ``dropped``, and with ``staged``."""
         dropped = set(dropped)
         folders = {name: group for name, group in self._state["folders"].items() if name not in dropped}
-        folders |= {name: folders.get(name, []) + group for name, group in staged.items()}
-        all_notes = {**self._state["notes"], **(notes or {})}
-        self._store(self._state | {"version": self.version + 1, "folders": folders, "notes": all_notes})
+        self._advance(folders | {name: folders.get(name, []) + group for name, group in staged.items()}, notes)
 
-    def restore(self, version: int) -> None:
-        """Make the next version a copy of an earlier one, rows and notes."""
-        self._store(self._load(version) | {"version": self.version + 1})
+    def withdraw(self, staged: Folders) -> None:
+        """Make the next version without the folders of an earlier write, whether or not it was published."""
+        left = {
+            name: [folder for folder in group if folder not in staged.get(name, ())]
+            for name, group in self._state["folders"].items()
+        }
+        self._advance({name: group for name, group in left.items() if group})
 
     def unused_folders(self) -> list[str]:
         """The folders that this version doesn't need, for a retention policy to remove."""
@@ -160,22 +159,38 @@ class Table:
             if name.startswith(f"{_PARTITION}=") and f"data/{write}/{name}" not in used
         ]
 
-    def _load(self, version: int) -> dict[str, Any]:
-        return json.loads(files.read_bytes(self.spark, self._version_file(version)))
+    def _advance(self, folders: Folders, notes: Notes | None = None) -> None:
+        all_notes = {**self._state["notes"], **(notes or {})}
+        self._store(self._state | {"version": self.version + 1, "folders": folders, "notes": all_notes})
 
     def _store(self, state: dict[str, Any]) -> None:
-        files.create_file(self.spark, self._version_file(state["version"]), json.dumps(state, indent=1).encode())
+        path = f"{self.path}/versions/{state['version']:010d}.json"
+        files.create_file(self.spark, path, json.dumps(state, indent=1).encode())
         self._state = state
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/versions/{version:010d}.json"
-
 
 def ensure_table(spark: SparkSession, path: str, layout: Layout = BAR_LAYOUT) -> Table:
     """Open the seven-column bar table in ``path``, creating it if absent. Stored rows are left alone."""
     return Table(spark, path, layout)
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Open a table that must exist, with the layout it was created with."""
+    state = _newest_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"there is no table in {path}")
+    return Table(spark, path, _stored_layout(state))
+
+
 def append_bars(bars: DataFrame, table: Table) -> DataFrame:
     """Append every bar, also one that is stored already, and return the appended rows."""
     return table.append(bars)
+
+
+def _newest_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    versions = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
+    return json.loads(files.read_bytes(spark, f"{path}/versions/{versions[-1]}")) if versions else None
+
+
+def _stored_layout(state: dict[str, Any]) -> Layout:
+    return Layout(**state["layout"] | {"order": tuple(state["layout"]["order"])})
