@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -17,10 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.sources.dataset import TABLES
+from candlemill.sources.providers import Client, ProviderError
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
+class Stop(Exception):
+    """Stands for a crash of the job."""
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -41,6 +48,31 @@ def payload(closes: Mapping[str, float | None], **overrides) -> dict:
     return {"timestamp": [tokyo_ms(moment) for moment in closes], **prices, "volume": [100.0] * len(closes), **overrides}
 
 
+def logging_client(folder: Path, answers: Mapping[str, dict | str | list], seconds: float = 0.0) -> Client:
+    """A client that logs its calls. An answer is a payload, an error text, or a list of these by try."""
+    log = folder / "calls.jsonl"
+    log.touch()
+
+    def client(symbol, start, end):
+        began = time.time()
+        answer = answers.get(symbol)
+        if isinstance(answer, list):
+            answer = answer[log.read_text().count(f"[{json.dumps(symbol)},")]
+        time.sleep(seconds)
+        with log.open("a") as lines:
+            lines.write(json.dumps([symbol, str(start), str(end), began, time.time()]) + "\n")
+        if isinstance(answer, str):
+            raise ProviderError(answer)
+        return answer
+
+    return client
+
+
+def logged_calls(folder: Path) -> list[list]:
+    """Symbol, start, end, and the times at which each call of a :func:`logging_client` began and ended."""
+    return [json.loads(line) for line in (folder / "calls.jsonl").read_text().splitlines()]
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
@@ -85,6 +117,12 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
