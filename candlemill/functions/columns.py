@@ -1,4 +1,4 @@
-"""Lets every function take either a column or its name."""
+"""Helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +8,11 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` to select, which later filters then use instead of computing it again.
+
+    Spark copies an expression into every filter that it pushes below it, but never past a generator.
+    """
+    return F.explode(F.array(value))

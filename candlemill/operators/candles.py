@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.numbers import is_non_negative, is_positive
 from candlemill.functions.times import date_of, slot_start
 from candlemill.schemas import BAR_COLUMNS, PRICES
 
 TRADE_COLUMNS = ("code", "ts", "seq", "price", "qty")
+_LAST_PART = 2**63 - 1
 
 
 def is_usable() -> Column:
@@ -60,39 +62,37 @@ def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     return slots.agg(*candle(), F.count("*").alias("trades"), F.expr("sum(price * qty) / sum(qty) AS vwap"))
 
 
-def running_bars(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
+def running_bars(ticks: DataFrame, slot_minutes: int = 15, auction_piece: int = 1_000_000) -> DataFrame:
     """Each code's unfinished daily bar after every moment at which it traded.
 
-    A busy code's day is too large for one window. Running values are computed within slots of the
-    clock and combined with the totals of the day's earlier slots.
+    A busy code's day is too large for one window. Running values are computed within pieces of the
+    day and combined with the totals of its earlier pieces. A piece is a slot of the clock, or a range
+    of trade numbers among the trades at a slot's very start, which is where the auctions lie.
     """
-    moments = (
+    piece = ["slot", "code", "part"]
+    trades = (
         distinct_ticks(ticks)
-        .groupBy("ts", "code")
-        .agg(*candle(), F.expr("sum(price * qty) AS value"))
         .withColumn("slot", slot_start("ts", slot_minutes))
-        .repartition("code", "slot")
+        .withColumn("part", F.expr(f"if(ts = slot, seq DIV {auction_piece}, {_LAST_PART})"))
+        .repartition(*piece)
     )
-    # Both uses of the moments share one shuffle as long as they need the same columns and rows. Hence
-    # the close in the low, which it cannot change, and the outer join, which adds no filter.
-    slots = moments.groupBy("code", "slot").agg(
-        F.min_by("open", "ts").alias("open"),
-        F.max("high").alias("high"),
-        F.min(F.least("low", "close")).alias("low"),
-        F.sum("volume").alias("volume"),
-        F.sum("value").alias("value"),
-    )
-    earlier_slots = Window.partitionBy("code", date_of("slot")).orderBy("slot")
-    carried = slots.select("code", "slot", _accumulated(earlier_slots, until=-1).alias("earlier"))
-    this_slot = _accumulated(Window.partitionBy("code", "slot").orderBy("ts"), until=0)
-    running = moments.withColumn("own", this_slot).join(carried, ["code", "slot"], "left")
-    return running.selectExpr(
+    totals = trades.groupBy(*piece).agg(*candle(), F.expr("sum(price * qty) AS value"), F.min("ts").alias("since"))
+    of_day = Window.partitionBy("code", date_of("slot")).orderBy("slot", "part")
+    earlier = _accumulated(of_day, -1, "open", "high", "low", "volume", "value")
+    carried = totals.select(*piece, earlier.alias("earlier"), F.lead("since").over(of_day).alias("resumes_at"))
+
+    of_piece = Window.partitionBy(*piece).orderBy("ts", "seq", "price")
+    own = _accumulated(of_piece, 0, "price", "price", "price", "qty", F.expr("price * qty"))
+    running = trades.withColumns({"own": own, "next_ts": F.lead("ts").over(of_piece)})
+    # An inner join would add a filter to one side, and the two sides would no longer share their shuffle.
+    moments = running.join(carried, piece, "left").where("coalesce(next_ts, resumes_at) IS DISTINCT FROM ts")
+    return moments.selectExpr(
         "code",
         "ts",
         "coalesce(earlier.open, own.open) AS open",
         "greatest(earlier.high, own.high) AS high",
         "least(earlier.low, own.low) AS low",
-        "close",
+        "price AS close",
         "coalesce(earlier.volume, 0) + own.volume AS volume",
         "(coalesce(earlier.value, 0) + own.value) / (coalesce(earlier.volume, 0) + own.volume) AS vwap",
     )
@@ -139,12 +139,8 @@ def earliest_first() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - datetime AS earliness")
 
 
-def _accumulated(window, until: int) -> Column:
+def _accumulated(window: WindowSpec, until: int, *columns: ColumnOrName) -> Column:
+    """The running open, high, low, volume and value of five ``columns``, up to the row at offset ``until``."""
     frame = window.rowsBetween(Window.unboundedPreceding, until)
-    return F.struct(
-        F.first("open").over(frame).alias("open"),
-        F.max("high").over(frame).alias("high"),
-        F.min("low").over(frame).alias("low"),
-        F.sum("volume").over(frame).alias("volume"),
-        F.sum("value").over(frame).alias("value"),
-    )
+    aggregates = {"open": F.first, "high": F.max, "low": F.min, "volume": F.sum, "value": F.sum}
+    return F.struct(*(aggregates[name](source).over(frame).alias(name) for name, source in zip(aggregates, columns)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.conventions import CLOSING_HOUR, EXCHANGE_ZONE, HISTORY_YEARS, SYMBOL_SUFFIX, Period
+from candlemill.functions.columns import computed_once
 from candlemill.functions.numbers import reals
 from candlemill.functions.payloads import is_sound, payload_defect
 from candlemill.functions.text import to_code, to_symbol
@@ -62,7 +63,7 @@ def unpack_history(responses: DataFrame, tz: str = EXCHANGE_ZONE, strict: bool =
         *others,
         (F.col("index") + 1).alias("position"),
         "timestamp",
-        epoch_ms_to_local("timestamp", tz).alias("datetime"),
+        computed_once(epoch_ms_to_local("timestamp", tz)).alias("datetime"),
         *reals(*VALUES),
     )
 
@@ -115,13 +116,11 @@ def newer_finished_bars(stocks: DataFrame, responses: DataFrame) -> DataFrame:
 def pack_history(bars: DataFrame, tz: str = EXCHANGE_ZONE) -> DataFrame:
     """The inverse of :func:`unpack_history`: per ``symbol``, six parallel arrays in time order.
 
-    A record is by its nature one code's whole history. Identical rows travel as one row and a
-    count, and are repeated only in the finished record.
+    A record is by its nature one code's whole history, so cut the bars to a period first.
     """
-    distinct = bars.select("code", "datetime", *reals(*VALUES)).groupBy(*BAR_COLUMNS).count()
-    packed = distinct.groupBy("code").agg(
-        F.sort_array(F.collect_list(F.struct("datetime", *VALUES, local_to_epoch_ms("datetime", tz).alias("timestamp"), "count"))).alias("bars")
-    )
-    repeated = F.flatten(F.transform("bars", lambda bar: F.array_repeat(bar, bar["count"].cast("int"))))
-    records = packed.select(to_symbol("code").alias("symbol"), repeated.alias("bars"))
-    return records.select("symbol", *(F.col(f"bars.{name}").alias(name) for name in PAYLOAD_ARRAYS))
+    rows = bars.select("code", "datetime", *reals(*VALUES), local_to_epoch_ms("datetime", tz).alias("timestamp"))
+    # Collecting before the shuffle would save no bytes, and would sort every row a second time.
+    codes = rows.repartition("code").groupBy("code")
+    records = codes.agg(F.sort_array(F.collect_list(F.struct("datetime", *VALUES, "timestamp"))).alias("bars"))
+    arrays = [F.col(f"bars.{name}").alias(name) for name in PAYLOAD_ARRAYS]
+    return records.select(to_symbol("code").alias("symbol"), *arrays)

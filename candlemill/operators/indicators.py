@@ -37,15 +37,16 @@ def with_moving_averages(
     stocks: DataFrame, lengths: tuple[int, ...] = (5, 25, 75), band_length: int = 25, band_width: float = 2.0
 ) -> DataFrame:
     """Each close with its moving averages and a band of ``band_width`` deviations around one of them."""
-    place = F.row_number().over(in_date_order())
-
-    def over_last(length: int, aggregate: Column) -> Column:
-        return F.when(place >= length, aggregate.over(last_entries(length)))
-
-    middle = over_last(band_length, F.avg("close"))
-    reach = band_width * over_last(band_length, F.stddev_pop("close"))
-    averages = {f"average_{length}": over_last(length, F.avg("close")) for length in lengths}
-    return daily_closes(stocks).withColumns(averages | {"upper_band": middle + reach, "lower_band": middle - reach})
+    series = _with_moving_moments(daily_closes(stocks), {*lengths, band_length})
+    middle, reach = F.col(f"average_{band_length}"), band_width * F.sqrt(f"variance_{band_length}")
+    return series.select(
+        "code",
+        "trade_date",
+        "close",
+        *(f"average_{length}" for length in lengths),
+        (middle + reach).alias("upper_band"),
+        (middle - reach).alias("lower_band"),
+    )
 
 
 def exponential_indicators(stocks: DataFrame) -> DataFrame:
@@ -108,6 +109,30 @@ def record_closes(stocks: DataFrame, days: int = 364) -> DataFrame:
     )
 
 
+def _with_moving_moments(series: DataFrame, lengths: set[int]) -> DataFrame:
+    """Add ``average_<n>`` and ``variance_<n>`` of the last n closes, null until there are that many.
+
+    Spark adds up a sliding frame anew for every row. A length that is a multiple of a shorter one is
+    therefore pooled from a few of its results, which unlike a running total loses no precision.
+    """
+    order = in_date_order()
+    for length in sorted(lengths):
+        part = max((shorter for shorter in lengths if shorter < length and length % shorter == 0), default=None)
+        if part is None:
+            full = F.row_number().over(order) >= length
+            average = F.when(full, F.avg("close").over(last_entries(length)))
+            variance = F.when(full, F.var_pop("close").over(last_entries(length)))
+        else:
+            offsets = range(0, length, part)
+            means = {f"mean_{back}_back": F.lag(f"average_{part}", back).over(order) for back in offsets}
+            within = sum(F.lag(f"variance_{part}", back).over(order) for back in offsets)
+            series = series.withColumns(means | {"within": within})
+            average = sum(map(F.col, means)) / len(means)
+            variance = (F.col("within") + sum((F.col(mean) - average) ** 2 for mean in means)) / len(means)
+        series = series.withColumns({f"average_{length}": average, f"variance_{length}": variance})
+    return series
+
+
 def _extremes(frame: WindowSpec, among: str = "true") -> Column:
     """The highest and the lowest entry of a frame, each the latest of its close."""
 

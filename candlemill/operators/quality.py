@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import is_finite, reals
+from candlemill.functions.columns import computed_once
+from candlemill.functions.numbers import is_finite, is_positive, reals
 from candlemill.functions.rules import broken_rules
 from candlemill.functions.times import date_of
 from candlemill.operators.candles import earliest_first, trade_order, usable_ticks
 from candlemill.operators.series import daily_closes, entries_so_far, in_date_order
 from candlemill.operators.skew import join_on_hot_keys
-from candlemill.schemas import BAR_COLUMNS, PRICES, VALUES
+from candlemill.schemas import BAR_COLUMNS, VALUES
+
+# Each rule's name, and the condition under which a bar breaks it.
+BAR_RULES = {
+    "missing_value": "open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL",
+    "nonpositive_price": "least(open, high, low, close) <= 0",
+    "negative_volume": "volume < 0",
+    "high_below_low": "high < low",
+    "outside_range": "greatest(open, close) > high OR least(open, close) < low",
+    "closed_day": "opens_at IS NULL",
+    "unfinished": "datetime > opens_at AND datetime < closes_at",
+}
 
 
 def with_broken_rules(stocks: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Add ``rules``, the names of the rules that each bar breaks, or null for a clean bar."""
     hours = F.broadcast(trading_days.select("trade_date", "opens_at", "closes_at"))
     dated = stocks.withColumn("trade_date", date_of("datetime")).join(hours, "trade_date", "left")
-    known = {name: F.when(is_finite(name), F.col(name)) for name in VALUES}
-    body_top, body_bottom = F.greatest(known["open"], known["close"]), F.least(known["open"], known["close"])
-    violations = {
-        "missing_value": reduce(or_, map(F.isnull, known.values())),
-        "nonpositive_price": F.least(*(known[name] for name in PRICES)) <= 0,
-        "negative_volume": known["volume"] < 0,
-        "high_below_low": known["high"] < known["low"],
-        "outside_range": (body_top > known["high"]) | (body_bottom < known["low"]),
-        "closed_day": F.isnull("opens_at"),
-        "unfinished": F.expr("datetime > opens_at AND datetime < closes_at"),
-    }
-    return dated.select(*stocks.columns, broken_rules(violations).alias("rules"))
+    # The rules see a missing value as null, so that it takes no part in their comparisons.
+    known = [F.when(is_finite(name), F.col(name)).alias(name) for name in VALUES]
+    bars = dated.select(F.struct(*stocks.columns).alias("stored"), "datetime", "opens_at", "closes_at", *known)
+    rules = broken_rules({name: F.expr(violated) for name, violated in BAR_RULES.items()})
+    return bars.select("stored.*", computed_once(rules).alias("rules"))
 
 
 def surviving_bars(stocks: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def reconcile(ticks: DataFrame, stocks: DataFrame, agreement: tuple[float, float
     trades = usable_ticks(ticks).withColumn("trade_date", date_of("ts"))
     # The two sets of dates are bounded by the calendar. They cut both sides before their shuffles.
     feed_dates = F.broadcast(trades.select("trade_date").distinct())
-    bars = stocks.where(is_finite("close") & (F.col("close") > 0)).withColumn("trade_date", date_of("datetime"))
+    bars = stocks.where(is_positive("close")).withColumn("trade_date", date_of("datetime"))
     bars = bars.join(feed_dates, "trade_date", "left_semi")
     trades = trades.join(F.broadcast(bars.select("trade_date").distinct()), "trade_date", "left_semi")
     last_prices = trades.groupBy("code", "trade_date").agg(F.max(trade_order())["price"].alias("last_price"))

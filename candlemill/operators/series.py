@@ -70,7 +70,8 @@ def plausible_returns(stocks: DataFrame) -> DataFrame:
 def pack_series(series: DataFrame, value: str) -> DataFrame:
     """One row per code, with parallel arrays of ``days`` since 1970 and ``values``, in date order."""
     entry = F.struct(F.unix_date("trade_date").alias("day"), F.col(value).alias("value"))
-    packed = series.groupBy("code").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    # Collecting before the shuffle would save no bytes, and would sort every row a second time.
+    packed = series.repartition("code").groupBy("code").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return packed.selectExpr("code", "entries.day AS days", "entries.value AS `values`")
 
 

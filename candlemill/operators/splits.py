@@ -12,7 +12,7 @@ match. The newest dates can only come from the newest load, so theirs is the lev
 from __future__ import annotations
 
 from collections import deque
-from math import log10
+from math import log, log10
 from statistics import median
 
 import pandas as pd
@@ -25,6 +25,7 @@ from candlemill.operators.series import in_date_order
 from candlemill.operators.skew import join_on_hot_keys
 from candlemill.schemas import PRICES
 from candlemill.session import ship_library
+from candlemill.sources.files import materialize
 
 _MIN_OVERLAP_RATIO, _MIN_OVERLAP_DAYS, _OVERLAP_TOLERANCE = 1.1, 3, 0.02
 _MIN_SEAM_RATIO, _MAX_SEAM_GAP_DAYS, _SEAM_TOLERANCE = 2, 10, 0.06
@@ -44,13 +45,12 @@ def level_splits(stocks: DataFrame) -> DataFrame:
     ship_library(stocks.sparkSession)
     price = F.coalesce(*(F.when(is_positive(name), F.col(name)) for name in reversed(PRICES)))
     rows = stocks.withColumns({"trade_date": date_of("datetime"), "price": price})
-    evident = F.max(F.expr("overlap IS NOT NULL OR seam IS NOT NULL")).over(Window.partitionBy("code"))
-    split = split_evidence(rows).withColumn("evident", evident).where("evident")
+    split = _codes_with(_evidence(_suspect_days(rows)), F.expr("overlap IS NOT NULL OR seam IS NOT NULL"))
     levels = split.groupBy("code").applyInPandas(
         _trace_levels, "code string, trade_date date, level double, factors array<double>"
     )
     nearest = "array_min(transform(factors, f -> struct(abs(ln(price / f / level)) AS miss, f AS factor))).factor"
-    placed = join_on_hot_keys(rows, levels, ["code", "trade_date"], "left")
+    placed = join_on_hot_keys(rows, materialize(levels, "levels"), ["code", "trade_date"], "left")
     return placed.withColumn("split_factor", F.expr(f"if(price * level IS NULL, 1D, {nearest})")).selectExpr(
         "code",
         "datetime",
@@ -60,11 +60,8 @@ def level_splits(stocks: DataFrame) -> DataFrame:
     )
 
 
-def split_evidence(rows: DataFrame) -> DataFrame:
-    """Per code and date, the ``lowest`` and ``highest`` stored ``price`` and any sign of a split.
-
-    ``overlap`` is the ratio between the two, and ``seam`` that of this date's price to the next one's.
-    """
+def _suspect_days(rows: DataFrame) -> DataFrame:
+    """Each date's ``lowest`` and ``highest`` stored price, for the few codes that are worth a closer look."""
     days = (
         rows.where("price IS NOT NULL")
         .groupBy("code", "trade_date")
@@ -78,6 +75,19 @@ def split_evidence(rows: DataFrame) -> DataFrame:
             "try_divide(low.volume, high.volume) AS volume_ratio",
         )
     )
+    two_levels = F.expr("least(highest / lowest, volume_ratio)") > _MIN_OVERLAP_RATIO * (1 - 2 * _OVERLAP_TOLERANCE)
+    jump, wide_jump = (F.abs(F.log(_fall_over(entries))) for entries in (1, _SEAM_PRICE_ENTRIES))
+    return _codes_with(days, two_levels | (F.least(jump, wide_jump) > log(_MIN_SEAM_RATIO) / 2))
+
+
+def _codes_with(days: DataFrame, condition: Column) -> DataFrame:
+    """All days of the codes that meet ``condition`` on at least one."""
+    marked = days.withColumn("met", condition).withColumn("met", F.max("met").over(Window.partitionBy("code")))
+    return marked.where("met").drop("met")
+
+
+def _evidence(days: DataFrame) -> DataFrame:
+    """Any sign of a split: the ``overlap`` ratio within a date, and the ``seam`` ratio to the next one."""
     spread = _split_ratio(F.expr("highest / lowest"), _MIN_OVERLAP_RATIO, _OVERLAP_TOLERANCE, per_unit=10)
     days = days.withColumns({"seam": _seam(), "overlap": spread})
     # Once a ratio is established, it also explains days whose volumes are too thin or unfinished to show it.
@@ -90,9 +100,8 @@ def split_evidence(rows: DataFrame) -> DataFrame:
 
 def _seam() -> Column:
     order = in_date_order()
-    jump = F.col("lowest") / F.lead("lowest").over(order)
+    jump, wide_jump = _fall_over(1), _fall_over(_SEAM_PRICE_ENTRIES)
     ratio = _split_ratio(F.greatest(jump, 1 / jump), _MIN_SEAM_RATIO, _SEAM_TOLERANCE, per_unit=1)
-    wide_jump = F.lag("lowest", _SEAM_PRICE_ENTRIES - 1).over(order) / F.lead("lowest", _SEAM_PRICE_ENTRIES).over(order)
     before = F.avg("log_volume").over(order.rowsBetween(1 - _SEAM_VOLUME_ENTRIES, 0))
     after = F.avg("log_volume").over(order.rowsBetween(1, _SEAM_VOLUME_ENTRIES))
     adjacent = F.datediff(F.lead("trade_date").over(order), "trade_date") <= _MAX_SEAM_GAP_DAYS
@@ -101,6 +110,11 @@ def _seam() -> Column:
     return F.when(adjacent & lasts & volume_answers, F.when(jump > 1, ratio).otherwise(1 / ratio))
 
 
+def _fall_over(entries: int) -> Column:
+    """The price ``entries`` before the end of this date over the price ``entries`` after it."""
+    return F.lag("lowest", entries - 1).over(in_date_order()) / F.lead("lowest", entries).over(in_date_order())
+
+
 def _split_ratio(observed: Column, least: float, tolerance: float, per_unit: int) -> Column:
     """The ratio at which a company would split, if one is within ``tolerance`` of ``observed``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.functions.columns import computed_once
 from candlemill.functions.payloads import is_sound, payload_defect
 
 _ENVELOPE = "symbol variant, error variant"
@@ -29,7 +30,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         payload_defect("answer.payload"),
         F.when(~F.schema_of_variant("answer.error").isin("STRING", "VOID"), "error_not_text"),
     )
-    return _with_answer(lines, answer).select(
+    return lines.withColumn("answer", computed_once(answer)).select(
         *lines.columns, symbol.alias("symbol"), "answer.payload", error.alias("error"), reason.alias("reason")
     )
 
@@ -46,7 +47,7 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def failed_calls(lines: DataFrame) -> DataFrame:
     """``fetched_at``, ``symbol`` and ``error`` of the lines that report a failure. Payloads are skipped."""
-    calls = _with_answer(lines, _parse_object("raw_line", _ENVELOPE))
+    calls = lines.withColumn("answer", computed_once(_parse_object("raw_line", _ENVELOPE)))
     return calls.select(
         "fetched_at", _text("answer.symbol").alias("symbol"), _text("answer.error").alias("error")
     ).dropna(subset=["symbol", "error"])
@@ -69,10 +70,5 @@ def _parse_object(line: str, fields: str) -> Column:
     return F.transform(F.array(parsed), if_intact)[0]
 
 
-def _with_answer(lines: DataFrame, answer: Column) -> DataFrame:
-    # Filters cannot be pushed through a generator, so each line is parsed once and not once per use.
-    return lines.select("*", F.explode(F.array(answer)).alias("answer"))
-
-
 def _text(variant: str) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", F.col(variant).cast("string"))

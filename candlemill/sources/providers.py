@@ -112,15 +112,14 @@ class ReplayProvider:
 
     def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         limits = self.limits or CallLimits(requests.sparkSession.sparkContext.defaultParallelism)
-        # The recording is chosen on narrow columns, so that only one payload per symbol is moved.
-        recorded = self.responses.select("symbol", "fetched_at", "response_id")
+        recorded = self.responses
         if self.in_order:
             turn = F.row_number().over(Window.partitionBy("symbol").orderBy("fetched_at", "response_id"))
             recorded = recorded.withColumn("turn", turn).where(F.col("turn") <= attempt)
-        newest = F.max(F.struct("fetched_at", "response_id"))["response_id"]
-        chosen = recorded.groupBy("symbol").agg(newest.alias("response_id"))
-        known = requests.join(chosen, "symbol").join(self.responses.drop("symbol"), "response_id")
-        prepared = known.unionByName(requests.join(chosen, "symbol", "left_anti"), allowMissingColumns=True)
+        newest = F.max_by(F.struct("response_id", "fetched_at", "payload", "error"), F.struct("fetched_at", "response_id"))
+        chosen = recorded.groupBy("symbol").agg(newest.alias("answer")).select("symbol", "answer.*")
+        # Payloads are many times their size on disk, by which Spark would judge them fit to broadcast.
+        prepared = requests.join(chosen.hint("merge"), "symbol", "left")
         arguments = ("symbol", "from_date", "to_date", "payload", "error")
         calls = _call_each(prepared, _replay, limits, arguments, carried=("response_id", "fetched_at"))
         return calls.select("response_id", "symbol", "fetched_at", "payload", "error")
@@ -160,7 +159,8 @@ def _call_each(
     ship_library(spark)
     types = dict(requests.dtypes)
     schema = ", ".join([_CALLS, *(f"{name} {types[name]}" for name in carried)])
-    lanes = requests.select(*arguments, *carried).repartition(limits.simultaneous, "symbol")
+    # Spark would drop a shuffle by the symbol itself after a join on it, and then merge the small lanes.
+    lanes = requests.select(*arguments, *carried).repartition(limits.simultaneous, F.xxhash64("symbol"))
     return lanes.mapInArrow(partial(_make_calls, client, limits, arguments, carried), schema)
 
 

@@ -24,6 +24,8 @@ Folders = dict[str, list[str]]
 Notes = Mapping[str, Any]
 
 _PARTITION = "part"
+# What Spark calls the partition of the rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,11 @@ class Layout:
         return Layout(f"{self.schema}, {fields}", self.dated_by, self.grain, self.order)
 
     def partition(self) -> Column:
-        """The name of a row's partition: the first date of its day, week, month, quarter or year."""
+        """A row's partition: the first date of its day, week, month, quarter or year."""
         if self.dated_by is None:
             return F.lit("all")
         day = F.col(self.dated_by).cast("date")
-        first = day if self.grain == "day" else F.trunc(day, self.grain)
-        return F.coalesce(first.cast("string"), F.lit("undated"))
+        return day if self.grain == "day" else F.trunc(day, self.grain)
 
 
 # A nightly change touches the newest and the oldest month, and a look-up skips pages by code.
@@ -93,7 +94,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong; at most one per date."""
-        return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
+        distinct = rows.select(self.layout.partition().alias(_PARTITION)).distinct()
+        return sorted(name or _UNDATED for (name,) in distinct.select(F.col(_PARTITION).cast("string")).collect())
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows`` without touching stored files, and return them as stored."""
