@@ -1,4 +1,4 @@
-"""Codes, symbols and market names. Text is compared exactly: never trimmed, folded or normalised."""
+"""Codes, symbols and market names. Text is compared exactly; only :func:`tidy_code` trims or folds it."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -12,6 +12,11 @@ from candlemill.functions.columns import ColumnOrName, column
 
 Words = Iterable[str | None] | Column
 
+# The printable ASCII characters, and their full-width forms as a Japanese keyboard types them.
+_NARROW = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+_PADDING = " \t\r\n\u3000'\""
+
 
 def contains_any(text: ColumnOrName, words: Words) -> Column:
     """Whether any of ``words``, a list or an array column, is a literal substring of ``text``.
@@ -41,3 +46,9 @@ def to_code(symbol: ColumnOrName, suffix: str = SYMBOL_SUFFIX) -> Column:
     """The symbol without its final ``suffix``; null for a symbol of another exchange."""
     symbol = column(symbol)
     return F.when(symbol.endswith(suffix), F.left(symbol, F.length(symbol) - len(suffix)))
+
+
+def tidy_code(typed: ColumnOrName, suffix: str = SYMBOL_SUFFIX) -> Column:
+    """The code that a user probably meant: in narrow capitals, without padding, quotes or ``suffix``."""
+    bare = F.upper(F.btrim(F.translate(typed, _FULL_WIDTH, _NARROW), F.lit(_PADDING)))
+    return F.coalesce(to_code(bare, suffix), bare)

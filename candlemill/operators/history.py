@@ -13,7 +13,7 @@ from candlemill.functions.numbers import reals
 from candlemill.functions.payloads import is_sound, payload_defect
 from candlemill.functions.text import to_code, to_symbol
 from candlemill.functions.times import date_of, epoch_ms_to_local, local_to_epoch_ms
-from candlemill.operators.skew import join_on_hot_keys, repeat_rows
+from candlemill.operators.skew import count_copies, join_on_hot_keys, repeat_rows
 from candlemill.schemas import BAR_COLUMNS, PAYLOAD_ARRAYS, VALUES
 
 
@@ -40,8 +40,8 @@ def attach_history(universe: DataFrame, responses: DataFrame) -> DataFrame:
     A code listed twice gets its history twice. Repeats are counted before the join and spread over
     tasks after it, so a code that fills the listing doesn't fill one task.
     """
-    listed = universe.groupBy("code", "symbol").agg(F.count("*").alias("copies"))
-    return repeat_rows(listed.join(responses.select("symbol", "payload"), "symbol")).select("code", "symbol", "payload")
+    answered = count_copies(universe.select("code", "symbol")).join(responses.select("symbol", "payload"), "symbol")
+    return repeat_rows(answered, ["symbol"]).select("code", "symbol", "payload")
 
 
 def unpack_history(responses: DataFrame, tz: str = EXCHANGE_ZONE, strict: bool = False) -> DataFrame:
@@ -104,12 +104,16 @@ def latest_per_day(bars: DataFrame, *precedence: str) -> DataFrame:
     return days.agg(F.max(F.struct(*columns)).alias("bar")).select("code", "trade_date", "bar.*")
 
 
+def finished_bars(bars: DataFrame) -> DataFrame:
+    """The bars that were fetched at or after the close of their own date."""
+    return bars.where(f"fetched_at >= CAST(DATE(datetime) AS TIMESTAMP_NTZ) + INTERVAL {CLOSING_HOUR} HOURS")
+
+
 def newer_finished_bars(stocks: DataFrame, responses: DataFrame) -> DataFrame:
-    """One bar for each date after a code's last stored date, among those fetched after the close."""
+    """The most recently fetched finished bar of each date after a code's last stored date."""
     stored = stocks.groupBy("code").agg(date_of(F.max("datetime")).alias("last_stored"))
     answers = join_on_hot_keys(with_codes(responses).drop("error"), stored, ["code"], "left")
-    finished = F.expr(f"fetched_at >= CAST(DATE(datetime) AS TIMESTAMP_NTZ) + INTERVAL {CLOSING_HOUR} HOURS")
-    bars = unpack_history(answers).where("last_stored IS NULL OR DATE(datetime) > last_stored").where(finished)
+    bars = finished_bars(unpack_history(answers).where("last_stored IS NULL OR DATE(datetime) > last_stored"))
     return to_stock_rows(latest_per_day(bars, "fetched_at", "response_id", "datetime", "position"))
 
 

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.text import tidy_code
 from candlemill.functions.times import date_of
-from candlemill.operators.skew import join_on_hot_keys, repeat_rows
+from candlemill.operators.skew import count_copies, join_on_hot_keys, repeat_rows
 from candlemill.schemas import BAR_COLUMNS, VALUES
 
 Codes = Iterable[str] | DataFrame
@@ -22,8 +23,12 @@ def select_codes(stocks: DataFrame, codes: Codes) -> DataFrame:
 
 
 def price_history(stocks: DataFrame, codes: Codes) -> DataFrame:
-    """The stored bars of ``codes`` by code and time."""
-    return select_codes(stocks, codes).orderBy("code", "datetime")
+    """The stored bars of ``codes`` by code and time.
+
+    A sort cannot part equal rows, so these are sorted as a count and repeated afterwards.
+    """
+    counted = count_copies(select_codes(stocks, codes).select(*BAR_COLUMNS))
+    return repeat_rows(counted, BAR_COLUMNS, in_order=True).drop("copy_no")
 
 
 def number_bars(bars: DataFrame) -> DataFrame:
@@ -32,14 +37,14 @@ def number_bars(bars: DataFrame) -> DataFrame:
     Identical rows are counted first, rows are ranked within their day, and each day starts where
     the earlier ones ended. No task therefore sorts the whole of one code.
     """
-    dated = bars.withColumn("day", date_of("datetime"))
+    dated = bars.select(*BAR_COLUMNS, date_of("datetime").alias("day"))
     days = dated.groupBy("code", "day").agg(F.count("*").alias("size"))
     earlier_days = F.sum("size").over(Window.partitionBy("code").orderBy("day")) - F.col("size")
-    distinct = dated.groupBy("day", *BAR_COLUMNS).agg(F.count("*").alias("copies"))
-    placed = distinct.join(days.select("code", "day", earlier_days.alias("before")), ["code", "day"])
+    placed = count_copies(dated).join(days.select("code", "day", earlier_days.alias("before")), ["code", "day"])
     same_day = Window.partitionBy("code", "day").orderBy("datetime", *VALUES).rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("before", F.col("before") + F.sum("copies").over(same_day) - F.col("copies"))
-    return repeat_rows(placed.drop("day")).selectExpr("code", "INT(before + copy_no) AS bar_no", "datetime", *VALUES)
+    numbered = repeat_rows(placed, ["code", "before"])
+    return numbered.selectExpr("code", "INT(before + copy_no) AS bar_no", "datetime", *VALUES)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -51,3 +56,17 @@ def latest_requests(requests: DataFrame) -> DataFrame:
     """The chart requests of the latest date on which there were any."""
     last_midnight = requests.agg(date_of(F.max("requested_at")).cast("timestamp_ntz")).scalar()
     return requests.where(F.col("requested_at") >= last_midnight)
+
+
+def resolve_codes(requests: DataFrame, stocks: DataFrame) -> DataFrame:
+    """For each text that users typed as a code, its number of requests and the stored code it stands for.
+
+    ``status`` is ``exact``, ``tidied`` if only the tidied text is stored, or ``unknown``.
+    """
+    typed = distinct_requests(requests).groupBy(F.col("code").alias("typed")).agg(F.count("*").alias("requests"))
+    readings = typed.withColumn("code", F.explode(F.array_distinct(F.array("typed", tidy_code("typed")))))
+    stored = stocks.select("code").distinct().withColumn("stored", F.col("code"))
+    best = F.coalesce(F.expr("max(stored) FILTER (WHERE stored = typed)"), F.max("stored"))
+    resolved = join_on_hot_keys(readings, stored, ["code"], "left").groupBy("typed", "requests").agg(best.alias("code"))
+    status = F.when(F.isnull("code"), "unknown").when(F.expr("code = typed"), "exact").otherwise("tidied")
+    return resolved.withColumn("status", status)

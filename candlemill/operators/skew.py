@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_SMALLEST_PIECE = 16
 _BUCKETS_PER_DOUBLING = 4096
 
 
@@ -20,16 +21,22 @@ def join_on_hot_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], h
     return rows.select("*", key_hash).join(per_key.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
-    """Undo a count: each row ``copies`` times, with ``copy_no`` from 1 in place of the count.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``. However many there are, they travel as one."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    A row with n copies is cut into about √n pieces that are expanded in different tasks.
+
+def repeat_rows(counted: DataFrame, keys: Sequence[str], in_order: bool = False) -> DataFrame:
+    """Undo :func:`count_copies`: each row as often as it was counted, with ``copy_no`` from 1.
+
+    A row with n copies is cut into about √n pieces, which are spread over tasks, or sorted if
+    ``in_order``, by ``keys`` and piece before they are expanded.
     """
-    spread = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith(("array", "struct"))), "_first")
-    sized = rows.withColumn("_size", F.greatest(F.ceil(F.sqrt(copies)), F.lit(16)))
-    pieces = sized.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, "_size"))).repartition(spread)
-    numbers = F.sequence("_first", F.least(F.col("_first") + F.col("_size") - 1, copies))
-    return pieces.withColumn("copy_no", F.explode(numbers)).drop(copies, "_size", "_first")
+    sized = counted.withColumn("_size", F.greatest(F.ceil(F.sqrt("copies")), F.lit(_SMALLEST_PIECE)))
+    pieces = sized.withColumn("_first", F.expr("explode(sequence(1, copies, _size))"))
+    pieces = pieces.orderBy(*keys, "_first") if in_order else pieces.repartition(*keys, "_first")
+    copies = pieces.withColumn("copy_no", F.expr("explode(sequence(_first, least(_first + _size - 1, copies)))"))
+    return copies.drop("copies", "_size", "_first")
 
 
 def weighted_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:

@@ -17,7 +17,7 @@ def write_deduplicated(stocks: DataFrame, run_dir: str) -> DataFrame:
     Rows that disagreed with their survivor go to ``discarded``.
     """
     table = ensure_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("copies bigint, versions bigint"))
-    survivors = table.replace(surviving_bars(stocks))
+    survivors = table.replace(surviving_bars(stocks)).read()
     save(discarded_bars(stocks, survivors), f"{run_dir}/discarded")
     return survivors
 
@@ -36,4 +36,4 @@ def write_levelled(stocks: DataFrame, run_dir: str) -> DataFrame:
     Each row keeps its ``split_factor``, so the repair can be checked and undone.
     """
     table = ensure_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("split_factor double"))
-    return table.replace(level_splits(stocks))
+    return table.replace(level_splits(stocks)).read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.times import date_of
@@ -26,9 +27,8 @@ def apply_trade_messages(messages: DataFrame, trading_days: DataFrame, folder: s
     spark = messages.sparkSession
     bars, trades = Table(spark, f"{folder}/bars", _BARS), Table(spark, f"{folder}/trades", _TRADES)
     arriving = messages.where("code IS NOT NULL").select(*trades.schema.names)
-    superseded = trades.read().join(arriving.select("seq", "code").distinct(), ["seq", "code"], "left_semi")
-    affected = arriving.unionByName(superseded).select("code", date_of("ts").alias("trade_date")).distinct()
-    affected = materialize(affected, "affected")
+    involved = arriving.unionByName(_stored_versions(trades, arriving)) if trades.partitions else arriving
+    affected = materialize(involved.select("code", date_of("ts").alias("trade_date")).distinct(), "affected")
 
     days = trades.partitions_of(affected.withColumnRenamed("trade_date", "ts"))
     staged = trades.stage(final_messages(trades.read(days).union(arriving)))
@@ -40,3 +40,10 @@ def apply_trade_messages(messages: DataFrame, trading_days: DataFrame, folder: s
     bars.replace(bars.read(months).join(affected, _BAR_KEY, "left_anti").unionByName(rebuilt), months)
     trades.publish(staged, days)
     return bars
+
+
+def _stored_versions(trades: Table, arriving: DataFrame) -> DataFrame:
+    """The stored messages of the arriving trades. Their range of numbers lets the scan skip older days."""
+    lowest, highest = arriving.agg(F.min("seq"), F.max("seq")).first()
+    nearby = trades.read().where(F.col("seq").between(lowest, highest))
+    return nearby.join(arriving.select("seq", "code").distinct(), ["seq", "code"], "left_semi")

@@ -74,11 +74,11 @@ def load_histories(
     years: int = HISTORY_YEARS,
     tz: str = EXCHANGE_ZONE,
     notes: Notes | None = None,
-) -> DataFrame:
-    """Fetch the universe's histories and return the appended bars. Writes ``answers`` and ``errors``."""
+) -> None:
+    """Fetch the universe's histories and append their bars. Writes ``answers`` and ``errors``."""
     answers = land_answers(universe, provider, f"{run_dir}/answers", as_of, years)
     save(answer_problems(answers), f"{run_dir}/errors")
-    return table.append(bars_to_load(universe, answers, as_of, years, tz), notes)
+    append_bars(bars_to_load(universe, answers, as_of, years, tz), table, notes)
 
 
 def resume_load(
@@ -137,7 +137,7 @@ def load_json_lines(lines: DataFrame, table: Table, run_dir: str) -> DataFrame:
     save(malformed_lines(parsed), f"{run_dir}/quarantine")
     good = parsed.where("reason IS NULL")
     save(good.where("error IS NOT NULL").select("line_id", "fetched_at", "symbol", "error"), f"{run_dir}/errors")
-    return append_bars(unpack_history(with_codes(good).select("line_id", "code", "payload")), table)
+    return table.scan(append_bars(unpack_history(with_codes(good)), table))
 
 
 def parse_lines_once(lines: DataFrame) -> DataFrame:
@@ -150,10 +150,10 @@ def load_trades(ticks: DataFrame, table: Table, run_dir: str, as_of: date, years
     """Append and return the daily bars of raw trades. Writes ``tick_counts``, taken in the same pass."""
     counts = Observation()
     observed = ticks.observe(counts, F.count("*").alias("ticks"), F.count_if(is_usable()).alias("usable"))
-    bars = append_bars(lookback(daily_bars(observed), as_of, years), table)
+    appended = append_bars(lookback(daily_bars(observed), as_of, years), table)
     total, usable = counts.get["ticks"], counts.get["usable"]
     save(table.spark.sql(f"SELECT {total}L AS ticks, {total - usable}L AS unusable"), f"{run_dir}/tick_counts")
-    return bars
+    return table.scan(appended)
 
 
 def import_legacy(legacy: DataFrame, table: Table, run_dir: str, tz: str = EXCHANGE_ZONE) -> DataFrame:

@@ -31,18 +31,25 @@ LINE_PRECEDENCE = ("fetched_at", "line_id", "datetime", "position")
 _UNFINISHED_MOVE = "unfinished move"
 
 
-def upsert_answers(table: Table, responses: DataFrame) -> None:
-    """Merge each code's newest sound answer into the table by date, instead of appending it again.
+def upsert_bars(table: Table, bars: DataFrame) -> DataFrame:
+    """Put ``bars``, one per code and ``trade_date``, in the place of all stored rows of their days.
 
-    A table that has an ``origin`` column records what the merge did with each row.
+    Returns them as merged. A table that has an ``origin`` column records what happened to each row.
     """
-    incoming = latest_per_day(unpack_history(newest_sound_payloads(responses)), "datetime", "position")
-    table.merge(incoming, overlay_bars)
+    incoming = materialize(bars, "incoming")
+    touched = table.partitions_of(incoming)
+    table.replace(overlay_bars(table.read(touched), incoming), touched)
+    return to_stock_rows(incoming)
+
+
+def upsert_answers(table: Table, responses: DataFrame) -> None:
+    """Merge each code's newest sound answer into the table by date, instead of appending it again."""
+    upsert_bars(table, latest_per_day(unpack_history(newest_sound_payloads(responses)), "datetime", "position"))
 
 
 def top_up(table: Table, responses: DataFrame) -> DataFrame:
     """Append and return the finished bars that are newer than what each code has."""
-    return append_bars(newer_finished_bars(table.read(), responses), table)
+    return table.scan(append_bars(newer_finished_bars(table.read(), responses), table))
 
 
 def expire_bars(table: Table, archive: Table, as_of: date, years: int = HISTORY_YEARS) -> None:
@@ -84,7 +91,8 @@ def refresh_nightly(
 ) -> DataFrame:
     """Merge the lines fetched up to ``as_of``, cut the table to its period and project every stock.
 
-    The tables ``quarantine`` and ``projection`` in ``out_dir`` are replaced by each run.
+    The cut also takes bars dated after ``as_of``. The tables ``quarantine`` and ``projection`` in
+    ``out_dir`` are replaced by each run.
     """
     require_days_ahead(days)
     parsed = parse_lines_once(lines.where(up_to("fetched_at", as_of)))
@@ -97,7 +105,7 @@ def refresh_nightly(
     table.replace(overlay_bars(table.read(touched).where(period.covers("datetime")), incoming), touched)
 
     trends = fit_trends(table.read()).withColumn("projected_close", trend_on(F.lit(as_of + timedelta(days))))
-    return Table(table.spark, f"{out_dir}/projection", PROJECTION_LAYOUT).replace(trends)
+    return Table(table.spark, f"{out_dir}/projection", PROJECTION_LAYOUT).replace(trends).read()
 
 
 def current_bars(parsed: DataFrame) -> DataFrame:

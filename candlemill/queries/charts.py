@@ -40,6 +40,11 @@ FROM stocks WHERE code IN (
 """
 
 
+def resolve_requested_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored stock each typed code stands for, to tell slips of the keyboard from unknown stocks."""
+    return lookup.resolve_codes(read_table(spark, data_dir, "chart_requests"), read_table(spark, data_dir, "stocks"))
+
+
 def future_dates(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE, days: int = DAYS_AHEAD) -> DataFrame:
     """The calendar days ahead for every stored code."""
     return projection.future_dates(read_table(spark, data_dir, "stocks").select("code").distinct(), as_of, days)

@@ -35,8 +35,7 @@ def recorded_provider(spark: SparkSession, data_dir: str, **options) -> ReplayPr
 
 def workbook_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """The dataset's archived workbooks, restored to files."""
-    archive = read_table(spark, data_dir, "listing_workbooks")
-    return extract_archive(archive, f"{output_folder(spark, out_dir)}/workbooks")
+    return extract_archive(read_table(spark, data_dir, "listing_workbooks"), output_folder(spark, out_dir))
 
 
 def stocked_table(spark: SparkSession, data_dir: str, out_dir: str, layout: Layout = BAR_LAYOUT) -> Table:

@@ -82,8 +82,8 @@ def load_landed_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the landed JSON lines, setting aside the damaged ones instead of taking them for no data."""
     out_dir = output_folder(spark, out_dir)
     table = tables.ensure_table(spark, f"{out_dir}/stocks", tables.BAR_LAYOUT.plus("line_id bigint, position int"))
-    ingest.load_json_lines(read_table(spark, data_dir, "response_lines"), table, out_dir)
-    return table.read().select("line_id", "position", *BAR_COLUMNS)
+    bars = ingest.load_json_lines(read_table(spark, data_dir, "response_lines"), table, out_dir)
+    return bars.select("line_id", "position", *BAR_COLUMNS)
 
 
 LOAD_LANDED_JSON_SQL = f"""

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import history
 from candlemill.operators.revisions import bar_versions
-from candlemill.plans import cleaning, maintenance
+from candlemill.plans import cleaning, maintenance, refetching
 from candlemill.queries import sql
-from candlemill.queries.common import LOAD_DATE, output_folder, stocked_table
+from candlemill.queries.checks import MISSING_DAY_GAPS_SQL
+from candlemill.queries.common import LOAD_DATE, listed_universe, output_folder, recorded_provider, stocked_table
+from candlemill.queries.fetches import PLAN_NEXT_FETCH_SQL
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
 from candlemill.sources.json_lines import lines_with_bars, parse_lines
 from candlemill.sources.tables import BAR_LAYOUT, ensure_table
 
 _NEWEST_SOUND_BARS = sql.bars_of(sql.coded(f"(SELECT * FROM responses WHERE {sql.SOUND} {sql.NEWEST})"))
+_OFFERED_BARS = f"""(
+    SELECT * FROM {sql.bars_of(sql.coded(sql.NEWEST_ANSWERS))} JOIN trading_days ON datetime::DATE = trade_date
+    WHERE isfinite(close) AND close > 0 AND fetched_at >= trade_date + INTERVAL 15 HOUR
+    QUALIFY row_number() OVER (PARTITION BY code, trade_date ORDER BY datetime DESC, position DESC) = 1)"""
 
 
 def lookback(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
@@ -66,6 +72,35 @@ QUALIFY row_number() OVER (
 """
 
 
+def fetch_planned_top_ups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """Ask for just the days after each eligible code's last stored close, and store the bars that come."""
+    out_dir = output_folder(spark, out_dir)
+    table, trading_days = stocked_table(spark, data_dir, out_dir), read_table(spark, data_dir, "trading_days")
+    universe, provider = listed_universe(spark, data_dir), recorded_provider(spark, data_dir)
+    return refetching.catch_up(table, universe, trading_days, provider, out_dir, as_of)
+
+
+FETCH_PLANNED_TOP_UPS_SQL = f"""
+SELECT code, datetime, {sql.FIVE} FROM {_OFFERED_BARS} JOIN ({PLAN_NEXT_FETCH_SQL}) USING (symbol)
+WHERE trade_date BETWEEN from_date AND to_date
+"""
+
+
+def backfill_missing_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ask again for the gaps inside the stored histories, and store the bars that the provider now has."""
+    out_dir = output_folder(spark, out_dir)
+    table, trading_days = stocked_table(spark, data_dir, out_dir), read_table(spark, data_dir, "trading_days")
+    return refetching.fill_gaps(table, trading_days, recorded_provider(spark, data_dir), out_dir)
+
+
+BACKFILL_MISSING_DAYS_SQL = f"""
+SELECT code, datetime, {sql.FIVE} FROM {_OFFERED_BARS} JOIN ({MISSING_DAY_GAPS_SQL}) USING (code)
+WHERE trade_date BETWEEN gap_start AND gap_end
+"""
+
+
 def deduplicate_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite what repeated loads left behind as one bar per code and date, keeping dissenting rows aside."""
     return cleaning.write_deduplicated(read_table(spark, data_dir, "stocks"), output_folder(spark, out_dir))

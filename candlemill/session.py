@@ -11,6 +11,16 @@ from pyspark.sql import SparkSession
 
 from candlemill.sources import files
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or micro-batch has more generated classes than the default of 100, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The monthly folders of a table are listed faster than a job for listing them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+}
+
 _shipped_to: set[str] = set()
 
 
@@ -19,9 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("candlemill")
     if master:
         builder = builder.master(master)
-    # Recording a Python call site for every column expression makes building a plan several times slower.
-    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -26,10 +26,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     application = spark.sparkContext.applicationId
     if application not in _scratch_roots:
-        system, root = _locate(spark, new_folder(shared_folder(spark), "candlemill"))
-        system.mkdirs(root)
-        system.deleteOnExit(root)
-        _scratch_roots[application] = system.makeQualified(root).toString()
+        _scratch_roots[application] = make_folder(spark, new_folder(shared_folder(spark), "candlemill"))
+        system, own_folder = _locate(spark, _scratch_roots[application])
+        system.deleteOnExit(own_folder)
     return new_folder(_scratch_roots[application], label)
 
 
@@ -67,6 +66,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder and return its full address, which means the same on every machine."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -57,17 +57,19 @@ class Table:
     """The newest version of the table in ``path``, which is created if it is absent.
 
     Each change can carry ``notes``: small values that are stored with it in the same step, such as
-    the number of the last batch applied. Jobs restart from them.
+    the number of the last batch applied. Jobs restart from them. With a ``name``, Spark SQL sees the
+    table as a view that follows the changes made through this object.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, name: str | None = None):
+        self.spark, self.path, self.layout, self.name = spark, path.rstrip("/"), layout, name
         self.schema = StructType.fromDDL(layout.schema)
         self._state = _newest_state(spark, self.path)
         if self._state is None:
             self._store({"version": 0, "layout": asdict(layout), "folders": {}, "notes": {}})
         if _stored_layout(self._state) != layout:
             raise ValueError(f"{self.path} holds a table of {_stored_layout(self._state)}, not of {layout}")
+        self._refresh_view()
 
     @property
     def version(self) -> int:
@@ -97,17 +99,16 @@ class Table:
         distinct = rows.select(self.layout.partition().alias(_PARTITION)).distinct()
         return sorted(name or _UNDATED for (name,) in distinct.select(F.col(_PARTITION).cast("string")).collect())
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add ``rows`` without touching stored files, and return them as stored."""
-        return self.replace(rows, partitions=(), notes=notes)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, notes: Notes | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in the place of ``partitions``, by default all, and return them as stored."""
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> Folders:
+        """Add ``rows`` without touching stored files. :meth:`scan` reads them back from the result."""
         staged = self.stage(rows)
-        self.publish(staged, self.partitions if partitions is None else partitions, notes)
-        return self.scan(staged)
+        self.publish(staged, notes=notes)
+        return staged
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, notes: Notes | None = None) -> Table:
+        """Drop ``partitions``, by default all, and add ``rows`` in the same step."""
+        self.publish(self.stage(rows), self.partitions if partitions is None else partitions, notes)
+        return self
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes | None = None
@@ -151,6 +152,12 @@ class Table:
         }
         self._advance({name: group for name, group in left.items() if group})
 
+    def compact(self, min_writes: int = 8) -> None:
+        """Rewrite the partitions that ``min_writes`` or more appends have left in small files."""
+        scattered = [name for name, group in self._state["folders"].items() if len(group) >= min_writes]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """The folders that this version doesn't need, for a retention policy to remove."""
         used = {folder for group in self._state["folders"].values() for folder in group}
@@ -164,6 +171,11 @@ class Table:
     def _advance(self, folders: Folders, notes: Notes | None = None) -> None:
         all_notes = {**self._state["notes"], **(notes or {})}
         self._store(self._state | {"version": self.version + 1, "folders": folders, "notes": all_notes})
+        self._refresh_view()
+
+    def _refresh_view(self) -> None:
+        if self.name:
+            self.read().createOrReplaceTempView(self.name)
 
     def _store(self, state: dict[str, Any]) -> None:
         path = f"{self.path}/versions/{state['version']:010d}.json"
@@ -171,22 +183,22 @@ class Table:
         self._state = state
 
 
-def ensure_table(spark: SparkSession, path: str, layout: Layout = BAR_LAYOUT) -> Table:
+def ensure_table(spark: SparkSession, path: str, layout: Layout = BAR_LAYOUT, name: str | None = None) -> Table:
     """Open the seven-column bar table in ``path``, creating it if absent. Stored rows are left alone."""
-    return Table(spark, path, layout)
+    return Table(spark, path, layout, name)
 
 
-def open_table(spark: SparkSession, path: str) -> Table:
+def open_table(spark: SparkSession, path: str, name: str | None = None) -> Table:
     """Open a table that must exist, with the layout it was created with."""
     state = _newest_state(spark, path)
     if state is None:
         raise FileNotFoundError(f"there is no table in {path}")
-    return Table(spark, path, _stored_layout(state))
+    return Table(spark, path, _stored_layout(state), name)
 
 
-def append_bars(bars: DataFrame, table: Table) -> DataFrame:
-    """Append every bar, also one that is stored already, and return the appended rows."""
-    return table.append(bars)
+def append_bars(bars: DataFrame, table: Table, notes: Notes | None = None) -> Folders:
+    """Append every bar, also one that is stored already. Columns that the table lacks are left out."""
+    return table.append(bars, notes)
 
 
 def _newest_state(spark: SparkSession, path: str) -> dict[str, Any] | None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlemill.conventions import HEADER_ROWS, LISTING_SHEET
 from candlemill.session import ship_library
+from candlemill.sources.files import make_folder, new_folder
 from candlemill.sources.xlsx import WorkbookError, read_sheet
 
 _SCAN = "path string, row_no int, cells array<string>, problem string, detail string"
@@ -36,7 +37,7 @@ def scan_workbooks(
     """Decode every file under ``path`` into sheet rows, or into one row that names its problem.
 
     Save the result and take it apart with :func:`sheet_rows` and :func:`unreadable_files` to get
-    both from one pass over the files.
+    both from one pass over the files. As always in Spark, names that begin with ``.`` or ``_`` are hidden.
     """
     if skip_rows < 0:
         raise ValueError(f"skip_rows must not be negative, not {skip_rows}")
@@ -63,15 +64,14 @@ def read_listing(
     return sheet_rows(scan_workbooks(spark, path, sheet, skip_rows))
 
 
-def extract_archive(archive: DataFrame, folder: str) -> str:
-    """Restore a table of archived workbooks to ``folder``, each as ``<workbook_id>.xlsx``.
+def extract_archive(archive: DataFrame, parent: str) -> str:
+    """Restore a table of archived workbooks to a new folder in ``parent``, each as ``<workbook_id>.xlsx``.
 
     The executors write the files. Names come from the id alone, so that a recorded path can
     neither collide with another nor lead out of the folder.
     """
     ship_library(archive.sparkSession)
-    system, root = _file_system(folder)
-    system.create_dir(root)
+    folder = make_folder(archive.sparkSession, new_folder(parent, "workbooks"))
     written = archive.select("workbook_id", "file_bytes").mapInArrow(partial(_extract, folder), "workbook_id bigint")
     written.write.format("noop").mode("append").save()
     return folder

@@ -38,7 +38,7 @@ def detect_outages(lines: DataFrame, folder: str, every: str | None = None, quie
             return
         arriving = _count_by_slot(failed_calls(batch.rows), quiet_minutes)
         if batch.is_new_to(failures):
-            arriving = failures.append(arriving, batch.notes)
+            arriving = failures.scan(failures.append(arriving, batch.notes))
         stored = bursts.read().withColumn("slot", slot_start("first_at", quiet_minutes))
         with cached(_slots_of_touched_bursts(stored, arriving, gap)) as touched:
             members = join_on_hot_keys(failures.read(failures.partitions_of(touched)), touched, ["error", "slot"])

@@ -40,7 +40,9 @@ def maintain_daily_bars(ticks: DataFrame, folder: str, every: str | None = None)
         unseen = distinct_ticks(batch.rows)
         if seen.partitions:
             same_days = seen.read(seen.partitions_of(usable_ticks(batch.rows)))
-            unseen = unseen.join(same_days, seen.schema.names, "left_anti")
+            # Asking the stored ticks first lets Spark broadcast a small batch instead of shuffling whole days.
+            repeats = same_days.join(unseen, seen.schema.names, "left_semi")
+            unseen = unseen.join(repeats, seen.schema.names, "left_anti")
         staged = seen.stage(unseen)
         if batch.is_new_to(bars):
             candles = _combine_candles(_as_candles(seen.scan(staged)))

@@ -12,12 +12,12 @@ from tests.support import Stop, write_dataset
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        # Four cores, and two attempts per task.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, far from the exchange's, shows any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

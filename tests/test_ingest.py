@@ -3,6 +3,7 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo, available_timezones
 
 import pytest
+from pyspark import TaskContext
 
 from candlemill import schemas
 from candlemill.operators.history import pack_history, to_stock_rows, unpack_history
@@ -10,6 +11,7 @@ from candlemill.operators.legacy import to_text_bars, with_exchange_time
 from candlemill.plans import ingest
 from candlemill.queries import conversions, listings, loads, sql
 from candlemill.sources.dataset import read_table
+from candlemill.sources.providers import CallLimits, LiveProvider
 from candlemill.sources.tables import ensure_table, open_table
 from tests.support import (
     Stop,
@@ -93,6 +95,25 @@ def test_a_load_resumes_after_a_planned_stop_and_after_a_crash(spark, tmp_path,
     assert_same_rows(open_table(spark, path).read(), [bar(code, DAY_ONE, 5) for code in codes])
 
 
+def test_tasks_that_are_lost_midway_neither_lose_nor_double_bars(spark, tmp_path):
+    codes = [str(code) for code in range(1000, 2000)]
+    history = payload({DAY_ONE: 5.0})
+    answered = []
+
+    def client(symbol, start, end):
+        answered.append(symbol)
+        if TaskContext.get().attemptNumber() == 0 and len(answered) > 300:
+            (tmp_path / "lost").touch()
+            raise ConnectionAbortedError("stands for a lost executor")
+        return history
+
+    universe = frame(spark, [(code, f"{code}.T") for code in codes], "code string, symbol string")
+    table = ensure_table(spark, f"{tmp_path}/stocks")
+    ingest.load_histories(universe, LiveProvider(client, CallLimits(2)), table, f"{tmp_path}/run", AS_OF)
+    assert (tmp_path / "lost").exists()
+    assert_same_rows(table.read(), [bar(code, DAY_ONE, 5) for code in codes])
+
+
 def test_strict_unpacking_names_the_symbol_even_when_only_counting(spark):
     rows = [("A.T", payload({DAY_ONE: 1.0})), ("B.T", None), ("C.T", payload({DAY_ONE: 1.0}, close=[]))]
     schema = f"symbol string, payload {schemas.PAYLOAD}"

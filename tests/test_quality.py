@@ -2,8 +2,9 @@
 
 import re
 import unicodedata
+from collections import Counter
 
-from candlemill.queries import checks, conversions, fetches, listings, sql, upkeep
+from candlemill.queries import charts, checks, conversions, fetches, listings, sql, upkeep
 from candlemill.sources.dataset import read_table
 from candlemill.sources.tables import open_table
 from tests.support import assert_same_rows, records, run_sql
@@ -28,6 +29,18 @@ def test_listing_audit_agrees_with_python(spark, dataset):
     assert_same_rows(listings.audit_listing(spark, dataset), expected)
 
 
+def test_typed_codes_resolve_as_in_python(spark, dataset):
+    stored = {row["code"] for row in records(dataset, "stocks")}
+    requests = {row["request_id"]: row["code"] for row in records(dataset, "chart_requests")}
+    expected = []
+    for typed, count in Counter(requests.values()).items():
+        tidied = typed and unicodedata.normalize("NFKC", typed).strip(" \t\r\n'\"").upper().removesuffix(".T")
+        found = (typed, "exact") if typed in stored else (tidied, "tidied") if tidied in stored else (None, "unknown")
+        expected.append((typed, count, *found))
+    assert len({row[-1] for row in expected}) == 3
+    assert_same_rows(charts.resolve_requested_codes(spark, dataset), expected)
+
+
 def test_every_bar_is_either_clean_or_quarantined(spark, awkward, tmp_path):
     checks.validate_stored_bars(spark, awkward, str(tmp_path))
     clean, quarantine = open_table(spark, f"{tmp_path}/bars").read(), spark.read.parquet(f"{tmp_path}/quarantine")

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.operators.candles import running_bars
 from candlemill.operators.history import lookback
 from candlemill.operators.listing import exclude_markets, screen_by_skip_lists
 from candlemill.operators.lookup import price_history
 from candlemill.operators.skew import join_on_hot_keys, repeat_rows, weighted_median
 from candlemill.queries import analytics, charts, fetches, trades
+from candlemill.queries.common import recorded_provider
 from candlemill.sources.dataset import read_table
-from tests.support import assert_same_rows, frame, plan_of, settings
+from candlemill.sources.providers import CallLimits
+from tests.support import assert_same_rows, bar, frame, plan_of, rows_of, run_sql, settings
 
 # Thresholds low enough for a few thousand rows to be handled as a large, skewed table would be.
 AS_IF_LARGE = {
@@ -47,12 +50,31 @@ def test_a_hot_key_is_split_even_when_joined_with_an_aggregate(spark):
 
 def test_many_copies_of_a_row_are_made_in_many_tasks(spark):
     counts = {"hot": 40_000, "pair": 2, "square": 256, None: 1}
-    repeated = repeat_rows(frame(spark, counts.items(), "name string, copies bigint"))
+    repeated = repeat_rows(frame(spark, counts.items(), "name string, copies bigint"), ["name"])
     with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_share(repeated) < 0.1
     assert_same_rows(repeated, [(name, no + 1) for name, count in counts.items() for no in range(count)])
 
 
+def test_a_history_that_is_mostly_one_repeated_bar_is_sorted_in_many_tasks(spark):
+    rows = [bar("A", "2025-01-07 09:00:00", 2)] * 10_000 + [bar("A", f"2025-01-0{day} 09:00:00", 1) for day in (8, 6)]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = price_history(frame(spark, rows, schemas.BARS), ["A"])
+        assert largest_share(history) < 0.1
+        assert rows_of(history) == sorted(rows)
+
+
+def test_an_auction_cut_into_pieces_gives_the_same_running_bars(spark, awkward):
+    bars = running_bars(read_table(spark, awkward, "ticks"), slot_minutes=60, auction_piece=7)
+    assert_same_rows(bars, run_sql(awkward, trades.RUNNING_DAY_BARS_SQL))
+
+
+def test_calls_keep_their_lanes_after_a_join_on_the_symbol(spark, sample):
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    provider = recorded_provider(spark, sample, limits=CallLimits(lanes))
+    assert largest_share(fetches.fetch_history(spark, sample, provider)) < 0.5
+
+
 def test_weighted_medians_are_exact(spark):
     random = Random(2)
     values = [0.0, 1e-300, 0.5, 1.0, 1.00001, 1.00002, 2.0, 1e300, float("inf")]

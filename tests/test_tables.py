@@ -66,6 +66,24 @@ def test_one_write_can_be_withdrawn_from_among_others(spark, table):
     assert table.partitions == ["2025-01-01", "2025-02-01"]
 
 
+def test_sql_sees_a_named_table_as_it_changes(spark, table):
+    named = ensure_table(spark, table.path, name="stocks")
+    assert_same_rows(spark.sql("SELECT * FROM stocks"), [JANUARY, FEBRUARY])
+    append_bars(frame(spark, [JANUARY], BARS), named)
+    assert_same_rows(spark.sql("SELECT * FROM stocks WHERE close = 1"), [JANUARY, JANUARY])
+
+
+def test_compaction_gathers_only_scattered_partitions(spark, table):
+    for batch in range(2):
+        table.append(frame(spark, [FEBRUARY], BARS), {"batch": batch})
+    january = table.read(["2025-01-01"]).inputFiles()
+    table.compact(min_writes=3)
+    assert_same_rows(table.read(), [JANUARY] + [FEBRUARY] * 3)
+    assert len(table.read(["2025-02-01"]).inputFiles()) == 1
+    assert table.read(["2025-01-01"]).inputFiles() == january
+    assert table.note("batch") == 1
+
+
 def test_mistaken_paths_are_refused(spark, table, tmp_path):
     with pytest.raises(ValueError, match="holds a table of"):
         ensure_table(spark, table.path, BAR_LAYOUT.plus("origin string"))
