@@ -51,7 +51,8 @@ def _provider(spark: SparkSession, options: argparse.Namespace) -> Provider:
     limits = CallLimits(options.calls, options.rate)
     if options.replay:
         return ReplayProvider(spark.read.schema(schemas.RESPONSES).parquet(options.replay), limits)
-    return LiveProvider(QuoteServiceClient(options.url) if options.url else pkgutil.resolve_name(options.client), limits)
+    client = QuoteServiceClient(options.url) if options.url else pkgutil.resolve_name(options.client)
+    return LiveProvider(client, limits)
 
 
 def _chart(spark: SparkSession, options: argparse.Namespace) -> None:

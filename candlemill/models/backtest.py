@@ -27,7 +27,9 @@ def backtest_trends(
     )
 
 
-def _trials(lookbacks: Sequence[int], horizons: Sequence[int], days: np.ndarray, closes: np.ndarray) -> dict[str, tuple]:
+def _trials(
+    lookbacks: Sequence[int], horizons: Sequence[int], days: np.ndarray, closes: np.ndarray
+) -> dict[str, tuple]:
     months = days.astype("datetime64[D]").astype("datetime64[M]")
     month_ends = np.flatnonzero(months[:-1] != months[1:])
     totals = []

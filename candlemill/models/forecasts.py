@@ -41,7 +41,8 @@ def forecast_prices(stocks: DataFrame, trained_until: date, run_dir: str, bars_a
     close, one_back, two_back = (F.lag("close", offset).over(order) for offset in range(3))
     typical = F.greatest(F.least(close, one_back), F.least(F.greatest(close, one_back), two_back))
     anchor = F.when((close / typical).between(0.5, 2), close).otherwise(typical)
-    series = daily_closes(stocks).withColumns({"anchor": anchor, "actual_close": F.lead("close", bars_ahead).over(order)})
+    actual = F.lead("close", bars_ahead).over(order)
+    series = daily_closes(stocks).withColumns({"anchor": anchor, "actual_close": actual})
     features = [_clip(F.log(F.col("anchor") / F.lag("anchor", back).over(order))) for back in (1, 5, WARM_UP)]
     examples = _examples(series, features, _clip(F.expr("ln(actual_close / anchor)")), bars_ahead)
     scored = _train_and_score(GeneralizedLinearRegression(regParam=0.05), examples, trained_until, run_dir)

@@ -135,7 +135,9 @@ def _probes_for_recall(
     return ceil(exact.agg(F.percentile("visits", recall)).first()[0])
 
 
-def _place(centres: Broadcast, period: Period, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(
+    centres: Broadcast, period: Period, probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
         nearest = _cells_by_distance(_unit_vectors(chunk, period), centres.value)[:, :probes]
         yield from chunk.append_column("cells", pa.array(list(nearest))).to_batches()

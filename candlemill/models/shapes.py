@@ -56,7 +56,9 @@ def settle_clusters(shapes: DataFrame, centres: list, clusters: int) -> Clusteri
         assigned = shapes.withColumn("gaps", _squared_distances(centres))
         assigned = assigned.selectExpr("code", "shape", "array_position(gaps, array_min(gaps)) AS home")
         mean = F.array(*(F.avg(F.get("shape", month - 1)) for month in _MONTHS))
-        found = assigned.groupBy("home").agg(F.min("code").alias("first"), F.count("*").alias("codes"), mean.alias("centre"))
+        found = assigned.groupBy("home").agg(
+            F.min("code").alias("first"), F.count("*").alias("codes"), mean.alias("centre")
+        )
         groups = sorted(found.collect(), key=lambda group: group.first)
         centres = [group.centre for group in groups]
 

@@ -86,7 +86,8 @@ def frozen_runs(stocks: DataFrame, min_closes: int = 5) -> DataFrame:
         .groupBy("code", "run_start", "close")
         .agg(F.expr("max(trade_date) AS run_end"), F.expr("INT(count(*)) AS closes"), F.expr("max(newest) AS ongoing"))
     )
-    return runs.where(F.col("closes") >= min_closes).select("code", "run_start", "run_end", "closes", "close", "ongoing")
+    long_runs = runs.where(F.col("closes") >= min_closes)
+    return long_runs.select("code", "run_start", "run_end", "closes", "close", "ongoing")
 
 
 def reconcile(ticks: DataFrame, stocks: DataFrame, agreement: tuple[float, float] = (0.99, 1.01)) -> DataFrame:

@@ -17,7 +17,10 @@ def quote_requests(requests: DataFrame, ticks: DataFrame, slot_minutes: int = 15
     which a request was made.
     """
     asked = distinct_requests(requests).select(
-        "request_id", "code", F.col("requested_at").alias("moment"), slot_start("requested_at", slot_minutes).alias("slot")
+        "request_id",
+        "code",
+        F.col("requested_at").alias("moment"),
+        slot_start("requested_at", slot_minutes).alias("slot"),
     )
     asked_slots = asked.select("code", "slot").distinct()
     trades = usable_ticks(ticks).withColumn("slot", slot_start("ts", slot_minutes))

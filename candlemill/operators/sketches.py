@@ -48,7 +48,8 @@ def monthly_summaries(stocks: DataFrame) -> DataFrame:
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
     """Estimated distinct codes and bars per month, per year and over ``all``, from monthly summaries."""
-    periods = summaries.withColumns({"year": F.expr("left(STRING(month), 4)"), "month": F.expr("left(STRING(month), 7)")})
+    first_day = F.col("month").cast("string")
+    periods = summaries.withColumns({"year": first_day.substr(1, 4), "month": first_day.substr(1, 7)})
     totals = periods.rollup("year", "month").agg(
         F.sum("stored_rows").alias("stored_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("codes"),
@@ -73,7 +74,8 @@ def busiest_codes(ticks: DataFrame, share: float = 0.005) -> DataFrame:
 
 def _quantiles(percents: tuple[int, ...], rank_error: float) -> Column:
     # Half the allowed error is left as a margin for rounding ranks.
-    return F.percentile_approx("value", [percent / 100 for percent in percents], ceil(2 / rank_error)).alias("quantiles")
+    accuracy = ceil(2 / rank_error)
+    return F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("quantiles")
 
 
 def _spread(percents: tuple[int, ...]) -> list[str]:

@@ -118,7 +118,8 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM known) GROUP BY code, step
 
 def answer_chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A projection for every chart request, from just the three years of prices before it."""
-    return projection.answer_requests(read_table(spark, data_dir, "chart_requests"), read_table(spark, data_dir, "stocks"))
+    requests = read_table(spark, data_dir, "chart_requests")
+    return projection.answer_requests(requests, read_table(spark, data_dir, "stocks"))
 
 
 ANSWER_CHART_REQUESTS_SQL = f"""

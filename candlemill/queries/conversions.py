@@ -120,7 +120,8 @@ FROM bars GROUP BY code
 
 def datetime_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of every stored bar beside the text that the older stores hold for it."""
-    return read_table(spark, data_dir, "stocks").select("code", "datetime", times.datetime_text("datetime").alias("text"))
+    stocks = read_table(spark, data_dir, "stocks")
+    return stocks.select("code", "datetime", times.datetime_text("datetime").alias("text"))
 
 
 _TEXT = r"regexp_replace(strftime(datetime, '%Y-%m-%d %H:%M:%S.%f'), '\.000000$', '')"
@@ -149,4 +150,5 @@ EXPORT_STOCKS_AS_TEXT_SQL = f"SELECT code, {_TEXT} AS datetime, {sql.FIVE_REAL}
 def import_legacy_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the bars of older stores into a typed table in exchange time, and quarantine the rest."""
     out_dir = output_folder(spark, out_dir)
-    return import_legacy(read_table(spark, data_dir, "stocks_legacy"), ensure_table(spark, f"{out_dir}/stocks"), out_dir)
+    table = ensure_table(spark, f"{out_dir}/stocks")
+    return import_legacy(read_table(spark, data_dir, "stocks_legacy"), table, out_dir)

@@ -52,7 +52,8 @@ def pooled_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_until: date = TRAINED_UNTIL
 ) -> DataFrame:
     """The close five bars ahead from one model of all stocks, on the dates after its training data."""
-    return forecasts.forecast_prices(read_table(spark, data_dir, "stocks"), trained_until, output_folder(spark, out_dir))
+    stocks = read_table(spark, data_dir, "stocks")
+    return forecasts.forecast_prices(stocks, trained_until, output_folder(spark, out_dir))
 
 
 def volume_forecast(

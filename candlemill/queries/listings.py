@@ -78,7 +78,8 @@ TO_SYMBOL_SQL = "SELECT row_id, code, code || '.T' AS symbol FROM listing"
 
 def screen_markets_by_skip_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The universe of every edition under each user's own list of skip words."""
-    return listing.screen_by_skip_lists(read_table(spark, data_dir, "listing"), read_table(spark, data_dir, "skip_lists"))
+    skip_lists = read_table(spark, data_dir, "skip_lists")
+    return listing.screen_by_skip_lists(read_table(spark, data_dir, "listing"), skip_lists)
 
 
 SCREEN_MARKETS_BY_SKIP_LIST_SQL = """

@@ -116,7 +116,8 @@ class ReplayProvider:
         if self.in_order:
             turn = F.row_number().over(Window.partitionBy("symbol").orderBy("fetched_at", "response_id"))
             recorded = recorded.withColumn("turn", turn).where(F.col("turn") <= attempt)
-        newest = F.max_by(F.struct("response_id", "fetched_at", "payload", "error"), F.struct("fetched_at", "response_id"))
+        answer = F.struct("response_id", "fetched_at", "payload", "error")
+        newest = F.max_by(answer, F.struct("fetched_at", "response_id"))
         chosen = recorded.groupBy("symbol").agg(newest.alias("answer")).select("symbol", "answer.*")
         # Payloads are many times their size on disk, by which Spark would judge them fit to broadcast.
         prepared = requests.join(chosen.hint("merge"), "symbol", "left")

@@ -14,7 +14,15 @@ Rows = dict[int, list[str | None]]
 
 _MAX_ROWS, _MAX_COLUMNS, _MAX_EXPONENT = 1_048_576, 16_384, 308
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ParseError, ArithmeticError, EOFError, LookupError, OSError, RuntimeError, ValueError
+    zipfile.BadZipFile,
+    zlib.error,
+    ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
 )
 
 

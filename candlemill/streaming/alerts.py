@@ -60,7 +60,8 @@ def _closes_in_force(stocks: DataFrame) -> DataFrame:
 def _previous_closes(days: DataFrame, closes: DataFrame) -> DataFrame:
     """The close in force on each of ``days``. Those of other times are filtered out at the scan."""
     months = days.groupBy(F.trunc("trade_date", "month")).agg(F.min("trade_date"), F.max("trade_date")).collect()
-    near = reduce(or_, ((F.col("after") < last) & (F.col("through") >= first) for _, first, last in months), F.lit(False))
+    overlaps = [(F.col("after") < last) & (F.col("through") >= first) for _, first, last in months]
+    near = reduce(or_, overlaps, F.lit(False))
     candidates = days.join(closes.where(near), "code")
     return candidates.where("after < trade_date AND trade_date <= through").drop("after", "through")
 

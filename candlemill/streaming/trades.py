@@ -67,7 +67,8 @@ def maintain_quote_board(ticks: DataFrame, folder: str, every: str | None = None
 
 def watch_feed_delays(ticks: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep in ``delays`` how many messages of each sliding hour came over a minute, or an hour, late."""
-    hours = ticks.withColumn("delay", F.expr("received_at - ts")).groupBy(F.window("received_at", "1 hour", "15 minutes"))
+    delays = ticks.withColumn("delay", F.expr("received_at - ts"))
+    hours = delays.groupBy(F.window("received_at", "1 hour", "15 minutes"))
     counts = hours.agg(
         F.expr("count(*) AS messages"),
         F.expr("count_if(delay > INTERVAL 1 MINUTE) AS late"),

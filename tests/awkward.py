@@ -16,6 +16,7 @@ from tests.workbook_files import listing_workbook, workbook
 # The last two sort one way by code point and the other way in UTF-16.
 CODES = ["1301", "130A", "0100023", "100041'B", "", "1301 ", "X.T", "ｚ", "😀"]
 MARKETS = ["Prime", "Prime", "Growth", None, "", "ETF・ETN", "TOKYO PRO Market", "pro market", "ETF･ETN"]
+ISSUERS = ["A", "A", "A", None]
 FAULTS = [None, nan, inf, -inf, 0.0, -1.0]
 VALUES = ("open", "high", "low", "close", "volume")
 DAYS = [date(2021, 12, 1) + timedelta(offset) for offset in range(1230)]
@@ -65,7 +66,8 @@ def _stocks(random: Random) -> list[tuple]:
                 values = [close - random.choice([0, 1]), close + random.choice([-3, 0, 2, 2]), close - 2, close]
                 values.append(random.choice([100.0, 200.0, 900.0]))
                 stamp = random.choice([time(9), time(9), time(9), time(0), time(15), time(10, 15, 7, 120_000)])
-                rows += [(code, datetime.combine(day, stamp), *_damage(random, values, 0.03))] * random.choice([1, 1, 2])
+                row = (code, datetime.combine(day, stamp), *_damage(random, values, 0.03))
+                rows += [row] * random.choice([1, 1, 2])
     rows += [bar("FLAT", datetime.combine(day, time(9)), 50) for day in OPEN_DAYS[400:820]]
     rows += [bar("RISING", datetime.combine(day, time(9)), 100 + no) for no, day in enumerate(OPEN_DAYS[700:800])]
     rows += [bar("ONE DAY", "2025-02-27 09:00:00", close) for close in (5, 7, 7)]
@@ -78,7 +80,7 @@ def _stocks(random: Random) -> list[tuple]:
 def _listing(random: Random) -> list[tuple]:
     editions = [date(2022 + month // 12, month % 12 + 1, 28) for month in (0, 1, 2, 5, 7, 8, 11, 12, 23, 24, 35, 37)]
     rows = [
-        (edition, code, random.choice(["A", "A", "A", None]), random.choice(MARKETS[: 2 + 7 * (place % 2)]), sector, trade)
+        (edition, code, random.choice(ISSUERS), random.choice(MARKETS if place % 2 else MARKETS[:2]), sector, trade)
         for edition in editions
         for place, code in enumerate([*CODES, "NEVER", "FLAT", None, "RISING"])
         for sector, trade in [(random.choice(["Food", "Steel", None]), "Fish" if place != 3 else None)]
@@ -98,7 +100,8 @@ def _payload(random: Random) -> dict | None:
     stamps = [tokyo_ms(random.choice(recent + EDGE_TIMES)) for _ in range(random.choice([0, 1, 12, 30, 30]))]
     arrays = {name: _damage(random, [random.choice([60.0, 60.0, 60.0, 61.5]) for _ in stamps], 0.03) for name in VALUES}
     arrays["timestamp"] = sorted(stamps) if random.random() < 0.5 else stamps
-    defects = [{"low": None}, {"timestamp": None}, {"close": [*arrays["close"], 1.0]}, {"timestamp": [*stamps[1:], None]}]
+    defects = [{"low": None}, {"timestamp": None}]
+    defects += [{"close": [*arrays["close"], 1.0]}, {"timestamp": [*stamps[1:], None]}]
     return None if random.random() < 0.1 else arrays | random.choice([{}] * 16 + defects)
 
 
@@ -142,7 +145,8 @@ def _lines(random: Random) -> list[tuple]:
 
 
 def _legacy(random: Random) -> list[tuple]:
-    zones = ["UTC", "Asia/Tokyo", "America/New_York", "Asia/Kolkata", "EST", "ROC", "JST", "+09:00", "utc", "UTC ", None]
+    zones = ["UTC", "Asia/Tokyo", "America/New_York", "Asia/Kolkata", "EST", "ROC"]
+    zones += ["JST", "+09:00", "utc", "UTC ", None]
     texts = ["2023-03-12 02:30:00", "2023-11-05 01:30:00", "2024-02-29 23:59:59.120000", "2023-02-29 09:00:00"]
     texts += ["2023-01-05 24:00:00", "2023-01-05 09:00:60", "2023-01-05T09:00:00", "2023-01-05 09:00:00.12"]
     texts += ["2023-01-05 09:00:00\n", " 2023-01-05 09:00:00", "２０２３-01-05 09:00:00", "2023-1-5 9:00:00", "", None]
@@ -151,11 +155,10 @@ def _legacy(random: Random) -> list[tuple]:
 
 
 def _moment(random: Random) -> datetime:
-    day = random.choice(["1970-01-01", "2024-03-10", "2025-02-27", "2025-02-28", "2025-03-03", "2025-03-14", "2025-03-17"])
-    clock = random.choice(["00:00:00", "02:30:00", "09:00:00", "09:00:00", "09:04:59.999999", "09:05:00", "09:15:00"] + [
-        "11:00:00.000500", "15:00:00", "15:00:00.000001", "23:59:59.999999"
-    ])
-    return at(f"{day} {clock}")
+    days = ["1970-01-01", "2024-03-10", "2025-02-27", "2025-02-28", "2025-03-03", "2025-03-14", "2025-03-17"]
+    clocks = ["00:00:00", "02:30:00", "09:00:00", "09:00:00", "09:04:59.999999", "09:05:00", "09:15:00"]
+    clocks += ["11:00:00.000500", "15:00:00", "15:00:00.000001", "23:59:59.999999"]
+    return at(f"{random.choice(days)} {random.choice(clocks)}")
 
 
 def _ticks(random: Random) -> list[tuple]:

@@ -51,7 +51,8 @@ def sheet_cells(content: bytes) -> dict[tuple[int, int], str] | None:
     target = re.search(rf'Id="{tab[1]}"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
     shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     cells = {}
-    for letter, row, kind, xml in re.findall(r'<c r="(\D)(\d+)"(?: t="(\w+)")?>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL):
+    sheet = parts[f"xl/{target}"]
+    for letter, row, kind, xml in re.findall(r'<c r="(\D)(\d+)"(?: t="(\w+)")?>(.*?)</c>', sheet, re.DOTALL):
         text = _plain(shared[int(_plain(xml))] if kind == "s" else xml)
         whole = not kind and float(text).is_integer()
         cells[int(row), ord(letter) - 64] = str(int(float(text))) if whole else text

@@ -45,7 +45,8 @@ def bar(code: str, moment: str | datetime, close: float | None, volume: float |
 def payload(closes: Mapping[str, float | None], **overrides) -> dict:
     """A payload that unpacks to :func:`bar` rows, from closes by exchange time."""
     prices = {name: list(closes.values()) for name in ("open", "high", "low", "close")}
-    return {"timestamp": [tokyo_ms(moment) for moment in closes], **prices, "volume": [100.0] * len(closes), **overrides}
+    stamps = [tokyo_ms(moment) for moment in closes]
+    return {"timestamp": stamps, **prices, "volume": [100.0] * len(closes), **overrides}
 
 
 def logging_client(folder: Path, answers: Mapping[str, dict | str | list], seconds: float = 0.0) -> Client:

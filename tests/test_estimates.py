@@ -46,7 +46,8 @@ def test_return_quantiles(spark, dataset):
 def test_trade_value_quantiles(spark, dataset):
     codes = defaultdict(list)
     for tick in records(dataset, "ticks"):
-        if tick["code"] is not None and tick["ts"] and all(brute_force.is_positive(tick[name]) for name in ("price", "qty")):
+        priced = brute_force.is_positive(tick["price"]) and brute_force.is_positive(tick["qty"])
+        if tick["code"] is not None and tick["ts"] and priced:
             codes[tick["code"]].append(tick["price"] * tick["qty"])
     rows = rows_of(estimates.approx_trade_value_quantiles(spark, dataset))
     assert sorted((*row[:2], row[-1]) for row in rows) == sorted((code, len(v), max(v)) for code, v in codes.items())
@@ -58,7 +59,8 @@ def test_quantiles_hold_when_many_summaries_are_merged(spark):
     ticks = spark.range(1, 200_001, numPartitions=200).selectExpr(
         "'A' AS code", "localtimestamp() AS ts", "id AS seq", "DOUBLE(id * 7919 % 200000 + 1) AS price", "1D AS qty"
     )
-    assert_within_rank_error(sketches.trade_value_quantiles(ticks).first()[2:5], range(1, 200_001), (0.5, 0.9, 0.99), 0.005)
+    found = sketches.trade_value_quantiles(ticks).select("p50", "p90", "p99").first()
+    assert_within_rank_error(found, range(1, 200_001), (0.5, 0.9, 0.99), 0.005)
 
 
 def test_distinct_bars(spark, dataset, tmp_path):

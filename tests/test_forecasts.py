@@ -43,12 +43,14 @@ def test_error_against_assuming_no_change(spark, dataset, tmp_path, job, column,
     assert np.isfinite(predicted).all() and (predicted > 0).all() and np.ptp(predicted / last) > 0
     model_error, no_change_error = (np.abs(np.log(guess / actual)).mean() for guess in (predicted, last))
     assert model_error <= allowed * no_change_error
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(rows), float(model_error), float(no_change_error))])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert_same_rows(report, [(len(rows), float(model_error), float(no_change_error))])
     assert (tmp_path / "model/metadata").is_dir()
 
 
 def test_large_moves_are_ranked_and_calibrated(spark, dataset, tmp_path):
-    rows, expected = rows_of(forecasting.large_move_probability(spark, dataset, str(tmp_path))), examples(dataset, "close", 1)
+    rows = rows_of(forecasting.large_move_probability(spark, dataset, str(tmp_path)))
+    expected = examples(dataset, "close", 1)
     labelled = [(*key, not 0.97 <= outcome / recent[-1] <= 1.03) for key, (recent, outcome) in expected.items()]
     assert_same_rows([row[:3] for row in rows], labelled)
 

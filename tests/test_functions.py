@@ -96,7 +96,8 @@ def test_an_impossible_timestamp_becomes_null_instead_of_ending_the_job(spark):
 
 def test_payload_defects(spark):
     one = {"2025-03-14 09:00:00": 1.0}
-    payloads = [payload(one), payload({}), None, payload(one, low=None), payload(one, low=[]), payload(one, timestamp=[None])]
+    payloads = [payload(one), payload({}), None]
+    payloads += [payload(one, low=None), payload(one, low=[]), payload(one, timestamp=[None])]
     defects = [None, None, None, "missing_array", "unequal_lengths", "null_timestamp"]
     assert evaluate(spark, payloads, PAYLOAD, payload_defect("x")) == defects
     assert evaluate(spark, payloads, PAYLOAD, is_sound("x")) == [True, True, False, False, False, False]

@@ -60,7 +60,8 @@ def test_every_line_gets_its_reason(spark):
 
 
 def test_a_failure_counts_whatever_its_payload(spark):
-    texts = ['{"symbol": "A", "payload": 5, "error": "\\u9280\\n"}', '{"symbol": "B", "error": 5}', '{"error": "x"}', GOOD]
+    texts = ['{"symbol": "A", "payload": 5, "error": "\\u9280\\n"}']
+    texts += ['{"symbol": "B", "error": 5}', '{"error": "x"}', GOOD]
     assert [(row.symbol, row.error) for row in failed_calls(lines(spark, texts)).collect()] == [("A", "銀\n")]
 
 

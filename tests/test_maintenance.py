@@ -91,7 +91,7 @@ def test_only_restated_histories_are_replaced(spark, awkward, tmp_path, stop_bef
 
 
 @pytest.mark.parametrize("stopped_at", ["quarantine", "stocks", "projection"])
-def test_the_nightly_run_gives_the_same_tables_after_a_stop(spark, awkward, tmp_path, stop_before_publishing, stopped_at):
+def test_a_restarted_nightly_run_gives_the_same_tables(spark, awkward, tmp_path, stop_before_publishing, stopped_at):
     stocked_table(spark, awkward, f"{tmp_path}/stopped")
     stop_before_publishing(stopped_at)
     with pytest.raises(Stop):

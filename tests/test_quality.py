@@ -53,7 +53,8 @@ def test_rows_that_differ_from_their_survivor_are_kept_for_audit(spark, awkward,
         SELECT stored.* FROM (SELECT stocks AS stored, code, datetime, {sql.FIVE_REAL} FROM stocks) AS s
         WHERE NOT EXISTS (
             SELECT 1 FROM ({upkeep.DEDUPLICATE_STOCKS_SQL}) k WHERE k.code = s.code AND k.datetime = s.datetime
-            AND [k.open, k.high, k.low, k.close, k.volume] IS NOT DISTINCT FROM [s.open, s.high, s.low, s.close, s.volume])
+            AND [k.open, k.high, k.low, k.close, k.volume]
+                IS NOT DISTINCT FROM [s.open, s.high, s.low, s.close, s.volume])
     """
     assert_same_rows(spark.read.parquet(f"{tmp_path}/discarded"), run_sql(awkward, expected))
 
@@ -70,4 +71,5 @@ def test_malformed_answers_are_quarantined_unchanged(spark, awkward, tmp_path):
 def test_unsound_payloads_are_reported_by_symbol(spark, awkward, tmp_path):
     conversions.unpack_all_responses(spark, awkward, str(tmp_path))
     expected = f"SELECT response_id, symbol FROM responses WHERE payload IS NOT NULL AND ({sql.SOUND}) IS NOT TRUE"
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/unsound").select("response_id", "symbol"), run_sql(awkward, expected))
+    reported = spark.read.parquet(f"{tmp_path}/unsound").select("response_id", "symbol")
+    assert_same_rows(reported, run_sql(awkward, expected))

@@ -33,7 +33,7 @@ def neighbour_recall(result, data_dir: str, min_returns: int) -> float:
         code: {day: value for day, value in entries.items() if YEAR.start <= day <= YEAR.end}
         for code, entries in brute_force.returns(data_dir).items()
     }
-    taking_part = {code: entries for code, entries in in_year.items() if len(entries) >= min_returns and any(entries.values())}
+    taking_part = {code: found for code, found in in_year.items() if len(found) >= min_returns and any(found.values())}
     vectors, number = return_matrix(taking_part), {code: no for no, code in enumerate(taking_part)}
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 9 * np.eye(len(vectors))
@@ -43,7 +43,8 @@ def neighbour_recall(result, data_dir: str, min_returns: int) -> float:
     assert [row[:2] for row in rows] == [(code, place) for code in sorted(number) for place in range(1, 6)]
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(row[0], row[2]) for row in rows}) == len(rows)
-    assert [row[3] for row in rows] == pytest.approx([cosines[number[row[0]], number[row[2]]] for row in rows], abs=1e-12)
+    exact = [cosines[number[code], number[neighbour]] for code, _, neighbour, _ in rows]
+    assert [row[3] for row in rows] == pytest.approx(exact, abs=1e-12)
     return np.mean([similarity >= fifth_best[number[code]] - 1e-12 for code, _, _, similarity in rows])
 
 
@@ -77,7 +78,8 @@ def test_a_market_that_never_moves_has_no_factor(spark, awkward):
 def test_clusters_are_settled_and_repeatable(spark, dataset, tmp_path):
     shapes = {}
     for code, entries in brute_force.returns(dataset).items():
-        months = [[value for day, value in entries.items() if (day.year, day.month) == (2024, no)] for no in range(1, 13)]
+        in_year = {day: value for day, value in entries.items() if day.year == 2024}
+        months = [[value for day, value in in_year.items() if day.month == no] for no in range(1, 13)]
         if all(months):
             shapes[code] = [sum(month) for month in months]
     rows = sorted(rows_of(relations.cluster_price_shapes(spark, dataset, str(tmp_path))))
@@ -93,7 +95,8 @@ def test_clusters_are_settled_and_repeatable(spark, dataset, tmp_path):
     written = [(no + 1, int((cluster == no + 1).sum()), *centre) for no, centre in enumerate(centres.tolist())]
     stored = rows_of(spark.read.parquet(f"{tmp_path}/centres"))
     assert_same_rows([(no, size, *centre) for no, size, centre in stored], written)
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    other_cluster = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, other_cluster):
         assert_same_rows(relations.cluster_price_shapes(spark, dataset), rows)
 
 
@@ -118,7 +121,8 @@ def test_recall_holds_across_many_cells_when_a_third_of_the_stocks_are_copies(sp
     random = np.random.default_rng(3)
     moves = industry_weight * random.normal(size=(60, 40)).repeat(10, axis=0) + random.normal(size=(600, 40))
     closes = 100 * np.exp(np.cumsum(0.01 * np.vstack([moves, moves[:1].repeat(300, axis=0)]), axis=1))
-    rows = [bar(f"{code:03d}", datetime(2024, 6, 1) + timedelta(day), close) for (code, day), close in np.ndenumerate(closes)]
+    start = datetime(2024, 6, 1)
+    rows = [bar(f"{code:03d}", start + timedelta(day), close) for (code, day), close in np.ndenumerate(closes)]
     data_dir = write_dataset(tmp_path, {"stocks": rows})
     result = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30, cell_size=32)
     assert neighbour_recall(result, data_dir, 30) >= 0.85

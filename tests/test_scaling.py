@@ -41,7 +41,8 @@ def largest_share(rows) -> float:
 
 
 def test_a_hot_key_is_split_even_when_joined_with_an_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(STRING(id)) AS v")
+    numbers = spark.range(60_000, numPartitions=16)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(STRING(id)) AS v")
     per_key = rows.groupBy("key").count()
     with settings(spark, AS_IF_LARGE):
         assert largest_share(rows.join(per_key, "key", "left")) > 0.33
@@ -108,7 +109,9 @@ def test_top_movers_are_cut_before_their_shuffle(spark, sample):
     assert "10, Partial" in plan_of(analytics.top_daily_movers(spark, sample))
 
 
-@pytest.mark.parametrize("job", [analytics.max_drawdown, analytics.new_year_highs_and_lows, analytics.smoothed_indicators])
+@pytest.mark.parametrize(
+    "job", [analytics.max_drawdown, analytics.new_year_highs_and_lows, analytics.smoothed_indicators]
+)
 def test_all_steps_on_a_series_share_one_partitioning(spark, sample, job):
     assert plan_of(job(spark, sample)).count("Exchange hashpartitioning") == 2
 

@@ -77,7 +77,8 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
         pq.write_table(arrow_table(rows, schema), tmp_path / f"lines/{name}.parquet")
         return detect_outages(spark.readStream.schema(schema).parquet(f"{tmp_path}/lines"), f"{tmp_path}/out").finish()
 
-    assert land("first", ("2025-03-12 23:54", "A"), ("2025-03-13 00:04", "A"), ("2025-03-13 00:09:01", "B")).count() == 3
+    apart = land("first", ("2025-03-12 23:54", "A"), ("2025-03-13 00:04", "A"), ("2025-03-13 00:09:01", "B"))
+    assert apart.count() == 3
     assert_same_rows(
         land("late", ("2025-03-12 23:59", "B")),
         [
@@ -89,7 +90,8 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
 
 def test_a_running_job_follows_its_feed(spark, tmp_path):
     (tmp_path / "feed").mkdir()
-    job = maintain_quote_board(spark.readStream.schema(TICKS).parquet(f"{tmp_path}/feed"), f"{tmp_path}/out", "0 seconds")
+    ticks = spark.readStream.schema(TICKS).parquet(f"{tmp_path}/feed")
+    job = maintain_quote_board(ticks, f"{tmp_path}/out", every="0 seconds")
 
     def trade(seq: int, moment: str, price: float):
         pq.write_table(arrow_table([("A", at(moment), seq, price, 1.0, at(moment))], TICKS), tmp_path / "next")

@@ -26,7 +26,8 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = ()) -> bytes:
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
     }
     for name, rows in sheets.items():
-        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
+        sheet = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
+        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = sheet
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as package:
         for path, xml in parts.items():
@@ -49,6 +50,7 @@ def cell(address: str, value: str | float | None) -> str:
 
 def _relations(links: Mapping[str, tuple[str, str]]) -> str:
     xml = "".join(
-        f'<Relationship Id="{name}" Type="{_OFFICE}/{kind}" Target="{target}"/>' for name, (kind, target) in links.items()
+        f'<Relationship Id="{name}" Type="{_OFFICE}/{kind}" Target="{target}"/>'
+        for name, (kind, target) in links.items()
     )
     return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{xml}</Relationships>'
