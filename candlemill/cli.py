@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException, DateTimeException
 from pyspark.sql import SparkSession
 
 from candlemill import schemas
@@ -24,9 +25,13 @@ from candlemill.sources.tables import open_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    options.command(spark, options)
+    try:
+        options.command(spark, options)
+    except (AnalysisException, DateTimeException, FileNotFoundError) as mistake:
+        parser.exit(1, f"{parser.prog}: error: {str(mistake).split('. ')[0]}\n")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,6 +83,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _folder(text: str) -> str:
+    return text.removesuffix("/")
+
+
 def _at_least_one(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"expected a whole number of at least 1, not {text}")
@@ -90,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     on_table = argparse.ArgumentParser(add_help=False)
-    on_table.add_argument("--table", required=True, help="folder of the bar table")
+    on_table.add_argument("--table", required=True, type=_folder, help="folder of the bar table")
     on_table.add_argument("--as-of", required=True, type=date.fromisoformat, help="the present, as YYYY-MM-DD")
 
     load = commands.add_parser("load", parents=[on_table], help="append the history of every listed code")
@@ -119,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--lines", required=True, help="Parquet folder of landed JSON lines")
     nightly.add_argument("--years", type=_at_least_one, default=HISTORY_YEARS)
     nightly.add_argument("--days", type=_at_least_one, default=DAYS_AHEAD)
-    nightly.add_argument("--out", required=True, help="folder of the projection and quarantine tables")
+    nightly.add_argument("--out", required=True, type=_folder, help="folder of the projection and quarantine tables")
 
     run = commands.add_parser("run", help="run a ready-made job on a dataset folder")
     run.set_defaults(command=_run)

@@ -76,6 +76,8 @@ def load_histories(
     notes: Notes | None = None,
 ) -> None:
     """Fetch the universe's histories and append their bars. Writes ``answers`` and ``errors``."""
+    # A misspelt zone should fail now, not after hours of rate-limited calls.
+    table.spark.sql("SELECT from_utc_timestamp(TIMESTAMP '2000-01-01', :zone)", {"zone": tz}).collect()
     answers = land_answers(universe, provider, f"{run_dir}/answers", as_of, years)
     save(answer_problems(answers), f"{run_dir}/errors")
     append_bars(bars_to_load(universe, answers, as_of, years, tz), table, notes)

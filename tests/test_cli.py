@@ -35,6 +35,12 @@ def test_a_ready_made_job_by_name(spark, awkward, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result-*"), spark.read.parquet(f"{tmp_path}/requests"))
 
 
+def test_a_misspelt_table_is_named_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["chart", "1301", "--table", f"{tmp_path}/stokcs/", "--as-of", "2025-03-14", "--out", f"{tmp_path}/out"])
+    assert capsys.readouterr().err == f"candlemill: error: there is no table in {tmp_path}/stokcs\n"
+
+
 def test_fewer_than_one_day_ahead_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["chart", "1301", "--table", "t", "--as-of", "2025-03-14", "--days", "0", "--out", "o"])

@@ -95,6 +95,14 @@ def test_a_load_resumes_after_a_planned_stop_and_after_a_crash(spark, tmp_path,
     assert_same_rows(open_table(spark, path).read(), [bar(code, DAY_ONE, 5) for code in codes])
 
 
+def test_a_misspelt_zone_is_refused_before_any_call(spark, tmp_path):
+    universe = frame(spark, [("1301", "1301.T")], "code string, symbol string")
+    table, client = ensure_table(spark, f"{tmp_path}/stocks"), logging_client(tmp_path, {})
+    with pytest.raises(Exception, match="INVALID_TIMEZONE"):
+        ingest.load_histories(universe, client, table, f"{tmp_path}/run", AS_OF, tz="Tokyo")
+    assert logged_calls(tmp_path) == []
+
+
 def test_tasks_that_are_lost_midway_neither_lose_nor_double_bars(spark, tmp_path):
     codes = [str(code) for code in range(1000, 2000)]
     history = payload({DAY_ONE: 5.0})
