@@ -89,7 +89,6 @@ def forecast_large_moves(
     features = [F.log(_recent_mean("capped", entries) + 0.002) for entries in (1, 5, WARM_UP, 60, 250)]
     examples = _examples(series, features, F.col("large_move").cast("double"), 1).drop("move", *sizes)
     scored = _train_and_score(LogisticRegression(regParam=1e-3, tol=1e-4), examples, trained_until, run_dir)
-    scored = scored.withColumn("probability", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
     scores = {"model": F.col("probability"), "recent_moves": F.expr("baseline / (1 + baseline)")}
     save(areas_under_roc(scored, "large_move", scores), f"{run_dir}/report")
     return scored.select("code", "trade_date", "large_move", "probability")
@@ -132,7 +131,11 @@ def _train_and_score(estimator: Estimator, examples: DataFrame, trained_until: d
         raise ValueError(f"no example has its outcome by {trained_until}")
     model = estimator.fit(training)
     model.save(f"{run_dir}/model")
-    return type(model).load(f"{run_dir}/model").transform(examples.where(F.col("trade_date") > trained_until))
+    scored = type(model).load(f"{run_dir}/model").transform(examples.where(F.col("trade_date") > trained_until))
+    # A fit's last digits depend on the order in which tasks finish. Rounding keeps them out of the result.
+    if "probability" in scored.columns:
+        return scored.withColumn("probability", F.round(vector_to_array("probability")[1], 4))
+    return scored.withColumn("prediction", F.round("prediction", 6))
 
 
 def _recent_mean(total: str, entries: int) -> Column:

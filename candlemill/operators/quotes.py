@@ -1,6 +1,6 @@
 """The last traded price as of a given moment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import millis_between, slot_start
@@ -9,42 +9,40 @@ from candlemill.operators.lookup import distinct_requests
 from candlemill.operators.skew import join_on_hot_keys
 
 
-def quote_requests(requests: DataFrame, ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
-    """Give each chart request the last trade of its code at or before the moment it was made.
+def quote_requests(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Give each chart request the last trade of its code at or before the moment it was made."""
+    asked = distinct_requests(requests).withColumnRenamed("requested_at", "moment")
+    quoted = join_on_hot_keys(asked, quotes_as_of(asked, ticks), ["code", "moment"], "left")
+    age = millis_between("quote.ts", "moment")
+    return quoted.select("request_id", "code", F.col("quote.ts").alias("quote_ts"), "quote.price", age.alias("age_ms"))
+
+
+def quotes_as_of(moments: DataFrame, ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
+    """For each distinct ``code`` and ``moment``, the ``quote``: its last usable tick by then, or null.
 
     This as-of join works in slots of the clock, so that a busy code is spread over many tasks. Every
-    slot hands its last trade on to later ones. Single ticks are shuffled only for those slots in
-    which a request was made.
+    slot hands its last trade on to later ones. Single ticks are shuffled only for those slots that
+    hold one of the moments.
     """
-    asked = distinct_requests(requests).select(
-        "request_id",
-        "code",
-        F.col("requested_at").alias("moment"),
-        slot_start("requested_at", slot_minutes).alias("slot"),
-    )
+    asked = moments.where("code IS NOT NULL").select("code", "moment").distinct()
+    asked = asked.select("*", slot_start("moment", slot_minutes).alias("slot"))
     asked_slots = asked.select("code", "slot").distinct()
     trades = usable_ticks(ticks).withColumn("slot", slot_start("ts", slot_minutes))
     last_trade = F.max(trade_order()).alias("quote")
 
-    closing = trades.groupBy("code", "slot").agg(last_trade)
-    slots = closing.unionByName(asked_slots.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    earlier = Window.partitionBy("code").orderBy("slot", F.asc_nulls_last("asked"))
-    opening = _carry_quote(slots, earlier).where("asked").select("code", "slot", "quote")
-
+    # A slot is asked about before its own closing trade, and a moment after the trades made in it.
+    closing = trades.groupBy("slot", "code").agg(last_trade)
+    opening = _carry_quotes(closing, asked_slots, Window.partitionBy("code").orderBy("slot", F.desc("asked")))
     inside = join_on_hot_keys(trades, asked_slots, ["code", "slot"], "left_semi")
     inside = inside.groupBy("ts", "code", "slot").agg(last_trade).drop("ts")
     quotes = opening.unionByName(inside).withColumn("moment", F.col("quote.ts"))
-    timeline = quotes.unionByName(asked, allowMissingColumns=True)
-    within = Window.partitionBy("code", "slot").orderBy("moment", F.asc_nulls_first("request_id"))
-    return _carry_quote(timeline, within).where("request_id IS NOT NULL").select(
-        "request_id",
-        "code",
-        F.col("quote.ts").alias("quote_ts"),
-        "quote.price",
-        millis_between("quote.ts", "moment").alias("age_ms"),
-    )
+    return _carry_quotes(quotes, asked, Window.partitionBy("slot", "code").orderBy("moment", "asked")).drop("slot")
 
 
-def _carry_quote(rows: DataFrame, window) -> DataFrame:
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
+def _carry_quotes(quotes: DataFrame, questions: DataFrame, order: WindowSpec) -> DataFrame:
+    """Each of the ``questions`` with the last of the ``quotes`` that precedes it in ``order``."""
+    timeline = quotes.withColumn("asked", F.lit(False)).unionByName(
+        questions.withColumn("asked", F.lit(True)), allowMissingColumns=True
+    )
+    latest = F.last("quote", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return timeline.withColumn("quote", latest).where("asked").drop("asked")

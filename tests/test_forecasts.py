@@ -73,4 +73,4 @@ def test_later_bars_and_the_order_of_rows_change_no_prediction(spark, awkward, t
         result = job(rows, TRAINED_UNTIL, f"{tmp_path}/{run}").where(F.col("trade_date") <= present)
         return result.select("code", "trade_date", result.columns[-1])
 
-    assert_same_rows(predictions(rewritten, "rewritten"), predictions(stocks, "original"))
+    assert_same_rows(predictions(rewritten, "rewritten"), predictions(stocks, "original"), tolerance=0)
