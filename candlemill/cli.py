@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         options.command(spark, options)
-    except (AnalysisException, DateTimeException, FileNotFoundError) as mistake:
+    except (AnalysisException, DateTimeException, FileExistsError, FileNotFoundError) as mistake:
         parser.exit(1, f"{parser.prog}: error: {str(mistake).split('. ')[0]}\n")
 
 

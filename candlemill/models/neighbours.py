@@ -71,6 +71,7 @@ def _search(placed: DataFrame, period: Period, neighbours: int, shard_size: int)
         F.ceil(F.count_if(F.col("rank") == 0) / shard_size).alias("member_shards"),
         F.ceil(F.count("*") / shard_size).alias("visitor_shards"),
     )
+    # One row per cell, of which there are at most _MAX_CELLS.
     visits = visits.join(F.broadcast(shards.where("member_shards > 0")), "cell")
     members = visits.where("rank = 0").selectExpr(
         "*",

@@ -1,13 +1,14 @@
-"""Look-ups in sets of dates, such as the trading days or the editions of the listing.
-
-Every table here has at most one row per date. That is a few hundred rows for each year covered,
-however large the market grows, and is why they may be broadcast.
-"""
+"""Look-ups in sets of dates, such as the trading days or the editions of the listing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_dates(per_date: DataFrame) -> DataFrame:
+    """Broadcast a table with at most one row per date: 366 for each year covered, however large the market."""
+    return F.broadcast(per_date)
+
+
 def number_dates(rows: DataFrame, day: str = "trade_date") -> DataFrame:
     """The distinct dates in ``day``, with ``day_no`` from 1, ``previous_day`` and ``next_day``."""
     dates = rows.select(day).distinct().agg(F.sort_array(F.collect_list(day)).alias("dates"))
@@ -32,5 +33,5 @@ def with_latest_date(rows: DataFrame, on: Column, numbered: DataFrame, day: str
     in_force = F.sequence(day, F.coalesce(F.date_sub("next_day", 1), day))
     lookup = numbered.select(F.explode(in_force).alias("_day"), day, "day_no")
     last = numbered.agg(F.max(day)).scalar()
-    found = rows.withColumn("_day", F.least(on, last)).join(F.broadcast(lookup), "_day", "left")
+    found = rows.withColumn("_day", F.least(on, last)).join(broadcast_dates(lookup), "_day", "left")
     return found.drop("_day").fillna(0, ["day_no"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.numbers import is_non_negative, is_positive
 from candlemill.functions.times import date_of, slot_start
+from candlemill.operators.calendar import broadcast_dates
 from candlemill.schemas import BAR_COLUMNS, PRICES
 
 TRADE_COLUMNS = ("code", "ts", "seq", "price", "qty")
@@ -107,7 +108,7 @@ def final_messages(messages: DataFrame) -> DataFrame:
 
 def session_trades(trades: DataFrame, trading_days: DataFrame) -> DataFrame:
     """The usable trades made from the opening through the close of a trading day."""
-    hours = F.broadcast(trading_days.select("trade_date", "opens_at", "closes_at"))
+    hours = broadcast_dates(trading_days.select("trade_date", "opens_at", "closes_at"))
     dated = usable_ticks(trades).withColumn("trade_date", date_of("ts")).join(hours, "trade_date")
     return dated.where("ts BETWEEN opens_at AND closes_at").select(*TRADE_COLUMNS)
 

@@ -9,7 +9,7 @@ from candlemill.conventions import Period, up_to
 from candlemill.functions.numbers import is_finite, is_positive
 from candlemill.functions.text import to_symbol
 from candlemill.functions.times import date_of
-from candlemill.operators.calendar import number_dates, with_latest_date
+from candlemill.operators.calendar import broadcast_dates, number_dates, with_latest_date
 from candlemill.operators.series import daily_closes, in_date_order
 
 
@@ -42,7 +42,7 @@ def next_requests(universe: DataFrame, stocks: DataFrame, trading_days: DataFram
     calendar = number_dates(open_days)
     known_until = F.coalesce("last_stored", F.date_sub(F.lit(period.start), 1))
     placed = with_latest_date(codes, known_until, calendar).selectExpr("code", "last_stored", "day_no + 1 AS day_no")
-    return placed.join(F.broadcast(calendar), "day_no").select(
+    return placed.join(broadcast_dates(calendar), "day_no").select(
         to_symbol("code").alias("symbol"),
         "last_stored",
         F.col("trade_date").alias("from_date"),
@@ -56,7 +56,7 @@ def gaps(stocks: DataFrame, trading_days: DataFrame) -> DataFrame:
     priced = F.max(F.coalesce(is_positive("close"), F.lit(False)))
     days = stocks.groupBy("code", date_of("datetime").alias("trade_date")).agg(priced.alias("priced"))
     order = Window.partitionBy("code").orderBy("day_no")
-    stored = days.join(F.broadcast(number_dates(trading_days)), "trade_date")
+    stored = days.join(broadcast_dates(number_dates(trading_days)), "trade_date")
     anchors = stored.withColumn("stored_no", F.row_number().over(order)).where("priced")
     stretches = anchors.select(
         "code",
@@ -70,7 +70,7 @@ def gaps(stocks: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 def fill_calendar(stocks: DataFrame, trading_days: DataFrame) -> DataFrame:
     """A close for every trading day of each code's history, carried forward where one is missing."""
-    calendar = F.broadcast(number_dates(trading_days).select("trade_date", "day_no"))
+    calendar = broadcast_dates(number_dates(trading_days).select("trade_date", "day_no"))
     closes = daily_closes(stocks).join(calendar, "trade_date")
     carried_for = F.coalesce(F.lead("day_no").over(in_date_order()) - F.col("day_no") - 1, F.lit(0))
     filled = closes.withColumn("carried_for", carried_for).selectExpr(

@@ -15,7 +15,7 @@ from candlemill.conventions import SKIP_WORDS
 from candlemill.functions.rules import broken_rules
 from candlemill.functions.text import contains_any, is_eligible
 from candlemill.functions.times import date_of
-from candlemill.operators.calendar import number_dates, with_latest_date
+from candlemill.operators.calendar import broadcast_dates, number_dates, with_latest_date
 from candlemill.operators.listing import edition_entries
 from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import ship_library
@@ -24,7 +24,7 @@ from candlemill.session import ship_library
 def changes_between_editions(listing: DataFrame) -> DataFrame:
     """The codes ``added``, ``removed`` or ``changed`` (market or issuer) from each edition to the next."""
     entries = edition_entries(listing, "market", "issuer").join(
-        F.broadcast(number_dates(listing, "edition")), "edition"
+        broadcast_dates(number_dates(listing, "edition")), "edition"
     )
     history = Window.partitionBy("code").orderBy("edition")
     entry = F.struct("market", "issuer")

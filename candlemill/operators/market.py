@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import is_non_negative, is_positive
 from candlemill.functions.times import date_of
+from candlemill.operators.calendar import broadcast_dates
 from candlemill.operators.candles import earliest_first
 from candlemill.operators.listing import newest_entries
 from candlemill.operators.series import close_ratios, plausible_returns
@@ -66,8 +67,7 @@ def betas(stocks: DataFrame, min_returns: int = 30) -> DataFrame:
     """The regression of each code's returns on the mean return of all codes on the same dates."""
     returns = plausible_returns(stocks)
     market = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("x"))
-    # The market has one row per date, whatever the number of stocks.
-    paired = returns.withColumnRenamed("daily_return", "y").join(F.broadcast(market), "trade_date")
+    paired = returns.withColumnRenamed("daily_return", "y").join(broadcast_dates(market), "trade_date")
     moments = paired.groupBy("code").agg(
         F.expr("count(*) AS return_count"),
         F.expr("avg(x) AS mean_x"),

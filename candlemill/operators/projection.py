@@ -14,7 +14,7 @@ from candlemill.conventions import DAYS_AHEAD, HISTORY_YEARS, MAX_HORIZON_DAYS,
 from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.numbers import is_finite
 from candlemill.functions.times import date_of
-from candlemill.operators.calendar import number_dates, with_latest_date
+from candlemill.operators.calendar import broadcast_dates, number_dates, with_latest_date
 from candlemill.operators.lookup import Codes, distinct_requests, select_codes
 from candlemill.operators.skew import join_on_hot_keys
 
@@ -39,7 +39,7 @@ def trading_days_ahead(requests: DataFrame, trading_days: DataFrame) -> DataFram
     valid = distinct_requests(requests.where(F.isnotnull("code") & _valid_horizon()))
     placed = with_latest_date(valid, date_of("requested_at"), calendar).drop("trade_date")
     steps = placed.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon_days")))
-    targets = steps.withColumn("day_no", F.expr("day_no + step")).join(F.broadcast(calendar), "day_no")
+    targets = steps.withColumn("day_no", F.expr("day_no + step")).join(broadcast_dates(calendar), "day_no")
     return targets.selectExpr(
         "request_id",
         "step",
@@ -99,8 +99,9 @@ def chart_points(stocks: DataFrame, codes: Codes, as_of: date, days: int = DAYS_
 
 def answer_requests(requests: DataFrame, stocks: DataFrame, years: int = HISTORY_YEARS) -> DataFrame:
     """Project each chart request from the ``years`` of closes before the day on which it was made."""
-    asked = distinct_requests(requests).withColumn("present", date_of("requested_at"))
-    questions = asked.where(F.isnotnull("code") & _valid_horizon()).select("code", "present").distinct()
+    present = date_of("requested_at").alias("present")
+    questions = requests.where(F.isnotnull("code") & _valid_horizon()).select("code", present).distinct()
+    asked = distinct_requests(requests).select("*", present)
     fitted = join_on_hot_keys(asked, _trailing_trends(questions, stocks, years), ["code", "present"], "left")
     status = F.when(_valid_horizon(), F.expr("if(closes IS NULL, 'no_history', 'ok')")).otherwise("bad_horizon")
     answered = fitted.withColumn("status", status).withColumns(

@@ -9,6 +9,7 @@ from candlemill.functions.columns import computed_once
 from candlemill.functions.numbers import is_finite, is_positive, reals
 from candlemill.functions.rules import broken_rules
 from candlemill.functions.times import date_of
+from candlemill.operators.calendar import broadcast_dates
 from candlemill.operators.candles import earliest_first, trade_order, usable_ticks
 from candlemill.operators.series import daily_closes, entries_so_far, in_date_order
 from candlemill.operators.skew import join_on_hot_keys
@@ -28,7 +29,7 @@ BAR_RULES = {
 
 def with_broken_rules(stocks: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Add ``rules``, the names of the rules that each bar breaks, or null for a clean bar."""
-    hours = F.broadcast(trading_days.select("trade_date", "opens_at", "closes_at"))
+    hours = broadcast_dates(trading_days.select("trade_date", "opens_at", "closes_at"))
     dated = stocks.withColumn("trade_date", date_of("datetime")).join(hours, "trade_date", "left")
     # The rules see a missing value as null, so that it takes no part in their comparisons.
     known = [F.when(is_finite(name), F.col(name)).alias(name) for name in VALUES]
@@ -93,11 +94,11 @@ def frozen_runs(stocks: DataFrame, min_closes: int = 5) -> DataFrame:
 def reconcile(ticks: DataFrame, stocks: DataFrame, agreement: tuple[float, float] = (0.99, 1.01)) -> DataFrame:
     """Each stored close beside the day's last trade, on the dates that both sources cover."""
     trades = usable_ticks(ticks).withColumn("trade_date", date_of("ts"))
-    # The two sets of dates are bounded by the calendar. They cut both sides before their shuffles.
-    feed_dates = F.broadcast(trades.select("trade_date").distinct())
+    # Each side is cut to the other's dates before it is shuffled.
+    feed_dates = broadcast_dates(trades.select("trade_date").distinct())
     bars = stocks.where(is_positive("close")).withColumn("trade_date", date_of("datetime"))
     bars = bars.join(feed_dates, "trade_date", "left_semi")
-    trades = trades.join(F.broadcast(bars.select("trade_date").distinct()), "trade_date", "left_semi")
+    trades = trades.join(broadcast_dates(bars.select("trade_date").distinct()), "trade_date", "left_semi")
     last_prices = trades.groupBy("code", "trade_date").agg(F.max(trade_order())["price"].alias("last_price"))
     closes = daily_closes(bars).withColumnRenamed("close", "stored_close")
     status = (

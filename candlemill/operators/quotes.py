@@ -11,8 +11,9 @@ from candlemill.operators.skew import join_on_hot_keys
 
 def quote_requests(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """Give each chart request the last trade of its code at or before the moment it was made."""
+    quotes = quotes_as_of(requests.selectExpr("code", "requested_at AS moment"), ticks)
     asked = distinct_requests(requests).withColumnRenamed("requested_at", "moment")
-    quoted = join_on_hot_keys(asked, quotes_as_of(asked, ticks), ["code", "moment"], "left")
+    quoted = join_on_hot_keys(asked, quotes, ["code", "moment"], "left")
     age = millis_between("quote.ts", "moment")
     return quoted.select("request_id", "code", F.col("quote.ts").alias("quote_ts"), "quote.price", age.alias("age_ms"))
 
@@ -24,9 +25,8 @@ def quotes_as_of(moments: DataFrame, ticks: DataFrame, slot_minutes: int = 15) -
     slot hands its last trade on to later ones. Single ticks are shuffled only for those slots that
     hold one of the moments.
     """
-    asked = moments.where("code IS NOT NULL").select("code", "moment").distinct()
-    asked = asked.select("*", slot_start("moment", slot_minutes).alias("slot"))
-    asked_slots = asked.select("code", "slot").distinct()
+    moments = moments.where("code IS NOT NULL").withColumn("slot", slot_start("moment", slot_minutes))
+    asked, asked_slots = moments.select("code", "slot", "moment").distinct(), moments.select("code", "slot").distinct()
     trades = usable_ticks(ticks).withColumn("slot", slot_start("ts", slot_minutes))
     last_trade = F.max(trade_order()).alias("quote")
 

@@ -3,9 +3,9 @@
 Bars carry no load time, so a split has to be recognised from the bars themselves:
 
 * an *overlap*: days stored twice, with prices a steady ratio apart and the same traded value;
-* a *seam*: a lasting jump by a whole ratio from one day to the next, with volume going the other way.
+* a *seam*: a lasting jump by a split ratio from one day to the next, with volume going the other way.
 
-A spike leaves the volume alone and doesn't last, and a crash comes at no whole ratio with volume to
+A spike leaves the volume alone and doesn't last, and a crash comes at no such ratio with volume to
 match. The newest dates can only come from the newest load, so theirs is the level to keep.
 """
 
@@ -27,8 +27,13 @@ from candlemill.schemas import PRICES
 from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
-_MIN_OVERLAP_RATIO, _MIN_OVERLAP_DAYS, _OVERLAP_TOLERANCE = 1.1, 3, 0.02
-_MIN_SEAM_RATIO, _MAX_SEAM_GAP_DAYS, _SEAM_TOLERANCE = 2, 10, 0.06
+_MIN_OVERLAP_RATIO = 1.1
+_MIN_OVERLAP_DAYS = 3
+_OVERLAP_TOLERANCE = 0.02
+# A seam includes a day's real move, so it needs a larger ratio and a wider tolerance than an overlap.
+_MIN_SEAM_RATIO = 2
+_MAX_SEAM_GAP_DAYS = 10
+_SEAM_TOLERANCE = 0.06
 # Entries on each side of a seam over which the price must stay put, and over which volume is averaged.
 _SEAM_PRICE_ENTRIES, _SEAM_VOLUME_ENTRIES = 3, 10
 # Entries after which a level that no bar was on counts as ended.
@@ -88,7 +93,7 @@ def _codes_with(days: DataFrame, condition: Column) -> DataFrame:
 
 def _evidence(days: DataFrame) -> DataFrame:
     """Any sign of a split: the ``overlap`` ratio within a date, and the ``seam`` ratio to the next one."""
-    spread = _split_ratio(F.expr("highest / lowest"), _MIN_OVERLAP_RATIO, _OVERLAP_TOLERANCE, per_unit=10)
+    spread = _split_ratio(F.expr("highest / lowest"), _MIN_OVERLAP_RATIO, _OVERLAP_TOLERANCE)
     days = days.withColumns({"seam": _seam(), "overlap": spread})
     # Once a ratio is established, it also explains days whose volumes are too thin or unfinished to show it.
     same_value = F.abs(F.expr("volume_ratio / overlap - 1")) < _OVERLAP_TOLERANCE
@@ -101,7 +106,7 @@ def _evidence(days: DataFrame) -> DataFrame:
 def _seam() -> Column:
     order = in_date_order()
     jump, wide_jump = _fall_over(1), _fall_over(_SEAM_PRICE_ENTRIES)
-    ratio = _split_ratio(F.greatest(jump, 1 / jump), _MIN_SEAM_RATIO, _SEAM_TOLERANCE, per_unit=1)
+    ratio = _split_ratio(F.greatest(jump, 1 / jump), _MIN_SEAM_RATIO, _SEAM_TOLERANCE)
     before = F.avg("log_volume").over(order.rowsBetween(1 - _SEAM_VOLUME_ENTRIES, 0))
     after = F.avg("log_volume").over(order.rowsBetween(1, _SEAM_VOLUME_ENTRIES))
     adjacent = F.datediff(F.lead("trade_date").over(order), "trade_date") <= _MAX_SEAM_GAP_DAYS
@@ -115,13 +120,14 @@ def _fall_over(entries: int) -> Column:
     return F.lag("lowest", entries - 1).over(in_date_order()) / F.lead("lowest", entries).over(in_date_order())
 
 
-def _split_ratio(observed: Column, least: float, tolerance: float, per_unit: int) -> Column:
+def _split_ratio(observed: Column, least: float, tolerance: float) -> Column:
     """The ratio at which a company would split, if one is within ``tolerance`` of ``observed``.
 
-    Such ratios go in steps of 1 / ``per_unit`` up to three, are whole up to ten, and go in fives from there.
+    Such ratios get coarser as they grow: 1.25, 2.5, 7, 25.
     """
     nearest = (
-        F.when(observed < 2.75, F.rint(observed * per_unit) / per_unit)
+        F.when(observed < 1.75, F.rint(observed * 20) / 20)
+        .when(observed < 2.75, F.rint(observed * 2) / 2)
         .when(observed < 10, F.rint(observed))
         .otherwise(F.rint(observed / 5) * 5)
     )

@@ -21,6 +21,7 @@ def merge_editions(listing: DataFrame, table_path: str) -> Table:
     """
     spans = Table(listing.sparkSession, table_path, _SPANS)
     known = set(map(date.fromisoformat, spans.note("editions", [])))
+    # Only the dates of the editions are collected, about twelve a year.
     arriving = {row.edition for row in listing.select("edition").distinct().collect()}
     if arriving:
         editions = [edition.isoformat() for edition in sorted(known | arriving)]

@@ -68,25 +68,18 @@ LOADED_BARS = f"""(
     SELECT code, datetime, {FIVE} FROM {UNIVERSE} JOIN {bars_of(NEWEST_ANSWERS)} USING (symbol)
     WHERE datetime::DATE {LOAD_PERIOD})"""
 
-
-def _json_array_of(name: str, types: str) -> str:
-    return f"""json_type(line, '$.payload.{name}') = 'ARRAY'
-        AND list_has_all([{types}], json_type(line, '$.payload.{name}[*]'))"""
-
-
 JSON_OBJECTS = """(
     SELECT *, line ->> '$.symbol' AS symbol, coalesce(json_type(line, '$.error'), 'NULL') AS error_type
     FROM (SELECT line_id, fetched_at, CASE WHEN json_valid(raw_line) THEN raw_line END::JSON AS line
           FROM response_lines)
     WHERE json_type(line, '$.symbol') = 'VARCHAR')"""
-_JSON_VALUES = ", ".join(f"{name}: (line -> '$.payload.{name}')::DOUBLE[]" for name in VALUES)
-_JSON_TYPES = " AND ".join(
-    [_json_array_of("timestamp", "'BIGINT', 'UBIGINT'")]
-    + [_json_array_of(name, "'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'") for name in VALUES]
-)
-JSON_ANSWERS = f"""(
-    SELECT line_id, fetched_at, symbol, error_type, CASE WHEN {_JSON_TYPES}
-        THEN {{'timestamp': (line -> '$.payload.timestamp')::BIGINT[], {_JSON_VALUES}}} END AS payload
-    FROM {JSON_OBJECTS})"""
+_PATHS = ", ".join(f"'$.payload.{name}'" for name in PAYLOAD_ARRAYS)
+_VALUE_ARRAYS = ", ".join(f"{name}: arrays[{place}]::DOUBLE[]" for place, name in enumerate(VALUES, start=2))
+JSON_ANSWERS = rf"""(
+    SELECT line_id, fetched_at, symbol, error_type, CASE
+        WHEN regexp_full_match(arrays[1], '\[[-0-9,]*\]')
+            AND regexp_full_match(array_to_string(arrays, ''), '(\[(null|[-+0-9.eE,])*\]){{6}}')
+        THEN {{'timestamp': arrays[1]::BIGINT[], {_VALUE_ARRAYS}}} END AS payload
+    FROM (SELECT *, json_extract(line, [{_PATHS}]) AS arrays FROM {JSON_OBJECTS}))"""
 NEWEST_LINE = """QUALIFY row_number() OVER (
     PARTITION BY code, datetime::DATE ORDER BY fetched_at DESC, line_id DESC, datetime DESC, position DESC) = 1"""

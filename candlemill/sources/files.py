@@ -102,7 +102,7 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         system.delete(draft, False)
-        raise FileExistsError(path)
+        raise FileExistsError(f"another writer has already made {path}")
 
 
 def _locate(spark: SparkSession, path: str):

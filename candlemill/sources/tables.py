@@ -66,6 +66,8 @@ class Table:
         self.schema = StructType.fromDDL(layout.schema)
         self._state = _newest_state(spark, self.path)
         if self._state is None:
+            if set(files.list_names(spark, self.path)) - {"versions"}:
+                raise FileExistsError(f"{self.path} holds files that a new table would not show")
             self._store({"version": 0, "layout": asdict(layout), "folders": {}, "notes": {}})
         if _stored_layout(self._state) != layout:
             raise ValueError(f"{self.path} holds a table of {_stored_layout(self._state)}, not of {layout}")
@@ -127,7 +129,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Folders:
         """Write ``rows`` to a new folder, which readers don't see until it is published."""
-        folder = files.new_folder("data", f"v{self.version + 1}")
+        folder = files.new_folder("data", f"{self.version + 1:010d}")
         rows = rows.select(*self.schema.names, self.layout.partition().alias(_PARTITION))
         rows = rows.to(StructType([*self.schema.fields, rows.schema[_PARTITION]]))
         if self.layout.dated_by is not None:
@@ -159,11 +161,12 @@ class Table:
             self.replace(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
-        """The folders that this version doesn't need, for a retention policy to remove."""
+        """The folders that neither this version nor a write under way needs, for a retention policy to remove."""
         used = {folder for group in self._state["folders"].values() for folder in group}
         return [
             f"{self.path}/data/{write}/{name}"
             for write in files.list_names(self.spark, f"{self.path}/data")
+            if int(write.partition("-")[0]) <= self.version
             for name in files.list_names(self.spark, f"{self.path}/data/{write}")
             if name.startswith(f"{_PARTITION}=") and f"data/{write}/{name}" not in used
         ]

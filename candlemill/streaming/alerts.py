@@ -59,6 +59,7 @@ def _closes_in_force(stocks: DataFrame) -> DataFrame:
 
 def _previous_closes(days: DataFrame, closes: DataFrame) -> DataFrame:
     """The close in force on each of ``days``. Those of other times are filtered out at the scan."""
+    # One range per month, so that a single tick stamped decades ago doesn't widen the filter to everything.
     months = days.groupBy(F.trunc("trade_date", "month")).agg(F.min("trade_date"), F.max("trade_date")).collect()
     overlaps = [(F.col("after") < last) & (F.col("through") >= first) for _, first, last in months]
     near = reduce(or_, overlaps, F.lit(False))

@@ -49,15 +49,17 @@ def dataset(request) -> str:
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
-    """Arms one crash: the next change to the named table is written but never published."""
-    publish, armed = Table.publish, set()
+    """Arms one crash: a change to the named table, the next but ``after``, is written but never published."""
+    publish, armed = Table.publish, {}
+
+    def arm(name: str, after: int = 0) -> None:
+        armed[name] = iter([False] * after + [True])
 
     def publish_or_stop(table, *arguments, **options):
         name = Path(table.path).name
-        if name in armed:
-            armed.remove(name)
+        if name in armed and next(armed[name], False):
             raise Stop(f"stopped before publishing {name}")
         publish(table, *arguments, **options)
 
     monkeypatch.setattr(Table, "publish", publish_or_stop)
-    return armed.add
+    return arm

@@ -6,14 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.plans import maintenance
+from candlemill.plans import maintenance, refetching
 from candlemill.plans.corrections import apply_trade_messages
 from candlemill.plans.membership import merge_editions
 from candlemill.queries import listings, trades, upkeep
 from candlemill.queries.common import LOAD_DATE, stocked_table
 from candlemill.sources.dataset import read_table
+from candlemill.sources.providers import LiveProvider
 from candlemill.sources.tables import ensure_table, open_table
-from tests.support import Stop, assert_same_rows, at, bar, frame, rows_of, run_sql
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    at,
+    bar,
+    frame,
+    logged_calls,
+    logging_client,
+    payload,
+    rows_of,
+    run_sql,
+)
 
 
 def test_a_merge_that_stops_changes_nothing_and_can_be_repeated(spark, awkward, tmp_path, stop_before_publishing):
@@ -39,8 +51,12 @@ def test_a_second_top_up_appends_nothing(spark, awkward, tmp_path):
     assert set(before.inputFiles()) < set(table.read().inputFiles())
 
 
-@pytest.mark.parametrize("stopped_at", ["archive", "stocks"])
-def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path, stop_before_publishing, stopped_at):
+@pytest.mark.parametrize(
+    "stopped_at, archived",
+    [(("stocks", 0), False), (("archive", 0), False), (("stocks", 1), True)],
+    ids=["before the note", "before the copy", "before the removal"],
+)
+def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path, stop_before_publishing, stopped_at, archived):
     old = [bar("A", "2021-05-06 09:00:00", 1), bar("A", "2022-03-13 23:59:59", None)] * 2
     kept = [bar("A", "2022-03-14 00:00:00", 2), bar("A", "2030-01-01 09:00:00", 3)]
     latecomer = bar("B", "2020-01-06 09:00:00", 4)
@@ -53,10 +69,11 @@ def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path, stop_before_publ
         maintenance.expire_bars(table, archive, LOAD_DATE)
 
     tables()[0].append(frame(spark, old + kept, schemas.BARS))
-    stop_before_publishing(stopped_at)
+    stop_before_publishing(*stopped_at)
     with pytest.raises(Stop):
         expire()
     assert_same_rows(tables()[0].read(), old + kept)
+    assert_same_rows(tables()[1].read(), old if archived else [])
 
     tables()[0].append(frame(spark, [latecomer], schemas.BARS))
     for _ in range(2):
@@ -65,6 +82,22 @@ def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path, stop_before_publ
         assert_same_rows(tables()[1].read(), [*old, latecomer])
 
 
+def test_only_missing_days_are_requested_and_replaced(spark, awkward, tmp_path):
+    stored = [bar("A", f"2025-03-0{day} 09:00:00", close) for day, close in ((3, 1), (4, None), (6, 1), (7, None))]
+    table, calendar = ensure_table(spark, f"{tmp_path}/stocks"), read_table(spark, awkward, "trading_days")
+    table.append(frame(spark, stored, schemas.BARS))
+    history = payload({f"2025-03-0{day} 09:00:00": 2.0 for day in range(1, 10)})
+    provider = LiveProvider(logging_client(tmp_path, {"A.T": history}))
+    universe = frame(spark, [("A",)], "code string")
+
+    for run in ("first", "second"):
+        refetching.fill_gaps(table, calendar, provider, f"{tmp_path}/{run}/gaps")
+        refetching.catch_up(table, universe, calendar, provider, f"{tmp_path}/{run}/top-up", date(2025, 3, 9))
+    assert [call[1:3] for call in logged_calls(tmp_path)] == [["2025-03-04", "2025-03-05"], ["2025-03-07"] * 2]
+    closes = {3: 1, 4: 2, 5: 2, 6: 1, 7: 2}
+    assert_same_rows(table.read(), [bar("A", f"2025-03-0{day} 09:00:00", close) for day, close in closes.items()])
+
+
 def test_two_tables_can_share_an_archive(spark, tmp_path):
     old = [bar(code, "2021-05-06 09:00:00", 1) for code in "AB"]
     archive = ensure_table(spark, f"{tmp_path}/archive")

@@ -26,6 +26,7 @@ HISTORIES = {
     "untouched": load(range(120)) + load(range(50, 90)),
     "split": load(range(80), 2.0) + load(range(40, 120)),
     "three for two": load(range(80), 1.5) + load(range(40, 120)),
+    "five for four": load(range(80), 1.25) + load(range(40, 120)),
     "reverse split": load(range(80), 0.2) + load(range(40, 120)) + load(range(40, 120)),
     "two splits": load(range(60), 6.0) + load(range(20, 90), 3.0) + load(range(40, 120)),
     "holes in both loads": load([d for d in range(80) if d % 5], 3.0) + load([d for d in range(40, 120) if d % 7]),

@@ -40,6 +40,7 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, table):
     assert_same_rows(table.read(), [JANUARY, revised])
     assert table.read(["2025-01-01"]).inputFiles() == january
     assert_same_rows(before, [JANUARY, FEBRUARY])
+    table.stage(frame(spark, [JANUARY], BARS))
     assert_same_rows(spark.read.parquet(*table.unused_folders()), [FEBRUARY])
 
 
@@ -89,6 +90,9 @@ def test_mistaken_paths_are_refused(spark, table, tmp_path):
         ensure_table(spark, table.path, BAR_LAYOUT.plus("origin string"))
     with pytest.raises(FileNotFoundError):
         open_table(spark, f"{tmp_path}/misspelt")
+    files.save(table.read(), f"{tmp_path}/plain")
+    with pytest.raises(FileExistsError, match="would not show"):
+        ensure_table(spark, f"{tmp_path}/plain")
     with pytest.raises(AnalysisException, match="already exists"):
         files.save(spark.range(1), table.path)
 
