@@ -16,7 +16,7 @@ from candlemill.operators.series import plausible_returns
 from candlemill.sources.files import materialize
 
 _MONTHS = range(1, 13)
-_SHAPES_PER_TASK = 100_000
+_MIN_TASKS, _SHAPES_PER_TASK = 4, 100_000
 _MAX_MISPLACED_SHARE, _MAX_PASSES = 0.005, 200
 
 
@@ -44,7 +44,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 8, seed: int = 1) -> Clust
     centres = [np.zeros(len(_MONTHS))]
     if clusters > 1:
         # K-means draws per partition. Partitions that depend on the data alone make it repeatable anywhere.
-        fixed = shapes.repartition(total // _SHAPES_PER_TASK + 1, "code").sortWithinPartitions("code")
+        fixed = shapes.repartition(_MIN_TASKS + total // _SHAPES_PER_TASK, "code").sortWithinPartitions("code")
         features = fixed.select(array_to_vector("shape").alias("features"))
         centres = KMeans(k=clusters, seed=seed, maxIter=100).fit(features).clusterCenters()
     return settle_clusters(shapes, centres, clusters)

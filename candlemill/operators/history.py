@@ -13,6 +13,7 @@ from candlemill.functions.numbers import reals
 from candlemill.functions.payloads import is_sound, payload_defect
 from candlemill.functions.text import to_code, to_symbol
 from candlemill.functions.times import date_of, epoch_ms_to_local, local_to_epoch_ms
+from candlemill.operators.series import collect_sorted
 from candlemill.operators.skew import count_copies, join_on_hot_keys, repeat_rows
 from candlemill.schemas import BAR_COLUMNS, PAYLOAD_ARRAYS, VALUES
 
@@ -111,20 +112,22 @@ def finished_bars(bars: DataFrame) -> DataFrame:
 
 def newer_finished_bars(stocks: DataFrame, responses: DataFrame) -> DataFrame:
     """The most recently fetched finished bar of each date after a code's last stored date."""
-    stored = stocks.groupBy("code").agg(date_of(F.max("datetime")).alias("last_stored"))
+    next_midnight = F.date_add(date_of(F.max("datetime")), 1).cast("timestamp_ntz")
+    stored = stocks.groupBy("code").agg(local_to_epoch_ms(next_midnight).alias("new_from"))
     answers = join_on_hot_keys(with_codes(responses).drop("error"), stored, ["code"], "left")
-    bars = finished_bars(unpack_history(answers).where("last_stored IS NULL OR DATE(datetime) > last_stored"))
+    # Comparing the raw timestamps drops the old bars, which are nearly all, before their times are converted.
+    bars = finished_bars(unpack_history(answers).where("new_from IS NULL OR timestamp >= new_from"))
     return to_stock_rows(latest_per_day(bars, "fetched_at", "response_id", "datetime", "position"))
 
 
 def pack_history(bars: DataFrame, tz: str = EXCHANGE_ZONE) -> DataFrame:
     """The inverse of :func:`unpack_history`: per ``symbol``, six parallel arrays in time order.
 
-    A record is by its nature one code's whole history, so cut the bars to a period first.
+    A record is by its nature one code's whole history, so cut the bars to a period first. They are
+    sorted and packed month by month in many tasks, and only the finished arrays meet in one.
     """
     rows = bars.select("code", "datetime", *reals(*VALUES), local_to_epoch_ms("datetime", tz).alias("timestamp"))
-    # Collecting before the shuffle would save no bytes, and would sort every row a second time.
-    codes = rows.repartition("code").groupBy("code")
-    records = codes.agg(F.sort_array(F.collect_list(F.struct("datetime", *VALUES, "timestamp"))).alias("bars"))
-    arrays = [F.col(f"bars.{name}").alias(name) for name in PAYLOAD_ARRAYS]
-    return records.select(to_symbol("code").alias("symbol"), *arrays)
+    rows = rows.withColumn("month", F.trunc(date_of("datetime"), "month"))
+    months = collect_sorted(rows, ["code", "month"], ["datetime", *VALUES, "timestamp"])
+    records = collect_sorted(months, ["code"], ["month", *PAYLOAD_ARRAYS])
+    return records.select(to_symbol("code").alias("symbol"), *(F.flatten(name).alias(name) for name in PAYLOAD_ARRAYS))

@@ -67,12 +67,18 @@ def plausible_returns(stocks: DataFrame) -> DataFrame:
     return returns.where(F.abs("daily_return") <= MAX_PLAUSIBLE_RETURN)
 
 
+def collect_sorted(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per group, with each of ``columns`` as an array. All are sorted together, by the first and so on."""
+    # Collecting before the shuffle would save no bytes, and would sort every row a second time.
+    groups = rows.select(*keys, *columns).repartition(*keys).groupBy(*keys)
+    collected = groups.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
+    return collected.select(*keys, *(F.col("entries")[name].alias(name) for name in columns))
+
+
 def pack_series(series: DataFrame, value: str) -> DataFrame:
     """One row per code, with parallel arrays of ``days`` since 1970 and ``values``, in date order."""
-    entry = F.struct(F.unix_date("trade_date").alias("day"), F.col(value).alias("value"))
-    # Collecting before the shuffle would save no bytes, and would sort every row a second time.
-    packed = series.repartition("code").groupBy("code").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return packed.selectExpr("code", "entries.day AS days", "entries.value AS `values`")
+    entries = series.select("code", F.unix_date("trade_date").alias("days"), F.col(value).alias("values"))
+    return collect_sorted(entries, ["code"], ["days", "values"])
 
 
 def flatten_series(packed: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -37,13 +37,13 @@ def land_with_retries(
     """Each symbol's final answer, with the number of ``tries`` it took and its ``outcome``.
 
     Every try is a pass over the symbols that failed in the one before, which gives a passing outage
-    time to end. Writes ``try-<n>``, the final ``answers`` and the symbols ``given_up`` to ``run_dir``.
+    time to end. All tries land under ``answers`` in ``run_dir``, and the symbols ``given_up`` beside it.
     """
     if max_tries < 1:
         raise ValueError(f"max_tries must be at least 1, not {max_tries}")
     settled = []
     for attempt in range(1, max_tries + 1):
-        answers = save(fetch_history(symbols, provider, as_of, years, attempt), f"{run_dir}/try-{attempt}")
+        answers = save(fetch_history(symbols, provider, as_of, years, attempt), f"{run_dir}/answers/tries={attempt}")
         final = answers if attempt == max_tries else answers.where("error IS NULL")
         settled.append(final.withColumn("tries", F.lit(attempt)))
         symbols = fetch_errors(answers)
@@ -51,4 +51,4 @@ def land_with_retries(
             break
     save(symbols, f"{run_dir}/given_up")
     outcome = F.when(F.isnotnull("error"), "gave_up").when(F.isnull("payload"), "no_data").otherwise("fetched")
-    return save(reduce(DataFrame.union, settled).withColumn("outcome", outcome), f"{run_dir}/answers")
+    return reduce(DataFrame.union, settled).withColumn("outcome", outcome)
