@@ -23,7 +23,8 @@ from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
 _ROWS_PER_PRODUCT = 1024
-_TOLERANCE, _MAX_PASSES = 1e-10, 500
+_TOLERANCE = 1e-10
+_MAX_PASSES = 500
 
 
 def market_factor(stocks: DataFrame, max_cells: int = 4_000_000) -> DataFrame:

@@ -24,8 +24,12 @@ from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
 # These bound what is collected and broadcast. Larger cells are cut into shards, never truncated.
-_MAX_CELLS, _MAX_TRAINING_STOCKS, _TRIAL_STOCKS = 2048, 32_768, 400
-_TRAINING_STOCKS_PER_CELL, _TRAINING_PASSES = 128, 15
+_MAX_CELLS = 2048
+_MAX_TRAINING_STOCKS = 32_768
+_TRIAL_STOCKS = 400
+
+_TRAINING_STOCKS_PER_CELL = 128
+_TRAINING_PASSES = 15
 _ROWS_PER_PRODUCT = 2048
 _MATCHES = "code string, neighbour string, similarity double"
 

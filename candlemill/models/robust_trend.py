@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from candlemill.conventions import DAYS_AHEAD, up_to
 from candlemill.operators.series import daily_closes, map_series, pack_series
 
-_RELATIVE_GAP, _ABSOLUTE_GAP = 1e-8, 1e-10
+_RELATIVE_GAP = 1e-8
+_ABSOLUTE_GAP = 1e-10
 
 
 def robust_trends(

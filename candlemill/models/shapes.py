@@ -16,8 +16,10 @@ from candlemill.operators.series import plausible_returns
 from candlemill.sources.files import materialize
 
 _MONTHS = range(1, 13)
-_MIN_TASKS, _SHAPES_PER_TASK = 4, 100_000
-_MAX_MISPLACED_SHARE, _MAX_PASSES = 0.005, 200
+_MIN_TASKS = 4
+_SHAPES_PER_TASK = 100_000
+_MAX_MISPLACED_SHARE = 0.005
+_MAX_PASSES = 200
 
 
 class Clustering(NamedTuple):

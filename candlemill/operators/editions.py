@@ -8,7 +8,7 @@ from datetime import date
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.conventions import SKIP_WORDS
@@ -23,9 +23,8 @@ from candlemill.session import ship_library
 
 def changes_between_editions(listing: DataFrame) -> DataFrame:
     """The codes ``added``, ``removed`` or ``changed`` (market or issuer) from each edition to the next."""
-    entries = edition_entries(listing, "market", "issuer").join(
-        broadcast_dates(number_dates(listing, "edition")), "edition"
-    )
+    editions = broadcast_dates(number_dates(listing, "edition"))
+    entries = edition_entries(listing, "market", "issuer").join(editions, "edition")
     history = Window.partitionBy("code").orderBy("edition")
     entry = F.struct("market", "issuer")
     compared = entries.withColumns(
@@ -35,7 +34,7 @@ def changes_between_editions(listing: DataFrame) -> DataFrame:
         }
     )
 
-    def change(edition: str, kind: str, old, new):
+    def change(edition: str, kind: str, old: Column, new: Column) -> Column:
         return F.struct(F.col(edition).alias("on"), F.lit(kind).alias("kind"), old.alias("old"), new.alias("new"))
 
     before, absent = F.col("before"), F.lit(None)
@@ -117,6 +116,7 @@ def listing_problems(listing: DataFrame) -> DataFrame:
 
 
 def _join_adjacent(pieces: DataFrame) -> DataFrame:
+    """Make one span of the pieces that follow each other without a break in the same market."""
     history = Window.partitionBy("code").orderBy("valid_from")
     continues = F.lag(F.struct(F.col("valid_to").alias("valid_from"), "market")).over(history).eqNullSafe(
         F.struct("valid_from", "market")
@@ -128,7 +128,7 @@ def _join_adjacent(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _dates(days: list[date | None]):
+def _dates(days: list[date | None]) -> Column:
     return F.lit(days).cast("array<date>")
 
 

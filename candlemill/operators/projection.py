@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.conventions import DAYS_AHEAD, HISTORY_YEARS, MAX_HORIZON_DAYS, up_to
@@ -18,7 +18,9 @@ from candlemill.operators.calendar import broadcast_dates, number_dates, with_la
 from candlemill.operators.lookup import Codes, distinct_requests, select_codes
 from candlemill.operators.skew import join_on_hot_keys
 
+# The sums behind a line of y (close) on x (day): distinct dates, rows, Σx, Σx², Σy and Σxy.
 _MOMENTS = ("dates", "n", "sx", "sxx", "sy", "sxy")
+_ROUNDING_NOISE = 1e-10
 
 
 def future_dates(codes: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
@@ -78,14 +80,17 @@ def project_prices(stocks: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> Da
     The error is null with fewer than three closes or a single date.
     """
     ahead = future_dates(fit_trends(stocks.where(up_to("datetime", as_of))), as_of, days)
-    residual_variance = "greatest(close_variance - slope * slope * day_variance, 0) * closes / (closes - 2)"
-    leverage = "(1 + pow(unix_date(target_date) - mean_day, 2) / day_variance) / closes"
+    unexplained = F.expr("close_variance - slope * slope * day_variance")
+    # After an exact fit only rounding noise is left, which a long extrapolation would magnify.
+    unexplained = F.when(unexplained > _ROUNDING_NOISE * F.col("close_variance"), unexplained).otherwise(0.0)
+    leverage = F.expr("(1 + pow(unix_date(target_date) - mean_day, 2) / day_variance) / closes")
+    error = F.sqrt(unexplained * F.expr("closes / (closes - 2)") * (1 + leverage))
     return ahead.select(
         "code",
         "step",
         "target_date",
         trend_on("target_date").alias("projected_close"),
-        F.expr(f"if(closes > 2, sqrt({residual_variance} * (1 + {leverage})), NULL) AS standard_error"),
+        F.when(F.col("closes") > 2, error).alias("standard_error"),
     )
 
 
@@ -153,7 +158,7 @@ def _trailing_trends(questions: DataFrame, stocks: DataFrame, years: int) -> Dat
     )
 
 
-def _running_moments(window, origin: str) -> Column:
+def _running_moments(window: WindowSpec, origin: str) -> Column:
     x = f"DOUBLE(datediff(day, {origin}))"
     terms = ("sign(n)", "n", f"n * {x}", f"n * {x} * {x}", "sy", f"sy * {x}")
     return F.struct(*(F.sum(F.expr(term)).over(window).alias(name) for name, term in zip(_MOMENTS, terms)))

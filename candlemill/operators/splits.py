@@ -35,7 +35,8 @@ _MIN_SEAM_RATIO = 2
 _MAX_SEAM_GAP_DAYS = 10
 _SEAM_TOLERANCE = 0.06
 # Entries on each side of a seam over which the price must stay put, and over which volume is averaged.
-_SEAM_PRICE_ENTRIES, _SEAM_VOLUME_ENTRIES = 3, 10
+_SEAM_PRICE_ENTRIES = 3
+_SEAM_VOLUME_ENTRIES = 10
 # Entries after which a level that no bar was on counts as ended.
 _LEVEL_MEMORY = 20
 # A spike is as far-fetched an explanation as a real move of about 25%, in powers of ten.

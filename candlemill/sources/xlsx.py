@@ -12,7 +12,9 @@ from xml.etree.ElementTree import Element, ParseError, iterparse
 
 Rows = dict[int, list[str | None]]
 
-_MAX_ROWS, _MAX_COLUMNS, _MAX_EXPONENT = 1_048_576, 16_384, 308
+_MAX_ROWS = 1_048_576
+_MAX_COLUMNS = 16_384
+_MAX_EXPONENT = 308
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,

@@ -56,7 +56,6 @@ def test_projection_continues_the_line(spark):
             ("ONE", date(2025, 3, 1), 5.0, None),
             ("ONE", date(2025, 3, 2), 5.0, None),
         ],
-        tolerance=1e-4,
     )
     assert chart_points(stocks, ["UP", "UP", "' OR '1'='1"], CHART_DATE, days=2).count() == 5
     assert rows_of(price_history(stocks, "UP"))[:3] == rows
@@ -65,6 +64,13 @@ def test_projection_continues_the_line(spark):
         chart_points(stocks, ["UP"], CHART_DATE, days=0)
 
 
+def test_an_exact_fit_has_no_error_however_far_it_is_continued(spark):
+    days = (7, 7, 8, 8, 8, 10, 11)
+    rows = [bar(f"{n}", f"2022-03-{day:02d} 09:00:00", 90_000 + 350 * day) for n in range(3, 8) for day in days[:n]]
+    errors = project_prices(frame(spark, rows, BARS), CHART_DATE, days=1).select("standard_error")
+    assert_same_rows(errors, [(0.0,)] * 5)
+
+
 def test_smoothed_indicators(spark, dataset):
     expected = []
     for code, entries in brute_force.series(dataset).items():
