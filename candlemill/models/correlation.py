@@ -114,8 +114,8 @@ def _correlate(tile: pa.Table, min_dates: int) -> _Pairs:
     variance_x, variance_y = square_x - mean_x**2, square_y - mean_y**2
     with np.errstate(divide="ignore", invalid="ignore"):
         correlation = (mean(returns, returns) - mean_x * mean_y) / np.sqrt(variance_x * variance_y)
-    # Where a side is nearly constant the subtractions above have lost their digits.
-    for pair in np.flatnonzero((variance_x <= 1e-4 * square_x) | (variance_y <= 1e-4 * square_y)):
+    # A side of zeros has given NaN. Around any other constant, the subtractions have lost their digits.
+    for pair in np.flatnonzero((variance_x < 1e-4 * square_x) | (variance_y < 1e-4 * square_y)):
         sides = [one[pair], other[pair]]
         common = returns[sides][:, present[sides].all(axis=0)]
         correlation[pair] = np.corrcoef(common)[0, 1] if np.ptp(common, axis=1).all() else np.nan

@@ -51,12 +51,16 @@ def day_candles(trades: DataFrame) -> DataFrame:
     return days.agg(*candle(), F.count("*").alias("trades"))
 
 
-def daily_bars(ticks: DataFrame) -> DataFrame:
-    """One storable bar per code and day, stamped at midnight. Every usable tick counts."""
-    candles = day_candles(usable_ticks(ticks))
+def as_bars(candles: DataFrame) -> DataFrame:
+    """Day candles in the seven stored columns, stamped at midnight."""
     return candles.withColumn("datetime", F.col("trade_date").cast("timestamp_ntz")).select(*BAR_COLUMNS)
 
 
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """One storable bar per code and day. Every usable tick counts, repeats included."""
+    return as_bars(day_candles(usable_ticks(ticks)))
+
+
 def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     """One candle per code and slot of the clock, with its number of trades and volume-weighted price."""
     slots = distinct_ticks(ticks).withColumn("bar_start", slot_start("ts", minutes)).groupBy("code", "bar_start")

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.conventions import DAYS_AHEAD, EXCHANGE_ZONE, HEADER_ROWS, HISTORY_YEARS, LISTING_SHEET, SKIP_WORDS
 from candlemill.functions.numbers import reals
 from candlemill.functions.text import Words
-from candlemill.operators.candles import daily_bars, is_usable
+from candlemill.operators.candles import TRADE_COLUMNS, as_bars, day_candles, is_usable
 from candlemill.operators.history import answer_problems, bars_to_load, lookback, unpack_history, with_codes
 from candlemill.operators.legacy import with_exchange_time
 from candlemill.operators.listing import project_listing, to_universe
@@ -150,12 +150,12 @@ def parse_lines_once(lines: DataFrame) -> DataFrame:
 
 def load_trades(ticks: DataFrame, table: Table, run_dir: str, as_of: date, years: int = HISTORY_YEARS) -> DataFrame:
     """Append and return the daily bars of raw trades. Writes ``tick_counts``, taken in the same pass."""
-    counts = Observation()
-    observed = ticks.observe(counts, F.count("*").alias("ticks"), F.count_if(is_usable()).alias("usable"))
-    appended = append_bars(lookback(daily_bars(observed), as_of, years), table)
-    total, usable = counts.get["ticks"], counts.get["usable"]
-    save(table.spark.sql(f"SELECT {total}L AS ticks, {total - usable}L AS unusable"), f"{run_dir}/tick_counts")
-    return table.scan(appended)
+    # Blanked ticks add up to one candle without a code. Unlike an accumulator, it is exact after a retried stage.
+    blanked = ticks.select(F.when(is_usable(), F.struct(*TRADE_COLUMNS)).alias("tick")).select("tick.*")
+    candles = materialize(day_candles(blanked), "candles")
+    counts = candles.selectExpr("sum(trades) AS ticks", "sum(trades) FILTER (WHERE code IS NULL) AS unusable")
+    save(counts.fillna(0), f"{run_dir}/tick_counts")
+    return table.scan(append_bars(lookback(as_bars(candles.where("code IS NOT NULL")), as_of, years), table))
 
 
 def import_legacy(legacy: DataFrame, table: Table, run_dir: str, tz: str = EXCHANGE_ZONE) -> DataFrame:

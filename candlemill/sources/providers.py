@@ -129,7 +129,7 @@ class ReplayProvider:
 def history_requests(symbols: DataFrame, period: Period) -> DataFrame:
     """One request over ``period`` for each distinct ``symbol``."""
     dates = {"from_date": F.lit(period.start), "to_date": F.lit(period.end)}
-    return symbols.select("symbol").distinct().withColumns(dates)
+    return symbols.select("symbol").dropna().distinct().withColumns(dates)
 
 
 def fetch_history(

@@ -11,6 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +105,13 @@ def _empty_files(workbooks: DataFrame) -> DataFrame:
 
 def _extract(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = _file_system(folder)
+    # A file gets its name once it is complete, so an attempt that is cut off cannot spoil another's.
+    draft = f"{root}/.attempt-{TaskContext.get().taskAttemptId()}"
     for batch in batches:
         for workbook_id, content in zip(batch["workbook_id"].to_pylist(), batch["file_bytes"]):
-            with system.open_output_stream(f"{root}/{workbook_id}.xlsx") as stream:
+            with system.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
+            system.move(draft, f"{root}/{workbook_id}.xlsx")
         yield batch.select(["workbook_id"])
 
 

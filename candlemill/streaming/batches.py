@@ -24,7 +24,10 @@ class Batch:
     number: int
 
     def is_new_to(self, table: Table) -> bool:
-        return table.note("batch", -1) < self.number
+        applied = table.note("batch", -1)
+        if applied > self.number:
+            raise RuntimeError(f"{table.path} is ahead of its checkpoint; start the job in a new folder")
+        return applied < self.number
 
     @property
     def notes(self) -> Notes:

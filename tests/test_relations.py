@@ -14,6 +14,7 @@ from candlemill.models.neighbours import similar_stocks
 from candlemill.models.shapes import cluster_shapes, settle_clusters
 from candlemill.operators.components import connected_components
 from candlemill.queries import relations
+from candlemill.schemas import BARS, LISTING
 from candlemill.sources.dataset import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, bar, frame, rows_of, run_sql, settings, write_dataset
@@ -55,6 +56,20 @@ def test_an_industry_cut_into_blocks_gives_the_same_pairs_and_groups(spark, data
     assert_same_rows(comoving_groups(stocks, listing, block_size=3), run_sql(dataset, groups))
 
 
+def test_a_steady_return_correlates_with_nothing_and_a_nearly_steady_one_exactly(spark):
+    noise = np.random.default_rng(4).normal(size=16)
+    moves = {"STEADY": 0 * noise + 0.25, "NEARLY": 1e-7 * noise + 0.1, "FROZEN": 0 * noise, "NOISY": 0.01 * noise}
+    rows = [
+        bar(code, datetime(2024, 6, 1 + day), close)
+        for code in moves
+        for day, close in enumerate(np.cumprod(1 + moves[code]))
+    ]
+    listing = [(no, date(2025, 2, 28), code, None, None, None, "Fish") for no, code in enumerate(moves)]
+    pairs = pair_correlations(frame(spark, rows, BARS), frame(spark, listing, LISTING), min_dates=15)
+    assert pairs.count() == 6
+    assert_same_rows(pairs.dropna().select("code_a", "code_b", "correlation"), [("NEARLY", "NOISY", 1.0)])
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = Random(1).sample(range(100), 100)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(500, 700)), (1000, 1000), (900, 500)]

@@ -12,7 +12,8 @@ from candlemill.queries import streams
 from candlemill.schemas import TICKS
 from candlemill.sources.dataset import read_table
 from candlemill.sources.json_lines import malformed_lines, parse_lines
-from candlemill.sources.tables import open_table
+from candlemill.sources.tables import ensure_table, open_table
+from candlemill.streaming.batches import Batch
 from candlemill.streaming.outages import detect_outages
 from candlemill.streaming.trades import maintain_quote_board
 from tests.support import arrow_table, assert_same_rows, at, run_sql
@@ -68,6 +69,14 @@ def test_stream_survives_a_stop_at_every_step(spark, awkward, tmp_path, stop_bef
         assert_same_rows(open_table(spark, f"{out_dir}/{table}").read(), expected)
 
 
+def test_a_checkpoint_that_was_reset_is_refused_instead_of_skipping_rows(spark, tmp_path):
+    table = ensure_table(spark, str(tmp_path))
+    table.publish({}, notes=Batch(table.read(), 3).notes)
+    assert Batch(table.read(), 4).is_new_to(table) and not Batch(table.read(), 3).is_new_to(table)
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        Batch(table.read(), 0).is_new_to(table)
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     schema = "fetched_at timestamp_ntz, raw_line string"
     (tmp_path / "lines").mkdir()
