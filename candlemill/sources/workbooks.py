@@ -20,6 +20,7 @@ from candlemill.session import ship_library
 from candlemill.sources.files import make_folder, new_folder
 from candlemill.sources.xlsx import WorkbookError, read_sheet
 
+_FILES_PER_TASK = 256
 _SCAN = "path string, row_no int, cells array<string>, problem string, detail string"
 _SCAN_ARROW = pa.schema(
     {
@@ -44,8 +45,11 @@ def scan_workbooks(
         raise ValueError(f"skip_rows must not be negative, not {skip_rows}")
     ship_library(spark)
     workbooks = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    uris = workbooks.inputFiles()
+    # Spark gives a task at most 32 files, however small, and starting Python would outweigh decoding them.
+    workbooks = workbooks.coalesce(max(spark.sparkContext.defaultParallelism, len(uris) // _FILES_PER_TASK))
     decoded = workbooks.select("path", "content").mapInArrow(partial(_decode, sheet, skip_rows), _SCAN)
-    return decoded.unionByName(_empty_files(workbooks), allowMissingColumns=True)
+    return decoded.unionByName(_empty_files(uris, workbooks), allowMissingColumns=True)
 
 
 def sheet_rows(scan: DataFrame) -> DataFrame:
@@ -94,9 +98,9 @@ def _decode(sheet: str, skip_rows: int, batches: Iterator[pa.RecordBatch]) -> It
             yield pa.RecordBatch.from_pylist(found, _SCAN_ARROW)
 
 
-def _empty_files(workbooks: DataFrame) -> DataFrame:
+def _empty_files(uris: list[str], workbooks: DataFrame) -> DataFrame:
     """Spark lists files of no bytes but never reads them, so they are what the scan leaves over."""
-    listed = workbooks.sparkSession.createDataFrame(pa.table({"uri": pa.array(workbooks.inputFiles(), pa.string())}))
+    listed = workbooks.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     # The listing gives URIs, and the scan gives paths: unescaped and without an empty authority.
     path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
     unread = listed.select(path.alias("path")).join(workbooks.select("path"), "path", "left_anti")

@@ -41,8 +41,11 @@ def raise_price_alerts(
         if not batch.is_new_to(alerts):
             return
         trades = usable_ticks(batch.rows).withColumn("trade_date", date_of("ts"))
-        with cached(trades.select("code", "trade_date").distinct()) as days:
-            compared = join_on_hot_keys(trades, _previous_closes(days, closes), ["code", "trade_date"])
+        days = trades.select("code", "trade_date").distinct()
+        with cached(days), cached(_previous_closes(days, closes)) as previous:
+            # Once Spark knows how small these are, it broadcasts them and leaves the trades where they are.
+            previous.count()
+            compared = join_on_hot_keys(trades, previous, ["code", "trade_date"])
             breaches = _first_breaches(compared.withColumn("direction", direction).where("direction IS NOT NULL"))
             alerts.merge(breaches, lambda stored, new: _first_breaches(stored.unionByName(new)), batch.notes)
 
