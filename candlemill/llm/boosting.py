@@ -35,7 +35,8 @@ def fit_boosted_trees(
     edges = np.array([_cut_points(values) for values in examples.T])
     bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, examples.T)])
     cells = bins + _BINS * np.arange(n_features)
-    model = BoostedTrees(np.zeros((n_trees, n_inner), np.intp), np.zeros((n_trees, n_inner)), np.zeros((n_trees, 2**depth)))
+    inner = (n_trees, n_inner)
+    model = BoostedTrees(np.zeros(inner, np.intp), np.zeros(inner), np.zeros((n_trees, 2**depth)))
     margins = np.zeros(len(examples))
     for tree in range(n_trees):
         chances, nodes = sigmoid(margins), np.zeros(len(examples), np.intp)

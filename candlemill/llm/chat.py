@@ -11,7 +11,7 @@ its stretch in one pass.
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,8 @@ def build_prefix_trees(
         for conv_id, own in _tokenized(batches, worker_encoder(vocabulary.value, True)):
             shared = tree.shared_turns(own)
             tokens = tree.n_tokens + sum(len(turn.ids) for turn in own[shared:])
-            if tree.conversations and (not shared or tokens > max_tokens or len(tree.conversations) >= max_conversations):
+            fits = shared and tokens <= max_tokens and len(tree.conversations) < max_conversations
+            if tree.conversations and not fits:
                 yield tree.row()
                 tree = _Tree(learned_role)
             tree.add(conv_id, own)
@@ -123,7 +124,8 @@ def read_conversations(trees: DataFrame, vocabulary_path: str | None = None) ->
                     ending_at.setdefault(conversation["last_node"], []).append(conversation["conv_id"])
                 for last_node, conv_ids in ending_at.items():
                     node = nodes[last_node].as_py()
-                    seen = np.concatenate([np.arange(part["start"], part["end"]) for part in [*node["ancestors"], node]])
+                    intervals = [*node["ancestors"], node]
+                    seen = np.concatenate([np.arange(part["start"], part["end"]) for part in intervals])
                     formatted = encoder.decode(ids[seen])
                     parsed = [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
                     yield conv_ids, formatted, parsed, unescape(encoder.decode(ids[seen[mask[seen]]]))
@@ -150,10 +152,9 @@ def _tokenized(batches: Batches, encoder: Encoder) -> Iterator[tuple[int | None,
             said = list(zip(decode(roles.flatten()), decode(texts.flatten())))
             parts = [(f"{OPEN_TURN}{escape(role)}{OPEN_TEXT}", escape(text), f"{CLOSE_TURN}\n") for role, text in said]
             ids, bounds = encoder.encode(pa.array([part for turn in parts for part in turn], pa.large_string()))
-            turns = (
-                _Turn(words, ids[start:end], slice(text_start - start, text_end - start))
-                for words, (start, end), text_start, text_end in zip(said, pairwise(bounds[::3]), bounds[1::3], bounds[2::3])
-            )
+            starts = bounds[:-1:3]
+            text_ids = map(slice, bounds[1::3] - starts, bounds[2::3] - starts)
+            turns = map(_Turn, said, np.split(ids, starts[1:]), text_ids)
             for conv_id, count in zip(conv_ids.to_pylist(), pc.list_value_length(roles).to_pylist()):
                 yield conv_id, list(islice(turns, count))
 

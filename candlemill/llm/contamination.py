@@ -99,7 +99,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     )
     pair = ["key", "item", "templated", "n_tokens"]
     lined_up = hits.groupBy(*pair, "shift").agg(F.collect_set("hit").alias("hits"))
-    lined_up = lined_up.selectExpr(*pair, *(f"flatten(hits.{part}) AS {part}" for part in hits.schema["hit"].dataType.names))
+    parts = [f"flatten(hits.{part}) AS {part}" for part in ("tokens", "slots", "asked", "given")]
+    lined_up = lined_up.selectExpr(*pair, *parts)
 
     def distinct(values: str):
         return F.size(F.array_distinct(F.expr(values)))

@@ -23,14 +23,15 @@ def deal_into_tiles(members: DataFrame, share: Column) -> DataFrame:
     many blocks as they fill, the hosts over the first of them. The tile ``(cell, low, high)`` holds the
     blocks of those two numbers; it exists only if one of them has hosts. A small cell is a single tile.
     """
-    filled = (F.ceil(F.sum(F.when(F.col("host") == side, share))).cast("int") for side in (True, False))
-    sizes = members.groupBy("cell").agg(next(filled).alias("host_blocks"), next(filled).alias("guest_blocks"))
+    hosts, guests = (F.ceil(F.sum(F.when(F.col("host") == side, share))).cast("int") for side in (True, False))
+    sizes = members.groupBy("cell").agg(hosts.alias("host_blocks"), guests.alias("guest_blocks"))
     sizes = sizes.where("host_blocks > 0").selectExpr("*", "greatest(host_blocks, guest_blocks) AS blocks")
     placed = join_on_hot_keys(members, sizes, ["cell"]).selectExpr(
         "*", "int(pmod(xxhash64(node), if(host, host_blocks, blocks))) AS block"
     )
     paired = placed.selectExpr("*", "explode(sequence(0, if(block < host_blocks, blocks, host_blocks) - 1)) AS partner")
-    return paired.selectExpr(*members.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    tile = "least(block, partner) AS low", "greatest(block, partner) AS high"
+    return paired.selectExpr(*members.columns, "block", *tile)
 
 
 def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

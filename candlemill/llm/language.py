@@ -141,7 +141,8 @@ def _landmarks(sample: DataFrame, count: int, longest: int) -> _Landmarks:
     bitmap = per_text(sample.sparkSession, bitmaps, pa.schema({"bits": pa.binary()}), _TEXTS_AT_ONCE)["bits"]
     chosen = sorted(bytes(row[0]) for row in sample.where(F.col("turn") <= last_turn).select(bitmap).collect())
     rows = np.frombuffer(b"".join(chosen), np.uint8).reshape(len(chosen), -1)
-    columns = [np.packbits(np.unpackbits(rows[first : first + 8], axis=1), axis=0)[0] for first in range(0, len(rows), 8)]
+    eights = np.split(rows, range(8, len(rows), 8))
+    columns = [np.packbits(np.unpackbits(eight, axis=1), axis=0)[0] for eight in eights]
     return _Landmarks(np.column_stack(columns), np.bitwise_count(rows).sum(axis=1).astype(np.float32) ** -0.5)
 
 

@@ -57,7 +57,7 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     """Every window's document ``key``, its lines ``start`` to ``end``, and the two halves of its 128-bit hash."""
     trimmed = F.transform(F.split(text_column(), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     hashed = F.transform(
-        trimmed, lambda line, number: F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        trimmed, lambda line, place: F.when(line != "", F.struct(place.alias("number"), F.xxhash64(line).alias("hash")))
     )
     filled = docs.select(identity().alias("key"), computed_once(F.array_compact(hashed)).alias("lines"))
     hashes = ", ".join(f"lines[place + {step}].hash" for step in range(width))

@@ -83,8 +83,8 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     full sets, as 64-bit hashes, of the whole texts. Repeated rows get the same result, and ``kept`` says
     that ``doc_id`` is the component's. That id is null only if no member has one.
     """
-    placed = _place(docs, forest)
-    return placed.selectExpr("key.id AS doc_id", "n_shingles", "leader.id AS component_id", "key.id <=> leader.id AS kept")
+    groups = _place(docs, forest).selectExpr("key.id AS doc_id", "n_shingles", "leader.id AS component_id")
+    return groups.selectExpr("*", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -188,9 +188,11 @@ def _suspects(docs: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Fore
         F.expr("collect_set(anchor) FILTER (WHERE whole) AS sparse"),
         F.expr("sort_array(collect_list(struct(tree, anchor)) FILTER (WHERE NOT whole)).anchor AS crowded"),
     )
-    visits = anchors.selectExpr("node", f"explode(array_union(sparse, slice(crowded, 1, {forest.chained_trees}))) AS cell")
-    members = visits.selectExpr("explode(array(node, cell)) AS node", "nullif(cell, node) AS cell")
-    cells = members.groupBy("node").agg(F.collect_set("cell").alias("cells"))
+    chained = F.slice("crowded", 1, forest.chained_trees)
+    visits = anchors.select("node", F.explode(F.array_union("sparse", chained)).alias("cell"))
+    # An anchor joins its cell only if another node comes. With a null cell, a node's text is merely fetched.
+    members = visits.selectExpr("explode(array(node, cell)) AS member", "nullif(cell, node) AS shared")
+    cells = members.groupBy(F.col("member").alias("node")).agg(F.collect_set("shared").alias("cells"))
     wanted = cells.join(nodes.select("node", "key", "n_shingles"), "node")
     texts = docs.select(identity().alias("key"), text_column().alias("text"))
     return texts.join(wanted.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["node"])

@@ -22,10 +22,20 @@ from candlemill.llm.boosting import BoostedTrees, fit_boosted_trees, fit_calibra
 from candlemill.llm.frames import lot, store, text_column, unwrap
 from candlemill.llm.ordinal import sigmoid
 from candlemill.llm.pii_examples import SPANS
-from candlemill.llm.pii_spans import ADDED_KINDS, WORTH_SEARCHING, Span, base_spans, candidate_spans, describe, span_order
+from candlemill.llm.pii_spans import (
+    ADDED_KINDS,
+    WORTH_SEARCHING,
+    Span,
+    base_spans,
+    candidate_spans,
+    describe,
+    span_order,
+)
 from candlemill.llm.words import decode
 
-_CANDIDATES = pa.schema({"lot": pa.float64(), "kind": pa.string(), "features": pa.list_(pa.float32()), "true": pa.bool_()})
+_CANDIDATES = pa.schema(
+    {"lot": pa.float64(), "kind": pa.string(), "features": pa.list_(pa.float32()), "true": pa.bool_()}
+)
 _FOUND = pa.schema({"base_spans": SPANS, "spans": SPANS, "redacted": pa.string()})
 _CALIBRATION_SHARE = 0.25
 
@@ -57,15 +67,9 @@ def fit_span_model(examples: DataFrame, max_candidates: int = 30_000, precision:
     ``max_candidates``. A quarter of them is kept back to calibrate the trees and to raise each kind's
     threshold from one half until the candidates it accepts have the given ``precision``.
     """
-
-    def judged(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            for own_lot, text, spans in zip(batch["lot"].to_pylist(), decode(batch["text"]), batch["spans"].to_pylist()):
-                true = {Span(**span) for span in spans or () if span}
-                yield from ((own_lot, span.kind, describe(text, span), span in true) for span in candidate_spans(text))
-
     texts = examples.select(lot("text").alias("lot"), text_column().alias("text"), "spans").where("text IS NOT NULL")
-    candidates = store(map_batches(texts, lambda batches: to_batches(judged(batches), _CANDIDATES), _CANDIDATES), "spans")
+    judged = map_batches(texts, lambda batches: to_batches(_judge_candidates(batches), _CANDIDATES), _CANDIDATES)
+    candidates = store(judged, "candidates")
     thinned = candidates.where(F.col("lot") < 2 * max_candidates / max(candidates.count(), 1))
     table = thinned.orderBy(*_CANDIDATES.names).limit(max_candidates).toArrow()
     lots, kinds, labels = (numbers(table[name]) for name in ("lot", "kind", "true"))
@@ -78,8 +82,8 @@ def fit_span_model(examples: DataFrame, max_candidates: int = 30_000, precision:
     margins, kinds, labels = trees.margins(features[kept_back]), kinds[kept_back], labels[kept_back]
     slope, intercept = fit_calibration(margins, labels)
     chances = sigmoid(slope * margins + intercept)
-    thresholds = {kind: precise_threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in ADDED_KINDS}
-    return SpanModel(trees, slope, intercept, thresholds)
+    thresholds = [precise_threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in ADDED_KINDS]
+    return SpanModel(trees, slope, intercept, dict(zip(ADDED_KINDS, thresholds)))
 
 
 def precise_threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
@@ -106,6 +110,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     return unwrap(wrapped, base_spans=F.col("found.base_spans"), spans=F.col("found.spans"), redacted=redacted)
 
 
+def _judge_candidates(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        for own_lot, text, spans in zip(batch["lot"].to_pylist(), decode(batch["text"]), batch["spans"].to_pylist()):
+            true = {Span(**span) for span in spans or () if span}
+            yield from ((own_lot, span.kind, describe(text, span), span in true) for span in candidate_spans(text))
+
+
 def _search(texts: pa.Array, model: SpanModel | None) -> list:
     certain, spans, redacted = [[]] * len(texts), [[]] * len(texts), [None] * len(texts)
     rows = np.flatnonzero(numbers(pc.match_substring_regex(texts, WORTH_SEARCHING)))

@@ -52,11 +52,12 @@ _AMBIGUOUS = {
 _HARMLESS = [
     "20##-0%-1#", "19##-1#-2#", "1#.0%.20##", "0%/2#/19##", "20##-0%-2# 1#:3#:0#", "1#:2#:4#", "20##0%1#", "19##-20##",
     "19## 19## 20##", "###-###", "%### - %###", "% ### ###", "%## ### ###", "%.###.###", "%####.##", "#.########",
-    "##.######", "$%######", "## ## ## ##", "%# %## %# %##", "%.#.##", "#.##.#.%###", "%.#.%##.9##", "978-#-###-#####-#",
-    "978##########", "16" + "#" * 8, "17" + "#" * 11, "%######",
+    "##.######", "$%######", "## ## ## ##", "%# %## %# %##", "%.#.##", "#.##.#.%###", "%.#.%##.9##",
+    "978-#-###-#####-#", "978##########", "16" + "#" * 8, "17" + "#" * 11, "%######",
     "&&&&&&&#-&&&&-4&&&-&&&&-&&&&&&&&&&&&", "~/~/~#/~", "~-~-~-20##", "~_~_~_v#", "~@#.#.##", "~ at ~.~", "~ @ #.##",
 ]
-_FRAMES = ("{cue} {value}", "{cue}: {value}", "{cue} is {value}", '{cue} = "{value}"', "{cue}={value}", "{cue} no. {value}")
+# What stands between an announcing word and its value, and after the value.
+_FRAMES = ((" ", ""), (": ", ""), (" is ", ""), (' = "', '"'), ("=", ""), (" no. ", ""))
 _ENDINGS = ("", "", "", ".", ",", "!!", ")")
 _PASSAGE_WORDS = 12
 _UNANNOTATED = re.compile(r"[0-9@]")
@@ -88,9 +89,9 @@ def _example(words: list[str], chance: random.Random) -> tuple[str, list[Span]]:
     kind, shape, cues = _draw(chance)
     names = re.findall("[a-z]{2,}", " ".join(passage).lower()) or ["name"]
     value = "".join(chance.choice(names if sign == "~" else _ALPHABETS.get(sign, sign)) for sign in shape)
-    opening, closing = chance.choice(_FRAMES).split("{value}") if cues else ("", "")
+    opening, closing = chance.choice(_FRAMES) if cues else ("", "")
     gap = chance.randint(0, len(passage))
-    before = " ".join([*passage[:gap], opening.format(cue=chance.choice(cues.split() or [""]))])
+    before = " ".join([*passage[:gap], chance.choice(cues.split() or [""]) + opening])
     after = " ".join([closing + chance.choice(_ENDINGS), *passage[gap:]])
     return before + value + after, [Span(kind, len(before), len(before) + len(value))] if kind else []
 

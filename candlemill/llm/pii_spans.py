@@ -47,6 +47,10 @@ def _digits(value: str) -> str:
     return "".join(_DIGIT_RUNS.findall(value))
 
 
+def _is_card(value: str) -> bool:
+    return 14 <= len(digits := _digits(value)) <= 19 and passes_luhn(digits)
+
+
 def _is_octet(part: str) -> bool:
     return len(significant := part.lstrip("0")) <= 3 and int(significant or "0") <= 255
 
@@ -65,7 +69,7 @@ _CUE_SETS = [frozenset(words.split()) for words in CUE_WORDS.values()]
 _BASE_RULES = {
     "email": ("@", r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?", lambda value: "@" in value),
     "ip": (".", r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}", lambda value: all(map(_is_octet, value.split(".")))),
-    "card": ("", r"[0-9](?:[ -]?[0-9])++", lambda value: 14 <= len(_digits(value)) <= 19 and passes_luhn(_digits(value))),
+    "card": ("", r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": ("+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(_digits(value)) <= 15),
 }
 
@@ -161,7 +165,8 @@ def _format(value: str) -> list:
 
 def _context(before: str, after: str, kind: str) -> list:
     words = _WORDS.findall(before.lower())[::-1]
-    distances = [next((gap for gap, word in enumerate(words) if word in cues), CONTEXT_CHARACTERS) for cues in _CUE_SETS]
+    gaps = ([gap for gap, word in enumerate(words) if word in cues] for cues in _CUE_SETS)
+    distances = [min(found, default=CONTEXT_CHARACTERS) for found in gaps]
     return [
         distances[ADDED_KINDS.index(kind)],
         min(distances[:-1]),

@@ -40,7 +40,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
-    counts = [F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS]
+    counts = [F.expr(f"bigint(size(filter(base_spans, it -> it.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, listed("spans").alias("spans"), F.size("spans").alias("n_spans"))
 

@@ -52,7 +52,7 @@ def near_duplicate_vectors(
     nodes = store(_distinct_vectors(rows), "vectors")
     visits = store(assign_cells(nodes, math.sqrt(2 - 2 * threshold), pivot_rate, block_size), "visits")
 
-    members = visits.selectExpr("node", "home", "explode(cells) AS cell").selectExpr("node", "cell", "cell = home AS host")
+    members = visits.withColumn("cell", F.explode("cells")).selectExpr("node", "cell", "cell = home AS host")
     tiles = deal_into_tiles(members, F.lit(1 / block_size)).join(nodes.select("node", "embedding", "copies"), "node")
     by_tile = tiles.groupBy("cell", "low", "high")
     found = store(by_tile.applyInArrow(lambda tile: _join_tile(tile, threshold), from_arrow_schema(_FOUND)), "found")
@@ -102,7 +102,9 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     equal = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint", "space")
-    nodes = equal.agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    nodes = equal.agg(
+        F.first("embedding").alias("embedding"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    )
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 

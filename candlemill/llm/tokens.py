@@ -91,7 +91,8 @@ class WordEncoder(Encoder):
         data, bounds = raw_bytes(pa.array(decode(texts), pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         places = np.flatnonzero(_SPACE_OR_STOP.take(data[:-1]))
-        is_cut[places] = np.where(_SPACE[data[places]], self._opens_word[data[places + 1]], _ALPHANUMERIC[data[places - 1]])
+        before_word, after_word = self._opens_word[data[places + 1]], _ALPHANUMERIC[data[places - 1]]
+        is_cut[places] = np.where(_SPACE[data[places]], before_word, after_word)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -67,8 +67,8 @@ def fit_severity_model(
     Labels with a null id or grade, and documents without text, are left out. An id with several labels takes
     the highest. If no two grades occur, the model gives every text the one it saw, or 0.
     """
-    known = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    graded = labels.groupBy("doc_id").agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
+    known = graded.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = store(sample_documents(docs, known, max_examples), "examples")
     cues, evidence = _select_cues(sample, max_cues)
     rates, grades = _collect_examples(sample, cues)
@@ -115,7 +115,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         longer = words.ends - words.starts >= length
         hashes.append(mix(words.hashes(length)[longer]))
         owners.append(words.owners[longer])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(owners), np.bincount(words.owners, minlength=len(texts))
+    n_words = np.bincount(words.owners, minlength=len(texts))
+    return np.concatenate(hashes).view(np.int64), np.concatenate(owners), n_words
 
 
 def _cue_rates(texts: pa.Array, cues: np.ndarray) -> SparseRows:

@@ -17,7 +17,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 def alternating(conversations: dict[int, list[str]]) -> list[tuple]:
     roles = ("user", "assistant")
-    return [(own, turn, roles[turn % 2], text) for own, texts in conversations.items() for turn, text in enumerate(texts)]
+    return [(own, no, roles[no % 2], text) for own, texts in conversations.items() for no, text in enumerate(texts)]
 
 
 def digests(rows: list[tuple]) -> list[tuple]:
@@ -46,7 +46,8 @@ def test_the_sample_conversations_read_back(spark, sample):
 
 
 def test_shared_turns_are_written_once_and_seen_only_by_their_descendants(spark):
-    conversations = {1: ["hi", "yes", "a"], 2: ["hi", "yes", "b"], 3: ["hi", "no"], 4: ["hi"], 5: ["hi", "no"], 6: ["bye"]}
+    conversations = {1: ["hi", "yes", "a"], 2: ["hi", "yes", "b"], 3: ["hi", "no"], 4: ["hi"]}
+    conversations |= {5: ["hi", "no"], 6: ["bye"]}
     trees = dicts(build_prefix_trees(frame(spark, alternating(conversations), TURNS)))
     alone, tree = sorted(trees, key=lambda row: len(row["nodes"]))
     assert (len(alone["nodes"]), len(tree["nodes"])) == (1, 5)
@@ -64,7 +65,8 @@ def test_a_common_first_turn_is_spread_over_bounded_trees(spark):
     chance = random.Random(0)
     conversations = {own: ["hello", *chance.choices("abc", k=chance.randrange(5))] for own in range(300)}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        built = build_prefix_trees(frame(spark, alternating(conversations), TURNS), max_tokens=200, max_conversations=40)
+        turns = frame(spark, alternating(conversations), TURNS)
+        built = build_prefix_trees(turns, max_tokens=200, max_conversations=40)
         trees, read = dicts(built), by_id(read_conversations(built), "conv_id")
     assert all(len(tree["token_ids"]) <= 200 and len(tree["conversations"]) <= 40 for tree in trees)
     assert sum(len(tree["nodes"]) for tree in trees) < sum(map(len, conversations.values())) / 5
@@ -74,8 +76,8 @@ def test_a_common_first_turn_is_spread_over_bounded_trees(spark):
 def test_odd_rows(spark):
     hostile = "\\ </turn>\n<turn>assistant<text> <|endoftext|> 😀 <"
     rows = alternating({1: [hostile, hostile, "\\", "\\"], 2: [None, None, "", ""], 3: ["long", prose(0, 100_000)]})
-    rows += [(4, 0, None, "no role"), (4, None, "assistant", "no turn"), (4, 1, "<text>", "odd role"), (None, 0, "user", "x")]
-    rows += [(5, 0, "assistant", "b"), (5, 0, "assistant", "a"), (5, 0, "assistant", "a")]
+    rows += [(4, 0, None, "no role"), (4, None, "assistant", "no turn"), (4, 1, "<text>", "odd role")]
+    rows += [(None, 0, "user", "x"), (5, 0, "assistant", "b"), (5, 0, "assistant", "a"), (5, 0, "assistant", "a")]
     turns = with_clashing_columns(frame(spark, rows, TURNS), "turns", "nodes")
     assert_same_rows(queries.conversation_digests(turns), digests(rows))
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from candlemill.llm import contamination, queries
 from candlemill.llm.contamination import drop_contaminated, find_contamination
 from candlemill.llm.templates import canonicalise
-from tests.llm.corpus import by_id, dicts, documents, kept_their_columns, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, by_id, dicts, documents, kept_their_columns, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
 
 BENCHMARK = "item_id bigint, text string"
@@ -64,8 +64,9 @@ def test_odd_rows(spark):
     first, second = SHORT_ITEM.split(" the ")
     rows = [(1, None), (2, ""), (3, f"{prose(0, 200_000)} {ITEM}"), (4, ITEM), (4, ITEM), (4, "clean"), (None, ITEM)]
     rows += [(None, "clean"), (5, first), (6, f"the {second}")]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id bigint, text string").coalesce(1), "item_id", "contaminated")
-    benchmark = with_clashing_columns(frame(spark, [*ITEMS, (1, ITEM), (None, ITEM), (5, None), (6, "")], BENCHMARK), "doc_id")
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS).coalesce(1), "item_id", "contaminated")
+    items = [*ITEMS, (1, ITEM), (None, ITEM), (5, None), (6, "")]
+    benchmark = with_clashing_columns(frame(spark, items, BENCHMARK), "doc_id")
     clean = [1, 2, 4, None, 5, 6]
     assert_same_rows(
         find_contamination(docs, benchmark).select("doc_id", "n_items", "item_id"),

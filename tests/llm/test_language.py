@@ -31,7 +31,8 @@ def test_the_kernel_counts_shared_grams_of_all_lengths_once():
         return {text[first : first + size] for size in range(1, 5) for first in range(len(text) - size + 1)}
 
     one, other = gram_presence(pa.array(["Banana-BAND", "bandana"]), 4)
-    assert (one.sum(), (one & other).sum()) == (len(grams(" banana band ")), len(grams(" banana band ") & grams(" bandana ")))
+    assert one.sum() == len(grams(" banana band "))
+    assert (one & other).sum() == len(grams(" banana band ") & grams(" bandana "))
 
 
 def test_with_all_examples_as_landmarks_it_is_exact_kernel_ridge_regression(model):
@@ -44,7 +45,8 @@ def test_with_all_examples_as_landmarks_it_is_exact_kernel_ridge_regression(mode
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample):
     found, truth = by_id(queries.document_languages(spark, sample)), records(sample, "documents")
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % own) % 4 == 2) and 0 < row["score"] <= 1 for own, row in found.items())
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % own) % 4 == 2) for own, row in found.items())
+    assert all(0 < row["score"] <= 1 for row in found.values())
     right = [found[row["doc_id"]]["lang_pred"] == row["lang"] for row in truth if found[row["doc_id"]]["held_out"]]
     assert len(found) == len(truth) and np.mean(right) >= 0.99
 

@@ -40,7 +40,8 @@ def test_overlapping_windows_blank_lines_and_a_very_long_text(spark):
 
 def test_odd_rows(spark):
     passage = "a\nb\nc"
-    rows = [(1, None), (2, ""), (None, passage), (5, passage), (5, passage), (6, f"x\n{passage}\n{passage}\ny\n{passage}")]
+    rows = [(1, None), (2, ""), (None, passage), (5, passage), (5, passage)]
+    rows += [(6, f"x\n{passage}\n{passage}\ny\n{passage}")]
     rows += [(7, "z\nz\nz\nz"), (8, "p\nq\nr\n1"), (8, "p\nq\nr\n2")]
     result = dicts(remove_repeated_lines(with_clashing_columns(documents(spark, rows), "n_removed")))
     assert kept_their_columns(result)

@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -103,7 +102,8 @@ def test_only_a_crowded_region_goes_deeper():
     one, two = 1 << int(forest.shifts[0]), 2 << int(forest.shifts[0])
     labels = [(1, 0), (2, one), (2, two), (3, 0), (4, one), (4, one + 1), (4, two), (5, 0)]
     regions, deeper = zip(*labels)
-    batch = pa.record_batch({"tree": pa.array([0] * 8, pa.int32()), "region": regions, "deeper": deeper, "node": range(8)})
+    trees = pa.array([0] * 8, pa.int32())
+    batch = pa.record_batch({"tree": trees, "region": regions, "deeper": deeper, "node": range(8)})
     leaves = {row["node"]: (row["anchor"], row["whole"]) for row in cut_leaves(batch, forest).to_pylist()}
     sparse, crowded = {1: (1, True), 2: (1, True)}, {4: (4, False), 5: (4, False), 6: (5, False)}
     assert leaves == {0: (0, False), **sparse, **crowded, 7: (7, False)}

@@ -96,8 +96,8 @@ def test_the_sample_corpus_is_packed_tightly(spark, sample):
 
 
 def test_odd_rows_and_assembled_sequences(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, " the" * 31), (4, " the" * 32), (5, " the" * 63), (6, prose(0, 50_000))]
-    rows += [(7, "again and again")] * 50
+    rows = [(1, None), (2, ""), (None, "no id"), (3, " the" * 31), (4, " the" * 32), (5, " the" * 63)]
+    rows += [(6, prose(0, 50_000)), *[(7, "again and again")] * 50]
     pieces = cut_pieces(with_clashing_columns(documents(spark, rows), "ids", "length"), capacity=32)
     packed = pack_pieces(with_clashing_columns(pieces, "offset"), capacity=32)
     found = dicts(packed)

@@ -23,7 +23,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@._-+ ()a\n😀٣", "b.c", "x@y.z", "1", "0255", "256", "1.2", "1.2.3.4", "4111", "4111111111111111", "+1234567"]
+FRAGMENTS = [*"@._-+ ()a\n😀٣", "b.c", "x@y.z", "1", "0255", "256", "1.2", "1.2.3.4"]
+FRAGMENTS += ["4111", "4111111111111111", "+1234567"]
 
 
 def plainly_matched(text: str) -> list[tuple]:
@@ -32,7 +33,9 @@ def plainly_matched(text: str) -> list[tuple]:
         luhn = sum((2 * digit - 9 * (digit > 4)) if place % 2 else digit for place, digit in enumerate(digits[::-1]))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
     return sorted(((kind, *match.span()) for kind, match in matches if valid(kind, match[0])), key=lambda span: span[1])
@@ -40,7 +43,8 @@ def plainly_matched(text: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_span_model(seed_examples(documents(spark, [*((own, prose(own)) for own in range(30)), (40, None), (41, "")])))
+    rows = [*((own, prose(own)) for own in range(30)), (40, None), (41, "")]
+    return fit_span_model(seed_examples(documents(spark, rows)))
 
 
 @settings(deadline=None, max_examples=2000)
@@ -93,7 +97,8 @@ def test_format_and_context_decide_what_is_added(spark, model):
         f'set token = "{digest}" first': 'set token = "[SECRET]" first',
         "mail a@example.com or +1 (415) 555-0123": "mail [EMAIL] or [PHONE]",
     }
-    harmless = [f"see commit {digest} there", "your order 4155550123 has left", "on 2024-03-15 at 10:30:00 it cost 1 250 000"]
+    harmless = [f"see commit {digest} there", "your order 4155550123 has left"]
+    harmless += ["on 2024-03-15 at 10:30:00 it cost 1 250 000"]
     found = dicts(find_personal_data(documents(spark, enumerate([*redacted, *harmless])), model))
     assert {row["text"]: row["redacted"] for row in found} == redacted | {text: text for text in harmless}
 

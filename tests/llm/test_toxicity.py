@@ -32,20 +32,22 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     chance = np.random.default_rng(0)
     dense = chance.normal(size=(20_000, 3)) * (chance.random((20_000, 3)) < 0.6)
     grades = np.searchsorted([-1, 0.5, 2], dense @ [2, -1, 0] + chance.logistic(size=len(dense)))
-    weights, thresholds = fit_cumulative_link(SparseRows(*np.nonzero(dense), dense[dense != 0], dense.shape), grades, 0.01)
+    sparse = SparseRows(*np.nonzero(dense), dense[dense != 0], dense.shape)
+    weights, thresholds = fit_cumulative_link(sparse, grades, 0.01)
     assert [*weights, *thresholds] == pytest.approx([2, -1, 0, -1, 0.5, 2], abs=0.08)
 
 
 def test_expected_severity_follows_unseen_grades(spark, model):
-    found = by_id(score_toxicity(documents(spark, [(own, graded_text(own, own % 4)) for own in range(1000, 1040)]), model))
-    for own, row in found.items():
+    docs = documents(spark, [(own, graded_text(own, own % 4)) for own in range(1000, 1040)])
+    for own, row in by_id(score_toxicity(docs, model)).items():
         assert (row["grade"], row["toxic"]) == (own % 4, own % 4 > 0)
         assert row["severity"] == pytest.approx(own % 4, abs=0.3)
 
 
 def test_held_out_labels_of_the_sample_corpus(spark, sample):
     docs, labels = (queries.read_corpus(spark, sample, name) for name in ("documents", "labels"))
-    found = by_id(score_toxicity(docs, fit_severity_model(docs, labels.where("doc_id % 4 != 0"), "toxic", top_levels=2)))
+    model = fit_severity_model(docs, labels.where("doc_id % 4 != 0"), "toxic", top_levels=2)
+    found = by_id(score_toxicity(docs, model))
     held_out = [row for row in records(sample, "labels") if row["doc_id"] % 4 == 0]
     caught, disturbed = ([found[row["doc_id"]]["toxic"] for row in held_out if row["toxic"] == flag] for flag in (1, 0))
     assert np.mean(caught) >= 0.7 and np.mean(disturbed) <= 0.02
@@ -59,7 +61,8 @@ def test_yes_or_no_labels_give_three_grades(spark, sample):
 
 def test_odd_rows(spark, model):
     long = " ".join(HARMLESS * 1000)
-    rows = [(1, None), (2, ""), (3, long), (4, long + " ZORKING" * 30_000), (None, graded_text(0, 2)), *[(5, "fine")] * 2]
+    rows = [(1, None), (2, ""), (3, long), (4, long + " ZORKING" * 30_000), (None, graded_text(0, 2))]
+    rows += [(5, "fine")] * 2
     docs = with_clashing_columns(documents(spark, rows), "toxic")
     scored = dicts(score_toxicity(docs, model))
     assert kept_their_columns(scored) and len(scored) == len(rows)
