@@ -6,6 +6,8 @@ down to Parquet.
 
 from math import inf
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def is_non_negative(value: ColumnOrName) -> Column:
     """Finite and at least zero; null for null."""
     number = column(value)
     return (number >= 0.0) & (number < inf)
+
+
+def sum_of_arrays(values: ColumnOrName) -> Column:
+    """The aggregate that adds equally long arrays of doubles place by place, partly before the shuffle."""
+    return vector_to_array(Summarizer.sum(array_to_vector(column(values))))

@@ -13,26 +13,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import sum_of_arrays
 from candlemill.operators.series import flatten_series, map_series, pack_series, plausible_returns
 from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
 _ROWS_PER_PRODUCT = 1024
 _TOLERANCE = 1e-10
-_MAX_PASSES = 500
+_BLOCK_WIDTH = 64
 
 
-def market_factor(stocks: DataFrame, max_cells: int = 4_000_000) -> DataFrame:
-    """Each code's ``loading`` on the leading factor, and the share of all squared returns it explains.
-
-    No matrix of more than ``max_cells`` is broadcast or collected. While AᵀA fits, which by default
-    is up to 2,000 dates, one pass is exact. Beyond that a narrower basis is refined pass by pass.
-    """
+def market_factor(stocks: DataFrame) -> DataFrame:
+    """Each code's ``loading`` on the leading factor, and the share of all squared returns it explains."""
     spark = stocks.sparkSession
     ship_library(spark)
     packed = materialize(pack_series(plausible_returns(stocks), "daily_return"), "returns")
@@ -41,34 +36,35 @@ def market_factor(stocks: DataFrame, max_cells: int = 4_000_000) -> DataFrame:
     days, totals, squares = (column.to_numpy() for column in by_day.toArrow().sort_by("day").columns)
     if not squares.any():
         return spark.createDataFrame([], "code string, loading double, explained_share double")
-    strength, movement = _leading_eigenpair(packed, days, max_cells)
+    strength, movement = _leading_eigenpair(packed, days, totals)
     weights = movement / np.sqrt(strength) * (1 if totals @ movement >= 0 else -1)
     loadings = map_series(packed, partial(_loading, days, weights), "loading double")
     return loadings.withColumn("explained_share", F.lit(float(strength / squares.sum())))
 
 
-def _leading_eigenpair(packed: DataFrame, days: np.ndarray, max_cells: int) -> tuple[float, np.ndarray]:
-    """The greatest eigenvalue of AᵀA and its vector, by subspace iteration."""
-    width = max(1, max_cells // len(days))
-    if width >= len(days):
-        basis = np.eye(len(days))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), width))).Q
-    for _ in range(_MAX_PASSES):
-        image = _gram_times(packed, days, basis)
-        strengths, mixes = np.linalg.eigh(basis.T @ image)
+def _leading_eigenpair(packed: DataFrame, days: np.ndarray, guess: np.ndarray) -> tuple[float, np.ndarray]:
+    """The greatest eigenvalue of AᵀA and its vector, by the block Lanczos method.
+
+    Each pass multiplies one narrow block by AᵀA and adds it to an orthonormal basis. A few passes usually
+    suffice, and the result is exact at the latest when the basis spans all dates.
+    """
+    basis = images = np.empty((len(days), 0))
+    image = np.column_stack([guess, np.random.default_rng(0).standard_normal((len(days), _BLOCK_WIDTH - 1))])
+    while True:
+        block = np.linalg.qr(np.hstack([basis, image])).Q[:, basis.shape[1] :]
+        image = _gram_times(packed, days, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        strengths, mixes = np.linalg.eigh(basis.T @ images)
         strength, mix = strengths[-1], mixes[:, -1]
-        if np.linalg.norm((image - strength * basis) @ mix) <= _TOLERANCE * strength:
+        if basis.shape[1] == len(days) or np.linalg.norm((images - strength * basis) @ mix) <= _TOLERANCE * strength:
             return strength, basis @ mix
-        basis = np.linalg.qr(image).Q
-    raise ArithmeticError(f"the leading factor did not settle in {_MAX_PASSES} passes; raise max_cells")
 
 
 def _gram_times(packed: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times ``basis``. Each task contributes one term, and the terms are added row by row in a shuffle."""
     shared = packed.sparkSession.sparkContext.broadcast(basis)
     terms = packed.mapInArrow(partial(_gram_term, days, shared), "row bigint, cells array<double>")
-    rows = terms.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
+    rows = terms.groupBy("row").agg(sum_of_arrays("cells").alias("cells"))
     try:
         return np.stack(rows.toArrow().sort_by("row")["cells"].to_numpy())
     finally:

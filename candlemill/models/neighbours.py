@@ -1,37 +1,42 @@
 """The most similar stocks across the whole market, by an inverted-file search.
 
-Stocks are sorted into cells around centres learned from a sample, and each is compared only with
-the members of its nearest cells. How many cells that takes is measured, not assumed: the exact
-neighbours of a held-out sample show how far one must look to reach the wanted recall.
+Spherical k-means over all n stocks sorts them into about √n cells. Every stock is compared with the members
+of its nearest cells, then with those of as many again, and so on. Farther cells yield fewer neighbours, so
+what the last cells yielded bounds what the others still hold, and the search ends when that is little enough.
+
+Stocks and centres stay on the executors: the stocks are cut into chunks, and each is joined with the centres.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.conventions import Period, up_to
+from candlemill.functions.numbers import sum_of_arrays
 from candlemill.operators.series import flatten_series, pack_series, plausible_returns
+from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
-# These bound what is collected and broadcast. Larger cells are cut into shards, never truncated.
-_MAX_CELLS = 2048
-_MAX_TRAINING_STOCKS = 32_768
-_TRIAL_STOCKS = 400
-
-_TRAINING_STOCKS_PER_CELL = 128
-_TRAINING_PASSES = 15
+_TRAINING_PASSES = 2
 _ROWS_PER_PRODUCT = 2048
-_MATCHES = "code string, neighbour string, similarity double"
+_MATCHES = "code string, compared bigint, best array<struct<negated double, neighbour string, stage bigint>>"
+
+
+@dataclass(frozen=True)
+class Search:
+    """The ``neighbours`` found, and the share of all pairs of stocks that was compared to find them."""
+
+    neighbours: DataFrame
+    compared_share: float
 
 
 def similar_stocks(
@@ -39,146 +44,141 @@ def similar_stocks(
     period: Period,
     neighbours: int = 5,
     min_returns: int = 120,
-    recall: float = 0.92,
-    cell_size: int = 1024,
-) -> DataFrame:
+    recall: float = 0.85,
+    shard_size: int = 2048,
+) -> Search:
     """Each code's ``neighbours`` by the cosine of their returns in ``period``, with 0 for missing days.
 
-    Similarities are exact. About ``recall`` or more of the true neighbours are found, and all of
-    them in a market that fits one cell.
+    Similarities are exact, and ``recall`` or more of the true neighbours can be expected. Returns without
+    any common movement leave no cell to skip. A task holds about ``shard_size`` stocks on each side.
     """
-    spark = stocks.sparkSession
-    ship_library(spark)
+    ship_library(stocks.sparkSession)
     returns = plausible_returns(stocks.where(up_to("datetime", period.end))).where(F.col("trade_date") >= period.start)
     packed = pack_series(returns, "daily_return").where(F.size("days") >= min_returns)
     vectors = materialize(packed.where("exists(`values`, value -> value != 0)"), "vectors")
-    total = vectors.count()
-    cells = min(ceil(total / cell_size), _MAX_CELLS)
-    if cells <= 1:
-        return _search(vectors.withColumn("cells", F.array(F.lit(0))), period, neighbours, 2 * cell_size)
-
-    trials, training = _samples(vectors, total, min(cells * _TRAINING_STOCKS_PER_CELL, _MAX_TRAINING_STOCKS))
-    centres = spark.sparkContext.broadcast(_learn_centres(_unit_vectors(training, period), cells, neighbours + 1))
-    probes = _probes_for_recall(vectors, spark.sparkContext.broadcast(trials), centres, period, neighbours, recall)
-    schema = f"{vectors.schema.toDDL()}, cells array<bigint>"
-    placed = materialize(vectors.mapInArrow(partial(_place, centres, period, probes), schema), "cells")
-    return _search(placed, period, neighbours, 2 * cell_size)
-
-
-def _search(placed: DataFrame, period: Period, neighbours: int, shard_size: int) -> DataFrame:
-    """Compare each stock with the members of its ``cells``, of which the first is its own.
+    total = max(vectors.count(), 1)
+    index = _Index(vectors, period, ceil(total / max(shard_size, sqrt(total))))
+    centres = materialize(index.learn_centres(total), "centres")
+    cells = centres.count()
+
+    best, visited = None, range(ceil(sqrt(cells)))
+    while True:
+        found = _compare(index.place(centres, visited), period, neighbours, visited.start, shard_size)
+        best = materialize(_keep_best(found if best is None else found.unionByName(best), neighbours), "neighbours")
+        held, gained, compared = best.selectExpr(
+            "sum(size(best))", f"sum(size(filter(best, it -> it.stage = {visited.start})))", "sum(compared)"
+        ).first()
+        unvisited = cells - visited.stop
+        if not unvisited or (held == total * neighbours and gained * unvisited <= (1 - recall) * held * len(visited)):
+            break
+        visited = range(visited.stop, min(2 * visited.stop, cells))
+    rows = best.selectExpr("code", "posexplode(best) AS (index, it)")
+    rows = rows.selectExpr("code", "index + 1 AS place", "it.neighbour", "-it.negated AS similarity")
+    return Search(rows, (compared or 0) / total**2)
+
+
+@dataclass(frozen=True)
+class _Index:
+    vectors: DataFrame
+    period: Period
+    chunks: int
+
+    def learn_centres(self, total: int) -> DataFrame:
+        """``cell`` and ``centre``, starting from the stocks with the least hashes."""
+        period, seeded = self.period, self.vectors.withColumn("cell", F.xxhash64("code"))
+        seeds = seeded.where(F.col("cell") <= seeded.agg(F.min("cell")).scalar() + 2.0**64 / sqrt(total))
+
+        def as_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"cell": batch["cell"], "centre": list(_unit_vectors(batch, period))})
+
+        def member_sums(stocks: pa.RecordBatch, vectors: np.ndarray, by_distance: np.ndarray) -> pa.RecordBatch:
+            cells, homes = np.unique(by_distance[:, 0], return_inverse=True)
+            sums = np.zeros((len(cells), vectors.shape[1]))
+            np.add.at(sums, homes, vectors)
+            return pa.record_batch({"cell": cells, "centre": list(sums)})
+
+        centres = seeds.mapInArrow(as_centres, "cell bigint, centre array<double>")
+        for _ in range(_TRAINING_PASSES):
+            sums = self._meet(centres, member_sums, "cell bigint, centre array<double>")
+            centres = sums.groupBy("cell").agg(sum_of_arrays("centre").alias("centre"))
+        return centres
+
+    def place(self, centres: DataFrame, ranks: range) -> DataFrame:
+        """Each stock with its ``home`` and the ``cells`` that have these ``ranks`` in distance from it."""
+
+        def with_cells(stocks: pa.RecordBatch, vectors: np.ndarray, by_distance: np.ndarray) -> pa.RecordBatch:
+            cells = pa.array(list(by_distance[:, ranks.start : ranks.stop]))
+            return stocks.append_column("home", pa.array(by_distance[:, 0])).append_column("cells", cells)
+
+        schema = f"{self.vectors.schema.toDDL()}, home bigint, cells array<bigint>"
+        return materialize(self._meet(centres, with_cells, schema), "cells")
+
+    def _meet(self, centres: DataFrame, describe: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """``describe`` the stocks, given their unit vectors and, for each, all cells from the nearest on."""
+        period = self.period
+
+        def apply(chunk: pa.Table, copies: pa.Table) -> pa.Table:
+            copies = copies.sort_by("cell")
+            sums, cells = np.stack(copies["centre"].to_numpy()), copies["cell"].to_numpy()
+            directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
+            parts = []
+            for stocks in chunk.drop_columns("chunk").to_batches(ceil(_ROWS_PER_PRODUCT**2 / len(cells))):
+                vectors = _unit_vectors(stocks, period)
+                parts.append(describe(stocks, vectors, cells[np.argsort(-vectors @ directions.T, kind="stable")]))
+            return pa.Table.from_batches(parts)
+
+        chunks = self.vectors.selectExpr("*", f"int(pmod(hash(code), {self.chunks})) AS chunk")
+        copies = centres.selectExpr("*", f"explode(sequence(0, {self.chunks - 1})) AS copy")
+        return chunks.groupBy("chunk").cogroup(copies.groupBy("copy")).applyInArrow(apply, schema)
+
+
+def _compare(placed: DataFrame, period: Period, neighbours: int, stage: int, shard_size: int) -> DataFrame:
+    """Each stock's best matches in each of its ``cells``.
 
     A task gets one shard of a cell's members and one of its visitors, however crowded the cell is.
     """
-    visits = placed.select("code", "days", "values", F.posexplode("cells").alias("rank", "cell"))
-    shards = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / shard_size).alias("member_shards"),
-        F.ceil(F.count("*") / shard_size).alias("visitor_shards"),
+    roles = placed.selectExpr("code", "days", "values", "posexplode(array_prepend(cells, home)) AS (role, cell)")
+    shards = roles.groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("role") == 0) / shard_size).alias("member_shards"),
+        F.ceil(F.count_if(F.col("role") > 0) / shard_size).alias("visitor_shards"),
     )
-    # One row per cell, of which there are at most _MAX_CELLS.
-    visits = visits.join(F.broadcast(shards.where("member_shards > 0")), "cell")
-    members = visits.where("rank = 0").selectExpr(
-        "*",
-        "true AS is_member",
-        "pmod(xxhash64(code), member_shards) AS member_shard",
-        "explode(sequence(0, visitor_shards - 1)) AS visitor_shard",
-    )
-    visitors = visits.selectExpr(
-        "*",
-        "false AS is_member",
-        "explode(sequence(0, member_shards - 1)) AS member_shard",
-        "pmod(xxhash64(code), visitor_shards) AS visitor_shard",
+    tiles = join_on_hot_keys(roles, shards.where("member_shards > 0 AND visitor_shards > 0"), ["cell"]).selectExpr(
+        *roles.columns,
+        "pmod(xxhash64(code), if(role = 0, member_shards, visitor_shards)) AS own",
+        "explode(sequence(0, if(role = 0, visitor_shards, member_shards) - 1)) AS other",
     )
 
     def match(tile: pa.Table) -> pa.Table:
-        is_member = tile["is_member"].to_numpy()
-        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours)[0]
-
-    tiles = members.unionByName(visitors).groupBy("cell", "member_shard", "visitor_shard")
-    return _top(tiles.applyInArrow(match, _MATCHES), neighbours).select("code", "place", "neighbour", "similarity")
-
-
-def _top(matches: DataFrame, neighbours: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("similarity"), "neighbour"))
-    return matches.where("code != neighbour").withColumn("place", place).where(F.col("place") <= neighbours)
-
-
-def _samples(vectors: DataFrame, total: int, training_size: int) -> tuple[pa.Table, pa.Table]:
-    """Two disjoint samples, to try the search with and to train it. Hashes make them repeatable."""
-    size = _TRIAL_STOCKS + training_size
-    drawn = vectors.withColumn("draw", F.hash("code") / 2**32 + 0.5).where(F.col("draw") < size / total)
-    sample = drawn.toArrow().sort_by([("draw", "ascending"), ("code", "ascending")])
-    held_out = min(_TRIAL_STOCKS, len(sample) // 2)
-    return sample.take(np.arange(held_out)), sample.slice(held_out)
-
+        is_member = tile["role"].to_numpy() == 0
+        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours, stage)
 
-def _learn_centres(sample: np.ndarray, cells: int, min_members: int) -> np.ndarray:
-    """Spherical k-means. Every cell that is kept holds ``min_members``, so no search comes up short."""
-    centres = sample[:cells]
-    for _ in range(_TRAINING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _home_cells(sample, centres), sample)
-        sums = sums[sums.any(axis=1)]
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    members = np.bincount(_home_cells(sample, centres), minlength=len(centres))
-    return centres[members >= min_members] if members.max() >= min_members else centres[:1]
+    tiles = tiles.selectExpr("*", "if(role = 0, own, other) AS members", "if(role = 0, other, own) AS visitors")
+    return tiles.groupBy("cell", "members", "visitors").applyInArrow(match, _MATCHES)
 
 
-def _probes_for_recall(
-    vectors: DataFrame, trials: Broadcast, centres: Broadcast, period: Period, neighbours: int, recall: float
-) -> int:
-    """How many cells the trial stocks had to visit to meet ``recall`` of their exact neighbours."""
-
-    def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visit_no = 1 + np.argsort(_cells_by_distance(_unit_vectors(trials.value, period), centres.value), axis=1)
-        for members in _chunks(batches):
-            matches, trial, member = _best_matches(trials.value, members, period, neighbours)
-            homes = _home_cells(_unit_vectors(members, period), centres.value)
-            yield from matches.append_column("visits", [visit_no[trial, homes[member]]]).to_batches()
-
-    exact = _top(vectors.mapInArrow(exact_matches, f"{_MATCHES}, visits bigint"), neighbours)
-    return ceil(exact.agg(F.percentile("visits", recall)).first()[0])
-
-
-def _place(
-    centres: Broadcast, period: Period, probes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        nearest = _cells_by_distance(_unit_vectors(chunk, period), centres.value)[:, :probes]
-        yield from chunk.append_column("cells", pa.array(list(nearest))).to_batches()
-
-
-def _best_matches(
-    visitors: pa.Table, members: pa.Table, period: Period, neighbours: int
-) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """Each visitor's best members, with one to spare for itself, and the positions of both."""
+def _best_matches(visitors: pa.Table, members: pa.Table, period: Period, neighbours: int, stage: int) -> pa.Table:
+    """Each visitor's best members, with one to spare for itself. Similarities are negated, to sort best first."""
     own, other = _unit_vectors(visitors, period), _unit_vectors(members, period)
     kept = min(neighbours + 1, len(members))
     visitor = np.repeat(np.arange(len(visitors)), kept)
     member = np.argpartition(-own @ other.T, kept - 1, axis=1)[:, :kept].ravel()
     # Computed again pair by pair, because the last digits of a matrix product depend on its shape.
-    similarity = np.clip((own[visitor] * other[member]).sum(axis=1), -1, 1)
-    codes = {"code": visitors["code"].take(visitor), "neighbour": members["code"].take(member)}
-    return pa.table(codes | {"similarity": similarity}), visitor, member
+    negated = -np.clip((own[visitor] * other[member]).sum(axis=1), -1, 1)
+    fields = [negated, members["code"].take(member).combine_chunks(), np.full(len(member), stage)]
+    matches = pa.StructArray.from_arrays(fields, ["negated", "neighbour", "stage"])
+    best = pa.ListArray.from_arrays(kept * np.arange(len(visitors) + 1, dtype=np.int32), matches)
+    return pa.table({"code": visitors["code"], "compared": np.full(len(visitors), len(members)), "best": best})
+
 
+def _keep_best(matches: DataFrame, neighbours: int) -> DataFrame:
+    others = "array_distinct(filter(flatten(collect_list(best)), it -> it.neighbour != code))"
+    best = F.expr(f"slice(sort_array({others}), 1, {neighbours}) AS best")
+    return matches.groupBy("code").agg(F.sum("compared").alias("compared"), best)
 
-def _unit_vectors(packed: pa.Table, period: Period) -> np.ndarray:
+
+def _unit_vectors(packed: pa.Table | pa.RecordBatch, period: Period) -> np.ndarray:
     rows, days, values = flatten_series(packed)
     vectors = np.zeros((len(packed), (period.end - period.start).days + 1))
     vectors[rows, days - (period.start - date(1970, 1, 1)).days] = values
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _cells_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-vectors @ centres.T, axis=1, kind="stable")
-
-
-def _home_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = np.array_split(vectors, ceil(len(vectors) / _ROWS_PER_PRODUCT))
-    return np.concatenate([np.argmax(part @ centres.T, axis=1) for part in parts])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for batch in batches:
-        for offset in range(0, len(batch), _ROWS_PER_PRODUCT):
-            yield pa.Table.from_batches([batch.slice(offset, _ROWS_PER_PRODUCT)])

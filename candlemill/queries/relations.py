@@ -60,4 +60,5 @@ def cluster_price_shapes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def approx_similar_stocks(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
     """For each stock, the five in the whole market whose last 365 days of returns resemble its own most."""
-    return similar_stocks(read_table(spark, data_dir, "stocks"), Period(as_of - timedelta(days=364), as_of))
+    year = Period(as_of - timedelta(days=364), as_of)
+    return similar_stocks(read_table(spark, data_dir, "stocks"), year).neighbours

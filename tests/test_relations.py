@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -77,13 +78,28 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(connected_components(frame(spark, links, "a int, b int")), expected)
 
 
-def test_the_market_factor_is_the_leading_singular_vector(spark, dataset):
+def market_of(folder: Path, moves: np.ndarray, start: datetime = datetime(2024, 6, 1)) -> str:
+    """A dataset with a stock for each row of ``moves``, which are its daily returns in percent."""
+    closes = 100 * np.exp(np.cumsum(0.01 * moves, axis=1))
+    rows = [bar(f"{code:04d}", start + timedelta(day), close) for (code, day), close in np.ndenumerate(closes)]
+    return write_dataset(folder, {"stocks": rows})
+
+
+def assert_leading_singular_vector(spark, dataset: str) -> None:
     returns = brute_force.returns(dataset)
     vectors, strengths, _ = np.linalg.svd(return_matrix(returns), full_matrices=False)
     loadings, share = vectors[:, 0] * np.sign(vectors[:, 0].sum()), float(strengths[0] ** 2 / (strengths**2).sum())
     expected = [(code, float(loading), share) for code, loading in zip(returns, loadings)]
     assert_same_rows(relations.leading_market_factor(spark, dataset), expected)
-    assert_same_rows(market_factor(read_table(spark, dataset, "stocks"), max_cells=20_000), expected)
+
+
+def test_the_market_factor_is_the_leading_singular_vector(spark, dataset):
+    assert_leading_singular_vector(spark, dataset)
+
+
+@pytest.mark.parametrize("dates", [90, 2500])
+def test_one_method_finds_a_faint_factor_in_short_and_long_histories(spark, tmp_path, dates):
+    assert_leading_singular_vector(spark, market_of(tmp_path, np.random.default_rng(0).normal(size=(70, dates))))
 
 
 def test_a_market_that_never_moves_has_no_factor(spark, awkward):
@@ -127,17 +143,30 @@ def test_an_empty_cluster_is_seeded_again(spark):
     assert_same_rows(members, [("A", 1, 0.0), ("B", 2, 0.0), ("C", 3, 0.0)])
 
 
-def test_a_small_market_is_searched_exactly(spark, dataset):
-    assert neighbour_recall(relations.approx_similar_stocks(spark, dataset), dataset, 120) == 1
+def test_most_true_neighbours_are_found(spark, dataset):
+    assert neighbour_recall(relations.approx_similar_stocks(spark, dataset), dataset, 120) >= 0.85
+
+
+def test_most_true_neighbours_are_found_in_the_larger_market(spark, sample):
+    larger = str(Path(sample).with_name("sf0.1"))
+    assert neighbour_recall(relations.approx_similar_stocks(spark, larger), larger, 120) >= 0.85
 
 
 @pytest.mark.parametrize("industry_weight", [1.0, 0.0], ids=["industries", "pure noise"])
 def test_recall_holds_across_many_cells_when_a_third_of_the_stocks_are_copies(spark, tmp_path, industry_weight):
     random = np.random.default_rng(3)
     moves = industry_weight * random.normal(size=(60, 40)).repeat(10, axis=0) + random.normal(size=(600, 40))
-    closes = 100 * np.exp(np.cumsum(0.01 * np.vstack([moves, moves[:1].repeat(300, axis=0)]), axis=1))
-    start = datetime(2024, 6, 1)
-    rows = [bar(f"{code:03d}", start + timedelta(day), close) for (code, day), close in np.ndenumerate(closes)]
-    data_dir = write_dataset(tmp_path, {"stocks": rows})
-    result = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30, cell_size=32)
-    assert neighbour_recall(result, data_dir, 30) >= 0.85
+    data_dir = market_of(tmp_path, np.vstack([moves, moves[:1].repeat(300, axis=0)]))
+    search = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30, shard_size=64)
+    assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.85
+
+
+def test_the_share_of_compared_pairs_falls_as_the_market_grows(spark, tmp_path):
+    random, shares = np.random.default_rng(4), []
+    for industries in (10, 400):
+        common = random.normal(size=(industries, 32)).repeat(10, axis=0)
+        data_dir = market_of(tmp_path / str(industries), common + 0.3 * random.normal(size=common.shape))
+        search = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30)
+        assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.85
+        shares.append(search.compared_share)
+    assert shares[1] < 0.6 * shares[0]
