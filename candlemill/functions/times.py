@@ -13,7 +13,7 @@ from candlemill.functions.columns import ColumnOrName, column
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 # Epoch milliseconds of 0001-01-02 and 9999-12-31: instants that have a four-digit year in any zone.
-_EPOCH_MS_RANGE = (-62_135_510_400_000, 253_402_214_400_000)
+EPOCH_MS_RANGE = (-62_135_510_400_000, 253_402_214_400_000)
 _DATETIME_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{6})?\z"
 
 
@@ -24,7 +24,7 @@ def epoch_ms_to_local(ms: ColumnOrName, tz: str = EXCHANGE_ZONE) -> Column:
     every row and takes four times as long.
     """
     ms = column(ms)
-    instant = F.timestamp_millis(F.when(ms.between(*_EPOCH_MS_RANGE), ms))
+    instant = F.timestamp_millis(F.when(ms.between(*EPOCH_MS_RANGE), ms))
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(F.from_utc_timestamp(instant, tz))
 
 
@@ -55,11 +55,12 @@ def date_of(moment: ColumnOrName) -> Column:
     return column(moment).cast("date")
 
 
-def slot_start(moment: ColumnOrName, minutes: int) -> Column:
+def slot_start(moment: ColumnOrName, minutes: int = 0, seconds: int = 0) -> Column:
     """The start of the slot of the clock that holds ``moment``. Drops rows where it is null."""
-    if minutes < 1 or (24 * 60) % minutes:
-        raise ValueError(f"slots of {minutes} minutes do not divide a day")
-    return F.window(moment, f"{minutes} minutes")["start"]
+    seconds += 60 * minutes
+    if seconds < 1 or (24 * 60 * 60) % seconds:
+        raise ValueError(f"slots of {seconds} seconds do not divide a day")
+    return F.window(moment, f"{seconds} seconds")["start"]
 
 
 def _whole_units(interval: Column, unit: str) -> Column:

@@ -67,17 +67,18 @@ def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     return slots.agg(*candle(), F.count("*").alias("trades"), F.expr("sum(price * qty) / sum(qty) AS vwap"))
 
 
-def running_bars(ticks: DataFrame, slot_minutes: int = 15, auction_piece: int = 1_000_000) -> DataFrame:
+def running_bars(ticks: DataFrame, slot_seconds: int = 1, auction_piece: int = 1_000_000) -> DataFrame:
     """Each code's unfinished daily bar after every moment at which it traded.
 
     A busy code's day is too large for one window. Running values are computed within pieces of the
     day and combined with the totals of its earlier pieces. A piece is a slot of the clock, or a range
-    of trade numbers among the trades at a slot's very start, which is where the auctions lie.
+    of trade numbers among the trades at a slot's very start, which is where the auctions lie. The totals
+    of a day then have one row per piece, however many trades it had.
     """
     piece = ["slot", "code", "part"]
     trades = (
         distinct_ticks(ticks)
-        .withColumn("slot", slot_start("ts", slot_minutes))
+        .withColumn("slot", slot_start("ts", seconds=slot_seconds))
         .withColumn("part", F.expr(f"if(ts = slot, seq DIV {auction_piece}, {_LAST_PART})"))
         .repartition(*piece)
     )

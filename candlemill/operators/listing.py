@@ -9,8 +9,6 @@ from candlemill.conventions import CODE_COLUMN, MARKET_COLUMN, SKIP_WORDS
 from candlemill.functions.text import Words, is_eligible, to_symbol
 from candlemill.operators.skew import join_on_hot_keys
 
-_SKIP_LIST_BYTES_PER_SHARD = 16 * 1024
-
 
 def listing_cells(rows: DataFrame) -> DataFrame:
     """One row per cell with a value: ``column_no`` (A is 1) and ``cell_text`` in place of ``cells``."""
@@ -64,18 +62,19 @@ def newest_entries(listing: DataFrame, *columns: str) -> DataFrame:
 def screen_by_skip_lists(listing: DataFrame, skip_lists: DataFrame) -> DataFrame:
     """The listing rows that pass each user's skip list, with its ``list_id``.
 
-    The lists are packed into shards of a measured size, normally one. A listing row meets each
-    shard once and gives only the lists that it passes.
+    Each distinct market is cut into its substrings of the lengths that words have, and an equi-join with
+    the words gives the lists that skip it. A row then passes all the other lists.
     """
-    size = skip_lists.agg(F.sum(F.octet_length(F.to_json(F.struct("list_id", "words"))))).first()[0] or 0
-    shards = size // _SKIP_LIST_BYTES_PER_SHARD + 1
-    packed = skip_lists.groupBy(F.pmod(F.hash("list_id"), shards).alias("shard")).agg(
-        F.collect_list(F.struct("list_id", "words")).alias("lists")
-    )
-    rows = listing.where("code IS NOT NULL").select(
-        "row_id", "edition", "code", "market", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    )
-    passed = F.filter("lists", lambda entry: is_eligible("market", entry["words"]))
-    return join_on_hot_keys(rows, packed, ["shard"]).select(
-        F.explode(passed["list_id"]).alias("list_id"), "row_id", "edition", "code", "market"
-    )
+    words = skip_lists.selectExpr("list_id", "explode(words) AS word").where("word IS NOT NULL")
+    lengths = words.agg(F.collect_set(F.length("word"))).scalar()
+    markets = listing.select("market").distinct().withColumn("lengths", lengths)
+    widths = markets.selectExpr("market", "explode(lengths) AS width").where("width <= length(market)")
+    starts = widths.selectExpr("*", "explode(sequence(1, length(market) - width + 1)) AS start")
+    hits = starts.selectExpr("market", "substring(market, start, width) AS word").distinct().join(words, "word")
+    skipping = hits.groupBy("market").agg(F.collect_set("list_id").alias("skipping"))
+
+    # These ids are no more than what a single listing row may return.
+    all_lists = skip_lists.agg(F.collect_list("list_id")).scalar()
+    rows = join_on_hot_keys(listing.where("code IS NOT NULL"), skipping, ["market"], "left")
+    passed = rows.withColumn("passed", F.array_except(all_lists, F.coalesce("skipping", F.array())))
+    return passed.select(F.explode("passed").alias("list_id"), "row_id", "edition", "code", "market")

@@ -7,27 +7,28 @@ from candlemill.functions.times import millis_between, slot_start
 from candlemill.operators.candles import trade_order, usable_ticks
 from candlemill.operators.lookup import distinct_requests
 from candlemill.operators.skew import join_on_hot_keys
+from candlemill.sources.files import materialize
 
 
 def quote_requests(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """Give each chart request the last trade of its code at or before the moment it was made."""
-    quotes = quotes_as_of(requests.selectExpr("code", "requested_at AS moment"), ticks)
-    asked = distinct_requests(requests).withColumnRenamed("requested_at", "moment")
-    quoted = join_on_hot_keys(asked, quotes, ["code", "moment"], "left")
+    asked = distinct_requests(requests).selectExpr("request_id", "code", "requested_at AS moment")
+    asked = materialize(asked, "requests")
+    quoted = join_on_hot_keys(asked, quotes_as_of(asked, ticks), ["code", "moment"], "left")
     age = millis_between("quote.ts", "moment")
     return quoted.select("request_id", "code", F.col("quote.ts").alias("quote_ts"), "quote.price", age.alias("age_ms"))
 
 
-def quotes_as_of(moments: DataFrame, ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
+def quotes_as_of(moments: DataFrame, ticks: DataFrame, slot_seconds: int = 5) -> DataFrame:
     """For each distinct ``code`` and ``moment``, the ``quote``: its last usable tick by then, or null.
 
     This as-of join works in slots of the clock, so that a busy code is spread over many tasks. Every
     slot hands its last trade on to later ones. Single ticks are shuffled only for those slots that
     hold one of the moments.
     """
-    moments = moments.where("code IS NOT NULL").withColumn("slot", slot_start("moment", slot_minutes))
+    moments = moments.where("code IS NOT NULL").withColumn("slot", slot_start("moment", seconds=slot_seconds))
     asked, asked_slots = moments.select("code", "slot", "moment").distinct(), moments.select("code", "slot").distinct()
-    trades = usable_ticks(ticks).withColumn("slot", slot_start("ts", slot_minutes))
+    trades = usable_ticks(ticks).withColumn("slot", slot_start("ts", seconds=slot_seconds))
     last_trade = F.max(trade_order()).alias("quote")
 
     # A slot is asked about before its own closing trade, and a moment after the trades made in it.

@@ -12,6 +12,7 @@ from candlemill.operators.candles import running_bars
 from candlemill.operators.history import lookback
 from candlemill.operators.listing import exclude_markets, screen_by_skip_lists
 from candlemill.operators.lookup import price_history
+from candlemill.operators.quotes import quotes_as_of
 from candlemill.operators.skew import join_on_hot_keys, repeat_rows, weighted_median
 from candlemill.queries import analytics, charts, fetches, trades
 from candlemill.queries.common import recorded_provider
@@ -66,10 +67,23 @@ def test_a_history_that_is_mostly_one_repeated_bar_is_sorted_in_many_tasks(spark
 
 
 def test_an_auction_cut_into_pieces_gives_the_same_running_bars(spark, awkward):
-    bars = running_bars(read_table(spark, awkward, "ticks"), slot_minutes=60, auction_piece=7)
+    bars = running_bars(read_table(spark, awkward, "ticks"), slot_seconds=3600, auction_piece=7)
     assert_same_rows(bars, run_sql(awkward, trades.RUNNING_DAY_BARS_SQL))
 
 
+def test_a_quarter_hour_with_half_of_all_ticks_is_spread_over_tasks(spark):
+    ticks = spark.range(20_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 'HOT', string(id % 500)) AS code",
+        "TIMESTAMP_NTZ '2025-03-03 10:00' + id * INTERVAL '0.045' SECOND AS ts",
+        "id AS seq",
+        "1D + id % 7 AS price",
+        "1D AS qty",
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_share(running_bars(ticks)) < 0.1
+        assert largest_share(quotes_as_of(ticks.selectExpr("code", "ts AS moment"), ticks)) < 0.1
+
+
 def test_calls_keep_their_lanes_after_a_join_on_the_symbol(spark, sample):
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     provider = recorded_provider(spark, sample, limits=CallLimits(lanes))
@@ -85,7 +99,7 @@ def test_weighted_medians_are_exact(spark):
     assert_same_rows(medians, [(key, len(all_of), median(all_of)) for key, all_of in spelled_out.items()], tolerance=0)
 
 
-def test_many_skip_lists_are_sharded_without_changing_the_result(spark):
+def test_many_skip_lists_are_joined_on_their_words(spark):
     listing = [(no, date(2025, 2, 28), "A", None, f"market <{no}>", None, None) for no in range(5)]
     lists = [(no, "generated", [f"<{no % 7}>", "x" * 200]) for no in range(400)]
     screened = screen_by_skip_lists(frame(spark, listing, schemas.LISTING), frame(spark, lists, schemas.SKIP_LISTS))
