@@ -59,9 +59,9 @@ def _parse_object(line: str, fields: str) -> Column:
     The line is parsed as the first element of an array whose second holds the line's hash. The hash
     comes back in that place only if the line ended where its object did.
     """
-    seal = F.xxhash64(line)
-    sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"__seal":'), seal.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(sealed, f"items array<struct<{fields}, __seal bigint>>, corrupt string", _STRICT)
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"__seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, __seal string>>, corrupt string", _STRICT)
 
     def if_intact(result: Column) -> Column:
         intact = result["corrupt"].isNull() & (F.get(result["items"], 1)["__seal"] == seal)

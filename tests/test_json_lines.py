@@ -18,6 +18,8 @@ REASONS = {
     GOOD: None,
     f" {GOOD}\r\n": None,
     '{"symbol": ""}': None,
+    '{"symbol": "A", "__seal": "x"}': None,
+    '{"symbol": "A", "__seal": [{}]}': None,
     '{"error": "", "symbol": "A", "more": {"symbol": 1}}': None,
     line_with(open=[None], high=[1], low=[1e3], unit="円"): None,
     "": "not_an_object",
