@@ -12,10 +12,10 @@ from pyspark.errors import AnalysisException, DateTimeException
 from pyspark.sql import SparkSession
 
 from candlemill import schemas
-from candlemill.conventions import DAYS_AHEAD, EXCHANGE_ZONE, HISTORY_YEARS, SKIP_WORDS
+from candlemill.conventions import DAYS_AHEAD, EXCHANGE_ZONE, HISTORY_YEARS, MAX_TRIES, SKIP_WORDS, WAVES, Period
 from candlemill.operators.projection import chart_points, project_prices
-from candlemill.plans.ingest import load_market
-from candlemill.plans.maintenance import refresh_nightly
+from candlemill.plans.ingest import Sitting, load_market
+from candlemill.plans.nightly import refresh_nightly
 from candlemill.queries import all_jobs
 from candlemill.session import build_session
 from candlemill.sources.files import new_folder, save
@@ -46,6 +46,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.zone,
         options.skip_words,
         run_dir,
+        Sitting(options.waves, options.tries),
+        options.once,
     )
     if options.days:
         save(project_prices(table.read(), options.as_of, options.days), f"{run_dir}/projection")
@@ -53,15 +55,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _provider(spark: SparkSession, options: argparse.Namespace) -> Provider:
-    limits = CallLimits(options.calls, options.rate)
     if options.replay:
-        return ReplayProvider(spark.read.schema(schemas.RESPONSES).parquet(options.replay), limits)
+        return ReplayProvider(spark.read.schema(schemas.RESPONSES).parquet(options.replay, recursiveFileLookup=True))
     client = QuoteServiceClient(options.url) if options.url else pkgutil.resolve_name(options.client)
-    return LiveProvider(client, limits)
+    return LiveProvider(client, CallLimits(options.calls, options.rate))
 
 
 def _chart(spark: SparkSession, options: argparse.Namespace) -> None:
-    points = chart_points(open_table(spark, options.table).read(), options.codes, options.as_of, options.days)
+    table = open_table(spark, options.table)
+    bars = table.read_period(Period.trailing(options.as_of, options.years)) if options.years else table.read()
+    points = chart_points(bars, options.codes, options.as_of, options.days)
     print(f"{options.out} holds {save(points, options.out, options.format).count()} points")
 
 
@@ -102,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     on_table.add_argument("--table", required=True, type=_folder, help="folder of the bar table")
     on_table.add_argument("--as-of", required=True, type=date.fromisoformat, help="the present, as YYYY-MM-DD")
 
-    load = commands.add_parser("load", parents=[on_table], help="append the history of every listed code")
+    load = commands.add_parser("load", parents=[on_table], help="append every listed code's history, or resume")
     load.set_defaults(command=_load)
     load.add_argument("--workbooks", required=True, help="folder of listing workbooks")
     load.add_argument("--years", type=_at_least_one, default=HISTORY_YEARS)
@@ -111,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--days", type=_at_least_one, help="also project every stock this many days ahead")
     load.add_argument("--calls", type=_at_least_one, default=CallLimits.simultaneous, help="simultaneous calls")
     load.add_argument("--rate", type=float, help="calls per second for the whole cluster")
+    load.add_argument("--tries", type=_at_least_one, default=MAX_TRIES, help="calls for a symbol that keeps failing")
+    load.add_argument("--waves", type=_at_least_one, default=WAVES, help="parts in which progress is saved")
+    load.add_argument("--once", action="store_true", help="add nothing if the load for this date is complete")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="address of a quote service, with {symbol}, {start} and {end}")
     source.add_argument("--client", help="your own client function, as module:name")
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     chart = commands.add_parser("chart", parents=[on_table], help="write the history and days ahead of some stocks")
     chart.set_defaults(command=_chart)
     chart.add_argument("codes", nargs="+")
+    chart.add_argument("--years", type=_at_least_one, help="of history; by default all that is stored")
     chart.add_argument("--days", type=_at_least_one, default=DAYS_AHEAD)
     chart.add_argument("--out", required=True, help="new folder for the points")
     chart.add_argument("--format", choices=["parquet", "json"], default="parquet")

@@ -19,6 +19,9 @@ SKIP_WORDS = ("ETF・ETN", "PRO Market")
 # What the provider appends to a code, and how much history a load asks it for.
 SYMBOL_SUFFIX = ".T"
 HISTORY_YEARS = 3
+# How often a failing symbol is asked for, and in how many parts a load saves its progress.
+MAX_TRIES = 3
+WAVES = 8
 
 EXCHANGE_ZONE = "Asia/Tokyo"
 CLOSING_HOUR = 15

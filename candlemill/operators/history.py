@@ -12,9 +12,9 @@ from candlemill.functions.columns import computed_once
 from candlemill.functions.numbers import reals
 from candlemill.functions.payloads import is_sound, payload_defect
 from candlemill.functions.text import to_code, to_symbol
-from candlemill.functions.times import date_of, epoch_ms_to_local, local_to_epoch_ms
+from candlemill.functions.times import EPOCH_MS_RANGE, date_of, epoch_ms_to_local, local_to_epoch_ms
 from candlemill.operators.series import collect_sorted
-from candlemill.operators.skew import count_copies, join_on_hot_keys, repeat_rows
+from candlemill.operators.skew import SMALLEST_PIECE, count_copies, join_on_hot_keys, repeat_rows
 from candlemill.schemas import BAR_COLUMNS, PAYLOAD_ARRAYS, VALUES
 
 
@@ -29,8 +29,13 @@ def fetch_errors(responses: DataFrame) -> DataFrame:
 
 
 def answer_problems(responses: DataFrame) -> DataFrame:
-    """The answers to report: ``problem`` is the payload's defect, or ``error`` for a failed call."""
-    problem = F.coalesce(payload_defect(), F.when(F.isnotnull("error"), "error"))
+    """The answers to report: ``problem`` is the payload's defect, or ``error`` for a failed call.
+
+    It is ``impossible_time`` if the payload loads, but without some bars that lie outside the years 1 to 9999.
+    """
+    earliest, latest = EPOCH_MS_RANGE
+    impossible = (F.array_min("payload.timestamp") < earliest) | (F.array_max("payload.timestamp") > latest)
+    problem = F.coalesce(payload_defect(), F.when(F.isnotnull("error"), "error").when(impossible, "impossible_time"))
     reported = responses.select("response_id", "symbol", "fetched_at", problem.alias("problem"), "error")
     return reported.where("problem IS NOT NULL")
 
@@ -38,11 +43,14 @@ def answer_problems(responses: DataFrame) -> DataFrame:
 def attach_history(universe: DataFrame, responses: DataFrame) -> DataFrame:
     """``code``, ``symbol`` and ``payload`` for each row of the universe whose symbol was answered.
 
-    A code listed twice gets its history twice. Repeats are counted before the join and spread over
-    tasks after it, so a code that fills the listing doesn't fill one task.
+    A code listed twice gets its history twice. Repeats are counted before the join. A few are made on the
+    spot; only a code that fills the listing has its payload moved again, to spread its copies over tasks.
     """
-    answered = count_copies(universe.select("code", "symbol")).join(responses.select("symbol", "payload"), "symbol")
-    return repeat_rows(answered, ["symbol"]).select("code", "symbol", "payload")
+    listed, payloads = count_copies(universe.select("code", "symbol")), responses.select("symbol", "payload")
+    few = listed.where(F.col("copies") <= SMALLEST_PIECE).join(payloads, "symbol")
+    many = listed.where(F.col("copies") > SMALLEST_PIECE).join(payloads, "symbol")
+    in_place = few.withColumn("copy_no", F.expr("explode(sequence(1, copies))")).drop("copies")
+    return in_place.unionByName(repeat_rows(many, ["symbol"])).select("code", "symbol", "payload")
 
 
 def unpack_history(responses: DataFrame, tz: str = EXCHANGE_ZONE, strict: bool = False) -> DataFrame:

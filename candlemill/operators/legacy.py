@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.conventions import EXCHANGE_ZONE
-from candlemill.functions.numbers import reals
-from candlemill.functions.times import datetime_text, parse_datetime_text
-from candlemill.schemas import VALUES
+from candlemill.functions.numbers import is_positive, reals, to_real
+from candlemill.functions.times import date_of, datetime_text, parse_datetime_text
+from candlemill.schemas import PRICES, VALUES
+
+MIN_COMMON_DATES = 5
 
 # IANA names that Java leaves out of its list of zones, and the zones that they stand for.
 _UNLISTED_ZONES = {
@@ -40,6 +42,45 @@ def with_exchange_time(legacy: DataFrame, tz: str = EXCHANGE_ZONE) -> DataFrame:
     return zoned.select(*legacy.columns, status.alias("status"), converted.alias("exchange_time"))
 
 
+def pair_by_day(stocks: DataFrame, older: DataFrame) -> DataFrame:
+    """Per code and date, its ``stored`` and its ``older`` bar, and for the code their ``common_dates`` and ``ratio``.
+
+    That is the median of older over stored closes, or 1 with too few common dates to trust.
+    """
+    days = _day_bars(stocks, "stored").join(_day_bars(older, "older"), ["code", "trade_date"], "full")
+    ratio, of_code = F.expr("older.close / stored.close"), Window.partitionBy("code")
+    common = F.count(ratio).over(of_code)
+    level = F.when(common >= MIN_COMMON_DATES, F.median(ratio).over(of_code)).otherwise(1.0)
+    return days.withColumns({"common_dates": common, "ratio": level})
+
+
+def splice(days: DataFrame) -> DataFrame:
+    """One bar per day of :func:`pair_by_day`: the stored one, or else the older one brought to its level."""
+    chosen = days.selectExpr(
+        "code",
+        "coalesce(stored, older) AS bar",
+        "nvl2(stored, 'stocks', 'legacy') AS source",
+        "nvl2(stored, 1D, ratio) AS level_factor",
+    )
+    prices = (f"bar.{name} / level_factor AS {name}" for name in PRICES)
+    volume = "bar.volume * level_factor AS volume"
+    return chosen.selectExpr("code", "bar.datetime", *prices, volume, "source", "level_factor")
+
+
+def unlevelled_codes(days: DataFrame) -> DataFrame:
+    """The older store's codes that :func:`pair_by_day` could not level, with their ``common_dates``."""
+    too_few = F.isnotnull("older") & (F.col("common_dates") < MIN_COMMON_DATES)
+    return days.where(too_few).select("code", "common_dates").distinct()
+
+
+def _day_bars(bars: DataFrame, name: str) -> DataFrame:
+    """Of each code's bars of a date with a valid close, the earliest, then the least in its values, nulls last."""
+    others = [value for value in VALUES if value != "close"]
+    ranked = [part for value in others for part in (to_real(value).isNull().alias(f"no_{value}"), *reals(value))]
+    days = bars.where(is_positive("close")).groupBy("code", date_of("datetime").alias("trade_date"))
+    return days.agg(F.min(F.struct("datetime", "close", *ranked)).alias(name))
+
+
 def _iana_zones() -> Column:
     """A map from each IANA name to a zone that Spark knows. Spark alone would also take ``JST`` or ``+09``."""
     listed = F.split(F.btrim(F.expr("reflect('java.time.ZoneId', 'getAvailableZoneIds')"), F.lit("[]")), ", ")

@@ -20,7 +20,6 @@ from candlemill.operators.skew import join_on_hot_keys
 
 # The sums behind a line of y (close) on x (day): distinct dates, rows, Σx, Σx², Σy and Σxy.
 _MOMENTS = ("dates", "n", "sx", "sxx", "sy", "sxy")
-_ROUNDING_NOISE = 1e-10
 
 
 def future_dates(codes: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
@@ -65,7 +64,6 @@ def fit_trends(stocks: DataFrame) -> DataFrame:
         F.expr("avg(close) AS mean_close"),
         F.expr("if(min(day) < max(day), covar_pop(close, day) / var_pop(day), 0) AS slope"),
         F.expr("if(min(day) < max(day), var_pop(day), NULL) AS day_variance"),
-        F.expr("var_pop(close) AS close_variance"),
     )
 
 
@@ -77,14 +75,17 @@ def trend_on(day: ColumnOrName) -> Column:
 def project_prices(stocks: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
     """Each code's trend up to ``as_of``, continued for ``days``, with its standard error of prediction.
 
-    The error is null with fewer than three closes or a single date.
+    The error is null with fewer than three closes or a single date. It comes from the residuals themselves,
+    in a second pass: taken as a difference of variances, it would lose all its digits in a tight fit.
     """
-    ahead = future_dates(fit_trends(stocks.where(up_to("datetime", as_of))), as_of, days)
-    unexplained = F.expr("close_variance - slope * slope * day_variance")
-    # After an exact fit only rounding noise is left, which a long extrapolation would magnify.
-    unexplained = F.when(unexplained > _ROUNDING_NOISE * F.col("close_variance"), unexplained).otherwise(0.0)
+    points = stocks.where(up_to("datetime", as_of) & is_finite("close")).select("code", "datetime", "close")
+    trends = fit_trends(points)
+    residual = F.col("close") - trend_on(date_of("datetime"))
+    fitted = join_on_hot_keys(points, trends, ["code"]).groupBy("code")
+    fitted = fitted.agg(*(F.max(name).alias(name) for name in trends.columns[1:]), F.avg(residual**2).alias("squares"))
+    ahead = future_dates(fitted, as_of, days)
     leverage = F.expr("(1 + pow(unix_date(target_date) - mean_day, 2) / day_variance) / closes")
-    error = F.sqrt(unexplained * F.expr("closes / (closes - 2)") * (1 + leverage))
+    error = F.sqrt(F.expr("squares * closes / (closes - 2)") * (1 + leverage))
     return ahead.select(
         "code",
         "step",
@@ -98,8 +99,8 @@ def chart_points(stocks: DataFrame, codes: Codes, as_of: date, days: int = DAYS_
     """The points to draw for ``codes``: their ``history`` up to ``as_of``, then the ``projected`` days."""
     known = select_codes(stocks.where(is_finite("close") & up_to("datetime", as_of)), codes)
     history = known.selectExpr("code", "'history' AS kind", "DATE(datetime) AS chart_date", "close AS price")
-    ahead = project_prices(known, as_of, days).selectExpr("code", "'projected'", "target_date", "projected_close")
-    return history.union(ahead)
+    ahead = future_dates(fit_trends(known), as_of, days)
+    return history.union(ahead.select("code", F.lit("projected"), "target_date", trend_on("target_date")))
 
 
 def answer_requests(requests: DataFrame, stocks: DataFrame, years: int = HISTORY_YEARS) -> DataFrame:

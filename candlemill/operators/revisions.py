@@ -27,6 +27,14 @@ def overlay_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.select(*BAR_COLUMNS, "origin").union(fresh.select(*BAR_COLUMNS, "origin"))
 
 
+def changed_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Those of ``incoming``, one bar per code and ``trade_date``, that are not already their day's only row."""
+    days = stored.select("code", date_of("datetime").alias("trade_date"), F.struct(*BAR_COLUMNS).alias("held"))
+    paired = join_on_hot_keys(days, incoming.select(*_DAY, F.struct(*BAR_COLUMNS).alias("offered")), _DAY)
+    same = paired.groupBy(*_DAY).agg(F.expr("count(*) = 1 AND every(held = offered) AS same")).where("same")
+    return incoming.join(same, _DAY, "left_anti")
+
+
 def count_close_ratios(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per code and ``ratio`` of stored to fetched close, the number of ``pairs`` of bars with one time."""
     offered = fetched.where(is_positive("close")).groupBy("code", "datetime", F.col("close").alias("offered")).count()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SMALLEST_PIECE = 16
+SMALLEST_PIECE = 16
 _BUCKETS_PER_DOUBLING = 4096
 
 
@@ -32,7 +32,7 @@ def repeat_rows(counted: DataFrame, keys: Sequence[str], in_order: bool = False)
     A row with n copies is cut into about √n pieces, which are spread over tasks, or sorted if
     ``in_order``, by ``keys`` and piece before they are expanded.
     """
-    sized = counted.withColumn("_size", F.greatest(F.ceil(F.sqrt("copies")), F.lit(_SMALLEST_PIECE)))
+    sized = counted.withColumn("_size", F.greatest(F.ceil(F.sqrt("copies")), F.lit(SMALLEST_PIECE)))
     pieces = sized.withColumn("_first", F.expr("explode(sequence(1, copies, _size))"))
     pieces = pieces.orderBy(*keys, "_first") if in_order else pieces.repartition(*keys, "_first")
     copies = pieces.withColumn("copy_no", F.expr("explode(sequence(_first, least(_first + _size - 1, copies)))"))

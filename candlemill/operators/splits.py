@@ -3,10 +3,11 @@
 Bars carry no load time, so a split has to be recognised from the bars themselves:
 
 * an *overlap*: days stored twice, with prices a steady ratio apart and the same traded value;
-* a *seam*: a lasting jump by a split ratio from one day to the next, with volume going the other way.
+* a *seam*: a lasting jump by a split ratio between two entries, with volume going the other way for good.
 
-A spike leaves the volume alone and doesn't last, and a crash comes at no such ratio with volume to
-match. The newest dates can only come from the newest load, so theirs is the level to keep.
+A spike leaves the volume alone and doesn't last, and the surge in volume after a crash passes. The newest
+dates can only come from the newest load, so theirs is the level to keep. A jump that isn't proven to be a
+split is left as it is, and :func:`doubtful_seams` lists it.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ _MIN_OVERLAP_RATIO = 1.1
 _MIN_OVERLAP_DAYS = 3
 _OVERLAP_TOLERANCE = 0.02
 # A seam includes a day's real move, so it needs a larger ratio and a wider tolerance than an overlap.
-_MIN_SEAM_RATIO = 2
-_MAX_SEAM_GAP_DAYS = 10
+_MIN_SEAM_RATIO = 1.5
 _SEAM_TOLERANCE = 0.06
+# Over a gap of more days than a weekend's, the tolerance grows as real moves do: with the root of the time.
+_WEEKEND_DAYS = 3
 # Entries on each side of a seam over which the price must stay put, and over which volume is averaged.
 _SEAM_PRICE_ENTRIES = 3
-_SEAM_VOLUME_ENTRIES = 10
+_SEAM_VOLUME_ENTRIES = 60
+# Entries for which news may keep volume up. Only a change that outlasts them speaks for a split.
+_SURGE_ENTRIES = 25
+_MIN_DOUBTFUL_RATIO = 1.2
 # Entries after which a level that no bar was on counts as ended.
 _LEVEL_MEMORY = 20
 # A spike is as far-fetched an explanation as a real move of about 25%, in powers of ten.
@@ -49,8 +54,7 @@ def level_splits(stocks: DataFrame) -> DataFrame:
     The factor is 1 for rows on the current level and for all codes without a split.
     """
     ship_library(stocks.sparkSession)
-    price = F.coalesce(*(F.when(is_positive(name), F.col(name)) for name in reversed(PRICES)))
-    rows = stocks.withColumns({"trade_date": date_of("datetime"), "price": price})
+    rows = _priced(stocks)
     split = _codes_with(_evidence(_suspect_days(rows)), F.expr("overlap IS NOT NULL OR seam IS NOT NULL"))
     levels = split.groupBy("code").applyInPandas(
         _trace_levels, "code string, trade_date date, level double, factors array<double>"
@@ -66,9 +70,37 @@ def level_splits(stocks: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_seams(stocks: DataFrame) -> DataFrame:
+    """The lasting jumps of a fifth or more that remain in ``stocks``, or are too recent to have lasted.
+
+    The price falls by ``price_ratio`` from ``last_date`` to ``next_date``, and the volume, once any surge
+    is over, rises by ``volume_ratio``. At a split the two are about equal.
+    """
+    seams = _days(_priced(stocks)).select(
+        "code",
+        F.col("trade_date").alias("last_date"),
+        F.lead("trade_date").over(in_date_order()).alias("next_date"),
+        _fall_over(1).alias("price_ratio"),
+        F.exp(_volume_rise(_SURGE_ENTRIES)).alias("volume_ratio"),
+        _jumps_for_good().alias("jumps"),
+    )
+    return seams.where("jumps").drop("jumps")
+
+
 def _suspect_days(rows: DataFrame) -> DataFrame:
-    """Each date's ``lowest`` and ``highest`` stored price, for the few codes that are worth a closer look."""
-    days = (
+    """The days of the few codes that are worth a closer look."""
+    two_levels = F.expr("least(highest / lowest, volume_ratio)") > _MIN_OVERLAP_RATIO * (1 - 2 * _OVERLAP_TOLERANCE)
+    return _codes_with(_days(rows), two_levels | _jumps_for_good())
+
+
+def _priced(stocks: DataFrame) -> DataFrame:
+    price = F.coalesce(*(F.when(is_positive(name), F.col(name)) for name in reversed(PRICES)))
+    return stocks.withColumns({"trade_date": date_of("datetime"), "price": price})
+
+
+def _days(rows: DataFrame) -> DataFrame:
+    """Each date's ``lowest`` and ``highest`` stored price, and what their volumes say."""
+    return (
         rows.where("price IS NOT NULL")
         .groupBy("code", "trade_date")
         .agg(F.expr("min(struct(price, volume)) AS low"), F.expr("max(struct(price, volume)) AS high"))
@@ -81,9 +113,6 @@ def _suspect_days(rows: DataFrame) -> DataFrame:
             "try_divide(low.volume, high.volume) AS volume_ratio",
         )
     )
-    two_levels = F.expr("least(highest / lowest, volume_ratio)") > _MIN_OVERLAP_RATIO * (1 - 2 * _OVERLAP_TOLERANCE)
-    jump, wide_jump = (F.abs(F.log(_fall_over(entries))) for entries in (1, _SEAM_PRICE_ENTRIES))
-    return _codes_with(days, two_levels | (F.least(jump, wide_jump) > log(_MIN_SEAM_RATIO) / 2))
 
 
 def _codes_with(days: DataFrame, condition: Column) -> DataFrame:
@@ -94,7 +123,7 @@ def _codes_with(days: DataFrame, condition: Column) -> DataFrame:
 
 def _evidence(days: DataFrame) -> DataFrame:
     """Any sign of a split: the ``overlap`` ratio within a date, and the ``seam`` ratio to the next one."""
-    spread = _split_ratio(F.expr("highest / lowest"), _MIN_OVERLAP_RATIO, _OVERLAP_TOLERANCE)
+    spread = _split_ratio(F.expr("highest / lowest"), _MIN_OVERLAP_RATIO, F.lit(_OVERLAP_TOLERANCE), finest=20)
     days = days.withColumns({"seam": _seam(), "overlap": spread})
     # Once a ratio is established, it also explains days whose volumes are too thin or unfinished to show it.
     same_value = F.abs(F.expr("volume_ratio / overlap - 1")) < _OVERLAP_TOLERANCE
@@ -105,15 +134,24 @@ def _evidence(days: DataFrame) -> DataFrame:
 
 
 def _seam() -> Column:
-    order = in_date_order()
-    jump, wide_jump = _fall_over(1), _fall_over(_SEAM_PRICE_ENTRIES)
-    ratio = _split_ratio(F.greatest(jump, 1 / jump), _MIN_SEAM_RATIO, _SEAM_TOLERANCE)
-    before = F.avg("log_volume").over(order.rowsBetween(1 - _SEAM_VOLUME_ENTRIES, 0))
-    after = F.avg("log_volume").over(order.rowsBetween(1, _SEAM_VOLUME_ENTRIES))
-    adjacent = F.datediff(F.lead("trade_date").over(order), "trade_date") <= _MAX_SEAM_GAP_DAYS
-    lasts = F.try_divide(F.log(wide_jump), F.log(jump)).between(0.75, 1.25)
-    volume_answers = F.try_divide(after - before, F.log(jump)).between(0.4, 1.6)
-    return F.when(adjacent & lasts & volume_answers, F.when(jump > 1, ratio).otherwise(1 / ratio))
+    jump = _fall_over(1)
+    gap = F.datediff(F.lead("trade_date").over(in_date_order()), "trade_date")
+    tolerance = _SEAM_TOLERANCE * F.sqrt(F.greatest(gap / _WEEKEND_DAYS, F.lit(1.0)))
+    ratio = _split_ratio(F.greatest(jump, 1 / jump), _MIN_SEAM_RATIO, tolerance, finest=2)
+    lasts = F.try_divide(F.log(_fall_over(_SEAM_PRICE_ENTRIES)), F.log(jump)).between(0.75, 1.25)
+    soon, later = (F.try_divide(_volume_rise(skip), F.log(jump)).between(0.6, 1.4) for skip in (0, _SURGE_ENTRIES))
+    return F.when(lasts & soon & later, F.when(jump > 1, ratio).otherwise(1 / ratio))
+
+
+def _jumps_for_good() -> Column:
+    falls = [F.log(_fall_over(entries)) for entries in (1, _SEAM_PRICE_ENTRIES)]
+    return F.greatest(F.least(*falls), -F.greatest(*falls)) >= log(_MIN_DOUBTFUL_RATIO)
+
+
+def _volume_rise(skip: int) -> Column:
+    """The mean log volume after this date, without the first ``skip`` entries, less that up to it."""
+    before = F.avg("log_volume").over(in_date_order().rowsBetween(1 - _SEAM_VOLUME_ENTRIES, 0))
+    return F.avg("log_volume").over(in_date_order().rowsBetween(skip + 1, _SEAM_VOLUME_ENTRIES)) - before
 
 
 def _fall_over(entries: int) -> Column:
@@ -121,13 +159,13 @@ def _fall_over(entries: int) -> Column:
     return F.lag("lowest", entries - 1).over(in_date_order()) / F.lead("lowest", entries).over(in_date_order())
 
 
-def _split_ratio(observed: Column, least: float, tolerance: float) -> Column:
+def _split_ratio(observed: Column, least: float, tolerance: Column, finest: int) -> Column:
     """The ratio at which a company would split, if one is within ``tolerance`` of ``observed``.
 
-    Such ratios get coarser as they grow: 1.25, 2.5, 7, 25.
+    Such ratios get coarser as they grow: 1.25, 2.5, 7, 25. The smallest go in steps of 1 / ``finest``.
     """
     nearest = (
-        F.when(observed < 1.75, F.rint(observed * 20) / 20)
+        F.when(observed < 1.75, F.rint(observed * finest) / finest)
         .when(observed < 2.75, F.rint(observed * 2) / 2)
         .when(observed < 10, F.rint(observed))
         .otherwise(F.rint(observed / 5) * 5)

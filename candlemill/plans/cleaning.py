@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.legacy import pair_by_day, splice, unlevelled_codes, with_exchange_time
 from candlemill.operators.quality import discarded_bars, surviving_bars, with_broken_rules
-from candlemill.operators.splits import level_splits
-from candlemill.sources.files import save
-from candlemill.sources.tables import BAR_LAYOUT, ensure_table
+from candlemill.operators.splits import doubtful_seams, level_splits
+from candlemill.sources.files import materialize, save
+from candlemill.sources.tables import BAR_LAYOUT, bar_table
 
 
 def write_deduplicated(stocks: DataFrame, run_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def write_deduplicated(stocks: DataFrame, run_dir: str) -> DataFrame:
 
     Rows that disagreed with their survivor go to ``discarded``.
     """
-    table = ensure_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("copies bigint, versions bigint"))
+    table = bar_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("copies bigint, versions bigint"))
     survivors = table.replace(surviving_bars(stocks)).read()
     save(discarded_bars(stocks, survivors), f"{run_dir}/discarded")
     return survivors
@@ -25,7 +26,7 @@ def write_deduplicated(stocks: DataFrame, run_dir: str) -> DataFrame:
 def write_validated(stocks: DataFrame, trading_days: DataFrame, run_dir: str) -> DataFrame:
     """Split the rows into the table ``bars`` and a ``quarantine``, and return each rule that a row breaks."""
     checked = with_broken_rules(stocks, trading_days)
-    ensure_table(stocks.sparkSession, f"{run_dir}/bars").replace(checked.where("rules IS NULL"))
+    bar_table(stocks.sparkSession, f"{run_dir}/bars").replace(checked.where("rules IS NULL"))
     offenders = save(checked.where("rules IS NOT NULL"), f"{run_dir}/quarantine")
     return offenders.select("code", "datetime", F.explode("rules").alias("rule"))
 
@@ -33,7 +34,25 @@ def write_validated(stocks: DataFrame, trading_days: DataFrame, run_dir: str) ->
 def write_levelled(stocks: DataFrame, run_dir: str) -> DataFrame:
     """Write and return the table ``bars`` with every history on its current price level.
 
-    Each row keeps its ``split_factor``, so the repair can be checked and undone.
+    Each row keeps its ``split_factor``, so the repair can be checked and undone. Jumps that were left
+    alone go to ``doubtful_seams``.
     """
-    table = ensure_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("split_factor double"))
-    return table.replace(level_splits(stocks)).read()
+    table = bar_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("split_factor double"))
+    levelled = table.replace(level_splits(stocks)).read()
+    save(doubtful_seams(levelled), f"{run_dir}/doubtful_seams")
+    return levelled
+
+
+def write_long_histories(legacy: DataFrame, stocks: DataFrame, run_dir: str) -> DataFrame:
+    """Write and return the table ``bars``: the stored bars, extended by an older store's at the same price level.
+
+    Legacy rows with an unusable time or zone go to ``quarantine``, and the codes that share too few dates
+    with the table to be levelled to ``unlevelled``.
+    """
+    converted = with_exchange_time(legacy)
+    save(converted.where("status != 'ok'").drop("exchange_time"), f"{run_dir}/quarantine")
+    older = converted.where("status = 'ok'").withColumn("datetime", F.col("exchange_time"))
+    days = materialize(pair_by_day(stocks, older), "days")
+    save(unlevelled_codes(days), f"{run_dir}/unlevelled")
+    table = bar_table(stocks.sparkSession, f"{run_dir}/bars", BAR_LAYOUT.plus("source string, level_factor double"))
+    return table.replace(splice(days)).read()

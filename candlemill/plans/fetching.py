@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.conventions import HISTORY_YEARS
+from candlemill.conventions import HISTORY_YEARS, MAX_TRIES
 from candlemill.operators.history import fetch_errors
+from candlemill.schemas import RESPONSES
 from candlemill.sources.files import save
 from candlemill.sources.providers import Client, Provider, fetch_history
 
@@ -32,23 +33,37 @@ def land_with_retries(
     run_dir: str,
     as_of: date,
     years: int = HISTORY_YEARS,
-    max_tries: int = 3,
+    max_tries: int = MAX_TRIES,
 ) -> DataFrame:
     """Each symbol's final answer, with the number of ``tries`` it took and its ``outcome``.
 
-    Every try is a pass over the symbols that failed in the one before, which gives a passing outage
-    time to end. All tries land under ``answers`` in ``run_dir``, and the symbols ``given_up`` beside it.
+    All tries land under ``answers`` in ``run_dir``, and the symbols ``given_up`` beside it.
+    """
+    final = land_tries(symbols, provider, f"{run_dir}/answers", as_of, years, max_tries)
+    save(fetch_errors(final), f"{run_dir}/given_up")
+    outcome = F.when(F.isnotnull("error"), "gave_up").when(F.isnull("payload"), "no_data").otherwise("fetched")
+    return final.withColumn("outcome", outcome)
+
+
+def land_tries(
+    symbols: DataFrame, provider: Provider | Client, folder: str, as_of: date, years: int, max_tries: int
+) -> DataFrame:
+    """Ask up to ``max_tries`` times, land every try in the new ``folder``, and return its :func:`final_answers`.
+
+    Every try is a pass over the symbols that failed in the one before, which gives a passing outage time to end.
     """
     if max_tries < 1:
         raise ValueError(f"max_tries must be at least 1, not {max_tries}")
-    settled = []
     for attempt in range(1, max_tries + 1):
-        answers = save(fetch_history(symbols, provider, as_of, years, attempt), f"{run_dir}/answers/tries={attempt}")
-        final = answers if attempt == max_tries else answers.where("error IS NULL")
-        settled.append(final.withColumn("tries", F.lit(attempt)))
-        symbols = fetch_errors(answers)
-        if attempt < max_tries and symbols.isEmpty():
+        marks = {"tries": F.lit(attempt), "final": F.isnull("error") | F.lit(attempt == max_tries)}
+        answers = fetch_history(symbols, provider, as_of, years, attempt).withColumns(marks)
+        symbols = fetch_errors(save(answers, f"{folder}/try={attempt}"))
+        if attempt == max_tries or symbols.isEmpty():
             break
-    save(symbols, f"{run_dir}/given_up")
-    outcome = F.when(F.isnotnull("error"), "gave_up").when(F.isnull("payload"), "no_data").otherwise("fetched")
-    return reduce(DataFrame.union, settled).withColumn("outcome", outcome)
+    return final_answers(symbols.sparkSession, [folder])
+
+
+def final_answers(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Each symbol's last answer in folders of :func:`land_tries`, with the number of ``tries`` it took."""
+    reader = spark.read.schema(f"{RESPONSES}, tries int, final boolean").option("recursiveFileLookup", True)
+    return reader.parquet(*folders).where("final").drop("final")

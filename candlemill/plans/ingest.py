@@ -6,26 +6,52 @@ stores its bars twice. ``plans.maintenance`` has the jobs that merge instead.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.conventions import DAYS_AHEAD, EXCHANGE_ZONE, HEADER_ROWS, HISTORY_YEARS, LISTING_SHEET, SKIP_WORDS
+from candlemill.conventions import (
+    DAYS_AHEAD,
+    EXCHANGE_ZONE,
+    HEADER_ROWS,
+    HISTORY_YEARS,
+    LISTING_SHEET,
+    MAX_TRIES,
+    SKIP_WORDS,
+    WAVES,
+)
 from candlemill.functions.numbers import reals
+from candlemill.functions.payloads import is_sound
 from candlemill.functions.text import Words
 from candlemill.operators.candles import TRADE_COLUMNS, as_bars, day_candles, is_usable
 from candlemill.operators.history import answer_problems, bars_to_load, lookback, unpack_history, with_codes
 from candlemill.operators.legacy import with_exchange_time
 from candlemill.operators.listing import project_listing, to_universe
 from candlemill.operators.projection import project_prices, require_days_ahead
-from candlemill.plans.fetching import land_answers
+from candlemill.plans.fetching import final_answers, land_answers, land_tries
 from candlemill.schemas import VALUES
 from candlemill.sources.files import materialize, new_folder, save
 from candlemill.sources.json_lines import malformed_lines, parse_lines
 from candlemill.sources.providers import Client, Provider
-from candlemill.sources.tables import Notes, Table, append_bars, ensure_table
-from candlemill.sources.workbooks import scan_workbooks, sheet_rows, unreadable_files
+from candlemill.sources.tables import Table, bar_table
+from candlemill.sources.workbooks import scan_workbooks, sheet_rows, unreadable_files, with_archived_paths
+
+
+@dataclass(frozen=True)
+class Sitting:
+    """How a resumable load proceeds.
+
+    Symbols go in ``waves``, and a failing one gets ``max_tries``. ``stop_after`` ends the sitting after so many
+    waves. A payload that comes with an error is loaded only with ``trust_failed``.
+    """
+
+    waves: int = WAVES
+    max_tries: int = MAX_TRIES
+    stop_after: int | None = None
+    trust_failed: bool = False
 
 
 def load_market(
@@ -38,16 +64,25 @@ def load_market(
     tz: str = EXCHANGE_ZONE,
     skip_words: Words = SKIP_WORDS,
     run_dir: str | None = None,
+    sitting: Sitting = Sitting(),
+    once: bool = False,
+    archive: DataFrame | None = None,
 ) -> Table:
     """The whole load, from a folder of listing workbooks to the bar table in ``table_path``.
 
-    Damaged workbooks, provider errors and unsound payloads stop nothing. They are reported in
-    ``run_dir``, by default a new folder under ``<table_path>/runs``.
+    A load for ``as_of`` that was stopped is continued, without asking for its finished symbols again. One
+    that is complete is made anew, which stores its bars twice, unless ``once`` is set.
+
+    Damaged workbooks, provider errors and unsound payloads stop nothing. They are reported in ``run_dir``,
+    by default a new folder under ``<table_path>/runs``. See :func:`read_workbooks` for ``archive``.
     """
-    table = ensure_table(spark, table_path)
+    table = bar_table(spark, table_path)
     run_dir = run_dir or new_run(table, "load")
-    universe = to_universe(project_listing(read_workbooks(spark, workbooks, run_dir)), skip_words)
-    load_histories(universe, provider, table, run_dir, as_of, years, tz)
+    universe = to_universe(project_listing(read_workbooks(spark, workbooks, run_dir, archive=archive)), skip_words)
+    if table.note(_complete(as_of)) and not once:
+        table.publish({}, notes={_progress(as_of): [], _complete(as_of): False})
+    resume_load(universe, provider, table, as_of, years, tz, sitting)
+    save(answer_problems(finished_answers(table, as_of)), f"{run_dir}/errors")
     return table
 
 
@@ -57,11 +92,20 @@ def new_run(table: Table, job: str) -> str:
 
 
 def read_workbooks(
-    spark: SparkSession, folder: str, run_dir: str, sheet: str = LISTING_SHEET, skip_rows: int = HEADER_ROWS
+    spark: SparkSession,
+    folder: str,
+    run_dir: str,
+    sheet: str = LISTING_SHEET,
+    skip_rows: int = HEADER_ROWS,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """The sheet rows of all workbooks, decoded once. Writes ``unreadable_workbooks``."""
+    """The sheet rows of all workbooks, decoded once. Writes ``unreadable_workbooks``.
+
+    If the folder was restored from an ``archive``, the report gives the paths that are recorded there.
+    """
     scan = materialize(scan_workbooks(spark, folder, sheet, skip_rows), "workbooks")
-    save(unreadable_files(scan), f"{run_dir}/unreadable_workbooks")
+    problems = unreadable_files(scan)
+    save(problems if archive is None else with_archived_paths(problems, archive), f"{run_dir}/unreadable_workbooks")
     return sheet_rows(scan)
 
 
@@ -73,14 +117,12 @@ def load_histories(
     as_of: date,
     years: int = HISTORY_YEARS,
     tz: str = EXCHANGE_ZONE,
-    notes: Notes | None = None,
 ) -> None:
-    """Fetch the universe's histories and append their bars. Writes ``answers`` and ``errors``."""
-    # A misspelt zone should fail now, not after hours of rate-limited calls.
-    table.spark.sql("SELECT from_utc_timestamp(TIMESTAMP '2000-01-01', :zone)", {"zone": tz}).collect()
+    """Ask once for each history and append every sound payload, in one step. Writes ``answers`` and ``errors``."""
+    _require_zone(table.spark, tz)
     answers = land_answers(universe, provider, f"{run_dir}/answers", as_of, years)
     save(answer_problems(answers), f"{run_dir}/errors")
-    append_bars(bars_to_load(universe, answers, as_of, years, tz), table, notes)
+    table.append(bars_to_load(universe, answers, as_of, years, tz))
 
 
 def resume_load(
@@ -90,30 +132,45 @@ def resume_load(
     as_of: date,
     years: int = HISTORY_YEARS,
     tz: str = EXCHANGE_ZONE,
-    waves: int = 8,
-    stop_after: int | None = None,
+    sitting: Sitting = Sitting(),
 ) -> bool:
     """Load the symbols that the load for ``as_of`` hasn't finished, and tell whether it is now complete.
 
-    Symbols go in ``waves``; ``stop_after`` ends this sitting after so many. A wave's bars and the
-    record that its symbols are finished enter the table in one step, so a stop at any moment costs
-    at most the wave under way.
+    A wave's bars and the record that its symbols are finished enter the table in one step, so a stop at
+    any moment costs at most the wave under way. Its answers land under ``<table>/answers``.
     """
-    pending = universe.select("code", "symbol").join(finished_symbols(table, as_of), "symbol", "left_anti")
-    pending = materialize(pending.withColumn("wave", F.pmod(F.xxhash64("symbol"), waves)), "pending")
+    _require_zone(table.spark, tz)
+    pending = universe.select("code", "symbol").join(finished_answers(table, as_of), "symbol", "left_anti")
+    listed = new_folder("runs", "listed")
+    pending = save(pending.withColumn("wave", F.pmod(F.xxhash64("symbol"), sitting.waves)), f"{table.path}/{listed}")
     waiting = sorted(row.wave for row in pending.select("wave").distinct().collect())
-    for wave in waiting[:stop_after]:
-        run = new_folder("runs", "wave")
-        notes = {_progress(as_of): [*table.note(_progress(as_of), []), f"{run}/answers"]}
-        symbols = pending.where(F.col("wave") == wave)
-        load_histories(symbols, provider, table, f"{table.path}/{run}", as_of, years, tz, notes)
-    return stop_after is None or len(waiting) <= stop_after
-
-
-def finished_symbols(table: Table, as_of: date) -> DataFrame:
-    """The symbols that :func:`resume_load` has dealt with for ``as_of``, with or without bars."""
-    folders = [f"{table.path}/{folder}" for folder in table.note(_progress(as_of), [])]
-    return table.spark.read.schema("symbol string").parquet(*folders)
+    for wave in waiting[: sitting.stop_after]:
+        symbols, landed = pending.where(F.col("wave") == wave), new_folder("answers", "wave")
+        answers = land_tries(symbols, provider, f"{table.path}/{landed}", as_of, years, sitting.max_tries)
+        trusted = answers if sitting.trust_failed else answers.where("error IS NULL")
+        waves = [*table.note(_progress(as_of), []), {"listed": listed, "wave": wave, "answers": landed}]
+        notes = {_progress(as_of): waves, _complete(as_of): wave == waiting[-1]}
+        table.append(bars_to_load(symbols, trusted, as_of, years, tz), notes)
+    return waiting[: sitting.stop_after] == waiting
+
+
+def finished_answers(table: Table, as_of: date) -> DataFrame:
+    """The final answer of each symbol that :func:`resume_load` has dealt with for ``as_of``."""
+    return final_answers(table.spark, [f"{table.path}/{wave['answers']}" for wave in table.note(_progress(as_of), [])])
+
+
+def account_for_load(table: Table, as_of: date) -> DataFrame:
+    """For each code that the load for ``as_of`` has finished: how often it was listed, how it ended, what is stored."""
+    reader = table.spark.read.schema("code string, symbol string, wave bigint")
+    waves = table.note(_progress(as_of), [])
+    listed = (reader.parquet(f"{table.path}/{wave['listed']}").where(F.col("wave") == wave["wave"]) for wave in waves)
+    codes = reduce(DataFrame.union, listed, reader.parquet()).groupBy("code", "symbol")
+    outcome = F.when(F.isnotnull("error"), "gave_up").when(F.isnull("payload"), "no_data")
+    outcome = outcome.when(is_sound(), "loaded").otherwise("unsound")
+    ends = finished_answers(table, as_of).select("symbol", "tries", outcome.alias("outcome"))
+    stored = table.read().groupBy("code").agg(F.count("*").alias("stored_rows"), F.max("datetime").alias("last_bar"))
+    account = codes.agg(F.count("*").alias("listings")).join(ends, "symbol").drop("symbol")
+    return account.join(stored, "code", "left").fillna(0, ["stored_rows"])
 
 
 def load_and_project(
@@ -139,7 +196,7 @@ def load_json_lines(lines: DataFrame, table: Table, run_dir: str) -> DataFrame:
     save(malformed_lines(parsed), f"{run_dir}/quarantine")
     good = parsed.where("reason IS NULL")
     save(good.where("error IS NOT NULL").select("line_id", "fetched_at", "symbol", "error"), f"{run_dir}/errors")
-    return table.scan(append_bars(unpack_history(with_codes(good)), table))
+    return table.scan(table.append(unpack_history(with_codes(good))))
 
 
 def parse_lines_once(lines: DataFrame) -> DataFrame:
@@ -155,7 +212,7 @@ def load_trades(ticks: DataFrame, table: Table, run_dir: str, as_of: date, years
     candles = materialize(day_candles(blanked), "candles")
     counts = candles.selectExpr("sum(trades) AS ticks", "sum(trades) FILTER (WHERE code IS NULL) AS unusable")
     save(counts.fillna(0), f"{run_dir}/tick_counts")
-    return table.scan(append_bars(lookback(as_bars(candles.where("code IS NOT NULL")), as_of, years), table))
+    return table.scan(table.append(lookback(as_bars(candles.where("code IS NOT NULL")), as_of, years)))
 
 
 def import_legacy(legacy: DataFrame, table: Table, run_dir: str, tz: str = EXCHANGE_ZONE) -> DataFrame:
@@ -166,9 +223,18 @@ def import_legacy(legacy: DataFrame, table: Table, run_dir: str, tz: str = EXCHA
     converted = with_exchange_time(legacy, tz)
     rows = converted.select("legacy_id", "status", "code", F.col("exchange_time").alias("datetime"), *reals(*VALUES))
     save(converted.where("status != 'ok'").drop("exchange_time"), f"{run_dir}/quarantine")
-    append_bars(rows.where("status = 'ok'"), table)
+    table.append(rows.where("status = 'ok'"))
     return rows
 
 
+def _require_zone(spark: SparkSession, tz: str) -> None:
+    """A misspelt zone should fail now, not after hours of rate-limited calls."""
+    spark.sql("SELECT from_utc_timestamp(TIMESTAMP '2000-01-01', :zone)", {"zone": tz}).collect()
+
+
 def _progress(as_of: date) -> str:
-    return f"answers loaded for {as_of}"
+    return f"waves loaded for {as_of}"
+
+
+def _complete(as_of: date) -> str:
+    return f"load complete for {as_of}"

@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.conventions import DAYS_AHEAD, HISTORY_YEARS, Period, midnight, up_to
+from candlemill.conventions import HISTORY_YEARS, Period, midnight
 from candlemill.operators.history import (
     latest_per_day,
     newer_finished_bars,
     newest_sound_payloads,
     to_stock_rows,
     unpack_history,
-    with_codes,
 )
 from candlemill.operators.lookup import select_codes
-from candlemill.operators.projection import fit_trends, require_days_ahead, trend_on
 from candlemill.operators.revisions import count_close_ratios, find_restated, overlay_bars
-from candlemill.plans.ingest import parse_lines_once
 from candlemill.sources.files import materialize
-from candlemill.sources.json_lines import lines_with_bars, malformed_lines
-from candlemill.sources.tables import Layout, Table, append_bars
+from candlemill.sources.tables import Table
 
-QUARANTINE_LAYOUT = Layout("line_id bigint, fetched_at timestamp_ntz, raw_line string, reason string")
-PROJECTION_LAYOUT = Layout("code string, closes bigint, last_date date, projected_close double", order=("code",))
-# Of the bars that landed lines hold for one code and date, the greatest in this order is current.
-LINE_PRECEDENCE = ("fetched_at", "line_id", "datetime", "position")
 _UNFINISHED_MOVE = "unfinished move"
 
 
@@ -49,7 +41,7 @@ def upsert_answers(table: Table, responses: DataFrame) -> None:
 
 def top_up(table: Table, responses: DataFrame) -> DataFrame:
     """Append and return the finished bars that are newer than what each code has."""
-    return table.scan(append_bars(newer_finished_bars(table.read(), responses), table))
+    return table.scan(table.append(newer_finished_bars(table.read(), responses)))
 
 
 def expire_bars(table: Table, archive: Table, as_of: date, years: int = HISTORY_YEARS) -> None:
@@ -84,30 +76,3 @@ def reload_restated(table: Table, responses: DataFrame) -> DataFrame:
         others = to_stock_rows(table.read(touched).join(restated, "code", "left_anti"))
         table.replace(others.union(to_stock_rows(unpack_history(select_codes(payloads, restated)))), touched)
     return verdicts.join(table.read().groupBy("code").agg(F.count("*").alias("rows_after")), "code")
-
-
-def refresh_nightly(
-    table: Table, lines: DataFrame, out_dir: str, as_of: date, years: int = HISTORY_YEARS, days: int = DAYS_AHEAD
-) -> DataFrame:
-    """Merge the lines fetched up to ``as_of``, cut the table to its period and project every stock.
-
-    The cut also takes bars dated after ``as_of``. The tables ``quarantine`` and ``projection`` in
-    ``out_dir`` are replaced by each run.
-    """
-    require_days_ahead(days)
-    parsed = parse_lines_once(lines.where(up_to("fetched_at", as_of)))
-    Table(table.spark, f"{out_dir}/quarantine", QUARANTINE_LAYOUT).replace(malformed_lines(parsed))
-
-    period = Period.trailing(as_of, years)
-    incoming = materialize(current_bars(parsed).where(period.covers("datetime")), "incoming")
-    strays = table.read().where(F.isnull("datetime") | ~period.covers("datetime"))
-    touched = table.partitions_of(incoming.select("datetime").union(strays.select("datetime")))
-    table.replace(overlay_bars(table.read(touched).where(period.covers("datetime")), incoming), touched)
-
-    trends = fit_trends(table.read()).withColumn("projected_close", trend_on(F.lit(as_of + timedelta(days))))
-    return Table(table.spark, f"{out_dir}/projection", PROJECTION_LAYOUT).replace(trends).read()
-
-
-def current_bars(parsed: DataFrame) -> DataFrame:
-    """The most recently fetched bar of each code and date in parsed lines."""
-    return latest_per_day(unpack_history(with_codes(lines_with_bars(parsed))), *LINE_PRECEDENCE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.conventions import Period
@@ -27,24 +27,33 @@ def catch_up(
     return _fetch_ranges(table, ranges, trading_days, provider, run_dir)
 
 
-def fill_gaps(table: Table, trading_days: DataFrame, provider: Provider, run_dir: str) -> DataFrame:
-    """Fetch, store and return the bars that are missing inside the stored histories."""
+def fill_gaps(
+    table: Table, trading_days: DataFrame, provider: Provider, run_dir: str, days_between: int = 7
+) -> DataFrame:
+    """Fetch, store and return the bars that are missing inside the stored histories.
+
+    Gaps with at most ``days_between`` share a call. More days save calls and fetch more bars in vain.
+    """
     ranges = gaps(table.read(), trading_days).select(
         to_symbol("code").alias("symbol"), F.col("gap_start").alias("from_date"), F.col("gap_end").alias("to_date")
     )
-    return _fetch_ranges(table, ranges, trading_days, provider, run_dir)
+    return _fetch_ranges(table, ranges, trading_days, provider, run_dir, days_between)
 
 
 def _fetch_ranges(
-    table: Table, ranges: DataFrame, trading_days: DataFrame, provider: Provider, run_dir: str
+    table: Table, ranges: DataFrame, trading_days: DataFrame, provider: Provider, run_dir: str, days_between: int = 0
 ) -> DataFrame:
-    """One call per symbol covers all its ``ranges``. Writes them, the ``answers`` and the ``errors``.
+    """One call covers a symbol's ``ranges`` that lie close together. Writes them, the ``answers`` and the ``errors``.
 
     Only finished bars with a valid close on a wanted trading day are stored, so no good bar is replaced.
     """
     ranges = save(ranges, f"{run_dir}/ranges")
-    requests = ranges.groupBy("symbol").agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
-    answers = save(provider.answer(requests), f"{run_dir}/answers")
+    in_order = Window.partitionBy("symbol").orderBy("from_date")
+    apart = ranges.withColumn("far", F.datediff("from_date", F.lag("to_date").over(in_order)) - 1 > days_between)
+    calls = apart.withColumn("call", F.count_if("far").over(in_order)).groupBy("symbol", "call")
+    requests = calls.agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date")).drop("call")
+    # An archive gives all the calls for a symbol the same answer.
+    answers = save(provider.answer(requests).distinct(), f"{run_dir}/answers")
     save(answer_problems(answers), f"{run_dir}/errors")
 
     days = ranges.selectExpr("symbol", "explode(sequence(from_date, to_date)) AS trade_date")

@@ -10,7 +10,7 @@ from candlemill.operators.listing import current_universe
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import scratch_folder
 from candlemill.sources.providers import ReplayProvider
-from candlemill.sources.tables import BAR_LAYOUT, Layout, Table, append_bars, ensure_table
+from candlemill.sources.tables import BAR_LAYOUT, Layout, Table, bar_table
 from candlemill.sources.workbooks import extract_archive
 
 # The day up to which histories are loaded, the present of charts, and the end of the training data.
@@ -40,7 +40,7 @@ def workbook_folder(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def stocked_table(spark: SparkSession, data_dir: str, out_dir: str, layout: Layout = BAR_LAYOUT) -> Table:
     """The writable table ``stocks`` in ``out_dir``, which starts with the dataset's stored bars."""
-    table = ensure_table(spark, f"{out_dir}/stocks", layout)
+    table = bar_table(spark, f"{out_dir}/stocks", layout)
     if table.version == 0:
-        append_bars(read_table(spark, data_dir, "stocks"), table)
+        table.append(read_table(spark, data_dir, "stocks"))
     return table

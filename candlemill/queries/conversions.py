@@ -11,6 +11,7 @@ from candlemill.functions import numbers, times
 from candlemill.functions.payloads import DEFECTS
 from candlemill.operators import history
 from candlemill.operators.legacy import to_text_bars
+from candlemill.plans.cleaning import write_long_histories
 from candlemill.plans.ingest import import_legacy
 from candlemill.queries import sql
 from candlemill.queries.common import LOAD_DATE, listed_universe, output_folder, recorded_provider
@@ -18,7 +19,7 @@ from candlemill.schemas import VALUES
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
 from candlemill.sources.providers import fetch_history
-from candlemill.sources.tables import ensure_table
+from candlemill.sources.tables import bar_table
 
 
 def attach_history(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
@@ -150,5 +151,11 @@ EXPORT_STOCKS_AS_TEXT_SQL = f"SELECT code, {_TEXT} AS datetime, {sql.FIVE_REAL}
 def import_legacy_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the bars of older stores into a typed table in exchange time, and quarantine the rest."""
     out_dir = output_folder(spark, out_dir)
-    table = ensure_table(spark, f"{out_dir}/stocks")
+    table = bar_table(spark, f"{out_dir}/stocks")
     return import_legacy(read_table(spark, data_dir, "stocks_legacy"), table, out_dir)
+
+
+def splice_legacy_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Histories longer than the provider's three years: the older stores' bars joined on at today's price level."""
+    legacy, stocks = read_table(spark, data_dir, "stocks_legacy"), read_table(spark, data_dir, "stocks")
+    return write_long_histories(legacy, stocks, output_folder(spark, out_dir))

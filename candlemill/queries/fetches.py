@@ -18,9 +18,7 @@ from candlemill.queries.common import LOAD_DATE, listed_universe, output_folder,
 from candlemill.sources import providers
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
-from candlemill.sources.providers import CallLimits, Client, LiveProvider, Provider
-from candlemill.sources.quote_service import QuoteServiceClient
-from candlemill.sources.tables import append_bars, ensure_table
+from candlemill.sources.providers import CallLimits, Client, Provider
 
 _TIMESTAMPS = "array_size(payload.timestamp) AS timestamps"
 
@@ -49,7 +47,8 @@ def fetch_and_land_histories(
 ) -> DataFrame:
     """Land every eligible symbol's answer as JSON lines, and read from these how each call ended."""
     universe, folder = listed_universe(spark, data_dir), f"{output_folder(spark, out_dir)}/answers"
-    landed = land_answers(universe, provider or recorded_provider(spark, data_dir), folder, as_of, file_format="json")
+    provider = provider or recorded_provider(spark, data_dir, limits=CallLimits(spark.sparkContext.defaultParallelism))
+    landed = land_answers(universe, provider, folder, as_of, file_format="json")
     return answers.fetch_outcomes(universe, landed)
 
 
@@ -61,30 +60,6 @@ FROM (SELECT DISTINCT * FROM {sql.UNIVERSE}) LEFT JOIN {sql.NEWEST_ANSWERS} USIN
 """
 
 
-def fetch_live_histories(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    url: str | None = None,
-    limits: CallLimits | None = None,
-    as_of: date = LOAD_DATE,
-) -> DataFrame:
-    """Load every eligible symbol from the quote service at ``url`` within its request rate, with retries.
-
-    The default is five calls a second for the whole cluster. Without a ``url`` this is a rehearsal:
-    the archived answers go through the same pacing, at 2,000 calls a second.
-    """
-    if url:
-        provider = LiveProvider(QuoteServiceClient(url), limits or CallLimits(per_second=5))
-    else:
-        provider = recorded_provider(spark, data_dir, limits=limits or CallLimits(per_second=2000), in_order=True)
-    out_dir, universe = output_folder(spark, out_dir), listed_universe(spark, data_dir)
-    landed = land_with_retries(universe, provider, out_dir, as_of)
-    save(history.answer_problems(landed), f"{out_dir}/errors")
-    append_bars(history.bars_to_load(universe, landed, as_of), ensure_table(spark, f"{out_dir}/stocks"))
-    return landed.selectExpr("symbol", "tries", "outcome", _TIMESTAMPS, "error")
-
-
 def fetch_with_retries(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.models import forecasts
 from candlemill.models.backtest import backtest_trends
+from candlemill.models.portfolios import trend_portfolios
+from candlemill.models.risk import risk_fan
 from candlemill.models.robust_trend import robust_trends
 from candlemill.models.smoothing import smoothing_forecasts
 from candlemill.queries import sql
@@ -38,6 +40,39 @@ JOIN series t ON l.code = t.code AND t.n = l.n + steps_ahead GROUP BY 1, 2, 3
 """
 
 
+def trend_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five portfolios, from the weakest trends to the strongest, would have gained from edition to edition."""
+    return trend_portfolios(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "listing"))
+
+
+TREND_PORTFOLIO_BACKTEST_SQL = f"""
+WITH editions AS (
+    SELECT edition, lead(edition) OVER (ORDER BY edition) AS sold FROM (SELECT DISTINCT edition FROM listing)),
+scores AS (
+    SELECT code, trade_date AS edition,
+        round(regr_slope(close, trade_date - DATE '2024-01-01') OVER recent / avg(close) OVER recent, 9) AS score
+    FROM {sql.CLOSES} WINDOW recent AS ({sql.BY_DATE} ROWS 59 PRECEDING) QUALIFY count(*) OVER recent = 60),
+held AS (
+    SELECT *, ceil(5 * row_number() OVER (PARTITION BY edition ORDER BY score, code)
+        / count(*) OVER (PARTITION BY edition))::INT AS portfolio
+    FROM scores JOIN editions USING (edition)
+    JOIN (SELECT DISTINCT edition, code FROM listing WHERE {sql.ELIGIBLE}) USING (edition, code)
+    WHERE sold IS NOT NULL),
+gains AS (
+    SELECT edition, portfolio, coalesce(product(1 + r) - 1, 0) AS gain
+    FROM held h LEFT JOIN {sql.RETURNS} m ON h.code = m.code AND trade_date > edition AND trade_date <= sold
+    GROUP BY edition, portfolio, h.code)
+SELECT edition, portfolio, count(*) AS holdings, avg(gain) AS mean_gain,
+    product(1 + avg(gain)) OVER (PARTITION BY portfolio ORDER BY edition) AS wealth
+FROM gains GROUP BY edition, portfolio
+"""
+
+
+def price_risk_fan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's likely prices over its next twenty bars, and its chance of falling a tenth on the way."""
+    return risk_fan(read_table(spark, data_dir, "stocks"))
+
+
 def robust_trend_projection(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
     """Each stock five days ahead on a trend line that faulty bars cannot bend far."""
     return robust_trends(read_table(spark, data_dir, "stocks"), as_of)

@@ -31,8 +31,8 @@ def read_listing_cells(
     skip_rows: int = HEADER_ROWS,
 ) -> DataFrame:
     """Every cell with a value in the named sheet of each workbook. Files without it are reported."""
-    out_dir = output_folder(spark, out_dir)
-    rows = read_workbooks(spark, workbook_folder(spark, data_dir, out_dir), out_dir, sheet, skip_rows)
+    out_dir, archive = output_folder(spark, out_dir), read_table(spark, data_dir, "listing_workbooks")
+    rows = read_workbooks(spark, workbook_folder(spark, data_dir, out_dir), out_dir, sheet, skip_rows, archive)
     return listing.listing_cells(rows.select(workbooks.archived_id(), "row_no", "cells"))
 
 
@@ -43,8 +43,8 @@ def project_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_symbols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the list of codes and provider symbols that the workbooks ask to have loaded."""
-    out_dir = output_folder(spark, out_dir)
-    rows = read_workbooks(spark, workbook_folder(spark, data_dir, out_dir), out_dir)
+    out_dir, archive = output_folder(spark, out_dir), read_table(spark, data_dir, "listing_workbooks")
+    rows = read_workbooks(spark, workbook_folder(spark, data_dir, out_dir), out_dir, archive=archive)
     universe = listing.to_universe(listing.project_listing(rows))
     return save(universe.select(workbooks.archived_id(), "row_no", "code", "market", "symbol"), f"{out_dir}/symbols")
 

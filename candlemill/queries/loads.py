@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +20,9 @@ from candlemill.queries.common import (
     workbook_folder,
 )
 from candlemill.schemas import BAR_COLUMNS
-from candlemill.sources import tables
+from candlemill.sources import catalog, tables
 from candlemill.sources.dataset import read_table
+from candlemill.sources.providers import Provider
 
 
 def ingest_price_history(
@@ -27,8 +30,24 @@ def ingest_price_history(
 ) -> DataFrame:
     """Three years of daily bars for every eligible code in the workbooks, loaded into a new table."""
     out_dir = output_folder(spark, out_dir)
-    workbooks, provider = workbook_folder(spark, data_dir, out_dir), recorded_provider(spark, data_dir)
-    return ingest.load_market(spark, workbooks, f"{out_dir}/stocks", provider, as_of, run_dir=out_dir).read()
+    load = _workbook_load(spark, data_dir, out_dir, recorded_provider(spark, data_dir), as_of)
+    # An archive answers at once and always alike, so neither waves nor further tries would gain anything.
+    return load(run_dir=out_dir, sitting=ingest.Sitting(waves=1, max_tries=1)).read()
+
+
+def unattended_market_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """The workbook load with retries, stopped halfway and started again, and what became of every listed code."""
+    provider = recorded_provider(spark, data_dir, in_order=True)
+    load = _workbook_load(spark, data_dir, output_folder(spark, out_dir), provider, as_of)
+    load(sitting=ingest.Sitting(waves=2, stop_after=1), once=True)
+    return ingest.account_for_load(load(sitting=ingest.Sitting(waves=2), once=True), as_of)
+
+
+def _workbook_load(spark: SparkSession, data_dir: str, out_dir: str, provider: Provider, as_of: date) -> partial:
+    workbooks, archive = workbook_folder(spark, data_dir, out_dir), read_table(spark, data_dir, "listing_workbooks")
+    return partial(ingest.load_market, spark, workbooks, f"{out_dir}/stocks", provider, as_of, archive=archive)
 
 
 def ingest_rerun_append(
@@ -36,7 +55,7 @@ def ingest_rerun_append(
 ) -> DataFrame:
     """Run the load on a table that already holds bars: these stay, and every fetched bar is appended."""
     out_dir = output_folder(spark, out_dir)
-    table = tables.ensure_table(spark, stocked_table(spark, data_dir, out_dir).path)
+    table = tables.bar_table(spark, stocked_table(spark, data_dir, out_dir).path)
     ingest.load_histories(listed_universe(spark, data_dir), recorded_provider(spark, data_dir), table, out_dir, as_of)
     return table.read()
 
@@ -54,8 +73,9 @@ def ingest_resume_after_stop(
     path = f"{output_folder(spark, out_dir)}/stocks"
     universe, provider = listed_universe(spark, data_dir), recorded_provider(spark, data_dir)
     for stop_after in (1, None, None):
-        ingest.resume_load(universe, provider, tables.ensure_table(spark, path), as_of, waves=2, stop_after=stop_after)
-    return tables.ensure_table(spark, path).read()
+        sitting = ingest.Sitting(waves=2, max_tries=1, stop_after=stop_after, trust_failed=True)
+        ingest.resume_load(universe, provider, tables.bar_table(spark, path), as_of, sitting=sitting)
+    return tables.bar_table(spark, path).read()
 
 
 INGEST_RESUME_AFTER_STOP_SQL = f"SELECT * FROM {sql.LOADED_BARS}"
@@ -67,7 +87,7 @@ def ingest_and_look_ahead(
     """Load the eligible histories into a table, then project every loaded stock five days ahead."""
     out_dir = output_folder(spark, out_dir)
     universe, provider = listed_universe(spark, data_dir), recorded_provider(spark, data_dir)
-    table = tables.ensure_table(spark, f"{out_dir}/stocks")
+    table = tables.bar_table(spark, f"{out_dir}/stocks")
     return ingest.load_and_project(universe, provider, table, out_dir, as_of).drop("standard_error")
 
 
@@ -81,7 +101,7 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM {sql.LOADED_BARS} WHERE isf
 def load_landed_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the landed JSON lines, setting aside the damaged ones instead of taking them for no data."""
     out_dir = output_folder(spark, out_dir)
-    table = tables.ensure_table(spark, f"{out_dir}/stocks", tables.BAR_LAYOUT.plus("line_id bigint, position int"))
+    table = tables.bar_table(spark, f"{out_dir}/stocks", tables.BAR_LAYOUT.plus("line_id bigint, position int"))
     bars = ingest.load_json_lines(read_table(spark, data_dir, "response_lines"), table, out_dir)
     return bars.select("line_id", "position", *BAR_COLUMNS)
 
@@ -97,7 +117,7 @@ def load_trades_as_daily_bars(
 ) -> DataFrame:
     """Build daily bars from the raw trades and store the last three years, counting unusable ticks."""
     out_dir = output_folder(spark, out_dir)
-    table = tables.ensure_table(spark, f"{out_dir}/stocks")
+    table = tables.bar_table(spark, f"{out_dir}/stocks")
     return ingest.load_trades(read_table(spark, data_dir, "ticks"), table, out_dir, as_of)
 
 
@@ -108,20 +128,29 @@ FROM {sql.USABLE_TICKS} WHERE ts::DATE {sql.LOAD_PERIOD} GROUP BY 1, 2
 
 
 def ensure_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put the stored bars into a new table and open it a second time, which leaves them alone."""
-    return tables.ensure_table(spark, stocked_table(spark, data_dir, output_folder(spark, out_dir)).path).read()
+    """Put the stored bars into a catalog table, then create one on its folder again, which leaves them alone."""
+    path = f"{output_folder(spark, out_dir)}/stocks"
+    catalog.append_bars(read_table(spark, data_dir, "stocks"), _new_catalog_table(spark, path))
+    return catalog.read_bars(spark, _new_catalog_table(spark, path))
 
 
 ENSURE_TABLE_SQL = "SELECT * FROM stocks"
 
 
 def append_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the bars of every archived answer to the stored ones, repeats included."""
-    table = stocked_table(spark, data_dir, output_folder(spark, out_dir))
-    tables.append_bars(history.unpack_history(history.with_codes(read_table(spark, data_dir, "responses"))), table)
-    return table.read()
+    """Append the bars of every archived answer to the stored ones in a catalog table, repeats included."""
+    name = _new_catalog_table(spark, f"{output_folder(spark, out_dir)}/stocks")
+    catalog.append_bars(read_table(spark, data_dir, "stocks"), name)
+    catalog.append_bars(history.unpack_history(history.with_codes(read_table(spark, data_dir, "responses"))), name)
+    return catalog.read_bars(spark, name)
 
 
 APPEND_BARS_SQL = f"""
 SELECT * FROM stocks UNION ALL SELECT code, datetime, {sql.FIVE} FROM {sql.bars_of(sql.coded("responses"))}
 """
+
+
+def _new_catalog_table(spark: SparkSession, path: str) -> str:
+    name = f"stocks_{uuid4().hex}"
+    catalog.ensure_table(spark, name, path)
+    return name

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import history
 from candlemill.operators.revisions import bar_versions
-from candlemill.plans import cleaning, maintenance, refetching
+from candlemill.plans import cleaning, maintenance, nightly, refetching
 from candlemill.queries import sql
 from candlemill.queries.checks import MISSING_DAY_GAPS_SQL
 from candlemill.queries.common import LOAD_DATE, listed_universe, output_folder, recorded_provider, stocked_table
@@ -17,7 +17,7 @@ from candlemill.queries.fetches import PLAN_NEXT_FETCH_SQL
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
 from candlemill.sources.json_lines import lines_with_bars, parse_lines
-from candlemill.sources.tables import BAR_LAYOUT, ensure_table
+from candlemill.sources.tables import BAR_LAYOUT, bar_table
 
 _NEWEST_SOUND_BARS = sql.bars_of(sql.coded(f"(SELECT * FROM responses WHERE {sql.SOUND} {sql.NEWEST})"))
 _OFFERED_BARS = f"""(
@@ -36,7 +36,7 @@ LOOKBACK_SQL = f"SELECT * FROM stocks WHERE datetime::DATE {sql.LOAD_PERIOD}"
 
 def upsert_fetched_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest answers into the stored bars by code and date, noting each row's ``origin``."""
-    table = ensure_table(spark, f"{output_folder(spark, out_dir)}/stocks", BAR_LAYOUT.plus("origin string"))
+    table = bar_table(spark, f"{output_folder(spark, out_dir)}/stocks", BAR_LAYOUT.plus("origin string"))
     if table.version == 0:
         table.append(read_table(spark, data_dir, "stocks").withColumn("origin", F.lit("kept")))
     maintenance.upsert_answers(table, read_table(spark, data_dir, "responses"))
@@ -121,7 +121,7 @@ def expire_old_bars(
 ) -> DataFrame:
     """Move the bars older than three years to an archive, and count what each code has in both places."""
     out_dir = output_folder(spark, out_dir)
-    table, archive = stocked_table(spark, data_dir, out_dir), ensure_table(spark, f"{out_dir}/archive")
+    table, archive = stocked_table(spark, data_dir, out_dir), bar_table(spark, f"{out_dir}/archive")
     maintenance.expire_bars(table, archive, as_of)
     kept = table.read().groupBy("code").agg(F.expr("count(*) AS kept_rows"), F.expr("min(datetime) AS first_kept"))
     archived = archive.read().groupBy("code").agg(
@@ -186,7 +186,7 @@ def nightly_refresh(
     """Merge the landed top-ups into the table, cut it to three years and project every stock again."""
     out_dir = output_folder(spark, out_dir)
     table, lines = stocked_table(spark, data_dir, out_dir), read_table(spark, data_dir, "response_lines")
-    return maintenance.refresh_nightly(table, lines, out_dir, as_of)
+    return nightly.refresh_nightly(table, lines, out_dir, as_of)
 
 
 NIGHTLY_REFRESH_SQL = f"""

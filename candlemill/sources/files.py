@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_roots: dict[str, str] = {}
@@ -33,15 +34,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may leave it unset."""
+    """The session's checkpoint folder, or the temporary folder of a session on one machine that has none."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def save(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -81,6 +81,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def hidden_entries(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The files and folders at any depth of ``path`` that Spark's readers skip, and whether each is a folder."""
+    system, level = _locate(spark, path)
+    found = {}
+    if level.getName().startswith((".", "_")) and system.isFile(level):
+        found[system.makeQualified(level).toString()] = False
+    while system.globStatus(level.suffix("/*")):
+        for status in system.globStatus(level.suffix("/[._]*")):
+            entry = status.getPath().toString()
+            if not any(entry.startswith(f"{folder}/") for folder in found if found[folder]):
+                found[entry] = status.isDirectory()
+        level = level.suffix("/*")
+    return found
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     system, location = _locate(spark, path)
@@ -105,6 +120,13 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"another writer has already made {path}")
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """For Python code on an executor: the file system of a full address, and the path within it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, Protocol
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from candlemill import schemas
 from candlemill.conventions import HISTORY_YEARS, Period
 from candlemill.functions.times import epoch_ms_to_local
 from candlemill.session import ship_library
+from candlemill.sources.files import make_folder, materialize, scratch_folder, task_file_system
 
 Client = Callable[..., Any]
 
@@ -39,12 +42,13 @@ _CALLS_ARROW = pa.schema(
 class ProviderError(Exception):
     """A failure that concerns one symbol. It becomes an error row; any other exception ends the job.
 
-    ``payload`` is whatever the provider delivered along with its complaint, usually nothing.
+    ``payload`` is whatever the provider delivered along with its complaint, usually nothing. If it asked for
+    ``pause_seconds``, no task of the fetch starts a call until they are over.
     """
 
-    def __init__(self, message: str, payload: Any = None):
+    def __init__(self, message: str, payload: Any = None, pause_seconds: float = 0.0):
         super().__init__(message)
-        self.payload = payload
+        self.payload, self.pause_seconds = payload, pause_seconds
 
 
 class Provider(Protocol):
@@ -80,6 +84,37 @@ class CallLimits:
             time.sleep(max(0.0, due - time.monotonic()))
 
 
+class SharedPause:
+    """A pause that one task announces to all, as a file in ``folder`` that is named after its end.
+
+    If Python cannot reach the folder, a task keeps only the pauses that it was asked for itself.
+    """
+
+    def __init__(self, folder: str):
+        self._folder, self._end = folder, 0.0
+
+    def announce(self, seconds: float) -> None:
+        self._end = max(self._end, time.time() + seconds)
+        with suppress(OSError, pa.ArrowInvalid):
+            system, folder = self._location
+            system.open_output_stream(f"{folder}/{self._end}").close()
+
+    def wait(self) -> bool:
+        """Sleep until all announced pauses are over, and tell whether there was one."""
+        with suppress(OSError, pa.ArrowInvalid):
+            system, folder = self._location
+            announced = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            self._end = max([self._end, *(float(file.base_name) for file in announced)])
+        remaining = self._end - time.time()
+        if remaining > 0:
+            time.sleep(remaining)
+        return remaining > 0
+
+    @cached_property
+    def _location(self) -> tuple[fs.FileSystem, str]:
+        return task_file_system(self._folder)
+
+
 @dataclass(frozen=True)
 class LiveProvider:
     """Calls ``client`` on the executors, once per request, and stamps each answer with its time."""
@@ -103,7 +138,8 @@ class ReplayProvider:
     """Answers from an archive of landed ``responses``, to rebuild a table without the service.
 
     A symbol gets its newest recorded answer or, if ``in_order``, its k-th on attempt k (its last if
-    there are fewer). A join brings each recording to the task that makes the call.
+    there are fewer). Only the recordings of the requested symbols are shuffled, once. With ``limits``,
+    they then pass through as many calling tasks as a service's answers would.
     """
 
     responses: DataFrame
@@ -111,8 +147,9 @@ class ReplayProvider:
     in_order: bool = False
 
     def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
-        limits = self.limits or CallLimits(requests.sparkSession.sparkContext.defaultParallelism)
-        recorded = self.responses
+        # Once stored, the requests have a known size, and few of them filter the archive as it is read.
+        requests = materialize(requests, "requests")
+        recorded = self.responses.join(requests, "symbol", "left_semi")
         if self.in_order:
             turn = F.row_number().over(Window.partitionBy("symbol").orderBy("fetched_at", "response_id"))
             recorded = recorded.withColumn("turn", turn).where(F.col("turn") <= attempt)
@@ -120,10 +157,11 @@ class ReplayProvider:
         newest = F.max_by(answer, F.struct("fetched_at", "response_id"))
         chosen = recorded.groupBy("symbol").agg(newest.alias("answer")).select("symbol", "answer.*")
         # Payloads are many times their size on disk, by which Spark would judge them fit to broadcast.
-        prepared = requests.join(chosen.hint("merge"), "symbol", "left")
-        arguments = ("symbol", "from_date", "to_date", "payload", "error")
-        calls = _call_each(prepared, _replay, limits, arguments, carried=("response_id", "fetched_at"))
-        return calls.select("response_id", "symbol", "fetched_at", "payload", "error")
+        answers = requests.join(chosen.hint("merge"), "symbol", "left")
+        if self.limits:
+            arguments = ("symbol", "from_date", "to_date", "payload", "error")
+            answers = _call_each(answers, _replay, self.limits, arguments, carried=("response_id", "fetched_at"))
+        return answers.select("response_id", "symbol", "fetched_at", "payload", "error")
 
 
 def history_requests(symbols: DataFrame, period: Period) -> DataFrame:
@@ -162,32 +200,45 @@ def _call_each(
     schema = ", ".join([_CALLS, *(f"{name} {types[name]}" for name in carried)])
     # Spark would drop a shuffle by the symbol itself after a join on it, and then merge the small lanes.
     lanes = requests.select(*arguments, *carried).repartition(limits.simultaneous, F.xxhash64("symbol"))
-    return lanes.mapInArrow(partial(_make_calls, client, limits, arguments, carried), schema)
+    pause = SharedPause(make_folder(spark, scratch_folder(spark, "pauses")))
+    return lanes.mapInArrow(partial(_make_calls, client, limits, pause, arguments, carried), schema)
 
 
 def _make_calls(
     client: Client,
     limits: CallLimits,
+    pause: SharedPause,
     arguments: tuple[str, ...],
     carried: tuple[str, ...],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    turns = limits.turns(TaskContext.get().partitionId())
+    turns = _turns_between_pauses(limits, pause, TaskContext.get().partitionId())
     for batch in batches:
         for offset in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
             requests = batch.slice(offset, _ANSWERS_PER_BATCH)
             # A recorded payload stays in Arrow memory instead of becoming thousands of Python floats.
             columns = [requests[name] if name == "payload" else requests[name].to_pylist() for name in arguments]
-            calls = [_call(client, *request) for request, _ in zip(zip(*columns), turns)]
+            calls = [_call(client, pause, *request) for request, _ in zip(zip(*columns), turns)]
             answers = pa.RecordBatch.from_pylist(calls, _CALLS_ARROW)
             for name in carried:
                 answers = answers.append_column(name, requests[name])
             yield answers
 
 
-def _call(client: Client, symbol: str, *rest: Any) -> dict[str, Any]:
+def _turns_between_pauses(limits: CallLimits, pause: SharedPause, lane: int) -> Iterator[None]:
+    """After a pause a lane finds its slot of the clock again, so that the lanes don't all call at once."""
+    while True:
+        for _ in limits.turns(lane):
+            if pause.wait():
+                break
+            yield
+
+
+def _call(client: Client, pause: SharedPause, symbol: str, *rest: Any) -> dict[str, Any]:
     call = {"symbol": symbol, "called_ms": time.time_ns() // 1_000_000}
     try:
         return call | {"payload": client(symbol, *rest)}
     except ProviderError as error:
+        if error.pause_seconds:
+            pause.announce(error.pause_seconds)
         return call | {"payload": error.payload, "error": str(error)}

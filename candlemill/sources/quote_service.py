@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -23,7 +22,8 @@ class QuoteServiceClient:
 
     The body is an object of the six payload arrays, or ``null``. An unknown symbol (404) is no
     data. A refusal of the credentials ends the job, since every other symbol would meet it too.
-    All other failures are provider errors, after the pause that the service asks for, if any.
+    All other failures, and a body that has an ``error``, are provider errors. They carry the
+    pause that the service asks for, if any.
     """
 
     url: str
@@ -41,10 +41,9 @@ class QuoteServiceClient:
                 return None
             if failure.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
                 raise PermissionError(f"the quote service refused access with status {failure.code}") from None
-            pause = failure.headers.get("Retry-After", "")
-            if pause.isdecimal():
-                time.sleep(min(int(pause), self.longest_pause_seconds))
-            raise ProviderError(f"status {failure.code}: {failure.reason}") from failure
+            asked = failure.headers.get("Retry-After", "")
+            pause = min(int(asked), self.longest_pause_seconds) if asked.isdecimal() else 0
+            raise ProviderError(f"status {failure.code}: {failure.reason}", pause_seconds=pause) from failure
         except (OSError, HTTPException) as failure:
             raise ProviderError(f"no answer: {failure}") from failure
 
@@ -54,6 +53,10 @@ def _payload(body: bytes) -> dict[str, list | None] | None:
         members = json.loads(body)
         if members is None:
             return None
+        if members.get("error") is not None:
+            raise ProviderError(str(members["error"]))
+        if members.keys().isdisjoint(PAYLOAD_ARRAYS):
+            raise ValueError("expected the arrays of a price history")
         return {name: _numbers(members.get(name), whole=name == "timestamp") for name in PAYLOAD_ARRAYS}
     except (AttributeError, OverflowError, ValueError) as failure:
         raise ProviderError(f"malformed answer: {failure}") from failure

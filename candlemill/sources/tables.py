@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.conventions import Period
 from candlemill.sources import files
 
 Folders = dict[str, list[str]]
@@ -48,6 +50,13 @@ class Layout:
         day = F.col(self.dated_by).cast("date")
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
+    def partition_of(self, day: date) -> str:
+        """The name of the partition that holds ``day``."""
+        months = {"month": 1, "quarter": 3, "year": 12}.get(self.grain)
+        if months:
+            return date(day.year, day.month - (day.month - 1) % months, 1).isoformat()
+        return (day - timedelta(day.weekday() if self.grain == "week" else 0)).isoformat()
+
 
 # A nightly change touches the newest and the oldest month, and a look-up skips pages by code.
 BAR_LAYOUT = Layout(schemas.BARS, dated_by="datetime", order=("code", "datetime"))
@@ -89,6 +98,17 @@ class Table:
         stored = self._state["folders"]
         return self.scan(stored if partitions is None else {name: stored.get(name, []) for name in partitions})
 
+    def read_period(self, period: Period) -> DataFrame:
+        """The rows dated in ``period``. The files of other partitions are neither listed nor opened."""
+        first, last = self.layout.partition_of(period.start), self.layout.partition_of(period.end)
+        rows = self.read(name for name in self.partitions if first <= name <= last)
+        return rows.where(period.covers(self.layout.dated_by))
+
+    def partitions_beyond(self, period: Period) -> list[str]:
+        """The partitions that can hold a row which is undated or outside ``period``."""
+        after = self.layout.partition_of(period.end + timedelta(1))
+        return [name for name in self.partitions if not period.start.isoformat() <= name < after]
+
     def scan(self, folders: Folders) -> DataFrame:
         """The rows in ``folders``, published or only staged."""
         paths = [f"{self.path}/{folder}" for group in folders.values() for folder in group]
@@ -127,12 +147,18 @@ class Table:
         """Put ``incoming`` in the place of the stored rows with the same ``keys``."""
         self.merge(incoming, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), notes)
 
-    def stage(self, rows: DataFrame) -> Folders:
-        """Write ``rows`` to a new folder, which readers don't see until it is published."""
+    def stage(self, rows: DataFrame, clustered: bool = False) -> Folders:
+        """Write ``rows`` to a new folder, which readers don't see until it is published.
+
+        If ``clustered``, each file gets its own range of the layout's order, at the price of reading twice.
+        """
         folder = files.new_folder("data", f"{self.version + 1:010d}")
         rows = rows.select(*self.schema.names, self.layout.partition().alias(_PARTITION))
         rows = rows.to(StructType([*self.schema.fields, rows.schema[_PARTITION]]))
-        if self.layout.dated_by is not None:
+        if clustered and self.layout.order:
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(_PARTITION, *self.layout.order, "_origin").drop("_origin")
+        elif self.layout.dated_by is not None:
             # Rebalancing cuts a large partition into many tasks and gathers small ones into few files.
             rows = rows.hint("rebalance", _PARTITION)
         ordered = rows.sortWithinPartitions(_PARTITION, *self.layout.order)
@@ -146,19 +172,27 @@ class Table:
         folders = {name: group for name, group in self._state["folders"].items() if name not in dropped}
         self._advance(folders | {name: folders.get(name, []) + group for name, group in staged.items()}, notes)
 
-    def withdraw(self, staged: Folders) -> None:
+    def withdraw(self, staged: Folders, instead: Folders | None = None) -> None:
         """Make the next version without the folders of an earlier write, whether or not it was published."""
         left = {
-            name: [folder for folder in group if folder not in staged.get(name, ())]
+            name: [folder for folder in group if folder not in staged.get(name, ())] + (instead or {}).get(name, [])
             for name, group in self._state["folders"].items()
         }
         self._advance({name: group for name, group in left.items() if group})
 
-    def compact(self, min_writes: int = 8) -> None:
-        """Rewrite the partitions that ``min_writes`` or more appends have left in small files."""
-        scattered = [name for name, group in self._state["folders"].items() if len(group) >= min_writes]
+    def compact(self, min_writes: int = 8, recent_only: bool = False) -> None:
+        """Gather the files of the partitions that ``min_writes`` or more appends have scattered.
+
+        With ``recent_only``, what was gathered before stays until the later writes are as many as it holds.
+        A job can then call this after every append without rewriting a partition over and over.
+        """
+        scattered = {
+            name: _recent_folders(group) if recent_only else group
+            for name, group in self._state["folders"].items()
+            if len(group) >= min_writes
+        }
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            self.withdraw(scattered, instead=self.stage(self.scan(scattered), clustered=True))
 
     def unused_folders(self) -> list[str]:
         """The folders that neither this version nor a write under way needs, for a retention policy to remove."""
@@ -186,7 +220,7 @@ class Table:
         self._state = state
 
 
-def ensure_table(spark: SparkSession, path: str, layout: Layout = BAR_LAYOUT, name: str | None = None) -> Table:
+def bar_table(spark: SparkSession, path: str, layout: Layout = BAR_LAYOUT, name: str | None = None) -> Table:
     """Open the seven-column bar table in ``path``, creating it if absent. Stored rows are left alone."""
     return Table(spark, path, layout, name)
 
@@ -199,9 +233,13 @@ def open_table(spark: SparkSession, path: str, name: str | None = None) -> Table
     return Table(spark, path, _stored_layout(state), name)
 
 
-def append_bars(bars: DataFrame, table: Table, notes: Notes | None = None) -> Folders:
-    """Append every bar, also one that is stored already. Columns that the table lacks are left out."""
-    return table.append(bars, notes)
+def _recent_folders(group: list[str]) -> list[str]:
+    """The last two folders, and each before them that spans no more versions than those after it together."""
+    versions = [int(folder.split("/")[1].partition("-")[0]) for folder in group]
+    first = max(len(group) - 2, 0)
+    while first > 1 and versions[first - 1] - versions[first - 2] <= versions[-1] - versions[first - 1]:
+        first -= 1
+    return group[first:]
 
 
 def _newest_state(spark: SparkSession, path: str) -> dict[str, Any] | None:

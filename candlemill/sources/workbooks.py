@@ -6,18 +6,18 @@ bounds what one task holds: a sheet has at most 1,048,576 rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
+from py4j.java_collections import JavaArray
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.conventions import HEADER_ROWS, LISTING_SHEET
 from candlemill.session import ship_library
-from candlemill.sources.files import make_folder, new_folder
+from candlemill.sources.files import hidden_entries, make_folder, new_folder, task_file_system
 from candlemill.sources.xlsx import WorkbookError, read_sheet
 
 _FILES_PER_TASK = 256
@@ -39,16 +39,20 @@ def scan_workbooks(
     """Decode every file under ``path`` into sheet rows, or into one row that names its problem.
 
     Save the result and take it apart with :func:`sheet_rows` and :func:`unreadable_files` to get
-    both from one pass over the files. As always in Spark, names that begin with ``.`` or ``_`` are hidden.
+    both from one pass over the files. A file is read whatever its name, but a folder whose name begins
+    with ``.`` or ``_``, such as a waste basket, is only reported.
     """
     if skip_rows < 0:
         raise ValueError(f"skip_rows must not be negative, not {skip_rows}")
     ship_library(spark)
     workbooks = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    uris = workbooks.inputFiles()
+    uris = workbooks._jdf.inputFiles()
     # Spark gives a task at most 32 files, however small, and starting Python would outweigh decoding them.
     workbooks = workbooks.coalesce(max(spark.sparkContext.defaultParallelism, len(uris) // _FILES_PER_TASK))
     decoded = workbooks.select("path", "content").mapInArrow(partial(_decode, sheet, skip_rows), _SCAN)
+    if hidden := hidden_entries(spark, path):
+        entries = spark.createDataFrame(pa.table({"path": list(hidden), "is_folder": list(hidden.values())}))
+        decoded = decoded.union(entries.mapInArrow(partial(_decode_hidden, sheet, skip_rows), _SCAN))
     return decoded.unionByName(_empty_files(uris, workbooks), allowMissingColumns=True)
 
 
@@ -87,20 +91,53 @@ def archived_id(path: str = "path") -> Column:
     return F.regexp_extract(path, r"(-?\d+)\.xlsx$", 1).try_cast("bigint").alias("workbook_id")
 
 
+def with_archived_paths(problems: DataFrame, archive: DataFrame) -> DataFrame:
+    """The ``problems`` of files that :func:`extract_archive` wrote, under the ``file_path`` that each had."""
+    named = problems.select(archived_id(), "problem", "detail").join(archive, "workbook_id")
+    return named.select(F.col("file_path").alias("path"), "problem", "detail")
+
+
 def _decode(sheet: str, skip_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                rows = read_sheet(content.as_py(), sheet)
-                found = [{"path": path, "row_no": no, "cells": cells} for no, cells in rows.items() if no > skip_rows]
-            except WorkbookError as error:
-                found = [{"path": path, "problem": error.problem, "detail": str(error)}]
-            yield pa.RecordBatch.from_pylist(found, _SCAN_ARROW)
+            yield _decode_file(path, content.as_py, sheet, skip_rows)
+
+
+def _decode_hidden(sheet: str, skip_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's readers pass over these entries, so the executors open them themselves."""
+
+    def read(path: str, is_folder: bool) -> bytes:
+        if is_folder:
+            raise WorkbookError("hidden_folder", "folders named with a leading . or _ are not searched")
+        try:
+            system, location = task_file_system(path)
+            with system.open_input_file(location) as stream:
+                return stream.read()
+        except (OSError, pa.ArrowInvalid) as error:
+            raise WorkbookError("unreadable", str(error)) from error
+
+    for batch in batches:
+        for entry in batch.to_pylist():
+            yield _decode_file(entry["path"], partial(read, **entry), sheet, skip_rows)
 
 
-def _empty_files(uris: list[str], workbooks: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but never reads them, so they are what the scan leaves over."""
-    listed = workbooks.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+def _decode_file(path: str, read: Callable[[], bytes], sheet: str, skip_rows: int) -> pa.RecordBatch:
+    try:
+        rows = read_sheet(read(), sheet)
+        found = [{"path": path, "row_no": no, "cells": cells} for no, cells in rows.items() if no > skip_rows]
+    except WorkbookError as error:
+        found = [{"path": path, "problem": error.problem, "detail": str(error)}]
+    return pa.RecordBatch.from_pylist(found, _SCAN_ARROW)
+
+
+def _empty_files(uris: JavaArray, workbooks: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but never reads them, so they are what the scan leaves over.
+
+    The listing becomes a DataFrame where Spark holds it anyway, without passing through Python.
+    """
+    spark = workbooks.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    listed = DataFrame(spark._jsparkSession.createDataset(names, spark._jvm.Encoders.STRING()), spark).toDF("uri")
     # The listing gives URIs, and the scan gives paths: unescaped and without an empty authority.
     path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
     unread = listed.select(path.alias("path")).join(workbooks.select("path"), "path", "left_anti")
@@ -108,7 +145,7 @@ def _empty_files(uris: list[str], workbooks: DataFrame) -> DataFrame:
 
 
 def _extract(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _file_system(folder)
+    system, root = task_file_system(folder)
     # A file gets its name once it is complete, so an attempt that is cut off cannot spoil another's.
     draft = f"{root}/.attempt-{TaskContext.get().taskAttemptId()}"
     for batch in batches:
@@ -117,9 +154,3 @@ def _extract(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 stream.write(content.as_buffer())
             system.move(draft, f"{root}/{workbook_id}.xlsx")
         yield batch.select(["workbook_id"])
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

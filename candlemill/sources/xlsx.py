@@ -29,7 +29,7 @@ _DAMAGE = (
 
 
 class WorkbookError(Exception):
-    """A file that gives no rows. ``problem`` is ``unreadable`` or ``no_sheet``."""
+    """A file that gives no rows. ``problem`` is ``unreadable``, ``no_sheet`` or ``hidden_folder``."""
 
     def __init__(self, problem: str, detail: str):
         super().__init__(detail)

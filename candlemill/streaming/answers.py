@@ -9,7 +9,7 @@ from candlemill import schemas
 from candlemill.conventions import HISTORY_YEARS
 from candlemill.functions.times import date_of
 from candlemill.operators.history import answer_problems, latest_per_day, unpack_history
-from candlemill.plans.maintenance import LINE_PRECEDENCE, QUARANTINE_LAYOUT, current_bars
+from candlemill.plans.nightly import LINE_PRECEDENCE, QUARANTINE_LAYOUT, current_bars
 from candlemill.sources.files import cached, materialize
 from candlemill.sources.json_lines import malformed_lines, parse_lines
 from candlemill.sources.tables import Layout, Table

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from candlemill.streaming.batches import Batch, StreamJob, mirror_aggregate, sta
 
 _TRADE = "struct<ts timestamp_ntz, seq bigint, price double>"
 _CANDLES = Layout(f"{schemas.DAY_CANDLES}, first {_TRADE}, last {_TRADE}", "trade_date", "day", order=("code",))
-_SEEN = Layout("seq bigint, code string, ts timestamp_ntz, price double, qty double", "ts", "day")
+_SEEN = Layout("seq bigint, code string, ts timestamp_ntz, price double, qty double", "ts", "day", order=("seq",))
 _BOARD = Layout(
     f"code string, ts timestamp_ntz, price double, previous_close double, ratio double, closing array<{_TRADE}>",
     order=("code",),
@@ -29,7 +31,8 @@ def maintain_daily_bars(ticks: DataFrame, folder: str, every: str | None = None)
     """Keep each code's daily candle in ``bars``, counting a redelivered tick once.
 
     A repeat may come at any distance, so streaming state could never forget a tick. The ticks
-    ``seen`` lie in Parquet by day instead, and a batch reads only the days it has ticks for.
+    ``seen`` lie in Parquet instead, by day and sorted by trade number. Of each day, a batch reads only
+    the range of numbers that it has ticks in, and small files are gathered as they pile up.
     """
     spark = ticks.sparkSession
     bars, seen = Table(spark, f"{folder}/bars", _CANDLES), Table(spark, f"{folder}/seen", _SEEN)
@@ -39,9 +42,8 @@ def maintain_daily_bars(ticks: DataFrame, folder: str, every: str | None = None)
             return
         unseen = distinct_ticks(batch.rows)
         if seen.partitions:
-            same_days = seen.read(seen.partitions_of(usable_ticks(batch.rows)))
             # Asking the stored ticks first lets Spark broadcast a small batch instead of shuffling whole days.
-            repeats = same_days.join(unseen, seen.schema.names, "left_semi")
+            repeats = ticks_around(seen, usable_ticks(batch.rows)).join(unseen, seen.schema.names, "left_semi")
             unseen = unseen.join(repeats, seen.schema.names, "left_anti")
         staged = seen.stage(unseen)
         if batch.is_new_to(bars):
@@ -49,10 +51,18 @@ def maintain_daily_bars(ticks: DataFrame, folder: str, every: str | None = None)
             bars.merge(candles, lambda stored, new: _combine_candles(stored.unionByName(new)), batch.notes)
         # Published last, so that a repeated batch finds the same ticks unseen.
         seen.publish(staged, notes=batch.notes)
+        seen.compact(recent_only=True)
 
     return StreamJob(start(ticks, folder, apply, every), bars, internal=("first", "last"))
 
 
+def ticks_around(seen: Table, trades: DataFrame) -> DataFrame:
+    """The stored ticks of each day of ``trades`` that lie within the range of its trade numbers."""
+    ranges = trades.groupBy(date_of("ts").cast("string")).agg(F.min("seq"), F.max("seq")).collect()
+    days = (seen.read([day]).where(F.col("seq").between(*ends)) for day, *ends in ranges if day in seen.partitions)
+    return reduce(DataFrame.union, days, seen.read([]))
+
+
 def maintain_quote_board(ticks: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep in ``board`` each code's last trade and its ratio to the close of its previous trading date."""
     board = Table(ticks.sparkSession, f"{folder}/board", _BOARD)

@@ -19,7 +19,7 @@ def test_load_then_chart_then_nightly(spark, tmp_path, capsys):
     stored = [bar("1301", "2025-03-13 00:00:00", 10), bar("1301", "2025-03-14 00:00:00", 12)]
     assert_same_rows(open_table(spark, f"{tmp_path}/stocks").read(), stored)
 
-    main(["chart", "1301", *table, "--days", "1", "--out", f"{tmp_path}/chart"])
+    main(["chart", "1301", *table, "--years", "1", "--days", "1", "--out", f"{tmp_path}/chart"])
     projected = spark.read.parquet(f"{tmp_path}/chart").where("kind = 'projected'")
     assert_same_rows(projected, [("1301", "projected", date(2025, 3, 15), 14.0)])
 

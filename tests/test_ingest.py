@@ -9,10 +9,12 @@ from candlemill import schemas
 from candlemill.operators.history import pack_history, to_stock_rows, unpack_history
 from candlemill.operators.legacy import to_text_bars, with_exchange_time
 from candlemill.plans import ingest
+from candlemill.plans.cleaning import write_long_histories
+from candlemill.plans.ingest import Sitting
 from candlemill.queries import conversions, listings, loads, sql
 from candlemill.sources.dataset import read_table
 from candlemill.sources.providers import CallLimits, LiveProvider
-from candlemill.sources.tables import ensure_table, open_table
+from candlemill.sources.tables import bar_table, open_table
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -25,6 +27,7 @@ from tests.support import (
     records,
     rows_of,
     run_sql,
+    write_dataset,
 )
 from tests.workbook_files import listing_workbook
 
@@ -33,7 +36,7 @@ DAY_ONE, DAY_TWO = "2022-03-10 09:00:00", "2022-03-11 09:00:00"
 
 
 def test_the_whole_load(spark, tmp_path):
-    listing = [(1301, "Prime"), (1301, "Prime"), (1305, "ETF・ETN"), *((code, None) for code in range(1401, 1406))]
+    listing = [(1301, "Prime"), (1301, "Prime"), (1305, "ETF・ETN"), *((code, None) for code in range(1401, 1407))]
     (tmp_path / "lists").mkdir()
     (tmp_path / "lists/main.xlsx").write_bytes(listing_workbook(listing))
     # A made-up failed download.
@@ -43,25 +46,60 @@ def test_the_whole_load(spark, tmp_path):
         "1305.T": payload({DAY_ONE: 1.0}),
         "1401.T": payload({DAY_ONE: float("nan")}, volume=[None]),
         "1402.T": "no data for symbol",
+        "1403.T": payload({DAY_ONE: 1.0}, timestamp=[10**18]),
         "1404.T": payload({}),
         "1405.T": payload({DAY_ONE: 1.0, DAY_TWO: 2.0}, close=[1.0]),
     }
     arguments = (spark, f"{tmp_path}/lists", f"{tmp_path}/stocks", logging_client(tmp_path, answers), AS_OF)
     loaded = [bar("1301", DAY_ONE, 104), bar("1301", DAY_TWO, 102)] * 2 + [bar("1401", DAY_ONE, None, None)]
 
-    assert_same_rows(ingest.load_market(*arguments, run_dir=f"{tmp_path}/run").read(), loaded)
-    assert sorted(call[0] for call in logged_calls(tmp_path)) == [f"{code}.T" for code in (1301, *range(1401, 1406))]
+    assert_same_rows(ingest.load_market(*arguments, run_dir=f"{tmp_path}/run", sitting=Sitting(2)).read(), loaded)
+    asked = (1301, 1401, 1402, 1402, 1402, 1403, 1404, 1405, 1406)
+    assert sorted(call[0] for call in logged_calls(tmp_path)) == [f"{code}.T" for code in asked]
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/run/errors").select("symbol", "problem", "error"),
-        [("1402.T", "error", "no data for symbol"), ("1405.T", "unequal_lengths", None)],
+        [("1402.T", "error", "no data for symbol"), ("1403.T", "impossible_time", None)]
+        + [("1405.T", "unequal_lengths", None)],
     )
     assert spark.read.parquet(f"{tmp_path}/run/unreadable_workbooks").first().path.endswith("lists/broken.xlsx")
-    assert_same_rows(ingest.load_market(*arguments).read(), loaded * 2)
+    assert_same_rows(ingest.load_market(*arguments, once=True).read(), loaded)
+    assert_same_rows(ingest.load_market(*arguments, sitting=Sitting(1)).read(), loaded * 2)
+
+
+def test_a_stopped_workbook_load_asks_for_no_finished_symbol_again(spark, tmp_path, stop_before_publishing):
+    codes = [str(code) for code in range(1301, 1313)]
+    (tmp_path / "list.xlsx").write_bytes(listing_workbook([(code, None) for code in codes]))
+    client = logging_client(tmp_path, {f"{code}.T": payload({DAY_ONE: 5.0}) for code in codes})
+    arguments = (spark, f"{tmp_path}/list.xlsx", f"{tmp_path}/stocks", client, AS_OF)
+    stop_before_publishing("stocks", after=1)
+    with pytest.raises(Stop):
+        ingest.load_market(*arguments, sitting=Sitting(2))
+    finished = [f"{row.code}.T" for row in open_table(spark, f"{tmp_path}/stocks").read().collect()]
+    assert 0 < len(finished) < len(codes)
+
+    assert_same_rows(ingest.load_market(*arguments, sitting=Sitting(1)).read(), [bar(c, DAY_ONE, 5) for c in codes])
+    assert sorted(call[0] for call in logged_calls(tmp_path) if call[0] in finished) == sorted(finished)
+
+
+def test_every_listed_code_is_accounted_for_and_a_failed_answer_loads_nothing(spark, tmp_path):
+    moment, good = "2025-03-14 09:00:00", payload({"2022-03-13 09:00:00": 1.0, "2025-03-14 09:00:00": 2.0})
+    calls = [("A", None, "busy"), ("A", good, None), ("B", good, ""), ("C", good | {"low": []}, None)]
+    tables = {
+        "listing_workbooks": [(1, "list.xlsx", listing_workbook([(code, None) for code in "AABCD"]))],
+        "responses": [(no, f"{code}.T", at(moment), answer, error) for no, (code, answer, error) in enumerate(calls)],
+    }
+    data_dir = write_dataset(tmp_path, tables)
+    assert_same_rows(loads.ingest_price_history(spark, data_dir), [bar("A", moment, 2)] * 2)
+    assert_same_rows(
+        loads.unattended_market_load(spark, data_dir),
+        [("A", 2, 2, "loaded", 2, at(moment)), ("B", 1, 3, "gave_up", 0, None)]
+        + [("C", 1, 1, "unsound", 0, None), ("D", 1, 1, "no_data", 0, None)],
+    )
 
 
 def test_the_load_of_archived_workbooks_joins_their_symbols_with_the_newest_answers(spark, dataset):
     statement = f"SELECT symbol, datetime, {sql.FIVE} FROM {sql.bars_of(sql.NEWEST_ANSWERS)}"
-    offered = rows_of(run_sql(dataset, f"{statement} WHERE datetime::DATE {sql.LOAD_PERIOD}"))
+    offered = rows_of(run_sql(dataset, f"{statement} WHERE error IS NULL AND datetime::DATE {sql.LOAD_PERIOD}"))
     codes = [row.code for row in listings.eligible_symbols(spark, dataset).collect()]
     expected = [(code, *values) for code in codes for symbol, *values in offered if symbol == f"{code}.T"]
     assert expected
@@ -75,10 +113,10 @@ def test_a_load_resumes_after_a_planned_stop_and_after_a_crash(spark, tmp_path,
     path = f"{tmp_path}/stocks"
 
     def sitting(**options) -> bool:
-        return ingest.resume_load(universe, client, ensure_table(spark, path), AS_OF, waves=3, **options)
+        return ingest.resume_load(universe, client, bar_table(spark, path), AS_OF, sitting=Sitting(waves=3, **options))
 
     assert not sitting(stop_after=1)
-    finished = {row.symbol for row in ingest.finished_symbols(open_table(spark, path), AS_OF).collect()}
+    finished = {row.symbol for row in ingest.finished_answers(open_table(spark, path), AS_OF).collect()}
     stored = rows_of(open_table(spark, path).read())
     assert 0 < len(stored) < len(codes)
 
@@ -97,7 +135,7 @@ def test_a_load_resumes_after_a_planned_stop_and_after_a_crash(spark, tmp_path,
 
 def test_a_misspelt_zone_is_refused_before_any_call(spark, tmp_path):
     universe = frame(spark, [("1301", "1301.T")], "code string, symbol string")
-    table, client = ensure_table(spark, f"{tmp_path}/stocks"), logging_client(tmp_path, {})
+    table, client = bar_table(spark, f"{tmp_path}/stocks"), logging_client(tmp_path, {})
     with pytest.raises(Exception, match="INVALID_TIMEZONE"):
         ingest.load_histories(universe, client, table, f"{tmp_path}/run", AS_OF, tz="Tokyo")
     assert logged_calls(tmp_path) == []
@@ -116,7 +154,7 @@ def test_tasks_that_are_lost_midway_neither_lose_nor_double_bars(spark, tmp_path
         return history
 
     universe = frame(spark, [(code, f"{code}.T") for code in codes], "code string, symbol string")
-    table = ensure_table(spark, f"{tmp_path}/stocks")
+    table = bar_table(spark, f"{tmp_path}/stocks")
     ingest.load_histories(universe, LiveProvider(client, CallLimits(2)), table, f"{tmp_path}/run", AS_OF)
     assert (tmp_path / "lost").exists()
     assert_same_rows(table.read(), [bar(code, DAY_ONE, 5) for code in codes])
@@ -144,7 +182,7 @@ def test_bad_lines_and_provider_errors_are_kept_apart(spark, tmp_path):
     # Made-up lines: one cut off, one failed call and one without data.
     texts = ['{"symbol": "A.T", "pay', '{"symbol": "B.T", "error": "busy"}', '{"symbol": "C.T"}']
     lines = frame(spark, [(no, at(DAY_ONE), text) for no, text in enumerate(texts)], schemas.RESPONSE_LINES)
-    assert ingest.load_json_lines(lines, ensure_table(spark, f"{tmp_path}/stocks"), str(tmp_path)).count() == 0
+    assert ingest.load_json_lines(lines, bar_table(spark, f"{tmp_path}/stocks"), str(tmp_path)).count() == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [(0, at(DAY_ONE), texts[0], "not_an_object")])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/errors"), [(1, at(DAY_ONE), "B.T", "busy")])
 
@@ -180,3 +218,22 @@ def test_legacy_times_agree_with_python(spark, dataset, tmp_path):
     assert_same_rows(open_table(spark, f"{tmp_path}/stocks").read(), [row[2:] for row in expected if row[1] == "ok"])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_same_rows(quarantine.select("legacy_id", "host_zone", "datetime", "status"), rejected)
+
+
+def test_older_bars_are_spliced_on_at_the_stored_level(spark, tmp_path):
+    def older(code: str, day: int, close: float, volume: float | None = 100.0, zone: str = "UTC") -> tuple:
+        return day, zone, code, f"2022-03-0{day} 00:00:00", *[float(close)] * 4, volume
+
+    stored = [bar(code, f"2022-03-0{day} 09:00:00", 10) for code in "AB" for day in range(2, 8)]
+    legacy = [older("A", day, close) for day, close in enumerate([50, 10, 20, 20, 30, 30, 900], 1)]
+    legacy += [older("A", 1, 50, float("nan")), older("A", 1, 60), older("A", 8, 1, zone="Mars")]
+    legacy += [older("B", day, 20) for day in range(1, 6)]
+    rows = frame(spark, legacy, schemas.LEGACY_BARS), frame(spark, [*stored, bar("A", DAY_ONE, None)], schemas.BARS)
+    assert_same_rows(
+        write_long_histories(*rows, str(tmp_path)),
+        [(*row, "stocks", 1.0) for row in stored]
+        + [(*bar("A", "2022-03-01 09:00:00", 20, 250.0), "legacy", 2.5)]
+        + [(*bar("B", "2022-03-01 09:00:00", 20), "legacy", 1.0)],
+    )
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/unlevelled"), [("B", 4)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("status"), [("bad_zone",)])

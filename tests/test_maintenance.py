@@ -13,7 +13,7 @@ from candlemill.queries import listings, trades, upkeep
 from candlemill.queries.common import LOAD_DATE, stocked_table
 from candlemill.sources.dataset import read_table
 from candlemill.sources.providers import LiveProvider
-from candlemill.sources.tables import ensure_table, open_table
+from candlemill.sources.tables import bar_table, open_table
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -62,7 +62,7 @@ def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path, stop_before_publ
     latecomer = bar("B", "2020-01-06 09:00:00", 4)
 
     def tables():
-        return ensure_table(spark, f"{tmp_path}/stocks"), ensure_table(spark, f"{tmp_path}/archive")
+        return bar_table(spark, f"{tmp_path}/stocks"), bar_table(spark, f"{tmp_path}/archive")
 
     def expire():
         table, archive = tables()
@@ -84,7 +84,7 @@ def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path, stop_before_publ
 
 def test_only_missing_days_are_requested_and_replaced(spark, awkward, tmp_path):
     stored = [bar("A", f"2025-03-0{day} 09:00:00", close) for day, close in ((3, 1), (4, None), (6, 1), (7, None))]
-    table, calendar = ensure_table(spark, f"{tmp_path}/stocks"), read_table(spark, awkward, "trading_days")
+    table, calendar = bar_table(spark, f"{tmp_path}/stocks"), read_table(spark, awkward, "trading_days")
     table.append(frame(spark, stored, schemas.BARS))
     history = payload({f"2025-03-0{day} 09:00:00": 2.0 for day in range(1, 10)})
     provider = LiveProvider(logging_client(tmp_path, {"A.T": history}))
@@ -98,11 +98,20 @@ def test_only_missing_days_are_requested_and_replaced(spark, awkward, tmp_path):
     assert_same_rows(table.read(), [bar("A", f"2025-03-0{day} 09:00:00", close) for day, close in closes.items()])
 
 
+def test_distant_gaps_are_asked_for_apart_and_close_ones_together(spark, tmp_path):
+    days = [date(2025, 3, day) for day in range(1, 29)]
+    table = bar_table(spark, f"{tmp_path}/stocks")
+    table.append(frame(spark, [bar("A", f"{day} 09:00", 1) for day in days if day.day not in (2, 5, 27)], schemas.BARS))
+    calendar = frame(spark, [(day, None, None) for day in days], schemas.TRADING_DAYS)
+    refetching.fill_gaps(table, calendar, LiveProvider(logging_client(tmp_path, {})), f"{tmp_path}/run")
+    assert sorted(call[1:3] for call in logged_calls(tmp_path)) == [["2025-03-02", "2025-03-05"], ["2025-03-27"] * 2]
+
+
 def test_two_tables_can_share_an_archive(spark, tmp_path):
     old = [bar(code, "2021-05-06 09:00:00", 1) for code in "AB"]
-    archive = ensure_table(spark, f"{tmp_path}/archive")
+    archive = bar_table(spark, f"{tmp_path}/archive")
     for row in old:
-        table = ensure_table(spark, f"{tmp_path}/{row[0]}")
+        table = bar_table(spark, f"{tmp_path}/{row[0]}")
         table.append(frame(spark, [row], schemas.BARS))
         maintenance.expire_bars(table, archive, LOAD_DATE)
     assert_same_rows(archive.read(), old)
@@ -123,7 +132,7 @@ def test_only_restated_histories_are_replaced(spark, awkward, tmp_path, stop_bef
     assert maintenance.reload_restated(table, responses).where("restated").isEmpty()
 
 
-@pytest.mark.parametrize("stopped_at", ["quarantine", "stocks", "projection"])
+@pytest.mark.parametrize("stopped_at", ["quarantine", "offered", "stocks", "projection"])
 def test_a_restarted_nightly_run_gives_the_same_tables(spark, awkward, tmp_path, stop_before_publishing, stopped_at):
     stocked_table(spark, awkward, f"{tmp_path}/stopped")
     stop_before_publishing(stopped_at)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from candlemill.operators.splits import level_splits
+from candlemill.operators.splits import doubtful_seams, level_splits
 from candlemill.queries import upkeep
 from candlemill.schemas import BARS, PRICES
 from candlemill.sources.dataset import read_table
@@ -38,6 +38,12 @@ HISTORIES = {
     "spikes and a split": load(range(80), 5.0, SPIKES) + load(range(40, 120), moves=SPIKES),
     "crash": load(range(120), moves=dict.fromkeys(range(70, 120), 0.5)),
     "crash before a split": load(range(80), 2.0, dict.fromkeys(range(12), 0.55)) + load(range(40, 120)),
+    "crash with a surge in volume": [
+        (day, close, volume * (2 if 70 <= day < 80 else 1), factor)
+        for day, close, volume, factor in load(range(120), moves=dict.fromkeys(range(70, 120), 0.5))
+    ],
+    "three for two without overlap": load(range(70), 1.5) + load(range(70, 120)),
+    "split across a gap": load(range(55), 5.0) + load(range(70, 120)),
     "single bar": load([3]),
 }
 
@@ -62,6 +68,16 @@ def test_the_true_level_is_restored(repaired, code):
     assert_same_rows([row for row in repaired if row[0] == code], expected)
 
 
+def test_jumps_that_stay_are_reported(spark, repaired):
+    too_recent = load(range(110), 2.0) + load(range(110, 120))
+    rows = [row[:-1] for row in repaired]
+    rows += [bar("too recent", stamp(day), close * split, volume / split) for day, close, volume, split in too_recent]
+    seams = doubtful_seams(level_splits(frame(spark, rows, BARS))).select("code", "next_date")
+    jumps = {"crash": 70, "crash with a surge in volume": 70, "crash before a split": 12, "too recent": 110}
+    jumps |= {"spikes": 119, "spikes and a split": 119}
+    assert_same_rows(seams, [(code, stamp(day).date()) for code, day in jumps.items()])
+
+
 def test_every_row_is_kept_and_the_repair_can_be_undone(spark, dataset):
     prices = [f"{name} * split_factor" for name in PRICES]
     undone = upkeep.repair_split_jumps(spark, dataset).selectExpr("code", "datetime", *prices, "volume / split_factor")

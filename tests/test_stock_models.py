@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlemill.models.robust_trend import _fit_line
+from candlemill.models.risk import risk_fan
 from candlemill.operators.lookup import price_history
 from candlemill.operators.projection import chart_points, project_prices
 from candlemill.queries import analytics, forecasting
@@ -68,7 +69,31 @@ def test_an_exact_fit_has_no_error_however_far_it_is_continued(spark):
     days = (7, 7, 8, 8, 8, 10, 11)
     rows = [bar(f"{n}", f"2022-03-{day:02d} 09:00:00", 90_000 + 350 * day) for n in range(3, 8) for day in days[:n]]
     errors = project_prices(frame(spark, rows, BARS), CHART_DATE, days=1).select("standard_error")
-    assert_same_rows(errors, [(0.0,)] * 5)
+    assert_same_rows(errors, [(0.0,)] * 5, tolerance=1e-5)
+
+
+def test_a_tight_fit_keeps_its_small_error(spark):
+    histories = {"THREE": [10_000, 20_000, 30_000.1], "LONG": [1000 + 10 * n + 0.01 * (-1) ** n for n in range(750)]}
+    rows = [
+        bar(code, f"{date.fromordinal(CHART_DATE.toordinal() - back)} 09:00", close)
+        for code, closes in histories.items()
+        for back, close in enumerate(reversed(closes))
+    ]
+    errors = project_prices(frame(spark, rows, BARS), CHART_DATE, days=1).select("code", "standard_error")
+    assert_same_rows(errors, [("THREE", 0.074536), ("LONG", 0.01004)], tolerance=1e-5)
+
+
+def test_the_risk_fan_follows_a_binomial_walk_and_repeats_itself(spark):
+    def history(code: str, closes: list[float]) -> list[tuple]:
+        return [bar(code, f"{date.fromordinal(738_000 + day)} 09:00", close) for day, close in enumerate(closes)]
+
+    stocks = frame(spark, history("A", [1, *[80, 100] * 30, 80]) + history("SHORT", [1, *[80, 100] * 30]), BARS)
+    fan = sorted(rows_of(risk_fan(stocks)))
+    assert [row[:3] for row in fan] == [("A", step, 80.0) for step in range(1, 21)]
+    assert fan[1][3:6] == pytest.approx((80 * 0.8**2, 80, 80 * 1.25**2))
+    assert fan[5][3:6] == pytest.approx((80 * 0.8**4, 80, 80 * 1.25**4))
+    assert [row[6] for row in fan[:5]] == pytest.approx([1 / 2, 1 / 2, 5 / 8, 5 / 8, 11 / 16], abs=0.025)
+    assert sorted(rows_of(risk_fan(stocks.repartition(3)))) == fan
 
 
 def test_smoothed_indicators(spark, dataset):

@@ -12,11 +12,11 @@ from candlemill.queries import streams
 from candlemill.schemas import TICKS
 from candlemill.sources.dataset import read_table
 from candlemill.sources.json_lines import malformed_lines, parse_lines
-from candlemill.sources.tables import ensure_table, open_table
+from candlemill.sources.tables import bar_table, open_table
 from candlemill.streaming.batches import Batch
 from candlemill.streaming.outages import detect_outages
-from candlemill.streaming.trades import maintain_quote_board
-from tests.support import arrow_table, assert_same_rows, at, run_sql
+from candlemill.streaming.trades import maintain_daily_bars, maintain_quote_board, ticks_around
+from tests.support import arrow_table, assert_same_rows, at, frame, plan_of, run_sql, settings
 
 # Each job's input, and its tables in the order in which it publishes them.
 JOBS = {
@@ -70,7 +70,7 @@ def test_stream_survives_a_stop_at_every_step(spark, awkward, tmp_path, stop_bef
 
 
 def test_a_checkpoint_that_was_reset_is_refused_instead_of_skipping_rows(spark, tmp_path):
-    table = ensure_table(spark, str(tmp_path))
+    table = bar_table(spark, str(tmp_path))
     table.publish({}, notes=Batch(table.read(), 3).notes)
     assert Batch(table.read(), 4).is_new_to(table) and not Batch(table.read(), 3).is_new_to(table)
     with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
@@ -97,6 +97,24 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     )
 
 
+def test_many_batches_read_a_range_of_the_seen_ticks_and_leave_few_folders(spark, tmp_path):
+    def trade(seq: int) -> tuple:
+        return "A", at("2025-03-04 10:00"), seq, float(seq), 1.0, at("2025-03-04 10:00")
+
+    (tmp_path / "feed").mkdir()
+    for number, batch in enumerate([*([seq] for seq in range(2, 11)), [1, 2, 10]]):
+        pq.write_table(arrow_table(map(trade, batch), TICKS), tmp_path / f"feed/{number}.parquet")
+    ticks = spark.readStream.schema(TICKS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/feed")
+    bars = maintain_daily_bars(ticks, f"{tmp_path}/out").finish()
+    assert_same_rows(bars.select("open", "close", "trades"), [(1.0, 10.0, 10)])
+
+    seen = open_table(spark, f"{tmp_path}/out/seen")
+    assert seen.read().count() == 10 and len({Path(name).parent for name in seen.read().inputFiles()}) <= 4
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(ticks_around(seen, frame(spark, [trade(9), trade(12)], TICKS)))
+    assert "GreaterThanOrEqual(seq,9), LessThanOrEqual(seq,12)" in plan
+
+
 def test_a_running_job_follows_its_feed(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     ticks = spark.readStream.schema(TICKS).parquet(f"{tmp_path}/feed")

@@ -1,12 +1,14 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from candlemill.conventions import Period
 from candlemill.schemas import BARS
-from candlemill.sources import files
-from candlemill.sources.tables import BAR_LAYOUT, append_bars, ensure_table, open_table
+from candlemill.sources import catalog, files
+from candlemill.sources.tables import BAR_LAYOUT, bar_table, open_table
 from tests.support import assert_same_rows, bar, frame
 
 JANUARY, FEBRUARY = bar("1301", "2025-01-06 09:00:00", 1), bar("1301", "2025-02-03 09:00:00", 2)
@@ -14,21 +16,21 @@ JANUARY, FEBRUARY = bar("1301", "2025-01-06 09:00:00", 1), bar("1301", "2025-02-
 
 @pytest.fixture
 def table(spark, tmp_path):
-    created = ensure_table(spark, f"{tmp_path}/my stocks")
-    append_bars(frame(spark, [JANUARY, FEBRUARY], BARS), created)
+    created = bar_table(spark, f"{tmp_path}/my stocks")
+    created.append(frame(spark, [JANUARY, FEBRUARY], BARS))
     return created
 
 
 def test_a_new_table_is_empty_and_has_the_seven_columns(spark, tmp_path):
-    rows = ensure_table(spark, str(tmp_path)).read()
+    rows = bar_table(spark, str(tmp_path)).read()
     assert rows.dtypes == frame(spark, [], BARS).dtypes
     assert rows.count() == 0
 
 
 def test_creating_again_keeps_the_rows_and_appending_keeps_the_files(spark, table):
     stored_files = set(table.read().inputFiles())
-    again = ensure_table(spark, table.path)
-    append_bars(frame(spark, [JANUARY, bar("1301", None, None)], BARS), again)
+    again = bar_table(spark, table.path)
+    again.append(frame(spark, [JANUARY, bar("1301", None, None)], BARS))
     assert_same_rows(open_table(spark, table.path).read(), [JANUARY, JANUARY, FEBRUARY, bar("1301", None, None)])
     assert stored_files < set(again.read().inputFiles())
 
@@ -68,9 +70,9 @@ def test_one_write_can_be_withdrawn_from_among_others(spark, table):
 
 
 def test_sql_sees_a_named_table_as_it_changes(spark, table):
-    named = ensure_table(spark, table.path, name="stocks")
+    named = bar_table(spark, table.path, name="stocks")
     assert_same_rows(spark.sql("SELECT * FROM stocks"), [JANUARY, FEBRUARY])
-    append_bars(frame(spark, [JANUARY], BARS), named)
+    named.append(frame(spark, [JANUARY], BARS))
     assert_same_rows(spark.sql("SELECT * FROM stocks WHERE close = 1"), [JANUARY, JANUARY])
 
 
@@ -85,14 +87,38 @@ def test_compaction_gathers_only_scattered_partitions(spark, table):
     assert table.note("batch") == 1
 
 
+def test_a_period_opens_only_its_months(table):
+    rows = table.read_period(Period(date(2025, 2, 3), date(2025, 3, 1)))
+    assert_same_rows(rows, [FEBRUARY])
+    assert rows.inputFiles() == table.read(["2025-02-01"]).inputFiles()
+    assert table.partitions_beyond(Period(date(2025, 1, 2), date(2025, 2, 28))) == ["2025-01-01"]
+
+
+def test_a_catalog_table_serves_plain_sql_outlives_its_entry_and_prunes(spark, tmp_path):
+    undated = bar("1301", None, None)
+    for _ in range(2):
+        catalog.ensure_table(spark, "plain_bars", str(tmp_path))
+        catalog.append_bars(frame(spark, [JANUARY, FEBRUARY, undated], BARS), "plain_bars")
+    catalog.ensure_table(spark, "reopened_bars", str(tmp_path))
+    assert_same_rows(spark.sql("SELECT * EXCEPT (month) FROM reopened_bars"), [JANUARY, FEBRUARY, undated] * 2)
+
+    # Spoiling January's files shows that a read of February does not open them.
+    for file in tmp_path.glob("month=2025-01-01/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    february = catalog.read_bars(spark, "plain_bars", Period(date(2025, 2, 2), date(2025, 2, 28)))
+    assert_same_rows(february, [FEBRUARY] * 2)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        catalog.read_bars(spark, "plain_bars").collect()
+
+
 def test_mistaken_paths_are_refused(spark, table, tmp_path):
     with pytest.raises(ValueError, match="holds a table of"):
-        ensure_table(spark, table.path, BAR_LAYOUT.plus("origin string"))
+        bar_table(spark, table.path, BAR_LAYOUT.plus("origin string"))
     with pytest.raises(FileNotFoundError):
         open_table(spark, f"{tmp_path}/misspelt")
     files.save(table.read(), f"{tmp_path}/plain")
     with pytest.raises(FileExistsError, match="would not show"):
-        ensure_table(spark, f"{tmp_path}/plain")
+        bar_table(spark, f"{tmp_path}/plain")
     with pytest.raises(AnalysisException, match="already exists"):
         files.save(spark.range(1), table.path)
 
