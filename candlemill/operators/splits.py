@@ -76,7 +76,7 @@ def doubtful_seams(stocks: DataFrame) -> DataFrame:
     The price falls by ``price_ratio`` from ``last_date`` to ``next_date``, and the volume, once any surge
     is over, rises by ``volume_ratio``. At a split the two are about equal.
     """
-    seams = _days(_priced(stocks)).select(
+    seams = _codes_with(_days(_priced(stocks)), _jumps_for_good()).select(
         "code",
         F.col("trade_date").alias("last_date"),
         F.lead("trade_date").over(in_date_order()).alias("next_date"),
