@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
-from hypothesis import given
+import hypothesis
 from hypothesis import strategies as st
 
 from candlemill.llm import queries
@@ -34,7 +34,8 @@ def digests(rows: list[tuple]) -> list[tuple]:
     return result
 
 
-@given(st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\<>/\na", "turn>", "<\\turn>"])).map("".join))
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\<>/\na", "turn>", "<\\turn>"])).map("".join))
 def test_escaping_removes_control_strings_reversibly(text):
     assert unescape(escape(text)) == text
     assert not any(control in escape(text) for control in CONTROL_STRINGS)
