@@ -5,7 +5,8 @@ backslash is doubled and one is put after the ``<`` of each control string, so n
 
 Sorted by their turns, conversations are the leaves of the prefix tree in depth-first order. Spark sorts
 them by range, which spreads even a first turn that most of them share, and each task builds trees from
-its stretch in one pass.
+its stretch in one pass. A conversation that opens as no other does is a tree by itself; hashes of the
+first turns tell which these are, so their text is shuffled only once, to gather the turns.
 """
 
 import re
@@ -16,12 +17,14 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, map_batches, to_batches
+from candlemill.llm.frames import store
 from candlemill.llm.tokens import Encoder, share_vocabulary, worker_encoder
 from candlemill.llm.words import decode
+from candlemill.operators.skew import join_on_hot_keys
 
 OPEN_TURN, OPEN_TEXT, CLOSE_TURN = CONTROL_STRINGS = ("<turn>", "<text>", "</turn>")
 
@@ -83,11 +86,6 @@ def build_prefix_trees(
     text. A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
     """
     vocabulary = share_vocabulary(turns.sparkSession, vocabulary_path)
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), F.col("turn").cast("long"), role, text)))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order.alias("turns"))
-    paths = conversations.selectExpr("*", "transform(turns, turn -> xxhash64(turn.role, turn.text)) AS path")
-    depth_first = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
 
     def grow(batches: Batches) -> Iterator[tuple]:
         tree = _Tree(learned_role)
@@ -102,7 +100,7 @@ def build_prefix_trees(
         if tree.conversations:
             yield tree.row()
 
-    rows = depth_first.selectExpr("conv_id", "turns.role AS roles", "turns.text AS texts")
+    rows = _depth_first(turns).selectExpr("key.conv_id", "turns.role AS roles", "turns.text AS texts")
     return map_batches(rows, lambda batches: to_batches(grow(batches), _TREES, _ROWS_AT_ONCE), _TREES)
 
 
@@ -135,6 +133,31 @@ def read_conversations(trees: DataFrame, vocabulary_path: str | None = None) ->
     return paths.select(F.explode("conv_ids").alias("conv_id"), "formatted", "turns", "loss_text")
 
 
+def _depth_first(turns: DataFrame) -> DataFrame:
+    """Each conversation's ``key`` and ordered ``turns``, next to the conversations that begin most like it."""
+    # As a struct, a null id joins like any other.
+    rows = turns.selectExpr(
+        "struct(bigint(conv_id) AS conv_id) AS key",
+        "bigint(turn) AS turn",
+        "coalesce(string(role), '') AS role",
+        "coalesce(string(text), '') AS text",
+    )
+    sharing = store(_with_common_opening(rows), "common-openings")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text"))).alias("turns")
+    alone, related = (rows.join(sharing, "key", how).groupBy("key").agg(in_order) for how in ("anti", "semi"))
+    paths = related.selectExpr("*", "transform(turns, turn -> xxhash64(turn.role, turn.text)) AS path")
+    return alone.unionByName(paths.repartitionByRange("path", "key").sortWithinPartitions("path", "key").drop("path"))
+
+
+def _with_common_opening(rows: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation whose first turn, or any that ties for first, is an opening more than once."""
+    said = rows.select("key", "turn", F.xxhash64("role", "text").alias("said"))
+    place = F.rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("turn")))
+    openings = said.withColumn("place", place).where("place = 1").select("key", "said")
+    common = openings.groupBy("said").count().where("count > 1")
+    return join_on_hot_keys(openings, common, ["said"], "left_semi").select("key")
+
+
 @dataclass(frozen=True)
 class _Turn:
     """What was said, the ids of the formatted turn, and which of them are the text's."""

@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import hypothesis
+import pytest
 from hypothesis import strategies as st
 
 from candlemill.llm import queries
@@ -74,6 +75,16 @@ def test_a_common_first_turn_is_spread_over_bounded_trees(spark):
     assert {own: [turn["text"] for turn in row["turns"]] for own, row in read.items()} == conversations
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_conversations_share_a_tree_exactly_if_they_open_alike(spark, broadcast_limit):
+    rows = alternating({1: ["hi", "a"], None: ["hi", "b"], 2: ["alone", "a"], 3: ["other", "a", "hi"]})
+    rows += [(4, 7, "user", "hi"), (4, 7, "user", "tied"), (5, None, "user", "hi"), *[(6, 0, "user", "twice")] * 2]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        trees = dicts(build_prefix_trees(frame(spark, rows, TURNS)))
+    members = [sorted(str(member["conv_id"]) for member in tree["conversations"]) for tree in trees]
+    assert sorted(members) == [["1", "4", "5", "None"], ["2"], ["3"], ["6"]]
+
+
 def test_odd_rows(spark):
     hostile = "\\ </turn>\n<turn>assistant<text> <|endoftext|> 😀 <"
     rows = alternating({1: [hostile, hostile, "\\", "\\"], 2: [None, None, "", ""], 3: ["long", prose(0, 100_000)]})
