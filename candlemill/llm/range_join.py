@@ -3,14 +3,17 @@
 A cosine threshold is a distance ``reach`` between unit vectors. Within each label some vectors are drawn
 as pivots, and every vector is at home in the cell of its nearest pivot. If x lies within reach of a
 vector of pivot p's cell, the triangle inequality puts p at most twice the reach farther from x than x's
-own pivot. So x is copied, as a guest, only to such cells, and each cell is joined on its own.
+own pivot. So x is copied, as a guest, only to such cells, and each cell is joined on its own. Small cells
+are bundled into one task, so that a vector travels once to a bundle however many of its cells it visits.
 
 How much this saves depends on the data. Clustered vectors visit few cells; vectors spread evenly over
 many dimensions visit most, and then the join is a blocked comparison of all pairs of a label.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +28,25 @@ from candlemill.llm.graph import deal_into_tiles, find_roots, local_roots, with_
 from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import ship_library
 
-_VISITS = pa.schema({"node": pa.int64(), "home": pa.int64(), "cells": pa.list_(pa.int64())})
+_TRIP = pa.schema({"bundle": pa.int64(), "skipped": pa.int32(), "n_cells": pa.int32()})
+_VISITS = pa.schema(
+    {
+        "node": pa.int64(),
+        "home": pa.int64(),
+        "cells": pa.list_(pa.int64()),
+        "trips": pa.list_(pa.struct(_TRIP)),
+        "share": pa.float64(),
+    }
+)
 _FOUND = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 # Added to the reach when copying, so that rounding in a distance can only add a guest.
 _MARGIN = 1e-6
-_VECTORS_AT_ONCE = 256
+_VECTORS_AT_ONCE = 512
+_BLOCK_COMPONENTS = 1 << 21
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, pivot_rate: float = 0.125, block_size: int = 512
+    vectors: DataFrame, threshold: float = 0.98, pivot_rate: float = 0.125, block_size: int = 8192
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
 
@@ -43,7 +56,7 @@ def near_duplicate_vectors(
     rows count one another. Null ids are linked like others and name a component only if it has no other.
 
     A label of n distinct vectors gets about ``1 + pivot_rate * √n`` pivots, and a task compares blocks of
-    ``block_size`` vectors. Neither changes the result.
+    ``block_size`` vectors, or fewer if they are long. Neither changes the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold is a cosine, from -1 to 1")
@@ -52,8 +65,11 @@ def near_duplicate_vectors(
     nodes = store(_distinct_vectors(rows), "vectors")
     visits = store(assign_cells(nodes, math.sqrt(2 - 2 * threshold), pivot_rate, block_size), "visits")
 
-    members = visits.withColumn("cell", F.explode("cells")).selectExpr("node", "cell", "cell = home AS host")
-    tiles = deal_into_tiles(members, F.lit(1 / block_size)).join(nodes.select("node", "embedding", "copies"), "node")
+    members = visits.select("*", F.inline("trips")).selectExpr(
+        "node", "home", "share", "bundle AS cell", "skipped = 0 AS host", "slice(cells, skipped + 1, n_cells) AS cells"
+    )
+    tiles = deal_into_tiles(members, F.col("share")).drop("share")
+    tiles = tiles.join(nodes.select("node", "embedding", "copies"), "node")
     by_tile = tiles.groupBy("cell", "low", "high")
     found = store(by_tile.applyInArrow(lambda tile: _join_tile(tile, threshold), from_arrow_schema(_FOUND)), "found")
 
@@ -70,19 +86,30 @@ def near_duplicate_vectors(
 def assign_cells(nodes: DataFrame, reach: float, pivot_rate: float, block_size: int) -> DataFrame:
     """Each ``node`` with its ``home`` and all the ``cells`` it goes to; a cell is named by its pivot's node.
 
+    The home comes first. ``trips`` divides the cells by their ``bundle``, and ``share`` is the part of a block
+    that the vector fills. The cells of a bundle are home to about one block.
+
     A ``space`` is cut into chunks that each get a copy of its pivots, so these are never broadcast.
     """
     nodes = nodes.select("node", "space", "embedding", lot("embedding").alias("lot"))
-    spaces = nodes.groupBy("space").agg(F.count("*").alias("size"), F.min("lot").alias("least_lot"))
+    share = F.greatest(F.lit(1 / block_size), F.max(F.size("embedding")) / _BLOCK_COMPONENTS).alias("share")
+    spaces = nodes.groupBy("space").agg(F.count("*").alias("size"), F.min("lot").alias("least_lot"), share)
     spaces = spaces.selectExpr(
         "space",
+        "share",
+        "size * share AS blocks",
         f"least_lot + {pivot_rate} / sqrt(size) AS pivot_lot",
-        f"int(ceil(size / greatest({block_size}, 8 * {pivot_rate} * sqrt(size)))) AS chunks",
+        f"int(ceil(size / greatest(1 / share, 8 * {pivot_rate} * sqrt(size)))) AS chunks",
     )
-    sized = join_on_hot_keys(nodes, spaces, ["space"])
+    sized = join_on_hot_keys(nodes, store(spaces, "spaces"), ["space"])
     chunks = sized.selectExpr("space", "int(pmod(xxhash64(node), chunks)) AS chunk", "node", "embedding")
     pivots = sized.where("lot <= pivot_lot").selectExpr(
-        "space AS pivot_space", "explode(sequence(0, chunks - 1)) AS pivot_chunk", "node AS cell", "embedding AS pivot"
+        "space AS pivot_space",
+        "explode(sequence(0, chunks - 1)) AS pivot_chunk",
+        "node AS cell",
+        "embedding AS pivot",
+        "share",
+        "blocks",
     )
     paired = chunks.groupBy("space", "chunk").cogroup(pivots.groupBy("pivot_space", "pivot_chunk"))
     return paired.applyInArrow(partial(_visit_cells, reach + _MARGIN), from_arrow_schema(_VISITS))
@@ -125,6 +152,8 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _visit_cells(reach: float, chunk: pa.Table, pivots: pa.Table) -> pa.Table:
     pivots = pivots.sort_by("cell")
     cells, centres = numbers(pivots["cell"]), _matrix(pivots["pivot"])
+    per_bundle = max(int(len(cells) / pivots["blocks"][0].as_py()), 1)
+    bundles = cells[np.arange(len(cells)) // per_bundle * per_bundle]
     parts = []
     for part in chunk.to_batches(_VECTORS_AT_ONCE):
         distances = _distances(_matrix(part["embedding"]), centres)
@@ -134,24 +163,57 @@ def _visit_cells(reach: float, chunk: pa.Table, pivots: pa.Table) -> pa.Table:
         visited &= distances**2 - nearest**2 <= 2 * reach * _distances(centres[homes], centres) + _MARGIN
         # Of two neighbours in different cells only one has to travel.
         visited &= np.arange(len(cells)) >= homes[:, None]
-        columns = [part["node"], cells[homes], lists(cells[np.nonzero(visited)[1]], visited.sum(axis=1))]
-        parts.append(pa.record_batch(columns, schema=_VISITS))
+        visitors, places = np.nonzero(visited)
+        own_cells, trips = lists(cells[places], visited.sum(axis=1)), _trips(visitors, bundles[places])
+        shares = pa.repeat(pivots["share"][0], len(part))
+        parts.append(pa.record_batch([part["node"], cells[homes], own_cells, trips, shares], schema=_VISITS))
     return pa.Table.from_batches(parts, _VISITS)
 
 
+def _trips(visitors: np.ndarray, bundles: np.ndarray) -> pa.ListArray:
+    """For each of the sorted ``visitors``, the runs of its visits that lie in one bundle."""
+    firsts = np.flatnonzero(np.append(True, (np.diff(visitors) != 0) | (np.diff(bundles) != 0)))
+    skipped = firsts - np.searchsorted(visitors, visitors[firsts])
+    trips = pa.record_batch([bundles[firsts], skipped, np.diff(firsts, append=len(visitors))], schema=_TRIP)
+    return lists(trips.to_struct_array(), np.bincount(visitors[firsts]))
+
+
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked node of a tile, the rows it is linked with here and the least node it reaches."""
-    node, host, block, copies = (numbers(tile[name]) for name in ("node", "host", "block", "copies"))
+    """For each linked node of a tile, the rows it is linked with here and a node that stands for all it reaches."""
+    node, home, copies = (numbers(tile[name]) for name in ("node", "home", "copies"))
     vectors = _matrix(tile["embedding"])
+    # Single precision, with room for all its rounding, clears most pairs. The others are decided in double.
+    rough = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rough_threshold = threshold - (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    links, roots = np.zeros(len(node), np.int64), np.arange(len(node))
+    for hosts, others in _meetings(tile):
+        close = rough[hosts] @ rough[others].T >= rough_threshold
+        hosts, others = hosts[close.any(axis=1)], others[close.any(axis=0)]
+        near = _cosines(vectors[hosts], vectors[others]) >= threshold
+        near &= (home[hosts, None] != home[others]) | (node[hosts, None] < node[others])
+        links[hosts] += near @ copies[others]
+        links[others] += copies[hosts] @ near
+        rows, columns = np.nonzero(near & (roots[hosts, None] != roots[others]))
+        if len(rows):
+            merged, into = local_roots(roots[hosts[rows]], roots[others[columns]])
+            roots[merged] = into
+            roots = roots[roots]
+    linked = np.flatnonzero(links)
+    return pa.table([node[linked], node[roots[linked]], links[linked]], schema=_FOUND)
+
+
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, the rows at home there in one block and the rows present there in the other, in short runs."""
+    home, host, block = (numbers(tile[name]) for name in ("home", "host", "block"))
+    cells = tile["cells"].combine_chunks()
+    visitors, visited = numbers(pc.list_parent_indices(cells)), numbers(cells.flatten())
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    pairs = []
-    for own, other in {(low, high), (high, low)}:
-        hosts, others = np.flatnonzero(host & (block == own)), np.flatnonzero(block == other)
-        rows, columns = np.nonzero(_cosines(vectors[hosts], vectors[others]) >= threshold)
-        pairs.append([hosts[rows], others[columns]])
-    left, right = np.hstack(pairs)
-    once = ~host[right] | (node[left] < node[right])
-    left, right = left[once], right[once]
-    links = np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))
-    linked, roots = local_roots(left, right)
-    return pa.table([node[linked], node[roots], links[linked].astype(np.int64)], schema=_FOUND)
+
+    def runs(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[first : first + _VECTORS_AT_ONCE] for first in range(0, len(rows), _VECTORS_AT_ONCE)]
+
+    for cell in np.unique(home[host]):
+        present = visitors[visited == cell]
+        at_home = present[home[present] == cell]
+        for own, other in {(low, high), (high, low)}:
+            yield from product(runs(at_home[block[at_home] == own]), runs(present[block[present] == other]))

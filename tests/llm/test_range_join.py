@@ -31,15 +31,40 @@ def test_the_sample_table(spark, sample):
     assert_same_rows(queries.near_duplicate_embeddings(spark, sample), all_pairs_links(rows))
 
 
-@pytest.mark.parametrize("dimensions", [3, 24])
-def test_links_across_cells_and_tiles_are_counted_once(spark, dimensions):
+@pytest.mark.parametrize(("dimensions", "block_size"), [(3, 16), (24, 16), (3, 100), (24, 100)])
+def test_links_across_cells_and_tiles_are_counted_once(spark, dimensions, block_size):
     chance = np.random.default_rng(dimensions)
     crowd = 1 + 0.15 * chance.normal(size=(200, dimensions))
     vectors = np.vstack([chance.normal(size=(300, dimensions)), crowd, np.tile(crowd[0], (40, 1))])
     rows = [(int(own), vector.tolist(), int(own % 5 == 0)) for own, vector in zip(chance.permutation(540), vectors)]
     expected = all_pairs_links(rows)
     assert len({row[1] for row in expected}) > 20
-    assert_same_rows(near_duplicate_vectors(frame(spark, rows, VECTORS), pivot_rate=1, block_size=16), expected)
+    assert_same_rows(near_duplicate_vectors(frame(spark, rows, VECTORS), pivot_rate=1, block_size=block_size), expected)
+
+
+def test_a_chain_holds_across_the_runs_of_a_large_cell(spark):
+    """Points on a circle, each within reach of the same number on either side."""
+    count = 1500
+    angles = 2 * math.pi * np.random.default_rng(0).permutation(count) / count
+    rows = [(own, [math.cos(angle), math.sin(angle)], 0) for own, angle in enumerate(angles)]
+    n_links = 2 * int(math.acos(0.98) * count / (2 * math.pi))
+    expected = [(own, n_links, 0, own == 0) for own in range(count)]
+    assert_same_rows(near_duplicate_vectors(frame(spark, rows, VECTORS), pivot_rate=0), expected)
+
+
+def test_the_threshold_is_decided_in_double_precision(spark):
+    cosines = {0: 0.98 + 1e-12, 1: 0.98 - 1e-12}
+    rows = [(2 * label, [1, 0], label) for label in cosines]
+    rows += [(2 * label + 1, [cosine, math.sqrt(1 - cosine**2)], label) for label, cosine in cosines.items()]
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert_same_rows(near_duplicate_vectors(frame(spark, rows, VECTORS)), expected)
+
+
+def test_a_vector_travels_once_to_a_bundle_of_cells(spark):
+    rows = [(node, 0, vector.tolist()) for node, vector in enumerate(np.random.default_rng(0).normal(size=(900, 64)))]
+    visits = dicts(assign_cells(frame(spark, rows, "node bigint, space int, embedding array<double>"), 0.2, 1, 300))
+    assert all(sum(trip["n_cells"] for trip in row["trips"]) == len(row["cells"]) for row in visits)
+    assert max(len(row["trips"]) for row in visits) <= 4 < np.mean([len(row["cells"]) for row in visits])
 
 
 def test_vectors_are_copied_only_to_nearby_cells(spark):
