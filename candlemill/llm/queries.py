@@ -1,7 +1,8 @@
 """Ready-made jobs over a corpus folder, each a function of ``(spark, data_dir)``.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations`` as
-``<name>.parquet``. The operator that a job calls says what becomes of odd rows.
+``<name>.parquet``. The operator that a job calls says what becomes of odd rows. The ``_SQL`` constants state
+results for DuckDB by brute force, which suits small corpora only.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,30 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_groups(read_corpus(spark, data_dir), minhash.Forest(shingle_words=2))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), sets AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, doc_id,
+           if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
+               AS shingles
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered)
+), members AS (
+    SELECT node, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT one.node, other.node AS neighbour
+    FROM members one JOIN members other USING (shingle)
+    GROUP BY one.node, other.node, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached(node, id) AS (
+    SELECT node, doc_id FROM sets UNION SELECT neighbour, id FROM reached JOIN links USING (node)
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM sets JOIN (SELECT node, min(id) AS component_id FROM reached GROUP BY node) USING (node)
+"""
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens, with a checksum for its ids."""
     return packing.pack_pieces(with_ids_checksum(packing.cut_pieces(read_corpus(spark, data_dir))).drop("ids"))
@@ -75,6 +100,25 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_join.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+), usable AS MATERIALIZED (
+    SELECT * FROM vectors
+    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector) AND len([x FOR x IN vector IF x != 0]) > 0
+), links AS MATERIALIZED (
+    SELECT one.node, other.node AS neighbour
+    FROM usable one JOIN usable other ON one.label = other.label AND one.node != other.node
+    WHERE if(len(one.vector) = len(other.vector), list_cosine_similarity(one.vector, other.vector) >= 0.98, false)
+), reached(node, id) AS (
+    SELECT node, vec_id FROM vectors UNION SELECT neighbour, id FROM reached JOIN links USING (node)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.node = vectors.node) AS n_links,
+       component_id, vec_id IS NOT DISTINCT FROM component_id AS kept
+FROM vectors JOIN (SELECT node, min(id) AS component_id FROM reached GROUP BY node) USING (node)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic and its expected severity, from 0 for harmless through 1 to 2 for dense abuse."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
@@ -87,6 +131,37 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+# For documents with distinct ids: the operator breaks ties by a hash that DuckDB lacks.
+DEDUPLICATED_LINES_SQL = """
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) - 1 AS number,
+           trim(line, ' ' || chr(9) || chr(13)) AS content
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), windows AS (
+    SELECT doc_id, number AS opening, max(number) OVER three AS closing, list(content) OVER three AS passage
+    FROM lines WHERE content != ''
+    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), later AS (
+    SELECT * FROM windows WHERE len(passage) = 3
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, opening) > 1
+), removed AS (
+    SELECT DISTINCT doc_id, unnest(generate_series(opening, closing)) AS number FROM later
+), ranges AS (
+    SELECT doc_id, {'start': min(number)::INT, 'end': (max(number) + 1)::INT} AS span, count(*) AS size
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY doc_id ORDER BY number) AS run FROM removed)
+    GROUP BY doc_id, run
+), losses AS (
+    SELECT doc_id, sum(size)::BIGINT AS total, list(span ORDER BY span) AS spans FROM ranges GROUP BY doc_id
+), remains AS (
+    SELECT doc_id, string_agg(line, chr(10) ORDER BY number) AS rest
+    FROM lines ANTI JOIN removed USING (doc_id, number) GROUP BY doc_id
+)
+SELECT doc_id, if(total IS NULL, text, coalesce(rest, '')) AS text,
+       coalesce(total, 0) AS n_removed, coalesce(spans, []) AS removed_lines
+FROM documents LEFT JOIN losses USING (doc_id) LEFT JOIN remains USING (doc_id)
+"""
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read each back, and give sizes and digests of what came out."""
     return chat.read_conversations(chat.build_prefix_trees(turns)).selectExpr(

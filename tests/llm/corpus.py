@@ -3,6 +3,9 @@
 import random
 import string
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,13 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in dicts(result)}
 
 
+def run_corpus_sql(data_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "conversations"):
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        return pa.table(connection.sql(statement).arrow())
+
+
 def random_words(chance: random.Random, count: int, letters: str = string.ascii_lowercase) -> list[str]:
     return ["".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(count)]
 
