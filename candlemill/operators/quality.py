@@ -14,6 +14,7 @@ from candlemill.operators.candles import earliest_first, trade_order, usable_tic
 from candlemill.operators.series import daily_closes, entries_so_far, in_date_order
 from candlemill.operators.skew import join_on_hot_keys
 from candlemill.schemas import BAR_COLUMNS, VALUES
+from candlemill.sources.files import materialize
 
 # Each rule's name, and the condition under which a bar breaks it.
 BAR_RULES = {
@@ -94,12 +95,13 @@ def frozen_runs(stocks: DataFrame, min_closes: int = 5) -> DataFrame:
 def reconcile(ticks: DataFrame, stocks: DataFrame, agreement: tuple[float, float] = (0.99, 1.01)) -> DataFrame:
     """Each stored close beside the day's last trade, on the dates that both sources cover."""
     trades = usable_ticks(ticks).withColumn("trade_date", date_of("ts"))
-    # Each side is cut to the other's dates before it is shuffled.
-    feed_dates = broadcast_dates(trades.select("trade_date").distinct())
+    last_prices = trades.groupBy("code", "trade_date").agg(F.max(trade_order())["price"].alias("last_price"))
+    # The ticks are read once. Each side is then cut to the other's dates before the two are joined.
+    last_prices = materialize(last_prices, "last-prices")
+    feed_dates = broadcast_dates(last_prices.select("trade_date").distinct())
     bars = stocks.where(is_positive("close")).withColumn("trade_date", date_of("datetime"))
     bars = bars.join(feed_dates, "trade_date", "left_semi")
-    trades = trades.join(broadcast_dates(bars.select("trade_date").distinct()), "trade_date", "left_semi")
-    last_prices = trades.groupBy("code", "trade_date").agg(F.max(trade_order())["price"].alias("last_price"))
+    last_prices = last_prices.join(broadcast_dates(bars.select("trade_date").distinct()), "trade_date", "left_semi")
     closes = daily_closes(bars).withColumnRenamed("close", "stored_close")
     status = (
         F.when(F.isnull("stored_close"), "no_bar")
