@@ -19,6 +19,11 @@ def spark():
             # A zone with daylight saving, far from the exchange's, shows any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            # One session runs thousands of tiny jobs. Their history would fill the default heap, and none
+            # lasts long enough to repay the optimising compiler.
+            "spark.driver.memory": "3g",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
