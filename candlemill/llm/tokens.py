@@ -93,6 +93,8 @@ class WordEncoder(Encoder):
         places = np.flatnonzero(_SPACE_OR_STOP.take(data[:-1]))
         before_word, after_word = self._opens_word[data[places + 1]], _ALPHANUMERIC[data[places - 1]]
         is_cut[places] = np.where(_SPACE[data[places]], before_word, after_word)
+        # White space that ends a text stands before no word, whatever the next text begins with.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -51,6 +51,7 @@ def sequences_of(packed: list[dict], capacity: int) -> dict[int, list[dict]]:
 
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6), st.booleans())
+@example(["\n\n", ".", "", "end\n\n", "", "next"], False)
 def test_word_by_word_encoding_equals_the_tokenizer(texts, plain_specials):
     tokenizer, encoder = tokenizer_and_encoder(plain_specials)
     ids, bounds = encoder.encode(pa.array(texts))
