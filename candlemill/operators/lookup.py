@@ -37,10 +37,11 @@ def number_bars(bars: DataFrame) -> DataFrame:
     Identical rows are counted first, rows are ranked within their day, and each day starts where
     the earlier ones ended. No task therefore sorts the whole of one code.
     """
-    dated = bars.select(*BAR_COLUMNS, date_of("datetime").alias("day"))
-    days = dated.groupBy("code", "day").agg(F.count("*").alias("size"))
+    counted = count_copies(bars.select(*BAR_COLUMNS, date_of("datetime").alias("day")).where("day IS NOT NULL"))
+    # Both sides of the join start from equally filtered counts, so Spark reuses their shuffle and reads the bars once.
+    days = counted.groupBy("code", "day").agg(F.sum("copies").alias("size"))
     earlier_days = F.sum("size").over(Window.partitionBy("code").orderBy("day")) - F.col("size")
-    placed = count_copies(dated).join(days.select("code", "day", earlier_days.alias("before")), ["code", "day"])
+    placed = counted.join(days.select("code", "day", earlier_days.alias("before")), ["code", "day"])
     same_day = Window.partitionBy("code", "day").orderBy("datetime", *VALUES).rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("before", F.col("before") + F.sum("copies").over(same_day) - F.col("copies"))
     numbered = repeat_rows(placed, ["code", "before"])
