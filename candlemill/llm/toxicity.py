@@ -3,6 +3,9 @@
 The terms of a text are its words and their first letters, which carry over to forms that no example
 had. Spark picks the *cues*, the terms whose presence goes with higher grades, and counts them in each
 example. One weight per cue then serves all grades, which differ only in their thresholds.
+
+A text is judged by its rates of cues as a whole or by its worst passage, whichever scores higher, so that
+harmless pages around an abusive paragraph don't hide it.
 """
 
 from dataclasses import dataclass
@@ -17,14 +20,17 @@ from pyspark.sql import functions as F
 from candlemill.llm.batches import lists, numbers, per_text
 from candlemill.llm.frames import sample_documents, store, with_fields
 from candlemill.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
-from candlemill.llm.words import mix, split_words
+from candlemill.llm.words import Words, mix, split_words
 
 STEM_LENGTHS = (4, 5)
+PASSAGE_WORDS = 100
 
 # Added to a text's words before dividing by them, so that one word of a tiny text is not decisive.
 _PRIOR_WORDS = 50
 # Standard errors by which the texts with a term must be graded above the mean for it to be a cue.
 _MIN_EVIDENCE = 3.0
+# Weights are added as whole multiples of this, so a score doesn't depend on the other texts of a slice.
+_WEIGHT_STEP = 2.0**-24
 _TERMS = pa.schema({"terms": pa.list_(pa.int64())})
 _CUE_RATES = pa.schema({"cues": pa.list_(pa.int32()), "rates": pa.list_(pa.float32())})
 _SCORES = pa.schema({"severity": pa.float64(), "grade": pa.int32(), "p_toxic": pa.float64(), "toxic": pa.bool_()})
@@ -39,9 +45,24 @@ class SeverityModel:
     grades: np.ndarray
     thresholds: np.ndarray
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The weight of each text's cues per hundred words, in all of it or in its worst passage.
+
+        The worst of many harmless passages grows by chance with the logarithm of their number, so a passage
+        counts as that much longer.
+        """
+        cues, places, owners, n_words = _find_cues(texts, self.cues)
+        steps = np.rint(self.weights / _WEIGHT_STEP).astype(np.int64)[cues]
+        before = np.append(0, np.cumsum(steps))
+        ends = np.searchsorted(places, np.minimum(places + PASSAGE_WORDS, np.cumsum(n_words)[owners]))
+        worst = np.full(len(texts), -np.inf)
+        np.maximum.at(worst, owners, before[ends] - before[np.searchsorted(places, places)])
+        passage_words = PASSAGE_WORDS * (1 + np.log(np.maximum(n_words / PASSAGE_WORDS, 1)))
+        whole = np.bincount(owners, steps, len(texts))
+        return _WEIGHT_STEP * np.maximum(_per_hundred(whole, n_words), _per_hundred(worst, passage_words))
+
     def predict(self, texts: pa.Array, cutoff: float) -> list:
-        scores = _cue_rates(texts, self.cues).times(self.weights)
-        at_least = sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
+        at_least = sigmoid(self.scores(texts)[:, None] - np.append(-np.inf, self.thresholds))
         chances = -np.diff(at_least, axis=1, append=0)
         median = self.grades[(at_least >= 0.5).sum(axis=1) - 1]
         p_toxic = at_least[:, self.grades > 0].max(axis=1, initial=0)
@@ -60,6 +81,8 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from up to ``max_examples`` documents that ``labels`` grades, from 0 for harmless upwards.
 
+    The model has a weight for each of the ``max_cues`` most telling terms of these examples.
+
     Labels that only say yes or no give no order among toxic texts. With ``top_levels`` above 1, the examples
     of the highest grade are divided into that many grades, in equal parts by how dense a first fit finds
     their cues, and the model is fitted to these.
@@ -107,34 +130,46 @@ def _scores(docs: DataFrame, model: SeverityModel, cutoff: float) -> Column:
     return per_text(docs.sparkSession, partial(model.predict, cutoff=cutoff), _SCORES)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every term, the text it is in, and each text's number of words."""
-    words = split_words(texts)
-    hashes, owners = [words.hashes()], [words.owners]
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every term, and the number of the word it comes from."""
+    hashes, places = [words.hashes()], [np.arange(len(words.starts))]
     for length in STEM_LENGTHS:
-        longer = words.ends - words.starts >= length
+        longer = np.flatnonzero(words.ends - words.starts >= length)
         hashes.append(mix(words.hashes(length)[longer]))
-        owners.append(words.owners[longer])
-    n_words = np.bincount(words.owners, minlength=len(texts))
-    return np.concatenate(hashes).view(np.int64), np.concatenate(owners), n_words
+        places.append(longer)
+    return np.concatenate(hashes).view(np.int64), np.concatenate(places)
+
+
+def _find_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The cue, the word and the text of every occurrence, in reading order, and each text's number of words."""
+    words = split_words(texts)
+    terms, places = _terms(words)
+    found = numbers(pc.index_in(terms, pa.array(cues)).fill_null(-1))
+    hits = np.flatnonzero(found >= 0)
+    hits = hits[np.argsort(places[hits], kind="stable")]
+    return found[hits], places[hits], words.owners[places[hits]], np.bincount(words.owners, minlength=len(texts))
+
+
+def _per_hundred(amounts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return 100 * amounts / (n_words + _PRIOR_WORDS)
 
 
 def _cue_rates(texts: pa.Array, cues: np.ndarray) -> SparseRows:
     """How often each text has each cue, per hundred words."""
-    terms, owners, n_words = _terms(texts)
-    found = numbers(pc.index_in(terms, pa.array(cues)).fill_null(-1))
-    cells, counts = np.unique((owners * len(cues) + found)[found >= 0], return_counts=True)
+    found, _, owners, n_words = _find_cues(texts, cues)
+    cells, counts = np.unique(owners * len(cues) + found, return_counts=True)
     rows, columns = np.divmod(cells, max(len(cues), 1))
-    return SparseRows(rows, columns, 100 * counts / (n_words[rows] + _PRIOR_WORDS), (len(texts), len(cues)))
+    return SparseRows(rows, columns, _per_hundred(counts, n_words[rows]), (len(texts), len(cues)))
 
 
 def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms with the strongest trend towards high grades (Cochran-Armitage), and that trend in standard errors."""
 
     def distinct_terms(texts: pa.Array) -> list:
-        terms, owners, _ = _terms(texts)
-        pairs = pa.table({"owner": owners, "term": terms}).group_by(["owner", "term"], use_threads=False).aggregate([])
-        pairs = pairs.sort_by("owner")
+        words = split_words(texts)
+        terms, places = _terms(words)
+        pairs = pa.table({"owner": words.owners[places], "term": terms})
+        pairs = pairs.group_by(["owner", "term"], use_threads=False).aggregate([]).sort_by("owner")
         return [lists(numbers(pairs["term"]), np.bincount(numbers(pairs["owner"]), minlength=len(texts)))]
 
     mean, variance = sample.agg(F.avg("grade"), F.var_pop("grade")).first()

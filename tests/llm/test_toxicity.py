@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candlemill.llm import queries
@@ -59,6 +60,18 @@ def test_yes_or_no_labels_give_three_grades(spark, sample):
     assert np.mean([found[row["doc_id"]]["toxic"] == row["toxic"] for row in records(sample, "labels")]) >= 0.99
 
 
+def test_an_abusive_passage_counts_wherever_it_stands_but_scattered_words_do_not(spark, model):
+    page, passage = " ".join(HARMLESS * 10), " ".join(INSULTS * 5)
+    scattered = " ".join(f"{page} {insult}" for insult in passage.split())
+    texts = [f"{passage} {page} {page}", f"{page} {passage} {page}", f"{page} {page} {passage}", scattered]
+    assert_same_rows(drop_toxic(documents(spark, list(enumerate(texts))), model).select("doc_id"), [(3,)])
+
+
+def test_a_passage_ends_with_its_text(model):
+    texts = [" ".join([*HARMLESS, "zorked"]), " ".join(INSULTS * 5), "", *(graded_text(own, own) for own in range(4))]
+    assert model.scores(pa.array(texts)).tolist() == [model.scores(pa.array([text]))[0] for text in texts]
+
+
 def test_odd_rows(spark, model):
     long = " ".join(HARMLESS * 1000)
     rows = [(1, None), (2, ""), (3, long), (4, long + " ZORKING" * 30_000), (None, graded_text(0, 2))]
