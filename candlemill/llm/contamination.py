@@ -7,6 +7,10 @@ capitals, and so their names, are lost.
 
 A Bloom filter of the items' windows keeps nearly all other windows out of the join. It has a largest
 size; a benchmark too big for that only lets more windows through.
+
+The windows that a document shares with the benchmark, with their spacing and slot values, are its *trace*.
+The verdict depends on nothing else, so each distinct trace is matched once. An instruction that opens every
+item and occurs in a third of the corpus thus meets the items once, and not once per document.
 """
 
 from collections.abc import Iterator
@@ -66,8 +70,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     on either side, and with an empty benchmark all is clean. Repeated rows of ``docs`` get the same result.
     """
     rank = F.struct((-F.col("coverage")).alias("lack"), "reparameterised", "item")
-    per_item = _matches(docs, benchmark, overlap).groupBy("key", "item").agg(F.min(rank).alias("rank"))
-    found = per_item.groupBy("key").agg(F.count("*").alias("n_items"), F.min("rank").alias("best"))
+    traces, matches = _traces_and_matches(docs, benchmark, overlap)
+    per_item = matches.groupBy("trace", "item").agg(F.min(rank).alias("rank"))
+    per_trace = per_item.groupBy("trace").agg(F.count("*").alias("n_items"), F.min("rank").alias("best"))
+    found = join_on_hot_keys(traces, per_trace, ["trace"])
     return join_on_hot_keys(docs.select(identity().alias("key")), found, ["key"], "left").selectExpr(
         "key.id AS doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -80,16 +86,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item, unchanged."""
-    contaminated = store(_matches(docs, benchmark, overlap).select("key").distinct(), "contaminated")
-    return unwrap(keyed(docs).join(contaminated, "key", "left_anti"))
+    traces, matches = _traces_and_matches(docs, benchmark, overlap)
+    contaminated = join_on_hot_keys(traces, matches.select("trace").distinct(), ["trace"], "left_semi")
+    return unwrap(keyed(docs).join(store(contaminated.select("key"), "contaminated"), "key", "left_anti"))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Document ``key``, ``item``, ``coverage`` and ``reparameterised``, once by wording and once by template."""
+def _traces_and_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The ``trace`` of each document ``key`` that has one, and the items that each trace matches."""
     items = store(_item_windows(benchmark, overlap), "item-windows")
-    joined = _suspect_windows(docs, items).alias("doc").join(items.alias("item"), "window")
+    traces = store(_traces(_suspect_windows(docs, items), items), "traces")
+    windows = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
+    return traces.select("key", "trace"), _matches(windows, items, overlap)
+
+
+def _traces(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ``key``, the ``windows`` that an item has too, placed from the first, and their 128-bit hash ``trace``."""
+    shared = join_on_hot_keys(suspects, items.select("window").distinct(), ["window"], "left_semi")
+    own = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "window", "values"))).alias("own"))
+    placed = own.selectExpr(
+        "key", "transform(own, it -> struct(it.start - own[0].start AS start, it.window, it.values)) AS windows"
+    )
+    return placed.selectExpr("*", "struct(xxhash64(windows) AS high, xxhash64(1, windows) AS low) AS trace")
+
+
+def _matches(windows: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """``trace``, ``item``, ``coverage`` and ``reparameterised``, once by wording and once by template."""
+    joined = windows.alias("doc").join(items.alias("item"), "window")
     hits = joined.selectExpr(
-        "doc.key AS key",
+        "doc.trace",
         "item.key AS item",
         "item.templated",
         "item.n_tokens",
@@ -97,7 +121,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
         """struct(sequence(item.start, item.start + item.width - 1) AS tokens, item.slots,
                   item.values AS asked, doc.values AS given) AS hit""",
     )
-    pair = ["key", "item", "templated", "n_tokens"]
+    pair = ["trace", "item", "templated", "n_tokens"]
     lined_up = hits.groupBy(*pair, "shift").agg(F.collect_set("hit").alias("hits"))
     parts = [f"flatten(hits.{part}) AS {part}" for part in ("tokens", "slots", "asked", "given")]
     lined_up = lined_up.selectExpr(*pair, *parts)

@@ -60,6 +60,17 @@ def test_copies_and_consistent_variants_are_caught_even_with_a_saturated_filter(
     assert by_id(find_contamination(docs, frame(spark, ITEMS, BENCHMARK))) == found
 
 
+def test_an_instruction_in_every_item_and_document_is_not_joined_pair_by_pair(spark):
+    """Pair by pair, these rows would make over two hundred million matching windows."""
+    instruction = "read the following question with care and then choose the one answer that fits it best"
+    questions = [(own, f"{instruction} {prose(own, 10, 'abcdefghijklm')}") for own in range(3000)]
+    others = {own: prose(own, 1 + own % 20, "nopqrstuvwxyz") for own in range(3000, 7000)}
+    rows = [questions[-1], *((own, f"{text} {instruction} {text}") for own, text in others.items())]
+    items = frame(spark, questions, BENCHMARK)
+    found = find_contamination(documents(spark, rows), items).select("doc_id", "n_items", "item_id", "coverage")
+    assert_same_rows(found, [(2999, 3000, 2999, 1.0), *((own, 3000, 0, 16 / 26) for own in range(3000, 7000))])
+
+
 def test_odd_rows(spark):
     first, second = SHORT_ITEM.split(" the ")
     rows = [(1, None), (2, ""), (3, f"{prose(0, 200_000)} {ITEM}"), (4, ITEM), (4, ITEM), (4, "clean"), (None, ITEM)]
