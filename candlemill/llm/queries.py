@@ -8,10 +8,25 @@ results for DuckDB by brute force, which suits small corpora only.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import chat, contamination, language, lines, minhash, packing, pii, range_join, shards, toxicity
-from candlemill.llm.frames import text_column
+from candlemill.llm import (
+    chat,
+    contamination,
+    language,
+    lines,
+    maxscore,
+    minhash,
+    packing,
+    phrases,
+    pii,
+    range_join,
+    shards,
+    toxicity,
+    whitening,
+)
+from candlemill.llm.frames import store, text_column
 from candlemill.llm.pii_examples import seed_examples
 from candlemill.llm.pii_spans import BASE_KINDS
+from candlemill.llm.vectors import is_complete, quantised
 
 N_SHARDS = 40
 
@@ -162,6 +177,96 @@ FROM documents LEFT JOIN losses USING (doc_id) LEFT JOIN remains USING (doc_id)
 """
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete vector, in steps of 1/256, along each of the four leading components of the distinct vectors.
+
+    ``n`` counts the distinct vectors, ``explained`` is a component's share of their variance, and ``identity_error``
+    says how far their whitened covariance is from the identity. ``deviation`` is n² times the squared distance from
+    their mean, as an exact integer, and null if that needs more than 64 bits.
+    """
+    vectors = _quantised_embeddings(spark, data_dir, 256)
+    distinct = store(vectors.select("embedding").distinct(), "distinct-vectors")
+    model = whitening.fit_whitening(distinct, components=4)
+    by_place = distinct.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_place.collect())]).cast("array<bigint>")
+    n = F.lit(model.count).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.nvl(x, F.lit(0))), total))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    rows = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to four words, among those that occur thirty times."""
+    counts = phrases.count_phrases(read_corpus(spark, data_dir), min_count=30, longest=4)
+    return phrases.top_collocations(phrases.score_collocations(counts), top=2000)
+
+
+LEADING_COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE f >= 30 AND len(words) > 1
+), scored AS (
+    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:cut]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = scored.lang AND longer.phrase != scored.phrase AND 100 * longer.a >= 80 * scored.a
+      AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' '))
+QUALIFY rank <= 2000
+"""
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, the ten others with the greatest inner product.
+
+    Entries are taken in steps of 1/1024, so scores are exact integers. Incomplete vectors take no part.
+    """
+    vectors = _quantised_embeddings(spark, data_dir, 1024)
+    rows = vectors.select(F.col("vec_id").alias("id"), *maxscore.dense_terms(F.col("embedding")))
+    return maxscore.search(rows.where("id % 100 = 0"), rows, k=10).withColumnRenamed("id", "vec_id")
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS vector
+    FROM embeddings WHERE len(vector) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read each back, and give sizes and digests of what came out."""
     return chat.read_conversations(chat.build_prefix_trees(turns)).selectExpr(
@@ -182,3 +287,8 @@ def labelled_severity_model(docs: DataFrame, data_dir: str) -> toxicity.Severity
 
 def with_ids_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _quantised_embeddings(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
+    complete = read_corpus(spark, data_dir, "embeddings").where(is_complete("embedding"))
+    return complete.select("vec_id", quantised("embedding", steps).alias("embedding"))

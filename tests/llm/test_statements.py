@@ -10,6 +10,8 @@ STATEMENTS = {
     queries.near_duplicate_documents: queries.NEAR_DUPLICATE_DOCUMENTS_SQL,
     queries.near_duplicate_embeddings: queries.NEAR_DUPLICATE_EMBEDDINGS_SQL,
     queries.deduplicated_lines: queries.DEDUPLICATED_LINES_SQL,
+    queries.leading_collocations: queries.LEADING_COLLOCATIONS_SQL,
+    queries.nearest_embeddings: queries.NEAREST_EMBEDDINGS_SQL,
 }
 
 
