@@ -75,14 +75,10 @@ def trend_on(day: ColumnOrName) -> Column:
 def project_prices(stocks: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
     """Each code's trend up to ``as_of``, continued for ``days``, with its standard error of prediction.
 
-    The error is null with fewer than three closes or a single date. It comes from the residuals themselves,
-    in a second pass: taken as a difference of variances, it would lose all its digits in a tight fit.
+    The error is null with fewer than three closes or a single date. It comes from the residuals themselves:
+    taken as a difference of variances, it would lose all its digits in a tight fit.
     """
-    points = stocks.where(up_to("datetime", as_of) & is_finite("close")).select("code", "datetime", "close")
-    trends = fit_trends(points)
-    residual = F.col("close") - trend_on(date_of("datetime"))
-    fitted = join_on_hot_keys(points, trends, ["code"]).groupBy("code")
-    fitted = fitted.agg(*(F.max(name).alias(name) for name in trends.columns[1:]), F.avg(residual**2).alias("squares"))
+    fitted = _trends_with_residuals(stocks.where(up_to("datetime", as_of) & is_finite("close")))
     ahead = future_dates(fitted, as_of, days)
     leverage = F.expr("(1 + pow(unix_date(target_date) - mean_day, 2) / day_variance) / closes")
     error = F.sqrt(F.expr("squares * closes / (closes - 2)") * (1 + leverage))
@@ -121,6 +117,31 @@ def answer_requests(requests: DataFrame, stocks: DataFrame, years: int = HISTORY
     )
 
 
+def _trends_with_residuals(points: DataFrame) -> DataFrame:
+    """Each code's line, and as ``squares`` the mean of its squared residuals, from one scan.
+
+    The rows are reduced to their count, mean and variance per day, which the calendar bounds for any code. A row's
+    residual is its distance from its day's mean plus that mean's distance from the line.
+    """
+    days = points.groupBy("code", F.unix_date(date_of("datetime")).alias("day")).agg(
+        F.expr("count(*) AS n"), F.expr("avg(close) AS close"), F.expr("var_pop(close) AS scatter")
+    )
+    series = days.repartition("code").groupBy("code").agg(
+        F.expr("sum(n) AS closes"),
+        F.expr("sum(n * day) / sum(n) AS mean_day"),
+        F.expr("sum(n * close) / sum(n) AS mean_close"),
+        F.expr("collect_list(struct(day, n, close, scatter)) AS days"),
+    )
+
+    def mean(term: str) -> str:
+        return f"aggregate(days, 0D, (total, it) -> total + it.n * ({term})) / closes"
+
+    x, y = "(it.day - mean_day)", "(it.close - mean_close)"
+    spread = series.selectExpr("*", f"if(size(days) > 1, {mean(f'{x} * {x}')}, NULL) AS day_variance")
+    sloped = spread.selectExpr("*", f"coalesce({mean(f'{x} * {y}')} / day_variance, 0) AS slope")
+    return sloped.selectExpr("*", f"{mean(f'it.scatter + pow({y} - slope * {x}, 2)')} AS squares").drop("days")
+
+
 def _trailing_trends(questions: DataFrame, stocks: DataFrame, years: int) -> DataFrame:
     """The trend of the ``years`` before each distinct ``(code, present)`` that has closes in them.
 

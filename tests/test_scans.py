@@ -1,6 +1,6 @@
 """Jobs that need a large table in two shapes still read it once."""
 
-from candlemill.queries.charts import lookup_price_history
+from candlemill.queries.charts import lookup_price_history, project_prices
 from candlemill.queries.checks import reconcile_trades_with_bars
 from tests.support import plan_of, settings
 
@@ -10,6 +10,12 @@ def test_numbering_bars_reads_them_once(spark, sample):
         assert plan_of(lookup_price_history(spark, sample)).count("stocks.parquet") == 1
 
 
+def test_a_line_and_its_residuals_come_from_one_scan_and_no_join(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(project_prices(spark, sample))
+    assert plan.count("stocks.parquet") == 1 and "Join" not in plan
+
+
 def test_reconciling_does_not_go_back_to_the_ticks_after_reducing_them(spark, sample):
     files = reconcile_trades_with_bars(spark, sample).inputFiles()
     assert any("stocks.parquet" in file for file in files) and not any("ticks.parquet" in file for file in files)
