@@ -30,8 +30,12 @@ def epoch_ms_to_local(ms: ColumnOrName, tz: str = EXCHANGE_ZONE) -> Column:
 
 def local_to_epoch_ms(moment: ColumnOrName, tz: str = EXCHANGE_ZONE) -> Column:
     """Wall-clock time in ``tz`` as epoch milliseconds, rounded down."""
-    as_if_utc = F.timestamp_micros(_whole_units(column(moment) - F.expr(_EPOCH), _MICROSECOND))
-    return F.unix_millis(F.to_utc_timestamp(as_if_utc, tz))
+    return F.unix_millis(F.to_utc_timestamp(as_instant(moment), tz))
+
+
+def as_instant(moment: ColumnOrName) -> Column:
+    """Wall-clock time as the instant that it would be in UTC, for what takes only zoned times, such as a watermark."""
+    return F.timestamp_micros(_whole_units(column(moment) - F.expr(_EPOCH), _MICROSECOND))
 
 
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:

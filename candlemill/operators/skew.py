@@ -1,8 +1,8 @@
 """Building blocks for data in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SMALLEST_PIECE = 16
@@ -58,3 +58,21 @@ def weighted_median(counts: DataFrame, key: str, value: str, weight: str) -> Dat
     ranked = values.join(middle, [key, "bucket"]).withColumn("rank", rank)
     low, high = (F.min(F.when(F.col("rank") >= wanted, F.col("value"))) for wanted in (lower, upper))
     return ranked.groupBy(key).agg(F.max("total").alias("total"), ((low + high) / 2).alias("median"))
+
+
+def order_statistic(rows: DataFrame, key: str, value: str, rank_of: Callable[[Column], Column]) -> DataFrame:
+    """By ``key``, exactly the k-th smallest non-negative ``value``, where k is ``rank_of`` their number.
+
+    Equal values each count, and a key with fewer than k has no row. Two histograms on a logarithmic scale narrow down
+    where the value lies, the second within one bucket of the first. Only the distinct values of a bucket whose ends
+    differ in the eighth digit are then sorted.
+    """
+    magnitude = F.coalesce(F.log2(value), F.lit(float("-inf")))
+    of_key, inside = Window.partitionBy(key), rows.select(key, value, F.lit(None).cast("long").alias("rank"))
+    for bucket in (F.floor(magnitude * 2**8), F.floor(magnitude * 2**24), F.col(value)):
+        histogram = inside.groupBy(key, "rank", bucket.alias("bucket")).count()
+        rank = F.coalesce("rank", rank_of(F.sum("count").over(of_key)))
+        below = F.sum("count").over(of_key.orderBy("bucket")) - F.col("count")
+        chosen = histogram.withColumn("rank", rank - below).where("rank BETWEEN 1 AND count").drop("count")
+        inside = join_on_hot_keys(rows.select(key, value, bucket.alias("bucket")), chosen, [key, "bucket"])
+    return chosen.select(key, F.col("bucket").alias(value))

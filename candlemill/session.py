@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for a block. A stream that starts in it keeps the value."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application. Steps that run Python call it."""
     package = Path(__file__).parent

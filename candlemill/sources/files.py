@@ -33,6 +33,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return new_folder(_scratch_roots[application], label)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, own_folder = _locate(spark, folder)
+        system.delete(own_folder, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or the temporary folder of a session on one machine that has none."""
     context = spark.sparkContext
@@ -81,6 +92,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each entry of a folder, by name."""
+    system, location = _locate(spark, folder)
+    return {status.getPath().getName(): status.getLen() for status in system.listStatus(location)}
+
+
 def hidden_entries(spark: SparkSession, path: str) -> dict[str, bool]:
     """The files and folders at any depth of ``path`` that Spark's readers skip, and whether each is a folder."""
     system, level = _locate(spark, path)
