@@ -8,11 +8,29 @@ from candlemill.functions.times import date_of
 from candlemill.operators.calendar import broadcast_dates
 from candlemill.operators.candles import earliest_first
 from candlemill.operators.listing import newest_entries
-from candlemill.operators.series import close_ratios, plausible_returns
+from candlemill.operators.series import close_ratios, daily_closes, plausible_returns
 
 UNKNOWN = "unknown"
 
 
+def gains_to_date(stocks: DataFrame, recent: DataFrame) -> DataFrame:
+    """Each daily close of ``stocks`` with its return, and its gain up to the code's last close in ``recent``.
+
+    The gain is null if ``recent`` has no close as late. On tables with equally many buckets, nothing is shuffled.
+    """
+    latest = daily_closes(recent).groupBy("code").agg(
+        F.max("trade_date").alias("latest_date"), F.max_by("close", "trade_date").alias("latest_close")
+    )
+    return close_ratios(stocks).join(latest.hint("merge"), "code", "left").selectExpr(
+        "code",
+        "trade_date",
+        "close",
+        "ratio - 1 AS daily_return",
+        "latest_date",
+        "if(latest_date >= trade_date, latest_close / close - 1, NULL) AS gain_to_date",
+    )
+
+
 def daily_movers(stocks: DataFrame, places: int = 10) -> DataFrame:
     """The biggest gainers (``up``) and losers (``down``) of each date.
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import history
+from candlemill.operators.market import gains_to_date
 from candlemill.plans import ingest
 from candlemill.queries import sql
 from candlemill.queries.common import (
@@ -20,7 +21,7 @@ from candlemill.queries.common import (
     workbook_folder,
 )
 from candlemill.schemas import BAR_COLUMNS
-from candlemill.sources import catalog, tables
+from candlemill.sources import buckets, catalog, tables
 from candlemill.sources.dataset import read_table
 from candlemill.sources.providers import Provider
 
@@ -150,6 +151,42 @@ SELECT * FROM stocks UNION ALL SELECT code, datetime, {sql.FIVE} FROM {sql.bars_
 """
 
 
+def bucket_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the stored bars, unchanged, into a table bucketed and sorted by code, so later jobs need not shuffle."""
+    stocks = read_table(spark, data_dir, "stocks")
+    return _in_buckets(stocks, f"{output_folder(spark, out_dir)}/stocks", buckets.buckets_for(stocks))
+
+
+BUCKET_STOCKS_SQL = "SELECT * FROM stocks"
+
+
+def bucketed_gains_to_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored close with its return, and its gain up to the last close in the archive of answers.
+
+    Both sides are put into buckets first, after which the window and the join run without a shuffle.
+    """
+    out_dir, stocks = output_folder(spark, out_dir), read_table(spark, data_dir, "stocks")
+    fetched = history.unpack_history(history.with_codes(read_table(spark, data_dir, "responses")))
+    count = buckets.buckets_for(stocks)
+    stocks, fetched = _in_buckets(stocks, f"{out_dir}/stocks", count), _in_buckets(fetched, f"{out_dir}/fetched", count)
+    return gains_to_date(stocks, fetched)
+
+
+BUCKETED_GAINS_TO_DATE_SQL = f"""
+WITH latest AS (
+    SELECT code, datetime::DATE AS latest_date, close AS latest_close FROM {sql.bars_of(sql.coded("responses"))}
+    WHERE isfinite(close) AND close > 0
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY datetime::DATE DESC, datetime, close) = 1)
+SELECT code, trade_date, close, ratio - 1 AS daily_return, latest_date,
+    if(latest_date >= trade_date, latest_close / close - 1, NULL) AS gain_to_date
+FROM {sql.RATIOS} LEFT JOIN latest USING (code)
+"""
+
+
+def _in_buckets(bars: DataFrame, path: str, count: int) -> DataFrame:
+    return buckets.ensure_bucketed_table(bars.sparkSession, f"stocks_{uuid4().hex}", path, count).append(bars).read()
+
+
 def _new_catalog_table(spark: SparkSession, path: str) -> str:
     name = f"stocks_{uuid4().hex}"
     catalog.ensure_table(spark, name, path)
