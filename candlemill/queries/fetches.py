@@ -5,9 +5,10 @@ Pass a ``provider`` to call a real service. Without one, the dataset's archive o
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.conventions import Period
 from candlemill.operators import answers, history
@@ -16,8 +17,10 @@ from candlemill.plans.fetching import land_answers, land_with_retries
 from candlemill.queries import sql
 from candlemill.queries.common import LOAD_DATE, listed_universe, output_folder, recorded_provider
 from candlemill.sources import providers
+from candlemill.sources.archive_client import ArchiveClient
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
+from candlemill.sources.history_source import history_source
 from candlemill.sources.providers import CallLimits, Client, Provider
 
 _TIMESTAMPS = "array_size(payload.timestamp) AS timestamps"
@@ -38,6 +41,29 @@ FROM (SELECT DISTINCT symbol FROM {sql.UNIVERSE}) LEFT JOIN {sql.NEWEST_ANSWERS}
 """
 
 
+def query_provider_as_table(
+    spark: SparkSession, data_dir: str, client: Client | None = None, as_of: date = LOAD_DATE, days: int = 30
+) -> DataFrame:
+    """The last ``days`` of every eligible symbol, read from the provider as from a table of three years.
+
+    The filter on the date reaches the provider. A symbol whose call fails has its ``error`` on each of the days.
+    """
+    client = client or ArchiveClient.over(read_table(spark, data_dir, "responses"))
+    limits = CallLimits(spark.sparkContext.defaultParallelism)
+    source = history_source(listed_universe(spark, data_dir), client, Period.trailing(as_of), limits)
+    return source.read().where(F.col("trade_date") > as_of - timedelta(days))
+
+
+QUERY_PROVIDER_AS_TABLE_SQL = f"""
+WITH answers AS (SELECT * FROM {sql.NEWEST_ANSWERS} WHERE symbol IN (SELECT symbol FROM {sql.UNIVERSE}))
+SELECT symbol, datetime::DATE AS trade_date, datetime, {sql.FIVE}, error FROM {sql.bars_of("answers")}
+WHERE error IS NULL AND datetime::DATE BETWEEN DATE '2025-02-13' AND DATE '2025-03-14'
+UNION ALL BY NAME
+SELECT symbol, DATE '2025-02-13' + unnest(range(30))::INT AS trade_date, coalesce(error, 'unsound payload') AS error
+FROM answers WHERE error IS NOT NULL OR (payload IS NOT NULL AND ({sql.SOUND}) IS NOT TRUE)
+"""
+
+
 def fetch_and_land_histories(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ repeat a task, so a client must be safe to call twice for the same symbol.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
@@ -18,7 +18,7 @@ from typing import Any, Protocol
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill import schemas
@@ -30,12 +30,12 @@ from candlemill.sources.files import make_folder, materialize, scratch_folder, t
 Client = Callable[..., Any]
 
 _ANSWERS_PER_BATCH = 256
-_PAYLOAD_ARROW = pa.struct(
+PAYLOAD_ARROW = pa.struct(
     {"timestamp": pa.list_(pa.int64())} | {name: pa.list_(pa.float64()) for name in schemas.VALUES}
 )
 _CALLS = f"symbol string, called_ms bigint, payload {schemas.PAYLOAD}, error string"
 _CALLS_ARROW = pa.schema(
-    {"symbol": pa.string(), "called_ms": pa.int64(), "payload": _PAYLOAD_ARROW, "error": pa.string()}
+    {"symbol": pa.string(), "called_ms": pa.int64(), "payload": PAYLOAD_ARROW, "error": pa.string()}
 )
 
 
@@ -71,6 +71,10 @@ class CallLimits:
         if self.simultaneous < 1 or (self.per_second is not None and self.per_second <= 0):
             raise ValueError(f"limits must be positive, not {self}")
 
+    def require_enforceable(self, spark: SparkSession) -> None:
+        if self.per_second and spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise ValueError("speculative tasks would exceed the request rate; turn spark.speculation off")
+
     def turns(self, lane: int) -> Iterator[None]:
         """Yields each time task number ``lane`` may call. Time lost to a slow call is not made up."""
         spacing = 1 / self.per_second if self.per_second else 0.0
@@ -182,6 +186,14 @@ def fetch_history(
     return provider.answer(history_requests(symbols, Period.trailing(as_of, years)), attempt)
 
 
+def paced_calls(
+    client: Client, requests: Iterable[tuple], limits: CallLimits, pause: SharedPause, lane: int
+) -> Iterator[dict[str, Any]]:
+    """In task number ``lane``: ``symbol``, ``payload`` and any ``error`` of a call for each request, in its turn."""
+    for request, _ in zip(requests, _turns_between_pauses(limits, pause, lane)):
+        yield _call(client, pause, *request)
+
+
 def _replay(symbol: str, start: date, end: date, payload: pa.StructScalar, error: str | None) -> pa.StructScalar:
     if error is not None:
         raise ProviderError(error, payload)
@@ -193,8 +205,7 @@ def _call_each(
 ) -> DataFrame:
     """Call ``client`` with the ``arguments`` of each request; ``carried`` columns pass through."""
     spark = requests.sparkSession
-    if limits.per_second and spark.conf.get("spark.speculation", "false").lower() == "true":
-        raise ValueError("speculative tasks would exceed the request rate; turn spark.speculation off")
+    limits.require_enforceable(spark)
     ship_library(spark)
     types = dict(requests.dtypes)
     schema = ", ".join([_CALLS, *(f"{name} {types[name]}" for name in carried)])
