@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.models import forecasts
+from candlemill.models import conformal, forecasts, regimes
 from candlemill.models.backtest import backtest_trends
 from candlemill.models.portfolios import trend_portfolios
 from candlemill.models.risk import risk_fan
@@ -15,6 +15,7 @@ from candlemill.models.smoothing import smoothing_forecasts
 from candlemill.queries import sql
 from candlemill.queries.common import CHART_DATE, TRAINED_UNTIL, output_folder
 from candlemill.sources.dataset import read_table
+from candlemill.sources.files import save
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,61 @@ def price_risk_fan(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_fan(read_table(spark, data_dir, "stocks"))
 
 
+def calibrated_projection_bands(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_until: date = TRAINED_UNTIL
+) -> DataFrame:
+    """90% bands for one, two and four weeks ahead at every later close, sized by the market's earlier misses.
+
+    The share of later closes inside their band is written to ``coverage``, by horizon.
+    """
+    calibration = _calibration(spark, data_dir, trained_until)
+    save(calibration.coverage(), f"{output_folder(spark, out_dir)}/coverage")
+    return calibration.bands
+
+
+CALIBRATED_PROJECTION_BANDS_SQL = f"""
+WITH lines AS (
+    SELECT *, unnest([7, 14, 28]) AS horizon_days FROM (
+        SELECT *, avg(close) OVER recent AS mean_close, avg(x) OVER recent AS mean_x,
+            regr_slope(close, x) OVER recent AS slope
+        FROM (SELECT *, trade_date - DATE '2024-01-01' AS x FROM {sql.CLOSES})
+        WINDOW recent AS ({sql.BY_DATE} ROWS 59 PRECEDING) QUALIFY count(*) OVER recent = 60)),
+trials AS (
+    SELECT l.code, l.trade_date, horizon_days, l.close, t.close AS actual_close,
+        mean_close + slope * (x + horizon_days - mean_x) AS projected_close
+    FROM lines l LEFT JOIN {sql.CLOSES} t ON l.code = t.code AND t.trade_date = l.trade_date + horizon_days),
+margins AS (
+    SELECT horizon_days,
+        list_sort(list(abs(actual_close - projected_close) / close))[(9 * (count(*) + 1) + 9) // 10] AS margin
+    FROM trials WHERE actual_close IS NOT NULL AND trade_date + horizon_days <= DATE '2024-08-31' GROUP BY 1)
+SELECT code, trade_date, horizon_days, close, projected_close, margin,
+    projected_close - margin * close AS band_low, projected_close + margin * close AS band_high, actual_close
+FROM trials LEFT JOIN margins USING (horizon_days) WHERE trade_date > DATE '2024-08-31'
+"""
+
+
+def projection_band_coverage(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
+    """Whether the 90% bands keep their promise: per horizon, the share of later closes that fell inside."""
+    return _calibration(spark, data_dir, trained_until).coverage()
+
+
+PROJECTION_BAND_COVERAGE_SQL = f"""
+SELECT horizon_days, margin, count(inside) AS tested, avg(inside::INT) AS share_inside
+FROM (SELECT *, actual_close BETWEEN band_low AND band_high AS inside FROM ({CALIBRATED_PROJECTION_BANDS_SQL}))
+GROUP BY 1, 2
+"""
+
+
+def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's history, cut where the mean or the volatility of its returns changed."""
+    return regimes.find_regimes(read_table(spark, data_dir, "stocks"))
+
+
+def current_regime_projection(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
+    """Each stock five days ahead, from only the closes since its drift or volatility last changed."""
+    return regimes.project_current_regimes(read_table(spark, data_dir, "stocks"), as_of)
+
+
 def robust_trend_projection(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
     """Each stock five days ahead on a trend line that faulty bars cannot bend far."""
     return robust_trends(read_table(spark, data_dir, "stocks"), as_of)
@@ -105,3 +161,7 @@ def large_move_probability(
     """The chance of a move of more than three percent on the next bar, where projections are shaky."""
     stocks = read_table(spark, data_dir, "stocks")
     return forecasts.forecast_large_moves(stocks, trained_until, output_folder(spark, out_dir))
+
+
+def _calibration(spark: SparkSession, data_dir: str, until: date) -> conformal.Calibration:
+    return conformal.calibrate(conformal.projection_trials(read_table(spark, data_dir, "stocks")), until)
