@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.conventions import HEADER_ROWS, LISTING_SHEET, SKIP_WORDS
 from candlemill.functions import text
-from candlemill.operators import editions, listing
+from candlemill.operators import editions, listing, names
 from candlemill.plans.ingest import read_workbooks
 from candlemill.plans.membership import merge_editions
 from candlemill.queries import sql
@@ -152,3 +152,8 @@ SELECT code, datetime, close, edition, market,
          WHEN {sql.ELIGIBLE} THEN 'eligible' ELSE 'skipped' END AS status
 FROM dated LEFT JOIN {sql.EDITION_ENTRIES} USING (code, edition)
 """
+
+
+def link_issuer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the issuer names of all editions that are an edit or two apart, to see respellings and look-alikes."""
+    return names.link_issuers(read_table(spark, data_dir, "listing"))
