@@ -24,9 +24,8 @@ SOUND = (
 NEWEST = "QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, response_id DESC) = 1"
 NEWEST_ANSWERS = f"(SELECT * FROM responses {NEWEST})"
 
-USABLE_TICKS = """(
-    SELECT code, ts, seq, price, qty FROM ticks
-    WHERE code IS NOT NULL AND ts IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(qty) AND qty > 0)"""
+USABLE = "code IS NOT NULL AND ts IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(qty) AND qty > 0"
+USABLE_TICKS = f"(SELECT code, ts, seq, price, qty FROM ticks WHERE {USABLE})"
 DISTINCT_TICKS = f"(SELECT DISTINCT * FROM {USABLE_TICKS})"
 CANDLE = """first(price ORDER BY ts, seq, price) AS open, max(price) AS high, min(price) AS low,
     last(price ORDER BY ts, seq, price) AS close, sum(qty) AS volume"""
@@ -43,6 +42,11 @@ def local_time(ms: str, zone: str = "Asia/Tokyo") -> str:
     return f"timezone('{zone}', timezone('UTC', make_timestamp({ms} * 1000)))"
 
 
+def trading_clock(moment: str) -> str:
+    """``moment`` on a clock that stands still during the midday break."""
+    return f"greatest(least({moment}, {moment}::DATE + TIME '11:30:00'), {moment} - INTERVAL 1 HOUR)"
+
+
 def bars_of(answers: str) -> str:
     """One row per position of the sound payloads in ``answers``."""
     arrays = ", ".join(f'unnest(payload.{name}) AS "{name}"' for name in PAYLOAD_ARRAYS)

@@ -12,7 +12,9 @@ from candlemill.queries.common import listed_universe, output_folder
 from candlemill.sources.dataset import read_table, stream_table
 from candlemill.streaming.alerts import raise_price_alerts
 from candlemill.streaming.answers import append_answers, upsert_lines
+from candlemill.streaming.halts import alert_silences, detect_halts
 from candlemill.streaming.outages import detect_outages
+from candlemill.streaming.recoveries import track_recoveries
 from candlemill.streaming.trades import maintain_daily_bars, maintain_quote_board, watch_feed_delays
 from candlemill.streaming.trends import refresh_trends
 
@@ -123,3 +125,64 @@ SELECT time_bucket(INTERVAL 15 MINUTE, received_at) - to_minutes(back) AS window
     count(*) FILTER (received_at > ts + INTERVAL 1 HOUR) AS very_late, count(*) FILTER (ts IS NULL) AS unstamped
 FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM ticks) GROUP BY 1
 """
+
+
+def stream_failure_recoveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pair each failed call with the first good answer within 72 hours, and name those that got none in time."""
+    return track_recoveries(stream_table(spark, data_dir, "response_lines"), output_folder(spark, out_dir)).finish()
+
+
+STREAM_FAILURE_RECOVERIES_SQL = f"""
+WITH successes AS (
+    SELECT * FROM {sql.JSON_ANSWERS} WHERE error_type = 'NULL' AND len(payload.timestamp) > 0 AND {sql.SOUND})
+SELECT f.line_id, f.symbol, f.fetched_at AS failed_at,
+    CASE WHEN s.line_id IS NOT NULL THEN 'recovered'
+        WHEN (SELECT max(fetched_at) FROM response_lines) > f.fetched_at + INTERVAL 72 HOUR THEN 'expired'
+        ELSE 'open' END AS status,
+    s.line_id AS recovery_line_id, s.fetched_at AS recovered_at
+FROM (SELECT * FROM {sql.JSON_OBJECTS} WHERE error_type = 'VARCHAR') f
+LEFT JOIN successes s
+    ON f.symbol = s.symbol AND s.fetched_at > f.fetched_at AND s.fetched_at <= f.fetched_at + INTERVAL 72 HOUR
+QUALIFY row_number() OVER (PARTITION BY f.line_id ORDER BY s.fetched_at, s.line_id) = 1
+"""
+
+
+def stream_trading_halts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find where a stock paused for over an hour of the session, and how many of that time's trades only came late."""
+    ticks, days = stream_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "trading_days")
+    return detect_halts(ticks, days, output_folder(spark, out_dir)).finish()
+
+
+_SESSION_TICKS = f"""
+session_ticks AS (
+    SELECT *, received_at > ts + INTERVAL 10 MINUTE AS late FROM ticks JOIN trading_days ON ts::DATE = trade_date
+    WHERE {sql.USABLE} AND ts BETWEEN opens_at AND closes_at),
+instants AS (
+    SELECT code, closes_at, ts, {sql.trading_clock("ts")} AS clock,
+        first(price ORDER BY seq, price) AS first_price, last(price ORDER BY seq, price) AS last_price
+    FROM session_ticks WHERE NOT late GROUP BY code, closes_at, ts),
+steps AS (
+    SELECT *, lead(ts) OVER day AS next_ts, lead(clock) OVER day AS next_clock, lead(first_price) OVER day AS next_price
+    FROM instants WINDOW day AS (PARTITION BY code, closes_at ORDER BY ts))"""
+
+STREAM_TRADING_HALTS_SQL = f"""
+WITH {_SESSION_TICKS}
+SELECT code, ts AS halt_start, next_ts AS halt_end, last_price AS price_before, next_price AS price_after,
+    (SELECT count(DISTINCT seq) FROM session_ticks t
+     WHERE late AND t.code = steps.code AND t.ts > steps.ts AND t.ts < next_ts) AS late_trades
+FROM steps WHERE next_clock > clock + INTERVAL 60 MINUTE
+"""
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert as soon as a stock has been silent for over an hour of the session. Files must land in arrival order."""
+    ticks, days = stream_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "trading_days")
+    return alert_silences(ticks, days, output_folder(spark, out_dir)).finish()
+
+
+STREAM_SILENCE_ALERTS_SQL = f"""
+WITH {_SESSION_TICKS}
+SELECT code, ts AS silent_since, last_price FROM steps
+WHERE coalesce(next_clock, {sql.trading_clock("closes_at")}) > clock + INTERVAL 60 MINUTE
+    AND clock + INTERVAL 70 MINUTE <= (SELECT date_trunc('millisecond', max(clock)) FROM instants)
+"""

@@ -53,6 +53,22 @@ def failed_calls(lines: DataFrame) -> DataFrame:
     ).dropna(subset=["symbol", "error"])
 
 
+def call_outcomes(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``fetched_at``, ``symbol`` and ``outcome`` of every line.
+
+    A line with a symbol is a ``failure`` if it has an error text, whatever its payload, and a ``success`` if it has no
+    error and a sound payload with a bar. The outcome of any other line is null.
+    """
+    parsed = parse_lines(lines)
+    # A payload of wrong types spoils the whole answer, of which only the envelope is then read again.
+    envelope = F.when(F.col("reason") == "wrong_types", _parse_object("raw_line", _ENVELOPE))
+    texts = {name: F.coalesce(name, _text(f"envelope.{name}")) for name in ("symbol", "error")}
+    calls = parsed.withColumn("envelope", computed_once(envelope)).withColumns(texts)
+    outcome = """CASE WHEN symbol IS NULL THEN NULL WHEN error IS NOT NULL THEN 'failure'
+        WHEN reason IS NULL AND array_size(payload.timestamp) > 0 THEN 'success' END AS outcome"""
+    return calls.selectExpr("line_id", "fetched_at", "symbol", outcome)
+
+
 def _parse_object(line: str, fields: str) -> Column:
     """The ``fields`` of a line that is exactly one JSON object of these types; otherwise null.
 

@@ -23,6 +23,8 @@ JOBS = {
     "stream_responses_to_table": ("responses", ["errors", "bars"]),
     "stream_landed_json_upsert": ("response_lines", ["quarantine", "bars"]),
     "stream_provider_outages": ("response_lines", ["failures", "bursts"]),
+    "stream_failure_recoveries": ("response_lines", ["successes", "failures"]),
+    "stream_trading_halts": ("ticks", ["sessions", "late", "halts"]),
     "stream_daily_bars": ("ticks", ["bars", "seen"]),
     "stream_latest_quotes": ("ticks", ["board"]),
     "stream_price_alerts": ("ticks", ["alerts"]),
