@@ -1,80 +1,109 @@
 """Finding benchmark items in documents, also when their numbers, names and units have been changed.
 
-Items and documents are reduced to templates, and the windows of both are joined by their hash. Windows
-that line up at one shift must fill their slots consistently: what is one name in the item is one name in
-the document, and the reverse. Windows of the plain wording take part too, which finds copies whose
-capitals, and so their names, are lost.
-
-A Bloom filter of the items' windows keeps nearly all other windows out of the join. It has a largest
-size; a benchmark too big for that only lets more windows through.
-
-The windows that a document shares with the benchmark, with their spacing and slot values, are its *trace*.
-The verdict depends on nothing else, so each distinct trace is matched once. An instruction that opens every
-item and occurs in a third of the corpus thus meets the items once, and not once per document.
+Items and documents are reduced to templates in the three views of ``templates.canonicalise``, and the windows of both
+are joined by their hash. Windows that line up at one shift must fill their slots consistently: what is one name in
+the item is one name in the document, and the reverse.
+
+The join never multiplies documents by items. Items with the same template are matched once. Only a *rare* window,
+which few templates have, nominates a template for a document; the *common* ones, such as an instruction that opens
+every item, are then looked up for just the nominees. A template that rare windows cannot identify is also one window
+as a whole. A Bloom filter keeps nearly all of the documents' other windows out of the join.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Batches, lists, map_batches, numbers, slices
+from candlemill.llm.batches import Batches, lists, map_batches, slices
+from candlemill.llm.bloom import BloomFilter
 from candlemill.llm.frames import identity, keyed, store, text_column, unwrap
-from candlemill.llm.templates import Tokens, canonicalise
+from candlemill.llm.templates import FULL_TEMPLATE, Tokens, canonicalise
 from candlemill.operators.skew import join_on_hot_keys
 
-_BITS_PER_WINDOW = 64
-_MAX_FILTER_BITS = 1 << 28
-_PROBE_SHIFTS = (0, 12, 24, 36)
-_WINDOWS = pa.schema(
-    {
-        "key": pa.struct({"unnamed": pa.bool_(), "id": pa.int64(), "digest": pa.int64()}),
-        "window": pa.int64(),
-        "templated": pa.bool_(),
-        "width": pa.int32(),
-        "start": pa.int32(),
-        "n_tokens": pa.int32(),
-        "slots": pa.list_(pa.int32()),
-        "values": pa.list_(pa.int64()),
-    }
+# What a hash stands for: a window, the first tokens of a template, all of one, or all of one as a text of its own.
+_PART, _OPENING, _WHOLE, _ALONE = range(4)
+_KEY = pa.struct({"unnamed": pa.bool_(), "id": pa.int64(), "digest": pa.int64()})
+_WINDOW = pa.struct({"window": pa.int64(), "start": pa.int32(), "slots": pa.list_(pa.int32())})
+_ITEM_VIEWS = pa.schema(
+    {"item": _KEY}
+    | dict.fromkeys(["view", "n_tokens", "n_words"], pa.int32())
+    | dict.fromkeys(["family", "template", "alone", "opening"], pa.int64())
+    | {"asked": pa.list_(pa.int64()), "windows": pa.list_(_WINDOW)}
 )
+_SUSPECTS = pa.schema({"key": _KEY, "window": pa.int64(), "place": pa.int32(), "given": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
 class Overlap:
     """When a document holds an item.
 
-    Windows have ``window`` tokens. A shorter item is one window, unless it has fewer than ``shortest_item``
-    tokens, which identify nothing. A template's window counts only if at least half of it is plain words.
-    Up to ``slot_tolerance`` of the slots at one shift may break the one-to-one filling, since two numbers
-    can be equal by chance. The matching windows must cover ``min_tokens`` of the item or its ``min_share``.
+    Windows have ``window`` tokens, at least half of them plain words, and are rare if at most ``max_sharing``
+    templates have them. An item's *own* tokens are in no window that another template has, and its *telling* ones
+    in no common window. Up to ``slot_tolerance`` of the slots at one shift may break the one-to-one filling, since
+    two numbers can be equal by chance. Then any of these suffices:
+
+    - The matching windows cover ``min_tokens`` own tokens.
+    - They cover ``min_share`` of the own or of the telling tokens, and either these are a window's worth or
+      ``min_share`` of the whole item is covered too.
+    - The document has the whole template. One with fewer than ``shortest_item`` tokens or ``fewest_words`` plain
+      words could stand anywhere by chance, and must be all of the document. One without a plain word never counts.
     """
 
     window: int = 8
-    shortest_item: int = 5
+    max_sharing: int = 4
+    shortest_item: int = 4
+    fewest_words: int = 3
     slot_tolerance: float = 0.2
     min_tokens: int = 13
     min_share: float = 0.7
 
+    def is_enough(self) -> Column:
+        """Whether the ``covered`` of ``n_tokens`` tokens meet one of the first two rules."""
+
+        def met(kind: str) -> Column:
+            return F.size(F.array_intersect("covered", kind))
+
+        def most_of(kind: str) -> Column:
+            weighty = (met(kind) >= self.window) | (F.size("covered") / F.col("n_tokens") >= self.min_share)
+            return (met(kind) / F.greatest(F.size(kind), F.lit(1)) >= self.min_share) & weighty
+
+        return (met("own") >= self.min_tokens) | most_of("own") | most_of("telling")
+
+
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """A benchmark in shared storage, ready to be looked for.
+
+    ``windows`` has the windows of each distinct ``template``. ``variants`` has a row for each pattern of equal slots
+    in which items fill a template, with the least such ``item`` and the values that it ``asked``.
+    """
+
+    windows: DataFrame
+    variants: DataFrame
+    overlap: Overlap
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated`` and ``n_items``, then the best covered item, if any.
 
     That is its ``item_id``, the ``coverage`` of its tokens, and ``reparameterised``: whether only other slot
     values give that coverage. Of items covered equally, one in its own wording and then the least id is named.
+    Items with one full template are counted in the view that matches most of them.
 
-    ``benchmark`` has ``item_id`` and ``text``; a repeated item counts once. Null and empty texts match nothing
-    on either side, and with an empty benchmark all is clean. Repeated rows of ``docs`` get the same result.
+    ``benchmark`` has ``item_id`` and ``text``; a repeated item counts once, and every item with a word is looked
+    for. Texts of any length are searched whole. Null and empty ones match nothing on either side, and with an empty
+    benchmark all is clean. Repeated rows of ``docs`` get the same result.
     """
-    rank = F.struct((-F.col("coverage")).alias("lack"), "reparameterised", "item")
-    traces, matches = _traces_and_matches(docs, benchmark, overlap)
-    per_item = matches.groupBy("trace", "item").agg(F.min(rank).alias("rank"))
-    per_trace = per_item.groupBy("trace").agg(F.count("*").alias("n_items"), F.min("rank").alias("best"))
-    found = join_on_hot_keys(traces, per_trace, ["trace"])
-    return join_on_hot_keys(docs.select(identity().alias("key")), found, ["key"], "left").selectExpr(
+    best = F.struct((-F.col("coverage")).alias("lack"), "reparameterised", "item").alias("best")
+    found = _matches(docs, index_benchmark(benchmark, overlap)).select("*", best).repartition("key")
+    for group, total in ((["key", "family", "view"], F.sum), (["key", "family"], F.max), (["key"], F.sum)):
+        found = found.groupBy(*group).agg(total("n_items").alias("n_items"), F.min("best").alias("best"))
+    return join_on_hot_keys(docs.select(identity().alias("key")), store(found, "found"), ["key"], "left").selectExpr(
         "key.id AS doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -86,127 +115,150 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item, unchanged."""
-    traces, matches = _traces_and_matches(docs, benchmark, overlap)
-    contaminated = join_on_hot_keys(traces, matches.select("trace").distinct(), ["trace"], "left_semi")
-    return unwrap(keyed(docs).join(store(contaminated.select("key"), "contaminated"), "key", "left_anti"))
-
-
-def _traces_and_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
-    """The ``trace`` of each document ``key`` that has one, and the items that each trace matches."""
-    items = store(_item_windows(benchmark, overlap), "item-windows")
-    traces = store(_traces(_suspect_windows(docs, items), items), "traces")
-    windows = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
-    return traces.select("key", "trace"), _matches(windows, items, overlap)
+    contaminated = _matches(docs, index_benchmark(benchmark, overlap)).select("key").distinct()
+    return unwrap(keyed(docs).join(store(contaminated, "contaminated"), "key", "left_anti"))
 
 
-def _traces(suspects: DataFrame, items: DataFrame) -> DataFrame:
-    """Per ``key``, the ``windows`` that an item has too, placed from the first, and their 128-bit hash ``trace``."""
-    shared = join_on_hot_keys(suspects, items.select("window").distinct(), ["window"], "left_semi")
-    own = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "window", "values"))).alias("own"))
-    placed = own.selectExpr(
-        "key", "transform(own, it -> struct(it.start - own[0].start AS start, it.window, it.values)) AS windows"
+def index_benchmark(benchmark: DataFrame, overlap: Overlap = Overlap()) -> BenchmarkIndex:
+    items = benchmark.select(identity("item_id").alias("key"), text_column().alias("text")).distinct()
+    views = store(map_batches(items, partial(_describe_items, overlap), _ITEM_VIEWS), "item-views")
+    parts = views.select("template", F.inline("windows")).distinct()
+    sharing = parts.groupBy("window").agg(F.count_distinct("template").alias("sharing"))
+    parts = join_on_hot_keys(parts, sharing, ["window"]).withColumn("width", F.lit(overlap.window))
+    parts = store(parts.withColumn("rare", F.col("sharing") <= overlap.max_sharing), "item-windows")
+
+    def tokens_in(condition: str) -> str:
+        return f"array_distinct(flatten(collect_list(sequence(start, start + width - 1)) FILTER (WHERE {condition})))"
+
+    reach = parts.groupBy("template").agg(*(F.expr(tokens_in(it)) for it in ("true", "sharing > 1", "NOT rare")))
+    pattern = F.expr("xxhash64(transform(asked, value -> array_position(asked, value)))")
+    variants = views.groupBy("template", "alone", "opening", "view", "n_tokens", "n_words", pattern.alias("pattern"))
+    variants = variants.agg(F.count("*").alias("n_items"), F.min(F.struct("item", "family", "asked")).alias("least"))
+    variants = variants.join(reach.toDF("template", "covered", "shared", "common"), "template", "left").selectExpr(
+        *variants.columns[:-1],
+        "least.*",
+        "coalesce(covered, array()) AS covered",
+        "array_except(sequence(0, n_tokens - 1), coalesce(shared, array())) AS own",
+        "array_except(sequence(0, n_tokens - 1), coalesce(common, array())) AS telling",
+    )
+    variants = store(variants.withColumn("whole", ~overlap.is_enough()).drop("covered"), "variants")
+
+    anywhere = f"n_tokens >= {overlap.shortest_item} AND n_words >= {overlap.fewest_words}"
+    wholes = variants.where("whole").selectExpr(
+        "template",
+        f"if({anywhere}, template, alone) AS window",
+        f"if({anywhere}, opening, NULL) AS opening",
+        "0 AS start",
+        "n_tokens AS width",
+        "filter(sequence(0, n_tokens - 1), place -> asked[place] != 0) AS slots",
+        "true AS rare",
+        "whole",
+    )
+    windows = parts.drop("sharing").unionByName(store(wholes.distinct(), "wholes"), allowMissingColumns=True)
+    return BenchmarkIndex(windows.fillna({"whole": False}), variants.drop("whole"), overlap)
+
+
+def matching_windows(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """For each document ``key`` and nominated ``template`` and ``shift``, the windows that match and their values."""
+    suspects = store(_suspect_windows(docs, index).distinct(), "suspects")
+    rare = join_on_hot_keys(suspects, index.windows.where("rare"), ["window"])
+    rare = rare.withColumn("shift", F.col("place") - F.col("start"))
+    nominees = rare.select("key", "template", "shift").distinct()
+    expected = join_on_hot_keys(nominees, index.windows.where("NOT rare"), ["template"])
+    common = expected.withColumn("place", F.col("start") + F.col("shift")).join(suspects, ["key", "window", "place"])
+    return rare.unionByName(common)
+
+
+def _matches(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The variants that each document ``key`` holds, with their ``coverage`` and whether ``reparameterised``."""
+    hits = matching_windows(docs, index).repartition("key").groupBy("key", "template", "shift")
+    lined_up = hits.agg(
+        F.expr("array_distinct(flatten(collect_list(sequence(start, start + width - 1)))) AS tokens"),
+        F.expr("array_distinct(flatten(collect_list(arrays_zip(slots, given)))) AS fills"),
+        F.expr("any(whole) AS whole"),
     )
-    return placed.selectExpr("*", "struct(xxhash64(windows) AS high, xxhash64(1, windows) AS low) AS trace")
-
-
-def _matches(windows: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """``trace``, ``item``, ``coverage`` and ``reparameterised``, once by wording and once by template."""
-    joined = windows.alias("doc").join(items.alias("item"), "window")
-    hits = joined.selectExpr(
-        "doc.trace",
-        "item.key AS item",
-        "item.templated",
-        "item.n_tokens",
-        "doc.start - item.start AS shift",
-        """struct(sequence(item.start, item.start + item.width - 1) AS tokens, item.slots,
-                  item.values AS asked, doc.values AS given) AS hit""",
+    filled = join_on_hot_keys(lined_up, index.variants, ["template"]).withColumns(
+        {"asked": F.expr("transform(fills.slots, slot -> asked[slot])"), "given": F.col("fills.given")}
     )
-    pair = ["trace", "item", "templated", "n_tokens"]
-    lined_up = hits.groupBy(*pair, "shift").agg(F.collect_set("hit").alias("hits"))
-    parts = [f"flatten(hits.{part}) AS {part}" for part in ("tokens", "slots", "asked", "given")]
-    lined_up = lined_up.selectExpr(*pair, *parts)
 
-    def distinct(values: str):
+    def distinct(values: str) -> Column:
         return F.size(F.array_distinct(F.expr(values)))
 
     fillings = distinct("zip_with(asked, given, (one, other) -> xxhash64(one, other))")
     conflicts = fillings - F.least(distinct("asked"), distinct("given"))
-    consistent = lined_up.where(conflicts <= overlap.slot_tolerance * distinct("slots"))
-    covered = consistent.groupBy(*pair).agg(
-        distinct("flatten(collect_set(array_distinct(tokens)))").alias("covered"),
+    consistent = filled.where(conflicts <= index.overlap.slot_tolerance * F.size("fills"))
+    covered = consistent.groupBy("key", "item", "family", "view", "n_items", "n_tokens").agg(
+        F.expr("array_distinct(flatten(collect_set(tokens))) AS covered"),
         F.expr("any(asked != given) AS reparameterised"),
+        F.expr("any(whole) AS whole"),
+        *(F.first(kind).alias(kind) for kind in ("own", "telling")),
     )
-    covered = covered.withColumn("coverage", F.col("covered") / F.col("n_tokens"))
-    return covered.where((F.col("covered") >= overlap.min_tokens) | (F.col("coverage") >= overlap.min_share))
-
-
-def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    def cut(batches: Batches) -> Batches:
-        for keys, view in _views(batches):
-            sizes = np.bincount(view.owners)
-            slots_before = np.append(0, np.cumsum(view.values != 0))
-            for width in range(min(overlap.shortest_item, overlap.window), overlap.window + 1):
-                windows = view.windows(width)
-                starts = view.within_texts(np.arange(len(windows)), width)
-                fitting = np.minimum(sizes[view.owners[starts]], overlap.window) == width
-                telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
-                yield _window_rows(keys, view, windows, starts[fitting & telling], width)
-
-    items = benchmark.select(identity("item_id").alias("key"), text_column().alias("text")).distinct()
-    return map_batches(items, cut, _WINDOWS)
-
-
-def _suspect_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of all whole texts that pass the filter of the items' windows."""
-    windows_by_width = dict(items.groupBy("width").count().collect())
-    shared = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(windows_by_width.values())))
+    held = covered.where(F.col("whole") | index.overlap.is_enough())
+    return held.withColumn("coverage", F.size("covered") / F.col("n_tokens"))
+
+
+def _describe_items(overlap: Overlap, batches: Batches) -> Batches:
+    """A row for each view of an item that has a plain word. Its ``family`` is the hash of its full template."""
+    for keys, views in _canonicalised(batches):
+        family = views[FULL_TEMPLATE].spans(*views[FULL_TEMPLATE].texts, _WHOLE)
+        for view in views:
+            starts, ends = view.texts
+            n_words = ends - starts - view.slots_within(starts, ends)[1]
+            opening = view.spans(starts, np.minimum(starts + overlap.shortest_item, ends), _OPENING)
+            columns = [keys.take(view.owners[starts]), np.full(len(starts), view.view), ends - starts, n_words]
+            columns += [family, view.spans(starts, ends, _WHOLE), view.spans(starts, ends, _ALONE), opening]
+            columns += [lists(view.values.view(np.int64), ends - starts), _item_windows(view, overlap.window)]
+            yield pa.record_batch(columns, schema=_ITEM_VIEWS).filter(n_words > 0)
+
+
+def _item_windows(view: Tokens, width: int) -> pa.ListArray:
+    hashes = view.windows(width, _PART)
+    starts = np.arange(len(hashes))
+    firsts, ends = view.text_around(starts)
+    usable = (starts + width <= ends) & (2 * view.slots_within(starts, starts + width)[1] <= width)
+    starts, firsts = starts[usable], firsts[usable]
+    slots, counts = view.slots_within(starts, starts + width)
+    slots = lists((slots - firsts.repeat(counts)).astype(np.int32), counts)
+    windows = pa.record_batch([hashes[starts], starts - firsts, slots], schema=pa.schema(_WINDOW)).to_struct_array()
+    return lists(windows, starts.searchsorted(view.texts[1]) - starts.searchsorted(view.texts[0]))
+
+
+def _suspect_windows(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The windows of all whole texts that pass the filter of the benchmark's, with their ``place`` and slot values."""
+    overlap, hashes = index.overlap, index.windows.selectExpr("explode(array_compact(array(window, opening)))")
+    shared = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(hashes))
+    # At most two rows for each length that an item has.
+    wholes = index.windows.where("whole").select("width", F.isnull("opening")).distinct().collect()
+    widths, any_alone = [width for width, alone in wholes if not alone], any(alone for _, alone in wholes)
+
+    def passing(view: Tokens, sieve: BloomFilter) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        def of_spans(starts: np.ndarray, ends: np.ndarray, purpose: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            kept = sieve.passing(spans := view.spans(starts, ends, purpose))
+            return spans[kept], starts[kept], ends[kept]
+
+        starts = sieve.passing(windows := view.windows(overlap.window, _PART))
+        starts = starts[starts + overlap.window <= view.text_around(starts)[1]]
+        yield windows[starts], starts, starts + overlap.window
+        if any_alone:
+            yield of_spans(*view.texts, _ALONE)
+        if widths and len(openings := sieve.passing(view.windows(overlap.shortest_item, _OPENING))):
+            room = view.text_around(openings)[1] - openings
+            yield from (of_spans(openings[room >= width], openings[room >= width] + width, _WHOLE) for width in widths)
 
     def probe(batches: Batches) -> Batches:
-        bits = shared.value
-        for keys, view in _views(batches):
-            for width in windows_by_width:
-                windows = view.windows(width)
-                starts, passing = np.arange(len(windows)), windows.view(np.int64)
-                for shift in _PROBE_SHIFTS:
-                    places = (passing >> shift) & (64 * len(bits) - 1)
-                    is_set = np.flatnonzero((bits.take(places >> 6) >> (places & 63) & 1).astype(bool))
-                    starts, passing = starts[is_set], passing[is_set]
+        for keys, views in _canonicalised(batches):
+            for view in views:
+                windows, starts, ends = map(np.concatenate, zip(*passing(view, shared.value)))
                 if len(starts):
-                    yield _window_rows(keys, view, windows, view.within_texts(starts, width), width)
-
-    return map_batches(docs.select(identity().alias("key"), text_column().alias("text")), probe, _WINDOWS)
-
+                    slots, counts = view.slots_within(starts, ends)
+                    given = lists(view.values[slots].view(np.int64), counts)
+                    places = starts - view.text_around(starts)[0]
+                    yield pa.record_batch([keys.take(view.owners[starts]), windows, places, given], schema=_SUSPECTS)
 
-def _bloom_filter(items: DataFrame, n_windows: int) -> np.ndarray:
-    size = min(1 << (_BITS_PER_WINDOW * (n_windows + 1)).bit_length(), _MAX_FILTER_BITS)
-    places = ", ".join(f"shiftright(window, {shift}) & {size - 1}" for shift in _PROBE_SHIFTS)
-    words = items.selectExpr(f"explode(array({places})) AS place").groupBy(F.expr("place DIV 64 AS word"))
-    filled = words.agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits")).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[numbers(filled["word"])] = numbers(filled["bits"])
-    return bits
+    return map_batches(docs.select(identity().alias("key"), text_column().alias("text")), probe, _SUSPECTS)
 
 
-def _views(batches: Batches) -> Iterator[tuple[pa.Array, Tokens]]:
+def _canonicalised(batches: Batches) -> Iterator[tuple[pa.Array, tuple[Tokens, ...]]]:
     for batch in batches:
         for first, texts in slices(batch["text"]):
-            for view in canonicalise(texts):
-                yield batch["key"][first : first + len(texts)], view
-
-
-def _window_rows(keys: pa.Array, view: Tokens, windows: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch:
-    owners = view.owners[starts]
-    first, end = (np.searchsorted(view.owners, owners, side) for side in ("left", "right"))
-    places = starts[:, None] + np.arange(width)
-    is_slot = view.values[places] != 0
-    columns = [
-        keys.take(owners),
-        windows[starts].view(np.int64),
-        np.full(len(starts), view.templated),
-        np.full(len(starts), width),
-        starts - first,
-        end - first,
-        lists((places - first[:, None])[is_slot].astype(np.int32), is_slot.sum(axis=1)),
-        lists(view.values[places[is_slot]].view(np.int64), is_slot.sum(axis=1)),
-    ]
-    return pa.record_batch(columns, schema=_WINDOWS)
+            yield batch["key"][first : first + len(texts)], canonicalise(texts)

@@ -1,14 +1,15 @@
 """The template of a text: its words, with a typed placeholder for each number, name and unit."""
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from candlemill.llm.words import DIGIT, character_kinds, hash_spans, hash_windows, split_words
+from candlemill.llm.words import DIGIT, WindowHasher, Words, character_kinds, hash_spans, hash_windows, split_words
 
 PLAIN, NUMBER, NAME, UNIT = range(4)
+WORDING, FULL_TEMPLATE, QUANTITY_TEMPLATE = range(3)
 
 # English numerals.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -38,22 +39,48 @@ class Tokens:
     tokens: np.ndarray
     values: np.ndarray
     owners: np.ndarray
-    templated: bool
+    view: int
 
-    def windows(self, width: int) -> np.ndarray:
-        """A hash of every ``width`` tokens. Wordings and templates never share one."""
-        windows = hash_windows(self.tokens, width)
-        return ~windows if self.templated else windows
+    def windows(self, width: int, purpose: int) -> np.ndarray:
+        """A hash of every ``width`` tokens. Different views, and purposes from 0 to 3, never share one."""
+        return self._marked(hash_windows(self.tokens, width), purpose)
 
-    def within_texts(self, starts: np.ndarray, width: int) -> np.ndarray:
-        return starts[self.owners[starts] == self.owners[starts + width - 1]]
+    def spans(self, starts: np.ndarray, ends: np.ndarray, purpose: int) -> np.ndarray:
+        """The same hashes for just the given runs of tokens."""
+        return self._marked(self._hasher(starts, ends), purpose)
 
+    @cached_property
+    def texts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text that has a token starts and ends."""
+        starts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        return starts, np.append(starts, len(self.owners))[1:]
 
-def canonicalise(texts: pa.Array) -> tuple[Tokens, Tokens]:
-    """The wording of the texts, without case and punctuation, and their templates.
+    def text_around(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the text of each of these tokens starts and ends."""
+        return self.owners.searchsorted(self.owners[places]), self.owners.searchsorted(self.owners[places], "right")
+
+    def slots_within(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the slots of all these runs in a row, and how many each run has."""
+        slots = np.flatnonzero(self.values)
+        firsts = slots.searchsorted(starts)
+        counts = slots.searchsorted(ends) - firsts
+        return slots[np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts
+
+    @cached_property
+    def _hasher(self) -> WindowHasher:
+        return WindowHasher(self.tokens)
+
+    def _marked(self, hashes: np.ndarray, purpose: int) -> np.ndarray:
+        hashes *= 8 * self.view + 2 * purpose + 1
+        return hashes.view(np.int64)
+
+
+def canonicalise(texts: pa.Array) -> tuple[Tokens, Tokens, Tokens]:
+    """Three views of the texts, all without case and punctuation: wording, full template and quantity template.
 
     A name is a capitalised word that is not a common one. Numbers, or names, that follow each other
-    closely fill one slot, so ``1,250.5`` matches ``seven`` and ``Mary Ann`` matches ``Tom``.
+    closely fill one slot, so ``1,250.5`` matches ``seven`` and ``Mary Ann`` matches ``Tom``. The quantity
+    template has slots only for numbers and units, so it is the same for a text that has lost its capitals.
     """
     words = split_words(texts)
     hashes, starts = words.hashes(), words.starts
@@ -69,16 +96,22 @@ def canonicalise(texts: pa.Array) -> tuple[Tokens, Tokens]:
 
     alike = follows[(types[follows] == types[follows - 1]) & (starts[follows] == words.ends[follows - 1] + 1)]
     between = words.written[starts[alike] - 1]
-    continues = np.where(types[alike] == NUMBER, np.isin(between, _NUMBER_JOINERS), np.isin(between, _NAME_JOINERS))
-    firsts = np.delete(np.arange(len(starts) + 1), alike[continues])
-    firsts, lasts = firsts[:-1], firsts[1:] - 1
-
-    slots = np.flatnonzero(types[firsts])
-    tokens, values = hashes[firsts], np.zeros(len(firsts), np.uint64)
+    joined = alike[np.where(types[alike] == NUMBER, np.isin(between, _NUMBER_JOINERS), np.isin(between, _NAME_JOINERS))]
+    return (
+        Tokens(hashes, np.zeros(len(hashes), np.uint64), words.owners, WORDING),
+        _with_slots(words, hashes, types, joined, FULL_TEMPLATE),
+        _with_slots(words, hashes, types * (types != NAME), joined[types[joined] != NAME], QUANTITY_TEMPLATE),
+    )
+
+
+def _with_slots(words: Words, hashes: np.ndarray, types: np.ndarray, joined: np.ndarray, view: int) -> Tokens:
+    """The words with a slot for each that has a type. The ``joined`` ones go into the slot before them."""
+    firsts = np.delete(np.arange(len(hashes) + 1), joined)
+    slots = np.flatnonzero(types[firsts[:-1]])
+    tokens, values = hashes[firsts[:-1]], np.zeros(len(firsts) - 1, np.uint64)
     tokens[slots] = types[firsts[slots]]
-    values[slots] = hash_spans(words.folded, starts[firsts[slots]], words.ends[lasts[slots]])
-    wording = Tokens(hashes, np.zeros(len(hashes), np.uint64), words.owners, False)
-    return wording, Tokens(tokens, values, words.owners[firsts], True)
+    values[slots] = hash_spans(words.folded, words.starts[firsts[slots]], words.ends[firsts[slots + 1] - 1])
+    return Tokens(tokens, values, words.owners[firsts[:-1]], view)
 
 
 def _among(hashes: np.ndarray, listed: str, endings: tuple[str, ...] = ("",)) -> np.ndarray:

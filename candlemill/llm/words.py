@@ -118,3 +118,15 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= _STEP
         windows += hashes[shift : shift + count]
     return mix(windows)
+
+
+class WindowHasher:
+    """What :func:`hash_windows` gives, for single windows of any width, at a cost that doesn't grow with it."""
+
+    def __init__(self, hashes: np.ndarray):
+        steps = np.array([[_STEP], [pow(int(_STEP), -1, 1 << 64)]], np.uint64)
+        self._powers, inverses = steps.repeat(len(hashes), axis=1).cumprod(axis=1)
+        self._totals = np.append(np.uint64(0), np.cumsum(hashes * inverses))
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._totals[ends] - self._totals[starts]) * self._powers[ends - 1])

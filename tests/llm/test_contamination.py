@@ -1,11 +1,13 @@
 """The benchmark items here are made up for the tests."""
 
+import random
 import re
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 
-from candlemill.llm import contamination, queries
-from candlemill.llm.contamination import drop_contaminated, find_contamination
+from candlemill.llm import bloom, queries
+from candlemill.llm.contamination import drop_contaminated, find_contamination, index_benchmark, matching_windows
 from candlemill.llm.templates import canonicalise
 from tests.llm.corpus import DOCUMENTS, by_id, dicts, documents, kept_their_columns, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
@@ -18,6 +20,53 @@ QUESTION = (
 ITEM = QUESTION.format("Tom", "Ann", "Tom", "Ann", "3 miles", "12 miles")
 SHORT_ITEM = "which planet has the most moons"
 ITEMS = [(1, ITEM), (2, SHORT_ITEM), (3, "why not"), (4, "10 + 20 + 30 + 40 + 50 + 60 + 70 + 80")]
+INSTRUCTION = "read the following question with care and then choose the only answer that fits it best"
+
+
+def plain_matcher(items: list[str], texts: list[str]) -> list[bool]:
+    """The default rules, item by item and shift by shift, for texts in which no two numbers or names adjoin."""
+
+    def template(text: str, slots: dict) -> tuple:
+        kinds = ([kind for kind in slots if re.fullmatch(slots[kind], word)] + [word.lower()] for word in text.split())
+        return tuple(first for first, *_ in kinds)
+
+    def windows(tokens: tuple) -> dict[int, tuple]:
+        found = {start: tokens[start : start + 8] for start in range(len(tokens) - 7)}
+        return {start: window for start, window in found.items() if sum(map(str.isupper, window)) <= 4}
+
+    def holds(text: str, item: str, slots: dict, sharing: Counter) -> bool:
+        given, asked, size = template(text, slots), template(item, slots), len(item.split())
+
+        def fits(tokens, shift: int) -> bool:
+            values = list(zip(item.lower().split(), ([""] * -shift + text.lower().split())[max(shift, 0) :]))
+            pairs = [values[place] for place in tokens if asked[place].isupper()]
+            return len(set(pairs)) - min(map(len, map(set, zip(*pairs))), default=0) <= 0.2 * len(pairs)
+
+        def tokens_of(starts) -> set[int]:
+            return {start + step for start in starts for step in range(8)}
+
+        own_windows, by_shift = windows(asked), defaultdict(list)
+        for place, window in windows(given).items():
+            for start in (start for start, own in own_windows.items() if own == window):
+                by_shift[place - start].append(start)
+        nominated = [shift for shift, own in by_shift.items() if min(sharing[own_windows[it]] for it in own) <= 4]
+        consistent = [shift for shift in nominated if fits(tokens_of(by_shift[shift]), shift)]
+        covered = tokens_of(start for shift in consistent for start in by_shift[shift])
+        for most_sharing in (1, 4):
+            telling = set(range(size)) - tokens_of(it for it, own in own_windows.items() if sharing[own] > most_sharing)
+            met = len(covered & telling)
+            most = met and met / len(telling) >= 0.7 and (met >= 8 or len(covered) / size >= 0.7)
+            if most or (met >= 13 and most_sharing == 1):
+                return True
+        words = size - sum(map(str.isupper, asked))
+        shifts = [shift for shift in range(len(given)) if given[shift : shift + size] == asked and words]
+        return any(fits(range(size), shift) and (size >= 4 and words >= 3 or given == asked) for shift in shifts)
+
+    quantities = {"NUMBER": r"\d+", "UNIT": "k[gm]"}
+    views = [{}, quantities, quantities | {"NAME": "[A-Z][a-z]+"}]
+    distinct = [{template(item, slots) for item in items} for slots in views]
+    sharing = [Counter(window for tokens in own for window in set(windows(tokens).values())) for own in distinct]
+    return [any(holds(text, item, *view) for item in items for view in zip(views, sharing)) for text in texts]
 
 
 def test_numbers_names_and_units_become_placeholders():
@@ -56,19 +105,64 @@ def test_copies_and_consistent_variants_are_caught_even_with_a_saturated_filter(
     verdicts = {own: (row["n_items"], row["reparameterised"]) for own, row in found.items() if row["contaminated"]}
     assert verdicts == {1: (1, False), 2: (1, False), 3: (1, True), 6: (1, False), 7: (2, False)}
     assert (found[3]["item_id"], found[3]["coverage"], found[6]["coverage"]) == (1, 1, 22 / 27)
-    monkeypatch.setattr(contamination, "_MAX_FILTER_BITS", 64)
+    monkeypatch.setattr(bloom, "_MAX_BITS", 64)
     assert by_id(find_contamination(docs, frame(spark, ITEMS, BENCHMARK))) == found
 
 
-def test_an_instruction_in_every_item_and_document_is_not_joined_pair_by_pair(spark):
-    """Pair by pair, these rows would make over two hundred million matching windows."""
-    instruction = "read the following question with care and then choose the one answer that fits it best"
-    questions = [(own, f"{instruction} {prose(own, 10, 'abcdefghijklm')}") for own in range(3000)]
-    others = {own: prose(own, 1 + own % 20, "nopqrstuvwxyz") for own in range(3000, 7000)}
-    rows = [questions[-1], *((own, f"{text} {instruction} {text}") for own, text in others.items())]
-    items = frame(spark, questions, BENCHMARK)
-    found = find_contamination(documents(spark, rows), items).select("doc_id", "n_items", "item_id", "coverage")
-    assert_same_rows(found, [(2999, 3000, 2999, 1.0), *((own, 3000, 0, 16 / 26) for own in range(3000, 7000))])
+def test_random_variants_get_the_verdicts_of_a_plain_matcher(spark):
+    chance = random.Random(0)
+    slots = ["{0}", "{1}", "{2} {4}", "{3}", "{0}", "{2}"]
+
+    def frame_of(length: int, slot_share: float) -> str:
+        words = prose(chance.random(), length, "bcdfg").split()
+        return " ".join(f"{word} {chance.choice(slots)}" if chance.random() < slot_share else word for word in words)
+
+    def filled(pattern: str) -> str:
+        names, amounts = chance.choices(["Ann", "Bob", "Eve"], k=2), chance.choices(range(1, 4), k=2)
+        return pattern.format(*names, *amounts, chance.choice(["kg", "km"]))
+
+    def copied(pattern: str) -> str:
+        words = filled(pattern).split()
+        words = chance.choice([words, words[: chance.randrange(len(words)) + 1], words[chance.randrange(len(words)) :]])
+        text = " ".join(words[words[0] in ("kg", "km") :])
+        return chance.choice([text, f"xx {text} yy", f"xx {text.lower()}"])
+
+    openings = [""] * 25 + [f"{frame_of(12, 0.2)} "] * 12 + [f"{frame_of(25, 0.2)} "] * 3
+    patterns = [own + frame_of(chance.choice([1, 2, 3, 6, 9, 20]), chance.choice([0, 0.3, 1])) for own in openings]
+    items, texts = [filled(own) for own in patterns + patterns[::3]], [copied(own) for own in patterns * 6]
+    expected = plain_matcher(items, texts)
+    assert 0.3 < sum(expected) / len(expected) < 0.7
+    found = find_contamination(documents(spark, enumerate(texts)), frame(spark, enumerate(items), BENCHMARK))
+    assert_same_rows(found.select("doc_id", "contaminated"), enumerate(expected))
+
+
+def test_items_that_are_short_full_of_slots_or_without_a_rare_window_are_matched_whole(spark):
+    heads, tails = [prose(own, 10) for own in range(5)], [prose(own, 10) for own in range(5, 10)]
+    items = ["Who wrote Quiet Harbours?", "Convert 8 km 120 m to 3 decimals.", "why not", ITEM]
+    items += [f"{head} {INSTRUCTION} {tail}" for head in heads for tail in tails]
+    holding = {
+        "so who wrote quiet harbours, I wonder": 0,
+        "now: Convert 5 km 300 m to 2 decimals. Done": 1,
+        "Why not?": 2,
+        QUESTION.format("tom", "ann", "tom", "ann", "9 km", "2 km"): 3,
+        f"see {heads[1]} {INSTRUCTION} {tails[2]}": 11,
+    }
+    clean = ["who wrote quiet songs", "Convert 5 km 5 m to 5 decimals.", "oh why not", f"{heads[1]} {INSTRUCTION} it"]
+    docs, benchmark = documents(spark, enumerate([*holding, *clean])), frame(spark, enumerate(items), BENCHMARK)
+    found = find_contamination(docs, benchmark).select("doc_id", "item_id")
+    assert_same_rows(found, enumerate([*holding.values(), *[None] * len(clean)]))
+
+
+def test_a_numbered_instruction_in_every_item_flags_nothing_alone_and_is_not_joined_pair_by_pair(spark):
+    """Pair by pair, these rows would make forty million matching windows."""
+    questions = [prose(own, 10, "abcdefghijklm") for own in range(1000)]
+    items = [(own, f"question {own} {INSTRUCTION} {question}") for own, question in enumerate(questions)]
+    rows = [(own, f"question {own % 1000} {INSTRUCTION} {prose(own, 9, 'pqrsvwxyz')}") for own in range(1000, 3000)]
+    rows += [items[0], (1, f"question 77 {INSTRUCTION} {questions[1]}"), (2, f"answer this: {questions[2]}")]
+    docs, benchmark = documents(spark, rows), frame(spark, items, BENCHMARK)
+    found = find_contamination(docs, benchmark).where("contaminated").drop("contaminated")
+    assert_same_rows(found, [(0, 1, 0, 1.0, False), (1, 1, 1, 1.0, True), (2, 1, 2, 10 / 28, False)])
+    assert matching_windows(docs, index_benchmark(benchmark)).count() < 12 * len(rows)
 
 
 def test_odd_rows(spark):
