@@ -1,9 +1,12 @@
 """DataFrame steps that several operators share."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.sources.files import materialize
+from candlemill.session import overridden
+from candlemill.sources.files import materialize, save, temporary_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,13 +41,16 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into shared storage, then free the shuffle files, which no retry needs any more."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return materialize(rows, label)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+class StoredSteps(ExitStack):
+    """Stores the successive states of a computation, each only until the next is complete or the block ends."""
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        with self.pop_all(), overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+            return save(rows, self.enter_context(temporary_folder(rows.sparkSession, "step")))
 
 
 def lot(*values: Column | str) -> Column:

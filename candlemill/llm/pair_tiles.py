@@ -1,8 +1,8 @@
-"""Counting the adjacent pairs in one block's sequence of ids, by direct addressing where that pays.
+"""Counting the adjacent pairs in one block's sequence of ranks, by direct addressing where that pays.
 
-Ids are ranks by falling frequency, from 1. A 0 is a *break*, which no pair spans. The square of all pairs is cut
-into tiles. Ranking gathers most occurrences in a few tiles near its corner, which are counted in dense arrays;
-the pairs in all other tiles are sorted into a list of coordinates.
+Ranks go by falling frequency, from 1. A 0 is a *break*, which no pair spans. The square of all pairs is cut into
+tiles. Ranking gathers most occurrences in a few tiles near its corner, which are counted in dense arrays; the pairs
+in all other tiles are sorted into a list of coordinates.
 """
 
 import numpy as np
@@ -17,12 +17,11 @@ TILE_BITS = 8
 _CELLS_PER_OCCURRENCE = 8
 
 
-def count_pairs(ids: np.ndarray, tile_bits: int = TILE_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The left id, the right id and the count of every distinct pair. A tile's side is 2 to the ``tile_bits``."""
-    present, ranks = _close_gaps(ids)
-    places = _pair_places(ids)
-    left, right = ranks[places], ranks[places + 1]
-    low_bits, cell_bits, across = (1 << tile_bits) - 1, 2 * tile_bits, (len(present) >> tile_bits) + 1
+def count_pairs(ranks: np.ndarray, tile_bits: int = TILE_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The left rank, the right rank and the count of every distinct pair. A tile's side is 2 to the ``tile_bits``."""
+    places = _pair_places(ranks)
+    left, right = ranks[places].astype(np.int64), ranks[places + 1].astype(np.int64)
+    low_bits, cell_bits, across = (1 << tile_bits) - 1, 2 * tile_bits, (right.max(initial=0) >> tile_bits) + 1
     tiles = (left >> tile_bits) * across + (right >> tile_bits)
     cells = (left & low_bits) << tile_bits | right & low_bits
 
@@ -33,43 +32,38 @@ def count_pairs(ids: np.ndarray, tile_bits: int = TILE_BITS) -> tuple[np.ndarray
     filled = np.flatnonzero(dense)
     sparse, sparse_counts = np.unique((tiles << cell_bits | cells)[~in_dense], return_counts=True)
 
-    rows, columns = np.divmod(np.append(used[is_dense][filled >> cell_bits], sparse >> cell_bits), across)
+    rows, columns = np.divmod(np.append(numbers(used)[is_dense][filled >> cell_bits], sparse >> cell_bits), across)
     cells = np.append(filled, sparse)
     left, right = rows << tile_bits | cells >> tile_bits & low_bits, columns << tile_bits | cells & low_bits
-    return present[left], present[right], np.append(dense[filled], sparse_counts)
+    return left, right, np.append(dense[filled], sparse_counts)
 
 
-def rank_pairs(ids: np.ndarray, left: np.ndarray, right: np.ndarray, pair_ids: np.ndarray) -> np.ndarray:
-    """The sequence one level up: at each place the id of the listed pair that begins there, or else a break."""
-    present, ranks = _close_gaps(ids)
-    places = _pair_places(ids)
-    listed = np.searchsorted(present, left) * len(present) + np.searchsorted(present, right)
-    found = pc.index_in(ranks[places] * len(present) + ranks[places + 1], pa.array(listed))
-    ranked = np.full(len(ids), BREAK)
-    ranked[places] = np.append(pair_ids, BREAK)[numbers(found.fill_null(-1))]
+def rank_pairs(ranks: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sequence one level up: at each place the number, from 1, of the listed pair that begins there, or a break."""
+    places, ranked = _pair_places(ranks), np.full_like(ranks, BREAK)
+    found = pc.index_in(side_by_side(ranks[places], ranks[places + 1]), pa.array(side_by_side(left, right)))
+    ranked[places] = numbers(found.fill_null(-1)) + 1
     return ranked
 
 
-def without_loners(ids: np.ndarray) -> np.ndarray:
-    """The ids that are in a pair, with one break before each run of them."""
-    paired = np.zeros(len(ids) + 1, bool)
-    places = _pair_places(ids)
+def without_loners(ranks: np.ndarray) -> np.ndarray:
+    """The ranks that are in a pair, with one break before each run of them."""
+    paired = np.zeros(len(ranks) + 1, bool)
+    places = _pair_places(ranks)
     paired[places] = paired[places + 1] = True
-    return ids[paired[:-1] | paired[1:]]
+    return ranks[paired[:-1] | paired[1:]]
 
 
-def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode(values: np.ndarray | pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in the order they first occur, and the place of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return numbers(encoded.dictionary), numbers(encoded.indices)
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary, numbers(encoded.indices)
 
 
-def _close_gaps(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that occur, rising, and the place of each id among them. Two such places always fit in 64 bits."""
-    distinct, codes = encode(ids)
-    present = np.sort(distinct)
-    return present, np.searchsorted(present, distinct)[codes]
+def side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two numbers of 32 bits as one."""
+    return left.astype(np.int64) << 32 | right
 
 
-def _pair_places(ids: np.ndarray) -> np.ndarray:
-    return np.flatnonzero((ids[:-1] != BREAK) & (ids[1:] != BREAK))
+def _pair_places(ranks: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((ranks[:-1] != BREAK) & (ranks[1:] != BREAK))

@@ -1,31 +1,32 @@
-"""Exact counts of all frequent phrases, and the collocations among them.
+"""Exact counts of all frequent phrases.
 
-The texts are split into words once, in blocks of a few megabytes. Frequent words are ranked, and each block
-becomes a sequence of their ranks. Its adjacent pairs are counted in tiles, the frequent pairs are ranked in turn,
-and the block becomes a sequence of those. Two adjacent pairs overlap in a phrase of three words, so the same step
-gives every further length, and counts a phrase only where both its shorter parts are frequent.
+The texts are split into words once, in *blocks* of a few megabytes. The words are counted across all blocks, and each
+block becomes a sequence of its frequent words' ranks. Its adjacent pairs are counted in tiles, the frequent pairs are
+ranked in turn, and the block becomes a sequence of those. Two adjacent pairs overlap in a phrase of three words, so
+the same step gives every further length, and counts a phrase only where both its shorter parts are frequent.
 
-No vocabulary is collected or broadcast by hint: a block is sent the ranks of just the entries that it holds. Counts
-leave a block already summed and are spread by pair, so the commonest phrase is one number per block.
+No vocabulary is collected or broadcast. Words and pairs are dealt into *lots* by their hash. A block sends each lot
+one parcel of sums, so the commonest phrase is one number per block, and gets back the totals of just its own.
 """
 
-import math
+from __future__ import annotations
+
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count, groupby, pairwise
-from operator import itemgetter
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.llm.batches import Batches, lists, map_batches, numbers, slices
-from candlemill.llm.frames import store, text_column
-from candlemill.llm.pair_tiles import BREAK, count_pairs, encode, rank_pairs, without_loners
-from candlemill.llm.words import mix, raw_bytes
+from candlemill.llm.frames import StoredSteps, store, text_column
+from candlemill.llm.pair_tiles import BREAK, count_pairs, encode, rank_pairs, side_by_side, without_loners
+from candlemill.llm.words import hash_spans, mix, raw_bytes
 from candlemill.operators.skew import join_on_hot_keys
 
 NO_LANGUAGE = "und"
@@ -36,19 +37,17 @@ BLOCK_BYTES = 1 << 23
 
 _IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
-_IDS_PER_ROW = 1 << 16
 _BYTES_PER_WORD = 8
-# Spark numbers the rows of a partition in this many low bits, and blocks are numbered likewise.
-_SERIAL_BITS = 33
-_WORD = pa.struct({"code": pa.int32(), "lang": pa.string(), "word": pa.binary(), "count": pa.int64()})
-_PAIR = pa.struct({"left": pa.int64(), "right": pa.int64(), "count": pa.int64()})
-_BLOCKS = pa.schema({"block": pa.int64(), "ids": pa.binary(), "words": pa.list_(_WORD)})
-_PARCELS = pa.schema({"lot": pa.int64(), "block": pa.int64()} | {it.name: pa.list_(it.type) for it in _PAIR})
+_BLOCKS = pa.schema({"size": pa.int64(), "sequence": pa.binary(), "entries": pa.binary()})
+_WORD_BLOCKS = _BLOCKS.append(pa.field("totals", pa.list_(pa.struct({"lang": pa.string(), "n": pa.int64()}))))
 
 
 @dataclass(frozen=True)
 class PhraseCounts:
-    """``phrases`` has ``lang``, the array ``words`` and ``count``; ``totals`` has each ``lang`` and its ``n`` words."""
+    """``phrases`` has ``lang``, the array ``words`` and ``count``; ``totals`` has each ``lang`` and its ``n`` words.
+
+    For each cut of a phrase, from the first, ``heads`` has the count of the part before and ``tails`` of that after.
+    """
 
     phrases: DataFrame
     totals: DataFrame
@@ -63,191 +62,185 @@ def count_phrases(
     text is empty, a null language is ``und``, and repeated rows count each time. A text longer than ``block_bytes``
     makes a longer block and is never cut. An empty table has no phrases.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), text_column())
-    blocks = store(map_batches(texts, partial(_split_into_blocks, block_bytes), _BLOCKS), "words")
-    held = blocks.select("block", F.inline("words"))
-    counts = store(held.groupBy("lang", "word").agg(F.sum("count").alias("count")), "word-counts")
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-    ranked, occurrences = _rank(counts.where(F.col("count") >= min_count), "lang", "word")
-    ranks = join_on_hot_keys(held, ranked, ["lang", "word"]).select("block", "code", "id")
-    levels = [ranked.selectExpr("id", "lang", "array(string(word)) AS words", "count")]
-
-    while occurrences and len(levels) < longest:
-        blocks = store(_translate(blocks, ranks), "ranks")
-        lots = math.ceil(occurrences * _BYTES_PER_WORD / block_bytes)
-        held = store(_frequent_pairs(blocks, min_count, lots), "pairs")
-        counts = _spell(held.where("total IS NOT NULL").selectExpr("left", "right", "total AS count"), levels[-1])
-        ranked, occurrences = _rank(counts, "left", "right")
-        ranks = join_on_hot_keys(held, ranked, ["left", "right"]).select("block", "left", "right", "id")
-        levels.append(ranked.select(*levels[0].columns))
-    return PhraseCounts(reduce(DataFrame.union, levels).drop("id"), totals)
 
+    def lots_for(blocks: DataFrame) -> int:
+        return ceil((blocks.agg(F.sum("size")).first()[0] or 0) * _BYTES_PER_WORD / block_bytes)
 
-def score_collocations(counts: PhraseCounts, absorbed_percent: int = 80) -> DataFrame:
-    """``lang``, ``phrase``, its count ``a``, ``l``, ``r``, the language's ``n`` and ``score``, from two words on.
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), text_column())
+    split = map_batches(texts, partial(_split_into_blocks, block_bytes), _WORD_BLOCKS)
+    with StoredSteps() as sequences, StoredSteps() as tallies:
+        blocks = sequences.advance(split.withColumn("block", F.monotonically_increasing_id()))
+        totals = store(blocks.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+        replies = tallies.advance(_tally(blocks, _WORDS, min_count, lots_for(blocks)))
+        words = replies.select(F.inline("found")).selectExpr("id", "lang", "array(string(word)) AS words", "count")
+        uncut = F.array().cast("array<bigint>")
+        levels, unit = [store(words.withColumns({"heads": uncut, "tails": uncut}), "phrases")], _WORDS
+        while len(levels) < longest:
+            blocks, unit = sequences.advance(_rank(blocks, unit, replies)), _PAIRS
+            if not (lots := lots_for(blocks)):
+                break
+            replies = tallies.advance(_tally(blocks, unit, min_count, lots))
+            levels.append(store(_spell(replies.select(F.inline("found")), levels[-1]), "phrases"))
+    return PhraseCounts(reduce(DataFrame.union, levels).drop("id"), totals)
 
-    Cut in two, a phrase has parts that occur ``l`` and ``r`` times. Its score is their Dice coefficient 2a / (l + r)
-    in whole millionths, at the cut where that is least, and of equal ones the first. A phrase is left out if a single
-    longer one accounts for ``absorbed_percent`` of its occurrences, even one that is left out itself.
-    """
-    known = counts.phrases.selectExpr("lang", "array_join(words, ' ') AS phrase", "count")
-    phrases = counts.phrases.where("size(words) > 1").selectExpr("*", "size(words) AS size")
-    cuts = phrases.selectExpr("*", "explode(sequence(1, size - 1)) AS cut").selectExpr(
-        "lang",
-        "array_join(words, ' ') AS phrase",
-        "count AS a",
-        "cut",
-        "array_join(slice(words, 1, cut), ' ') AS head",
-        "array_join(slice(words, cut + 1, size), ' ') AS tail",
-    )
-    cuts = join_on_hot_keys(cuts, known.toDF("lang", "head", "l"), ["lang", "head"])
-    cuts = join_on_hot_keys(cuts, known.toDF("lang", "tail", "r"), ["lang", "tail"])
-    score = F.call_function("div", 2_000_000 * _wide("a"), _wide("l") + _wide("r")).alias("score")
-    weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("weakest"))
 
-    inner = phrases.where("size > 2").selectExpr("*", "explode(sequence(2, size - 1)) AS length")
-    inner = inner.selectExpr("*", "explode(sequence(1, size - length + 1)) AS start")
-    inner = inner.groupBy("lang", F.expr("array_join(slice(words, start, length), ' ') AS phrase"))
-    free = weakest.join(inner.agg(F.max("count").alias("longer")), ["lang", "phrase"], "left")
-    free = free.where(F.isnull("longer") | (100 * _wide("longer") < absorbed_percent * _wide("a")))
-    scored = join_on_hot_keys(free, counts.totals, ["lang"])
-    return scored.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+@dataclass(frozen=True)
+class _Block:
+    """Breaks and numbers, which name the rows of ``entries`` from 1: first its words, later its phrases by rank."""
+
+    sequence: np.ndarray
+    entries: pa.Table
+
+    @classmethod
+    def unpack(cls, row: pa.Table | pa.RecordBatch) -> _Block:
+        planes, entries = (pa.ipc.open_stream(row[name][0].as_buffer()).read_all() for name in ("sequence", "entries"))
+        return cls(np.column_stack([numbers(plane) for plane in planes.columns]).view("<i4").ravel(), entries)
+
+    def pack(self) -> dict[str, list]:
+        """One row. The sequence is split into its lowest bytes, its next and so on, which compress far better apart."""
+        planes = pa.table(list(self.sequence.astype("<i4").view(np.uint8).reshape(-1, 4).T), list("0123"))
+        row, options = {"size": [len(self.sequence)]}, pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for name, table in (("sequence", planes), ("entries", self.entries)):
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), table.schema, options=options) as writer:
+                writer.write_table(table)
+            row[name] = [sink.getvalue().to_pybytes()]
+        return row
+
+    def count_words(self) -> tuple[np.ndarray, list]:
+        lang, word = (column.combine_chunks() for column in self.entries.columns)
+        data, bounds = raw_bytes(word)
+        counted = [lang, word, np.bincount(self.sequence)[1:], np.arange(1, len(word) + 1)]
+        return hash_spans(data, bounds[:-1], bounds[1:]), counted
+
+    def rank_words(self, frequent: pa.Table) -> np.ndarray:
+        by_number = np.full(len(self.entries) + 1, BREAK, np.int32)
+        by_number[numbers(frequent["number"])] = np.arange(1, len(frequent) + 1)
+        return by_number[self.sequence]
+
+    def count_pairs(self) -> tuple[np.ndarray, list]:
+        *ranks, counts = count_pairs(self.sequence)
+        left, right = (numbers(self.entries["id"])[side - 1] for side in ranks)
+        return mix(mix(left.view(np.uint64)) + right.view(np.uint64)), [left, right, counts]
+
+    def rank_pairs(self, frequent: pa.Table) -> np.ndarray:
+        sides = (numbers(pc.index_in(frequent[side], self.entries["id"])) + 1 for side in ("left", "right"))
+        return rank_pairs(self.sequence, *sides)
 
 
-def top_collocations(scored: DataFrame, top: int) -> DataFrame:
-    """Each language's first ``top`` with their ``rank``: by falling score, then falling count, then UTF-8 bytes.
+@dataclass(frozen=True)
+class _Unit:
+    """What is counted: a word of a language or a pair of phrases, which the first two of its ``fields`` identify.
 
-    The best are first taken from each of several heats, so that no task sorts a whole language.
+    ``count`` gives a hash and the fields of each one in a block. A lot repeats the ``echoed`` fields in its reply,
+    and from the replies in order ``rank`` makes the block's next sequence.
     """
-    scored = store(scored, "collocations")
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(math.isqrt(scored.count() // top) + 1))
-    for group in (["lang", heat], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        scored = scored.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
-    return scored.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+    fields: pa.Schema
+    echoed: tuple[str, ...]
+    count: Callable[[_Block], tuple[np.ndarray, list]]
+    rank: Callable[[_Block, pa.Table], np.ndarray]
 
 
-def _wide(name: str) -> Column:
-    return F.col(name).cast("decimal(20, 0)")
+_WORD_FIELDS = pa.schema({"lang": pa.string(), "word": pa.binary(), "count": pa.int64(), "number": pa.int32()})
+_PAIR_FIELDS = pa.schema({"left": pa.int64(), "right": pa.int64(), "count": pa.int64()})
+_WORDS = _Unit(_WORD_FIELDS, ("number",), _Block.count_words, _Block.rank_words)
+_PAIRS = _Unit(_PAIR_FIELDS, ("left", "right"), _Block.count_pairs, _Block.rank_pairs)
 
 
 def _split_into_blocks(block_bytes: int, batches: Batches) -> Batches:
-    """Each block as a few rows, which share out its ``ids`` and its distinct ``words``. An id is a word's ``code``."""
-    serials = count(TaskContext.get().partitionId() << _SERIAL_BITS)
     for batch in batches:
         for first, texts in slices(batch["text"], block_bytes, block_bytes):
-            ids, words = _split_words(texts, batch["lang"][first : first + len(texts)])
-            rows = _pack(ids)
-            shares = lists(words, np.diff(np.arange(len(rows) + 1) * len(words) // len(rows)))
-            yield pa.record_batch([np.full(len(rows), next(serials)), rows, shares], schema=_BLOCKS)
+            block, totals = _split_words(texts, batch["lang"][first : first + len(texts)])
+            if totals:
+                yield pa.record_batch(block.pack() | {"totals": [totals]}, schema=_WORD_BLOCKS)
 
 
-def _split_words(texts: pa.Array, languages: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+def _split_words(texts: pa.Array, languages: pa.Array) -> tuple[_Block, list[tuple[str, int]]]:
+    """The block of some texts, and the number of words of each language that has any."""
     data, bounds = raw_bytes(pc.ascii_lower(pc.binary_replace_slice(texts, 0, 0, ".")))
     in_word = _IN_WORD[data]
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
     starts, offsets = edges[::2].copy(), np.append(0, np.cumsum(edges[1::2] - edges[::2]))
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[in_word])]
-    spelled = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    spellings, spelled = encode(pa.Array.from_buffers(pa.large_binary(), len(starts), buffers))
 
-    spoken = languages.dictionary_encode()
-    language = np.repeat(numbers(spoken.indices).astype(np.int64), np.diff(np.searchsorted(starts, bounds)))
-    entries, codes = encode(language << 32 | numbers(spelled.indices))
-    fields = [
-        np.arange(1, len(entries) + 1, dtype=np.int32),
-        spoken.dictionary.take(entries >> 32).cast(pa.string()),
-        spelled.dictionary.take(entries & 0xFFFFFFFF).cast(pa.binary()),
-        np.bincount(codes),
-    ]
-    ids = np.insert(codes + 1, np.unique(np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[data]))), BREAK)
-    return ids, pa.StructArray.from_arrays(fields, fields=list(_WORD))
+    names, spoken = encode(languages)
+    spoken = spoken.repeat(np.diff(np.searchsorted(starts, bounds)))
+    distinct, places = encode(side_by_side(spoken, spelled))
+    language, spelling = np.divmod(numbers(distinct), 1 << 32)
+    sequence = np.insert(places + 1, np.unique(np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[data]))), BREAK)
+    block = _Block(sequence, pa.table({"lang": names.take(language), "word": spellings.take(spelling)}))
+    return block, [total for total in zip(names.to_pylist(), np.bincount(spoken).tolist()) if total[1]]
 
 
-def _rank(counts: DataFrame, *keys: str) -> tuple[DataFrame, int]:
-    """``counts`` with an ``id`` from 1 by falling ``count``, and the sum of the counts.
+def _tally(blocks: DataFrame, unit: _Unit, min_count: int, lots: int) -> DataFrame:
+    """Each lot's reply to each ``block``: lists of its frequent entries' echoed fields, new ``id`` and total ``count``.
 
-    The rows are sorted across partitions and stored, and each partition's numbers are shifted by the sizes before it.
-    """
-    in_order = store(counts.orderBy(F.desc("count"), *keys).withColumn("id", F.monotonically_increasing_id()), "ranked")
-    part = F.shiftright("id", _SERIAL_BITS).cast("int")
-    parts = in_order.groupBy(part).agg(F.count("*"), F.sum("count")).collect()
-    sizes = np.zeros(max((number for number, _, _ in parts), default=0) + 1, np.int64)
-    for number, size, _ in parts:
-        sizes[number] = size
-    before = F.from_json(F.lit(str((np.cumsum(sizes) - sizes).tolist())), "array<bigint>")[part]
-    return in_order.withColumn("id", before + F.col("id") % (1 << _SERIAL_BITS) + 1), sum(row[2] for row in parts)
-
-
-def _translate(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The blocks as sequences of the ``id`` that ``ranks`` gives to each of their codes, or else pairs."""
-
-    def apply(rows: pa.Table, known: pa.Table) -> pa.Table:
-        ids = _unpack(rows["ids"].to_pylist())
-        if "code" in known.column_names:
-            by_code = np.full(ids.max() + 1, BREAK)
-            by_code[numbers(known["code"])] = numbers(known["id"])
-            ids = by_code[ids]
-        else:
-            ids = rank_pairs(ids, *(numbers(known[name]) for name in ("left", "right", "id")))
-        packed = _pack(without_loners(ids))
-        return pa.table({"block": pa.repeat(rows["block"][0], len(packed)), "ids": packed})
-
-    ranks = ranks.withColumnRenamed("block", "holder").groupBy("holder")
-    return blocks.select("block", "ids").groupBy("block").cogroup(ranks).applyInArrow(apply, "block long, ids binary")
-
-
-def _frequent_pairs(blocks: DataFrame, min_count: int, lots: int) -> DataFrame:
-    """``left`` and ``right`` of each frequent pair with every ``block`` that holds it; one such row has its ``total``.
-
-    The pairs are dealt into ``lots``, and a block sends one parcel of counts to each lot.
+    Every frequent entry is also in the list ``found`` of exactly one reply.
     """
-
-    def count_blocks(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(numbers(batch["block"]), batch["ids"]))
-        for block, own in groupby(rows, itemgetter(0)):
-            pairs = count_pairs(_unpack([ids.as_py() for _, ids in own]))
-            scrambled = mix(mix(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64))
-            lot = (scrambled % lots).astype(np.min_scalar_type(lots))
-            order = np.argsort(lot, kind="stable")
+    typed = {field.name: field.type for field in unit.fields} | {"id": pa.int64()}
+    sent, replied, described = unit.fields.names, [*unit.echoed, "id", "count"], [*unit.fields.names[:3], "id"]
+    parcel_schema = pa.schema({"lot": pa.int64(), "block": pa.int64()} | {it: pa.list_(typed[it]) for it in sent})
+    found_type = pa.list_(pa.struct({name: typed[name] for name in described}))
+    reply_schema = pa.schema({"block": pa.int64(), "found": found_type} | {it: pa.list_(typed[it]) for it in replied})
+
+    def send(batches: Batches) -> Batches:
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            hashes, columns = unit.count(_Block.unpack(row))
+            lot = (hashes % lots).astype(np.min_scalar_type(lots))
+            entries = pa.record_batch(columns, schema=unit.fields).take(np.argsort(lot, kind="stable"))
             addressed, sizes = np.unique(lot, return_counts=True)
-            contents = [lists(values[order], sizes) for values in pairs]
-            yield pa.record_batch([addressed, np.full(len(sizes), block), *contents], schema=_PARCELS)
+            contents = [lists(column, sizes) for column in entries.columns]
+            yield pa.record_batch([addressed, pa.repeat(row["block"][0], len(sizes)), *contents], schema=parcel_schema)
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        left, right, counts = (numbers(pc.list_flatten(parcels[it.name])) for it in _PAIR)
-        holders = np.repeat(numbers(parcels["block"]), numbers(pc.list_value_length(parcels["left"])))
-        _, pairs = encode(encode(left)[1].astype(np.int64) << 32 | encode(right)[1])
-        totals = np.zeros(len(pairs), np.int64)
-        np.add.at(totals, pairs, counts)
-        seen_before = np.diff(np.maximum.accumulate(pairs), prepend=-1) == 0
-        total = pa.array(totals[pairs], mask=seen_before)
-        found = pa.table({"left": left, "right": right, "block": holders, "total": total})
-        return found.filter(totals[pairs] >= min_count)
+    def reply(parcels: pa.Table) -> pa.Table:
+        entries = {name: parcels[name].combine_chunks().flatten() for name in sent}
+        senders = np.repeat(np.arange(len(parcels)), numbers(pc.list_value_length(parcels["count"])))
+        distinct, places = encode(side_by_side(*(encode(entries[name])[1] for name in sent[:2])))
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, places, numbers(entries["count"]))
+        ids = np.cumsum(totals >= min_count) * lots + parcels["lot"][0].as_py()
+        answered = pa.record_batch(entries | {"count": totals[places], "id": ids[places]})
 
-    parcels = map_batches(blocks, count_blocks, _PARCELS)
-    return parcels.groupBy("lot").applyInArrow(add_up, "left long, right long, block long, total long")
+        def to_senders(values: pa.Array, wanted: np.ndarray) -> pa.ListArray:
+            return lists(values.take(wanted), np.bincount(senders[wanted], minlength=len(parcels)))
 
+        frequent = np.flatnonzero(totals[places] >= min_count)
+        firsts = frequent[np.diff(np.maximum.accumulate(places[frequent]), prepend=-1) > 0]
+        found = to_senders(answered.select(described).to_struct_array(), firsts)
+        columns = [parcels["block"], found, *(to_senders(answered[name], frequent) for name in replied)]
+        return pa.table(columns, schema=reply_schema).take(np.unique(senders[frequent]))
 
-def _spell(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
-    """``pairs`` with the ``lang`` and ``words`` of the phrase in which their two ``shorter`` phrases overlap."""
-    begun = join_on_hot_keys(pairs, shorter.selectExpr("id AS left", "lang", "words"), ["left"])
-    ended = join_on_hot_keys(begun, shorter.selectExpr("id AS right", "element_at(words, -1) AS last"), ["right"])
-    return ended.withColumn("words", F.array_append("words", F.col("last"))).drop("last")
+    parcels = map_batches(blocks.select("block", "sequence", "entries"), send, parcel_schema)
+    return parcels.groupBy("lot").applyInArrow(reply, from_arrow_schema(reply_schema))
 
 
-def _pack(ids: np.ndarray) -> pa.BinaryArray:
-    """A sequence as rows that each begin with a break, so that their order doesn't matter.
+def _rank(blocks: DataFrame, unit: _Unit, replies: DataFrame) -> DataFrame:
+    """The blocks as sequences of their frequent entries, which are ranked by their counts in the whole corpus."""
+    schema, replies = _BLOCKS.append(pa.field("block", pa.int64())), replies.drop("found")
 
-    A row has the number of bytes per id, then all lowest bytes, and so on; the high ones compress to almost nothing.
-    """
-    breaks = np.flatnonzero(ids == BREAK)
-    firsts = breaks[np.diff(breaks // _IDS_PER_ROW, prepend=-1) > 0]
-    width = int(ids.max(initial=1)).bit_length() + 7 >> 3
-    planes = ids.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    rows = [bytes([width]) + planes[:, first:end].tobytes() for first, end in pairwise([*firsts, len(ids)])]
-    return pa.array(rows, pa.binary())
+    def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
+        frequent = pa.table({name: answers[name].combine_chunks().flatten() for name in (*unit.echoed, "id", "count")})
+        frequent = frequent.take(np.argsort(-numbers(frequent["count"])))
+        sequence = without_loners(unit.rank(_Block.unpack(row), frequent))
+        if not len(sequence):
+            return schema.empty_table()
+        return pa.table(_Block(sequence, frequent.select(["id"])).pack() | {"block": row["block"]}, schema=schema)
+
+    together = blocks.select("block", "sequence", "entries").groupBy("block").cogroup(replies.groupBy("block"))
+    return together.applyInArrow(apply, from_arrow_schema(schema))
 
 
-def _unpack(rows: list[bytes]) -> np.ndarray:
-    planes = np.hstack([np.frombuffer(row, np.uint8, offset=1).reshape(row[0], -1) for row in rows])
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+def _spell(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The phrases in which the two ``shorter`` phrases of each pair overlap."""
+    for side in ("left", "right"):
+        parts = shorter.select(F.col("id").alias(side), F.struct("*").alias(f"{side}_part"))
+        pairs = join_on_hot_keys(pairs, parts, [side])
+    return pairs.selectExpr(
+        "id",
+        "left_part.lang",
+        "array_append(left_part.words, element_at(right_part.words, -1)) AS words",
+        "count",
+        "array_append(left_part.heads, left_part.count) AS heads",
+        "array_prepend(right_part.tails, right_part.count) AS tails",
+    )

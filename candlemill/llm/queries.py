@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import (
     chat,
+    collocations,
     contamination,
     language,
     lines,
@@ -207,7 +208,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2000 most tightly bound phrases of two to four words, among those that occur thirty times."""
     counts = phrases.count_phrases(read_corpus(spark, data_dir), min_count=30, longest=4)
-    return phrases.top_collocations(phrases.score_collocations(counts), top=2000)
+    return collocations.top_collocations(collocations.score_collocations(counts), top=2000)
 
 
 LEADING_COLLOCATIONS_SQL = r"""

@@ -7,8 +7,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candlemill.llm.collocations import score_collocations, top_collocations
 from candlemill.llm.pair_tiles import count_pairs, without_loners
-from candlemill.llm.phrases import PhraseCounts, count_phrases, score_collocations, top_collocations
+from candlemill.llm.phrases import PhraseCounts, count_phrases
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame, settings as spark_settings
 
@@ -23,20 +24,29 @@ def plain_counts(rows: list[tuple], min_count: int, longest: int = 4) -> list[tu
             for size in range(1, longest + 1):
                 phrases = zip(*(words[shift:] for shift in range(size)))
                 counts.update(("und" if lang is None else lang, phrase) for phrase in phrases)
-    return [(lang, list(words), count) for (lang, words), count in counts.items() if count >= min_count]
+    return [
+        (lang, list(words), count, [counts[lang, words[:k]] for k in cuts], [counts[lang, words[k:]] for k in cuts])
+        for (lang, words), count in counts.items()
+        for cuts in [range(1, len(words))]
+        if count >= min_count
+    ]
 
 
 def given_counts(spark, counts: dict[str, int]) -> PhraseCounts:
-    rows = [("en", phrase.split(), count) for phrase, count in counts.items()]
-    phrases = frame(spark, rows, "lang string, words array<string>, count bigint")
+    def row(words: list[str]) -> tuple:
+        parts = [(counts[" ".join(words[:cut])], counts[" ".join(words[cut:])]) for cut in range(1, len(words))]
+        return "en", words, counts[" ".join(words)], *map(list, zip(*parts))
+
+    schema = "lang string, words array<string>, count bigint, heads array<bigint>, tails array<bigint>"
+    phrases = frame(spark, [row(phrase.split()) for phrase in counts if " " in phrase], schema)
     return PhraseCounts(phrases, frame(spark, [("en", 1)], "lang string, n bigint"))
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, *range(3, 40), 2**40, 2**62]), max_size=200), st.integers(0, 4))
+@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, *range(3, 40), 2**20, 2**31 - 1]), max_size=200), st.integers(0, 4))
 def test_dense_and_sparse_tiles_together_hold_every_pair_once(ids, tile_bits):
     expected = sorted((*pair, count) for pair, count in Counter(pairwise(ids)).items() if all(pair))
-    for sequence in (np.array(ids, np.int64), without_loners(np.array(ids, np.int64))):
+    for sequence in (np.array(ids, np.int32), without_loners(np.array(ids, np.int32))):
         assert sorted(zip(*count_pairs(sequence, tile_bits))) == expected
 
 
@@ -48,7 +58,7 @@ def test_phrases_that_are_rare_in_every_block_are_counted_across_them(spark):
         with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             counts = count_phrases(frame(spark, rows, TEXTS).repartition(3), 3, longest=5, block_bytes=4096)
     expected = plain_counts(rows, 3, longest=5)
-    assert {len(phrase) for _, phrase, _ in expected} == {1, 2, 3, 4, 5}
+    assert {len(phrase) for _, phrase, *_ in expected} == {1, 2, 3, 4, 5}
     assert_same_rows(counts.phrases, expected)
 
 
@@ -76,8 +86,9 @@ def test_a_longer_phrase_absorbs_its_parts_even_if_it_is_absorbed_itself(spark):
 def test_ties_go_by_count_and_then_by_bytes(spark):
     counts = {"z": 20, "z z": 20} | {key: 10 for word in "ｚ😀abcdefg" for key in (word, f"{word} {word}")}
     counts |= {f"{word} {word}": 9 for word in "bcdefg"}
-    best = top_collocations(score_collocations(given_counts(spark, counts)), top=3)
-    assert_same_rows(best.select("rank", "phrase"), [(1, "z z"), (2, "a a"), (3, "ｚ ｚ")])
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        best = top_collocations(score_collocations(given_counts(spark, counts)), top=5)
+    assert_same_rows(best.select("rank", "phrase"), enumerate(["z z", "a a", "ｚ ｚ", "😀 😀", "b b"], start=1))
 
 
 def test_tables_without_frequent_phrases(spark):
