@@ -63,6 +63,18 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def with_more_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after further ``links``. Only the components that these join are searched again, as one node each."""
+    for _ in LINKS.names:
+        links = with_roots(links.toDF("node", "other"), roots).select("other", "root")
+    bridges = store(links.toDF(*LINKS.names).where("node != root"), "bridges")
+    if bridges.isEmpty():
+        return roots
+    merged = find_roots(bridges)
+    moved = join_on_hot_keys(roots, merged.toDF("root", "merged"), ["root"], "left")
+    return store(moved.selectExpr("node", "coalesce(merged, root) AS root").union(merged), "roots")
+
+
 def with_leaders(nodes: DataFrame, roots: DataFrame, rank: str) -> DataFrame:
     """``nodes`` with the ``leader`` of their component, its least value of the column ``rank``."""
     placed = with_roots(nodes, roots)

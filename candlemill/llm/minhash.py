@@ -6,9 +6,10 @@ agree on the first few values. A sparse region is one leaf; a crowded one is spl
 until its leaves are small. A leaf is compared in itself and with the node before it, its neighbour by
 longest common prefix, so a crowd of near copies is chained together at a linear cost.
 
-Going deeper must lose no link. Where a split region still holds several components afterwards, the
-nodes outside its largest component are compared with all of the region, in tiles of bounded size. Only
-this last step is more than linear, and only for crowds that are alike without being linked.
+Going deeper must lose no link. Where a split region still holds several components afterwards, an exact
+prefix filter finds which of its nodes could yet be linked. Each is first compared with its likeliest
+partners, and what is open after that in tiles of bounded size. Only this last step is more than linear, and
+only for nodes that are nearly linked with a crowd even in their rarest shingles.
 """
 
 import math
@@ -28,11 +29,21 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, lists, map_batches, numbers, per_text, slices, to_batches
 from candlemill.llm.frames import identity, keyed, store, text_column, unwrap
-from candlemill.llm.graph import LINKS, deal_into_tiles, find_roots, local_roots, with_leaders, with_roots
+from candlemill.llm.graph import (
+    LINKS,
+    deal_into_tiles,
+    find_roots,
+    local_roots,
+    with_leaders,
+    with_more_links,
+    with_roots,
+)
+from candlemill.llm.prefixes import against_largest, around_hubs, prefix_entries
 from candlemill.llm.words import hash_spans, hash_windows, mix, raw_bytes
 from candlemill.operators.skew import join_on_hot_keys
 
 _SKETCH = pa.schema({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.list_(pa.int64())})
+_SETS = pa.schema({"shingles": pa.list_(pa.int64())})
 _LEAVES = pa.schema(
     {"tree": pa.int32(), "region": pa.int64(), "node": pa.int64(), "anchor": pa.int64(), "whole": pa.bool_()}
 )
@@ -65,6 +76,10 @@ class Forest:
         if not 0 < self.threshold < 1 or self.shingle_words < 1:
             raise ValueError("the threshold must lie between 0 and 1, and a shingle needs a word")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
     @property
     def trees(self) -> int:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**self.min_depth)))
@@ -92,8 +107,13 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     Of rows with equal id and text only one stays. Other ties on the id go by a hash of the text.
     """
-    losers = _place(docs, forest).where("key != leader").select("key")
-    return unwrap(keyed(docs).dropDuplicates(["key"]).join(losers.distinct(), "key", "left_anti"))
+    fates = _place(docs, forest).groupBy("key", F.expr("key = leader AS leads")).count()
+    # Only the few texts that are stored twice need a shuffle; all others are just filtered.
+    touched = store(fates.where("count > 1 OR NOT leads"), "duplicates")
+    kept, repeated = keyed(docs).join(touched.select("key"), "key", "left_anti"), touched.where("leads").select("key")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return unwrap(kept)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -122,7 +142,7 @@ def _place(docs: DataFrame, forest: Forest) -> DataFrame:
     leaves = store(_leaves(nodes, forest), "leaves")
     suspects = store(_suspects(docs, nodes, leaves, forest), "suspects")
     roots = find_roots(_confirm(suspects.select(F.explode("cells").alias("tile"), "node", "text"), forest))
-    roots = find_roots(roots.unionByName(_confirm(_unsettled_tiles(leaves, roots, suspects, forest), forest)))
+    roots = _settle_split_regions(leaves, roots, suspects.drop("cells"), forest)
 
     leaders = with_leaders(nodes, roots, "key").select("fingerprint", "leader")
     placed = join_on_hot_keys(sketches, leaders, ["fingerprint"], "left")
@@ -193,20 +213,36 @@ def _suspects(docs: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Fore
     # An anchor joins its cell only if another node comes. With a null cell, a node's text is merely fetched.
     members = visits.selectExpr("explode(array(node, cell)) AS member", "nullif(cell, node) AS shared")
     cells = members.groupBy(F.col("member").alias("node")).agg(F.collect_set("shared").alias("cells"))
-    wanted = cells.join(nodes.select("node", "key", "n_shingles"), "node")
+    # Once stored, the wanted keys have a known size, and few of them filter the texts as they are read.
+    wanted = store(cells.join(nodes.select("node", "key", "n_shingles"), "node"), "wanted")
     texts = docs.select(identity().alias("key"), text_column().alias("text"))
-    return texts.join(wanted.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["node"])
+    return texts.join(wanted, "key").drop("key").dropDuplicates(["node"])
 
 
-def _unsettled_tiles(leaves: DataFrame, roots: DataFrame, suspects: DataFrame, forest: Forest) -> DataFrame:
-    """Tiles in which any two nodes meet that share a split region and are not yet in one component."""
+def _settle_split_regions(leaves: DataFrame, roots: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """``roots`` after every link between two nodes that share a split region has been found."""
+
+    def as_lists(part: pa.Array) -> list:
+        sets = list(shingle_sets(part, forest.shingle_words))
+        return [lists(np.concatenate(sets).view(np.int64), np.array([len(shingles) for shingles in sets]))]
+
     split = with_roots(leaves.where("NOT whole").select("tree", "region", "node"), roots)
-    parts = split.groupBy("tree", "region", "root").count().groupBy("tree", "region")
-    mixed = parts.agg(F.expr("max(struct(count, root)).root AS cell"), F.count("*").alias("parts")).where("parts > 1")
-    members = join_on_hot_keys(split, mixed, ["tree", "region"]).selectExpr("cell", "node", "root != cell AS host")
-    members = store(members.distinct().join(suspects.drop("cells"), "node"), "unsettled")
+    unsettled = store(against_largest(split, "tree", "region").select("node", "root").distinct(), "unsettled")
+    if unsettled.isEmpty():
+        return roots
+    shingles = per_text(texts.sparkSession, as_lists, _SETS)["shingles"].alias("shingles")
+    sets = store(texts.join(unsettled, "node").select("node", "root", shingles), "sets")
+    entries = store(prefix_entries(sets, forest.exact_threshold), "entries")
+
     share = F.greatest(F.lit(1 / forest.block_size), F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1.0)))
-    return deal_into_tiles(members, share).select(F.xxhash64("cell", "low", "high").alias("tile"), "node", "text")
+    for arrange in (around_hubs, lambda rows: against_largest(rows, "shingle")):
+        members = store(arrange(with_roots(entries, roots)).select("cell", "node", "host"), "members")
+        if members.isEmpty():
+            continue
+        tiles = deal_into_tiles(members.join(texts, "node"), share)
+        links = store(_confirm(tiles.selectExpr("xxhash64(cell, low, high) AS tile", "node", "text"), forest), "links")
+        roots = with_more_links(roots, links)
+    return roots
 
 
 def _confirm(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -218,10 +254,9 @@ def _confirm(texts: DataFrame, forest: Forest) -> DataFrame:
             yield from zip(batch["tile"].to_pylist(), batch["node"].to_pylist(), sets)
 
     def links_of(batches: Batches) -> Iterator[tuple]:
-        threshold = Fraction(str(forest.threshold))
         for _, members in groupby(sets_of(batches), itemgetter(0)):
             _, nodes, sets = zip(*members)
-            left, right = np.nonzero(np.triu(_similar(sets, threshold), 1))
+            left, right = np.nonzero(np.triu(_similar(sets, forest.exact_threshold), 1))
             linked, roots = local_roots(np.take(nodes, left), np.take(nodes, right))
             yield from (link for link in zip(linked.tolist(), roots.tolist()) if link[0] != link[1])
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlemill.llm import queries
+from candlemill.llm import minhash, queries
 from candlemill.llm.graph import find_roots
 from candlemill.llm.minhash import Forest, cut_leaves, drop_near_duplicates, near_duplicate_groups, shingle_sets
 from tests.llm.corpus import (
@@ -69,6 +69,21 @@ def test_no_link_is_lost_at_the_edge_of_a_crowd(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), Forest(2, leaf_size=4, block_size=32)), expected)
 
 
+@pytest.mark.parametrize("own_words", [range(40, 41), range(25, 35), range(12, 60)])
+def test_pages_with_a_common_frame_are_not_compared_pair_by_pair(spark, monkeypatch, own_words):
+    """In tiles of all pairs, each of these texts would travel 150 times."""
+    confirm, shipped = minhash._confirm, []
+
+    def counting(texts, forest):
+        shipped.append(texts.count())
+        return confirm(texts, forest)
+
+    monkeypatch.setattr(minhash, "_confirm", counting)
+    rows = [(own, f"{prose(-1.5, 160)} {prose(own, own_words[own % len(own_words)])}") for own in range(600)]
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), Forest(2, block_size=4)), all_pairs_groups(rows, 2))
+    assert sum(shipped[1:]) < len(rows)
+
+
 def test_odd_rows(spark):
     words, long = prose(1, 11).split(), prose(2, 200_000)
     rows = [
