@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, map_batches, numbers, per_text, slices
@@ -20,36 +20,70 @@ from candlemill.llm.frames import lot, store, text_column, with_fields
 from candlemill.llm.words import IDEOGRAPH, LETTER, character_kinds, code_points, lower_case
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _GRAM_BITS = 17
 _TEXTS_AT_ONCE = 64
+_GRAMS_AT_ONCE = 1 << 12
+_LEAST_LANDMARKS = 2
+# The product of a model's two factors takes half a megabyte per language.
+_LANGUAGES_IN_A_PRODUCT = 64
+# Outputs closer than this differ only by the rounding of single precision.
+_TIE = 1e-6
 # Knuth's multiplier for hashing 32-bit numbers.
 _GRAM_MIXER = np.uint32(2654435761)
 _PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 _SUMS = pa.schema({"place": pa.int64(), "value": pa.float64()})
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """One bit for each hashed n-gram and landmark, and what scales a landmark to length one."""
+
+    bits: np.ndarray
+    scales: np.ndarray
+
+    def rows(self, grams: np.ndarray) -> np.ndarray:
+        return np.unpackbits(self.bits[grams], axis=1, count=len(self.scales)) * self.scales
+
+    def blocks(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places in ``grams`` of those that a landmark has, and their rows, a bounded number at a time."""
+        held = np.flatnonzero(self.bits[grams].any(axis=1))
+        for places in np.split(held, range(_GRAMS_AT_ONCE, len(held), _GRAMS_AT_ONCE)):
+            yield places, self.rows(grams[places])
+
+    def kernel(self, features: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The kernel of each text with each landmark."""
+        return sum(features[:, places] @ rows for places, rows in self.blocks(grams))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, and for each hashed n-gram its weight in each language's regression.
+    """The languages, the landmark texts, and each landmark's coefficient in each language's regression.
 
-    A prediction is (presence × landmarksᵀ) × coefficients. ``weights`` holds the product of the last two
-    factors, so a batch of texts is scored with one matrix product.
+    The outputs for a batch are (presence × landmarksᵀ) × coefficients. With few languages it is cheaper to multiply
+    the last two factors once, and ``weights`` holds that product. The model's size doesn't depend on the corpus's.
     """
 
     languages: tuple[str, ...]
-    weights: np.ndarray
     longest: int
+    landmarks: Landmarks | None = None
+    coefficients: np.ndarray | None = None
+    weights: np.ndarray | None = None
+
+    def outputs(self, texts: pa.Array) -> np.ndarray:
+        features, grams = _features(texts, self.longest)
+        if self.weights is None:
+            return self.landmarks.kernel(features, grams) @ self.coefficients
+        return features @ self.weights[grams]
 
     def predict(self, texts: pa.Array) -> list:
         labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = numbers(pc.match_substring_regex(texts, r"\pL"))
         if self.languages:
-            features, grams = _features(texts, self.longest)
-            outputs = (features @ self.weights[grams])[lettered].astype(np.float64)
+            outputs = self.outputs(texts)[lettered].astype(np.float64)
             support = np.maximum(outputs, np.finfo(np.float32).tiny)
-            labels[lettered] = np.array(self.languages, object)[outputs.argmax(axis=1)]
+            leading = outputs >= outputs.max(axis=1, keepdims=True) - _TIE
+            labels[lettered] = np.array(self.languages, object)[leading.argmax(axis=1)]
             scores[lettered] = support.max(axis=1) / support.sum(axis=1)
         return [labels, scores]
 
@@ -59,28 +93,31 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
-    About ``max_examples`` distinct texts of each language are drawn by their hash, and from these the
-    ``landmarks``, equally many per language on average. Repeated texts count once. Without any example the
-    model knows no language.
+    About ``max_examples`` distinct texts of each language are drawn by their hash. The languages share the
+    ``landmarks`` equally but have at least two each, so there may be any number of them. Repeated texts count
+    once. Without any example the model knows no language.
     """
     examples = labelled.select(text_column().alias("text"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     per_language = examples.groupBy("lang").agg(F.greatest(F.approx_count_distinct("text"), F.lit(1)))
-    sizes = dict(per_language.limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = dict(per_language.collect())
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel(languages, np.zeros((0, 0), np.float32), longest)
+        return LanguageModel(languages, longest)
 
     label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
     turn = lot("text") * F.array(*(F.lit(float(sizes[language])) for language in languages))[label]
     drawn = examples.select("text", label.alias("label"), turn.alias("turn")).where(F.col("turn") < max_examples)
     sample = store(drawn.distinct(), "examples")
-    marks = _landmarks(sample, landmarks, longest)
+    marks = _landmarks(sample, max(landmarks // len(languages), _LEAST_LANDMARKS), longest)
     normal, targets, kernel = _normal_equations(sample, marks, len(languages), longest)
     coefficients = np.linalg.lstsq(normal + ridge * kernel, targets, rcond=1e-12)[0].astype(np.float32)
-    return LanguageModel(languages, np.vstack([block @ coefficients for block in marks.blocks()]), longest)
+    if len(languages) > _LANGUAGES_IN_A_PRODUCT:
+        return LanguageModel(languages, longest, marks, coefficients)
+    weights = np.zeros((len(marks.bits), len(languages)), np.float32)
+    for grams, rows in marks.blocks(np.arange(len(weights))):
+        weights[grams] = rows @ coefficients
+    return LanguageModel(languages, longest, marks, coefficients, weights)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,20 +146,6 @@ def gram_presence(texts: pa.Array, longest: int) -> np.ndarray:
     return present
 
 
-@dataclass(frozen=True)
-class _Landmarks:
-    """One bit for each hashed n-gram and landmark, and what scales a landmark to length one."""
-
-    bits: np.ndarray
-    scales: np.ndarray
-
-    def rows(self, grams: np.ndarray | slice) -> np.ndarray:
-        return np.unpackbits(self.bits[grams], axis=1, count=len(self.scales)) * self.scales
-
-    def blocks(self, size: int = 1 << 12) -> Iterator[np.ndarray]:
-        return (self.rows(slice(first, first + size)) for first in range(0, len(self.bits), size))
-
-
 def _features(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Presence rows of length one, over just the n-grams that occur in the batch, and those n-grams."""
     present = gram_presence(texts, longest)
@@ -131,22 +154,24 @@ def _features(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     return features / np.sqrt(features.sum(axis=1, keepdims=True)), grams
 
 
-def _landmarks(sample: DataFrame, count: int, longest: int) -> _Landmarks:
-    """The examples whose turn comes first. They arrive as bitmaps, whose size is fixed however long the text."""
+def _landmarks(sample: DataFrame, count: int, longest: int) -> Landmarks:
+    """Each language's ``count`` examples whose turn comes first. They arrive as bitmaps of a fixed size."""
 
     def bitmaps(texts: pa.Array) -> list:
         return [[row.tobytes() for row in np.packbits(gram_presence(texts, longest), axis=1)]]
 
-    last_turn = max(row.turn for row in sample.select("turn").orderBy("turn").take(count))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("turn"))
+    turns = sample.select("label", "turn", place.alias("place")).where(F.col("place") <= count)
+    first = sample.join(F.broadcast(turns), ["label", "turn"], "left_semi")
     bitmap = per_text(sample.sparkSession, bitmaps, pa.schema({"bits": pa.binary()}), _TEXTS_AT_ONCE)["bits"]
-    chosen = sorted(bytes(row[0]) for row in sample.where(F.col("turn") <= last_turn).select(bitmap).collect())
+    chosen = sorted(bytes(row[0]) for row in first.select(bitmap).collect())
     rows = np.frombuffer(b"".join(chosen), np.uint8).reshape(len(chosen), -1)
     eights = np.split(rows, range(8, len(rows), 8))
     columns = [np.packbits(np.unpackbits(eight, axis=1), axis=0)[0] for eight in eights]
-    return _Landmarks(np.column_stack(columns), np.bitwise_count(rows).sum(axis=1).astype(np.float32) ** -0.5)
+    return Landmarks(np.column_stack(columns), np.bitwise_count(rows).sum(axis=1).astype(np.float32) ** -0.5)
 
 
-def _normal_equations(sample: DataFrame, marks: _Landmarks, n_languages: int, longest: int) -> tuple[np.ndarray, ...]:
+def _normal_equations(sample: DataFrame, marks: Landmarks, n_languages: int, longest: int) -> tuple[np.ndarray, ...]:
     """KᵀK and KᵀY for the kernel K of examples with landmarks, and the kernel of the landmarks themselves."""
     shared, count = sample.sparkSession.sparkContext.broadcast(marks), len(marks.scales)
 
@@ -154,9 +179,8 @@ def _normal_equations(sample: DataFrame, marks: _Landmarks, n_languages: int, lo
         sums = np.zeros((count, count + n_languages))
         for batch in batches:
             for first, texts in slices(batch["text"], max_rows=_TEXTS_AT_ONCE):
-                features, grams = _features(texts, longest)
-                kernel = (features @ shared.value.rows(grams)).astype(np.float64)
-                targets = np.eye(n_languages)[numbers(batch["label"][first : first + len(texts)])]
+                kernel = shared.value.kernel(*_features(texts, longest)).astype(np.float64)
+                targets = numbers(batch["label"][first : first + len(texts)])[:, None] == np.arange(n_languages)
                 sums += kernel.T @ np.hstack([kernel, targets])
         places = np.flatnonzero(np.triu(sums))
         yield pa.record_batch([places, sums.ravel()[places]], schema=_SUMS)
@@ -165,5 +189,5 @@ def _normal_equations(sample: DataFrame, marks: _Landmarks, n_languages: int, lo
     sums = np.zeros((count, count + n_languages))
     sums.ravel()[numbers(totals["place"])] = numbers(totals["value"])
     upper = sums[:, :count]
-    kernel = sum((block.T @ block).astype(np.float64) for block in (rows[rows.any(axis=1)] for rows in marks.blocks()))
+    kernel = sum((rows.T @ rows).astype(np.float64) for _, rows in marks.blocks(np.arange(len(marks.bits))))
     return upper + np.triu(upper, 1).T, sums[:, count:], kernel

@@ -1,4 +1,5 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,32 @@ def test_with_all_examples_as_landmarks_it_is_exact_kernel_ridge_regression(mode
     assert unseen @ model.weights == pytest.approx(exact, abs=1e-4)
 
 
+def test_with_fewer_landmarks_it_is_ridge_regression_on_nystroem_features(spark):
+    model = fit_language_model(frame(spark, EXAMPLES, LABELLED).repartition(3), landmarks=9, ridge=0.1)
+    texts = [prose(seed, 30, "abcdijklаб") for seed in range(90, 95)]
+    known, marks = unit_rows([text for text, _ in EXAMPLES]), model.landmarks.rows(np.arange(len(model.weights)))
+    assert (known @ marks > 0.999).reshape(3, -1).sum(axis=1).tolist() == [3, 3, 3]
+    strengths, directions = np.linalg.eigh(marks.T.astype(float) @ marks)
+    features, unseen = (rows @ marks @ directions / np.sqrt(strengths) for rows in (known, unit_rows(texts)))
+    exact = unseen @ np.linalg.solve(features.T @ features + 0.1 * np.eye(9), features.T @ np.eye(3).repeat(10, axis=0))
+    for either in (model, replace(model, weights=None)):
+        assert either.outputs(pa.array(texts)) == pytest.approx(exact, abs=1e-4)
+
+
+def test_over_five_hundred_languages(spark):
+    scripts = {f"l{own}": "".join(chr(0x4E00 + 4 * own + step) for step in range(4)) for own in range(501)}
+    examples = [(prose(seed, 8, letters), lang) for lang, letters in scripts.items() for seed in range(3)]
+    unseen = frame(spark, [(prose(9, 8, letters), lang) for lang, letters in scripts.items()], LABELLED)
+    found = identify_language(unseen, fit_language_model(frame(spark, examples, LABELLED)))
+    assert_same_rows(found.select("lang", "lang_pred"), zip(scripts, scripts))
+
+
+def test_of_languages_that_tie_the_first_wins(spark):
+    twins = [(text, lang) for text, _ in EXAMPLES[:5] for lang in ("zz", "mm", "qq")]
+    found = identify_language(frame(spark, EXAMPLES[:10], LABELLED), fit_language_model(frame(spark, twins, LABELLED)))
+    assert_same_rows(found.select("lang_pred", "score"), [("mm", 1 / 3)] * 10, tolerance=1e-5)
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample):
     found, truth = by_id(queries.document_languages(spark, sample)), records(sample, "documents")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % own) % 4 == 2) for own, row in found.items())
