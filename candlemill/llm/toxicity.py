@@ -1,15 +1,16 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse word features.
 
 The terms of a text are its words and their first letters, which carry over to forms that no example
-had. Spark picks the *cues*, the terms whose presence goes with higher grades, and counts them in each
-example. One weight per cue then serves all grades, which differ only in their thresholds.
+had. All terms are hashed into a vector of fixed width. Spark finds the *cues*, the terms whose presence
+goes with higher or with lower grades, however many these are, and counts them in each example. One weight
+per cue then serves all grades, which differ only in their thresholds.
 
 A text is judged by its rates of cues as a whole or by its worst passage, whichever scores higher, so that
 harmless pages around an abusive paragraph don't hide it.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,11 @@ from candlemill.llm.words import Words, mix, split_words
 
 STEM_LENGTHS = (4, 5)
 PASSAGE_WORDS = 100
+# Terms are hashed to this many places, which bounds the size of a model.
+TERM_PLACES = 1 << 22
 
 # Added to a text's words before dividing by them, so that one word of a tiny text is not decisive.
 _PRIOR_WORDS = 50
-# Standard errors by which the texts with a term must be graded above the mean for it to be a cue.
-_MIN_EVIDENCE = 3.0
 # Weights are added as whole multiples of this, so a score doesn't depend on the other texts of a slice.
 _WEIGHT_STEP = 2.0**-24
 _TERMS = pa.schema({"terms": pa.list_(pa.int64())})
@@ -36,11 +37,40 @@ _CUE_RATES = pa.schema({"cues": pa.list_(pa.int32()), "rates": pa.list_(pa.float
 _SCORES = pa.schema({"severity": pa.float64(), "grade": pa.int32(), "p_toxic": pa.float64(), "toxic": pa.bool_()})
 
 
+@dataclass(frozen=True)
+class Cues:
+    """The hashed terms that have a weight, in the order of the weights."""
+
+    terms: np.ndarray
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The cue, the word and the text of every occurrence, in reading order, and each text's number of words."""
+        words = split_words(texts)
+        terms, places = hashed_terms(words)
+        found = self._by_term[terms]
+        hits = np.flatnonzero(found >= 0)
+        hits = hits[np.argsort(places[hits], kind="stable")]
+        return found[hits], places[hits], words.owners[places[hits]], np.bincount(words.owners, minlength=len(texts))
+
+    def rates(self, texts: pa.Array) -> SparseRows:
+        """How often each text has each cue, per hundred words."""
+        found, _, owners, n_words = self.find(texts)
+        cells, counts = np.unique(owners * len(self.terms) + found, return_counts=True)
+        rows, columns = np.divmod(cells, max(len(self.terms), 1))
+        return SparseRows(rows, columns, _per_hundred(counts, n_words[rows]), (len(texts), len(self.terms)))
+
+    @cached_property
+    def _by_term(self) -> np.ndarray:
+        places = np.full(TERM_PLACES, -1, np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        return places
+
+
 @dataclass(frozen=True)
 class SeverityModel:
-    """Hashes of the cues and their weights; the grades, rising, and the thresholds between them."""
+    """The cues and their weights; the grades, rising, and the thresholds between them."""
 
-    cues: np.ndarray
+    cues: Cues
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
@@ -51,7 +81,7 @@ class SeverityModel:
         The worst of many harmless passages grows by chance with the logarithm of their number, so a passage
         counts as that much longer.
         """
-        cues, places, owners, n_words = _find_cues(texts, self.cues)
+        cues, places, owners, n_words = self.cues.find(texts)
         steps = np.rint(self.weights / _WEIGHT_STEP).astype(np.int64)[cues]
         before = np.append(0, np.cumsum(steps))
         ends = np.searchsorted(places, np.minimum(places + PASSAGE_WORDS, np.cumsum(n_words)[owners]))
@@ -76,16 +106,17 @@ def fit_severity_model(
     grade: str = "grade",
     top_levels: int = 1,
     max_examples: int = 20_000,
-    max_cues: int = 2000,
+    min_evidence: float = 3.0,
     penalty: float = 0.01,
 ) -> SeverityModel:
     """Learn from up to ``max_examples`` documents that ``labels`` grades, from 0 for harmless upwards.
 
-    The model has a weight for each of the ``max_cues`` most telling terms of these examples.
+    Every term is a cue whose texts are graded ``min_evidence`` standard errors above or below the mean, or more;
+    with 0, that is every term of the examples. The less the evidence, the more its weight is held near zero.
 
     Labels that only say yes or no give no order among toxic texts. With ``top_levels`` above 1, the examples
     of the highest grade are divided into that many grades, in equal parts by how dense a first fit finds
-    their cues, and the model is fitted to these.
+    their cues, and the model is fitted to these. Examples exactly on a dividing line take the lower grade.
 
     Labels with a null id or grade, and documents without text, are left out. An id with several labels takes
     the highest. If no two grades occur, the model gives every text the one it saw, or 0.
@@ -93,7 +124,7 @@ def fit_severity_model(
     graded = labels.groupBy("doc_id").agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
     known = graded.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = store(sample_documents(docs, known, max_examples), "examples")
-    cues, evidence = _select_cues(sample, max_cues)
+    cues, evidence = _select_cues(sample, min_evidence)
     rates, grades = _collect_examples(sample, cues)
 
     def fit(grades: np.ndarray) -> SeverityModel:
@@ -127,67 +158,48 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> Da
 
 
 def _scores(docs: DataFrame, model: SeverityModel, cutoff: float) -> Column:
-    return per_text(docs.sparkSession, partial(model.predict, cutoff=cutoff), _SCORES)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return per_text(docs.sparkSession, lambda texts: shared.value.predict(texts, cutoff), _SCORES)
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def hashed_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every term, and the number of the word it comes from."""
     hashes, places = [words.hashes()], [np.arange(len(words.starts))]
     for length in STEM_LENGTHS:
         longer = np.flatnonzero(words.ends - words.starts >= length)
         hashes.append(mix(words.hashes(length)[longer]))
         places.append(longer)
-    return np.concatenate(hashes).view(np.int64), np.concatenate(places)
-
-
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The cue, the word and the text of every occurrence, in reading order, and each text's number of words."""
-    words = split_words(texts)
-    terms, places = _terms(words)
-    found = numbers(pc.index_in(terms, pa.array(cues)).fill_null(-1))
-    hits = np.flatnonzero(found >= 0)
-    hits = hits[np.argsort(places[hits], kind="stable")]
-    return found[hits], places[hits], words.owners[places[hits]], np.bincount(words.owners, minlength=len(texts))
+    return np.concatenate(hashes).view(np.int64) & (TERM_PLACES - 1), np.concatenate(places)
 
 
 def _per_hundred(amounts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return 100 * amounts / (n_words + _PRIOR_WORDS)
 
 
-def _cue_rates(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    """How often each text has each cue, per hundred words."""
-    found, _, owners, n_words = _find_cues(texts, cues)
-    cells, counts = np.unique(owners * len(cues) + found, return_counts=True)
-    rows, columns = np.divmod(cells, max(len(cues), 1))
-    return SparseRows(rows, columns, _per_hundred(counts, n_words[rows]), (len(texts), len(cues)))
-
-
-def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the strongest trend towards high grades (Cochran-Armitage), and that trend in standard errors."""
+def _select_cues(sample: DataFrame, min_evidence: float) -> tuple[Cues, np.ndarray]:
+    """The terms with a trend across the grades (Cochran-Armitage), and its size in standard errors."""
 
     def distinct_terms(texts: pa.Array) -> list:
         words = split_words(texts)
-        terms, places = _terms(words)
-        pairs = pa.table({"owner": words.owners[places], "term": terms})
-        pairs = pairs.group_by(["owner", "term"], use_threads=False).aggregate([]).sort_by("owner")
-        return [lists(numbers(pairs["term"]), np.bincount(numbers(pairs["owner"]), minlength=len(texts)))]
+        terms, places = hashed_terms(words)
+        cells, _ = np.unique(words.owners[places] * TERM_PLACES + terms, return_counts=True)
+        return [lists(cells % TERM_PLACES, np.bincount(cells // TERM_PLACES, minlength=len(texts)))]
 
     mean, variance = sample.agg(F.avg("grade"), F.var_pop("grade")).first()
     if not variance:
-        return np.zeros(0, np.int64), np.zeros(0)
+        return Cues(np.zeros(0, np.int64)), np.zeros(0)
     terms = sample.select("grade", per_text(sample.sparkSession, distinct_terms, _TERMS)["terms"].alias("terms"))
-    trend = (F.avg("grade") - mean) * F.sqrt(F.count("*") / variance)
+    trend = F.abs(F.avg("grade") - mean) * F.sqrt(F.count("*") / variance)
     trends = terms.select("grade", F.explode_outer("terms").alias("term")).groupBy("term").agg(trend.alias("trend"))
-    strong = trends.where(F.col("term").isNotNull() & (F.col("trend") >= _MIN_EVIDENCE))
-    best = strong.orderBy(F.desc("trend"), "term").limit(max_cues).toArrow()
-    return numbers(best["term"]), numbers(best["trend"])
+    strong = trends.where(F.col("term").isNotNull() & (F.col("trend") >= min_evidence)).toArrow().sort_by("term")
+    return Cues(numbers(strong["term"])), numbers(strong["trend"])
 
 
-def _collect_examples(sample: DataFrame, cues: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _collect_examples(sample: DataFrame, cues: Cues) -> tuple[SparseRows, np.ndarray]:
     """The cue rates and grades of the sample: at most one number per example and cue, however long the texts."""
 
     def rates_by_text(texts: pa.Array) -> list:
-        rates = _cue_rates(texts, cues)
+        rates = cues.rates(texts)
         sizes = np.bincount(rates.rows, minlength=len(texts))
         return [lists(rates.columns.astype(np.int32), sizes), lists(rates.values.astype(np.float32), sizes)]
 
@@ -195,4 +207,4 @@ def _collect_examples(sample: DataFrame, cues: np.ndarray) -> tuple[SparseRows,
     table = found.select("doc_id", "grade", "found.*").toArrow().sort_by("doc_id")
     rows = np.repeat(np.arange(len(table)), numbers(pc.list_value_length(table["cues"])))
     columns, values = (numbers(pc.list_flatten(table[name])) for name in ("cues", "rates"))
-    return SparseRows(rows, columns, values, (len(table), len(cues))), numbers(table["grade"])
+    return SparseRows(rows, columns, values, (len(table), len(cues.terms))), numbers(table["grade"])

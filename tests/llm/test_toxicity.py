@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -6,7 +7,8 @@ import pytest
 
 from candlemill.llm import queries
 from candlemill.llm.ordinal import SparseRows, fit_cumulative_link
-from candlemill.llm.toxicity import drop_toxic, fit_severity_model, score_toxicity
+from candlemill.llm.toxicity import drop_toxic, fit_severity_model, hashed_terms, score_toxicity
+from candlemill.llm.words import split_words
 from tests.llm.corpus import by_id, dicts, documents, kept_their_columns, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
 
@@ -21,6 +23,10 @@ def graded_text(seed: int, grade: int) -> str:
     return " ".join(chance.choices(HARMLESS, k=80) + chance.choices(INSULTS, k=3 * grade))
 
 
+def terms_of(word: str) -> list[int]:
+    return hashed_terms(split_words(pa.array([word])))[0].tolist()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(own, graded_text(own, own % 4)) for own in range(400)]
@@ -38,6 +44,58 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert [*weights, *thresholds] == pytest.approx([2, -1, 0, -1, 0.5, 2], abs=0.08)
 
 
+def test_the_fit_over_all_terms_is_the_optimum_of_a_plain_dense_likelihood(spark):
+    chance, vocabulary = random.Random(0), HARMLESS[:8] + INSULTS
+    grades = np.array([own % 3 for own in range(90)])
+    texts = [chance.choices(vocabulary, [9 - 4 * grade] + [3] * 7 + [1 + grade] * 4, k=8) for grade in grades]
+    docs, labels = documents(spark, enumerate(map(" ".join, texts))), frame(spark, enumerate(grades.tolist()), LABELS)
+    model = fit_severity_model(docs, labels, min_evidence=0, penalty=1)
+
+    terms = sorted({term for word in vocabulary for term in terms_of(word)})
+    counts = np.array([[sum(map(terms_of, words), []).count(term) for term in terms] for words in texts])
+    evidence = np.abs((grades - grades.mean()) @ (counts > 0)) / np.sqrt((counts > 0).sum(axis=0))
+
+    def loss(point: np.ndarray) -> float:
+        scores = 100 * counts / 58 @ (point[:-2] * evidence / evidence.max())
+        at_least = 1 / (1 + np.exp(np.array([-np.inf, *point[-2:], np.inf]) - scores[:, None]))
+        return -np.log(-np.diff(at_least)[range(90), grades]).sum() + point[:-2] @ point[:-2] / 2
+
+    assert model.cues.terms.tolist() == terms and model.weights.min() < 0 < model.weights.max()
+    found = np.append(model.weights * evidence.max() / np.maximum(evidence, 1e-9), model.thresholds)
+    slopes = [(loss(found + step) - loss(found - step)) / 2e-5 for step in 1e-5 * np.eye(len(found))]
+    assert np.abs(slopes).max() < 0.01
+
+
+def test_scores_equal_those_of_going_through_every_passage(model):
+    weights = dict(zip(model.cues.terms.tolist(), model.weights))
+
+    def plain_score(text: str) -> float:
+        found = [[weights[term] for term in terms_of(word) if term in weights] for word in text.split()]
+        passage_words = 100 * (1 + math.log(max(len(found) / 100, 1)))
+        passages = [sum(map(sum, found[first : first + 100])) for first, cues in enumerate(found) if cues]
+        whole = sum(map(sum, found)) / (len(found) + 50)
+        return 100 * max([whole, *(total / (passage_words + 50) for total in passages)])
+
+    texts = [" ".join(graded_text(own + part, own * part % 4) for part in range(own % 6)) for own in range(600, 615)]
+    assert model.scores(pa.array(texts)) == pytest.approx(list(map(plain_score, texts)), abs=1e-5)
+
+
+def test_thousands_of_different_insults_are_all_learned(spark):
+    insults = sorted(set(prose(1, 3000, "qxzjkvw").split()))
+    rows = [(own, " ".join(insults[own % 200 :: 200] if own < 800 else HARMLESS[own % 9 :: 9])) for own in range(4000)]
+    labels = frame(spark, [(own, int(own < 800)) for own, _ in rows], LABELS)
+    model = fit_severity_model(documents(spark, rows), labels)
+    # About one of these seven thousand terms shares its hashed place with a harmless one.
+    assert len(insults) > 2000 and (model.scores(pa.array(insults)) > 0).mean() > 0.998
+    assert {terms_of(insult)[0] for insult in insults} <= set(model.cues.terms.tolist())
+
+
+def test_equally_dense_examples_are_not_divided_into_grades(spark):
+    docs = documents(spark, [(own, "zorked" if own < 10 else "fine") for own in range(50)])
+    labels = frame(spark, [(own, int(own < 10)) for own in range(50)], LABELS)
+    assert fit_severity_model(docs, labels, top_levels=2).grades.tolist() == [0, 1]
+
+
 def test_expected_severity_follows_unseen_grades(spark, model):
     docs = documents(spark, [(own, graded_text(own, own % 4)) for own in range(1000, 1040)])
     for own, row in by_id(score_toxicity(docs, model)).items():
