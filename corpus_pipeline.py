@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept, read back from Parquet. All but the last return the
 columns of ``documents``. Extra columns pass through them, empty input gives empty output, and a document
-with a null or empty text stays to the end, where it is packed as the end-of-document id alone.
+with a null or empty text stays to the end, where it is packed as the end-of-document id alone. A null id is
+an id like any other, and rows that share only their id are different documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,45 @@ from candlemill.llm.queries import labelled_severity_model, read_corpus, with_id
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn severity from the labelled documents and drop those that are more likely toxic than not."""
+    """Learn severity from the labelled documents and drop those that are at least as likely toxic as not.
+
+    A long text is judged whole and by its worst passage. Every row is judged on its own, so repeated ones fare alike.
+    """
     return toxicity.drop_toxic(docs, labelled_severity_model(docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut three-line passages that came earlier, update ``n_chars``, and drop documents of which nothing is left."""
+    """Cut three-line passages that came earlier, update ``n_chars``, and drop documents of which nothing is left.
+
+    Every line of even the longest text takes part. The least id keeps a passage, and a hash of the text decides
+    between equal ids. Repeated rows are one document, and don't cut each other.
+    """
     return lines.strip_repeated_lines(docs)
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles are 0.8 similar, and one of any repeated rows."""
-    return minhash.drop_near_duplicates(docs)
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str, shingle_words: int = 5) -> DataFrame:
+    """Keep the least id of each group whose sets of shingles, from the whole texts, are 0.8 similar.
+
+    With five words to a shingle, that links copies in which up to about one word in 45 was changed; with two, one in
+    18. One of any repeated rows stays, and a hash of the text decides between equal ids.
+    """
+    return minhash.drop_near_duplicates(docs, minhash.Forest(shingle_words))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, as written or with other numbers, names and units."""
+    """Drop documents that hold a benchmark item, as written or with other numbers, names and units.
+
+    An item is found anywhere in a text of any length. Repeated rows all stay or all go.
+    """
     return contamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece's token ids and its place in a sequence; ``packing.assemble_sequences`` joins them up."""
+    """Every piece's token ids and its place in a sequence; ``packing.assemble_sequences`` joins them up.
+
+    A text longer than a sequence is cut into pieces, none of which is lost. Every row is packed, even if repeated,
+    and pieces of equal length take their places in any order.
+    """
     packed = packing.pack_pieces(with_ids_checksum(packing.cut_pieces(docs)))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
