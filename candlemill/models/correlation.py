@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.components import connected_components
@@ -38,7 +38,7 @@ def pair_correlations(
 ) -> DataFrame:
     """Each industry's correlation matrix, over the dates that two stocks share; null if one is constant.
 
-    The result itself grows with the square of an industry's size. :func:`comoving_groups` doesn't.
+    The result itself grows with the square of an industry's size. That of :func:`closest_peers` doesn't.
     """
 
     def correlate(tile: pa.Table) -> pa.Table:
@@ -57,6 +57,39 @@ def pair_correlations(
     return _tiles(stocks, listing, min_dates, block_size).applyInArrow(correlate, schema)
 
 
+def closest_peers(
+    stocks: DataFrame, listing: DataFrame, peers: int = 5, min_dates: int = 60, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each code's most correlated ``peers`` in its industry, exactly, by ``place``.
+
+    Correlations are compared to nine decimals, and ties go to the smaller code. A task passes on only its own best
+    for each stock, so the pairs of an industry are never rows.
+    """
+
+    def best(tile: pa.Table) -> pa.Table:
+        pairs = _correlate(tile, min_dates)
+        defined = np.flatnonzero(~np.isnan(pairs.correlation))
+        ends = np.array([pairs.first[defined], pairs.second[defined]])
+        own, other, pair = ends.ravel(), ends[::-1].ravel(), np.tile(defined, 2)
+        rounded = pairs.correlation[pair].round(9)
+        order = np.lexsort((other, -rounded, own))
+        kept = order[np.arange(len(order)) - own[order].searchsorted(own[order]) < peers]
+        return pa.table(
+            {
+                "code": pairs.codes.take(own[kept]),
+                "peer": pairs.codes.take(other[kept]),
+                "shared_dates": pairs.shared_dates[pair[kept]].astype(np.int64),
+                "correlation": pairs.correlation[pair[kept]],
+                "rounded": rounded[kept],
+            }
+        )
+
+    schema = "code string, peer string, shared_dates bigint, correlation double, rounded double"
+    found = _tiles(stocks, listing, min_dates, block_size).applyInArrow(best, schema)
+    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("rounded"), "peer")).alias("place")
+    return found.select("code", place, "peer", "shared_dates", "correlation").where(F.col("place") <= peers)
+
+
 def comoving_groups(
     stocks: DataFrame, listing: DataFrame, threshold: float = 0.5, min_dates: int = 60, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

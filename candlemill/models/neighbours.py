@@ -5,6 +5,7 @@ of its nearest cells, then with those of as many again, and so on. Farther cells
 what the last cells yielded bounds what the others still hold, and the search ends when that is little enough.
 
 Stocks and centres stay on the executors: the stocks are cut into chunks, and each is joined with the centres.
+Cells are searched in bundles of a task's size, and a stock travels to a bundle once for all its cells there.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
 _TRAINING_PASSES = 2
+# The cells are ranked this many times as far as the search has come, which serves three widenings.
+_LOOK_AHEAD = 8
 _ROWS_PER_PRODUCT = 2048
 _MATCHES = "code string, compared bigint, best array<struct<negated double, neighbour string, stage bigint>>"
 
@@ -44,7 +47,7 @@ def similar_stocks(
     period: Period,
     neighbours: int = 5,
     min_returns: int = 120,
-    recall: float = 0.85,
+    recall: float = 0.9,
     shard_size: int = 2048,
 ) -> Search:
     """Each code's ``neighbours`` by the cosine of their returns in ``period``, with 0 for missing days.
@@ -60,10 +63,14 @@ def similar_stocks(
     index = _Index(vectors, period, ceil(total / max(shard_size, sqrt(total))))
     centres = materialize(index.learn_centres(total), "centres")
     cells = centres.count()
+    bundles = min(cells, ceil(total / shard_size))
 
-    best, visited = None, range(ceil(sqrt(cells)))
+    best, visited, ranked = None, range(ceil(sqrt(cells))), -1
     while True:
-        found = _compare(index.place(centres, visited), period, neighbours, visited.start, shard_size)
+        if ranked < visited.stop:
+            ranked = _LOOK_AHEAD * visited.stop
+            placed = index.place(centres, ranked)
+        found = _compare(placed, visited, bundles, period, neighbours, shard_size)
         best = materialize(_keep_best(found if best is None else found.unionByName(best), neighbours), "neighbours")
         held, gained, compared = best.selectExpr(
             "sum(size(best))", f"sum(size(filter(best, it -> it.stage = {visited.start})))", "sum(compared)"
@@ -104,11 +111,11 @@ class _Index:
             centres = sums.groupBy("cell").agg(sum_of_arrays("centre").alias("centre"))
         return centres
 
-    def place(self, centres: DataFrame, ranks: range) -> DataFrame:
-        """Each stock with its ``home`` and the ``cells`` that have these ``ranks`` in distance from it."""
+    def place(self, centres: DataFrame, count: int) -> DataFrame:
+        """Each stock with its ``count`` nearest ``cells`` in order, the first being its ``home``."""
 
         def with_cells(stocks: pa.RecordBatch, vectors: np.ndarray, by_distance: np.ndarray) -> pa.RecordBatch:
-            cells = pa.array(list(by_distance[:, ranks.start : ranks.stop]))
+            cells = pa.array(list(by_distance[:, :count]))
             return stocks.append_column("home", pa.array(by_distance[:, 0])).append_column("cells", cells)
 
         schema = f"{self.vectors.schema.toDDL()}, home bigint, cells array<bigint>"
@@ -133,17 +140,22 @@ class _Index:
         return chunks.groupBy("chunk").cogroup(copies.groupBy("copy")).applyInArrow(apply, schema)
 
 
-def _compare(placed: DataFrame, period: Period, neighbours: int, stage: int, shard_size: int) -> DataFrame:
-    """Each stock's best matches in each of its ``cells``.
+def _compare(
+    placed: DataFrame, ranks: range, bundles: int, period: Period, neighbours: int, shard_size: int
+) -> DataFrame:
+    """Each stock's best matches in each bundle, among the cells that have these ``ranks`` in distance from it.
 
-    A task gets one shard of a cell's members and one of its visitors, however crowded the cell is.
+    A task gets one shard of a bundle's members and one of its visitors, however crowded a cell is.
     """
-    roles = placed.selectExpr("code", "days", "values", "posexplode(array_prepend(cells, home)) AS (role, cell)")
-    shards = roles.groupBy("cell").agg(
+    visits = placed.withColumn("cells", F.slice("cells", ranks.start + 1, len(ranks)))
+    visited = f"array_distinct(transform(cells, cell -> pmod(cell, {bundles})))"
+    roles = visits.selectExpr("*", f"posexplode(array_prepend({visited}, pmod(home, {bundles}))) AS (role, bundle)")
+    shards = roles.groupBy("bundle").agg(
         F.ceil(F.count_if(F.col("role") == 0) / shard_size).alias("member_shards"),
         F.ceil(F.count_if(F.col("role") > 0) / shard_size).alias("visitor_shards"),
     )
-    tiles = join_on_hot_keys(roles, shards.where("member_shards > 0 AND visitor_shards > 0"), ["cell"]).selectExpr(
+    roles = roles.withColumn("cells", F.expr(f"filter(cells, cell -> pmod(cell, {bundles}) = bundle)"))
+    tiles = join_on_hot_keys(roles, shards.where("member_shards > 0 AND visitor_shards > 0"), ["bundle"]).selectExpr(
         *roles.columns,
         "pmod(xxhash64(code), if(role = 0, member_shards, visitor_shards)) AS own",
         "explode(sequence(0, if(role = 0, visitor_shards, member_shards) - 1)) AS other",
@@ -151,24 +163,31 @@ def _compare(placed: DataFrame, period: Period, neighbours: int, stage: int, sha
 
     def match(tile: pa.Table) -> pa.Table:
         is_member = tile["role"].to_numpy() == 0
-        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours, stage)
+        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours, ranks.start)
 
     tiles = tiles.selectExpr("*", "if(role = 0, own, other) AS members", "if(role = 0, other, own) AS visitors")
-    return tiles.groupBy("cell", "members", "visitors").applyInArrow(match, _MATCHES)
+    return tiles.groupBy("bundle", "members", "visitors").applyInArrow(match, _MATCHES)
 
 
 def _best_matches(visitors: pa.Table, members: pa.Table, period: Period, neighbours: int, stage: int) -> pa.Table:
     """Each visitor's best members, with one to spare for itself. Similarities are negated, to sort best first."""
     own, other = _unit_vectors(visitors, period), _unit_vectors(members, period)
+    visits, homes = visitors["cells"].combine_chunks(), members["home"].to_numpy()
+    visiting, cells = np.repeat(np.arange(len(own)), visits.value_lengths()), visits.flatten().to_numpy()
+    rough = np.full((len(own), len(other)), np.inf)
+    for cell in np.unique(homes):
+        guests, hosts = visiting[cells == cell], np.flatnonzero(homes == cell)
+        rough[np.ix_(guests, hosts)] = -own[guests] @ other[hosts].T
     kept = min(neighbours + 1, len(members))
-    visitor = np.repeat(np.arange(len(visitors)), kept)
-    member = np.argpartition(-own @ other.T, kept - 1, axis=1)[:, :kept].ravel()
+    nearest = np.argpartition(rough, kept - 1, axis=1)[:, :kept]
+    met = np.isfinite(np.take_along_axis(rough, nearest, axis=1))
+    visitor, member = np.nonzero(met)[0], nearest[met]
     # Computed again pair by pair, because the last digits of a matrix product depend on its shape.
     negated = -np.clip((own[visitor] * other[member]).sum(axis=1), -1, 1)
     fields = [negated, members["code"].take(member).combine_chunks(), np.full(len(member), stage)]
     matches = pa.StructArray.from_arrays(fields, ["negated", "neighbour", "stage"])
-    best = pa.ListArray.from_arrays(kept * np.arange(len(visitors) + 1, dtype=np.int32), matches)
-    return pa.table({"code": visitors["code"], "compared": np.full(len(visitors), len(members)), "best": best})
+    best = pa.ListArray.from_arrays(np.append(0, met.sum(axis=1).cumsum()).astype(np.int32), matches)
+    return pa.table({"code": visitors["code"], "compared": np.isfinite(rough).sum(axis=1), "best": best})
 
 
 def _keep_best(matches: DataFrame, neighbours: int) -> DataFrame:

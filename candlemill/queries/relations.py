@@ -7,12 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.conventions import Period
-from candlemill.models.correlation import comoving_groups, pair_correlations
+from candlemill.models.correlation import closest_peers, comoving_groups, pair_correlations
 from candlemill.models.factor import market_factor
+from candlemill.models.minimum_risk import minimum_risk_weights
 from candlemill.models.neighbours import similar_stocks
 from candlemill.models.shapes import cluster_shapes, monthly_shapes
+from candlemill.models.stretches import similar_stretches
 from candlemill.queries import sql
-from candlemill.queries.common import CHART_DATE, output_folder
+from candlemill.queries.common import CHART_DATE, listed_universe, output_folder
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
 
@@ -31,6 +33,19 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 60
 """
 
 
+def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stock, the five of its industry whose returns correlate most with its own."""
+    return closest_peers(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "listing"))
+
+
+TOP_CORRELATED_PEERS_SQL = f"""
+WITH pairs AS (SELECT * FROM ({INDUSTRY_PAIR_CORRELATIONS_SQL}) WHERE correlation IS NOT NULL)
+SELECT code, row_number() OVER (PARTITION BY code ORDER BY round(correlation, 9) DESC, peer)::INT AS place,
+    peer, shared_dates, correlation
+FROM (SELECT *, unnest([code_a, code_b]) AS code, unnest([code_b, code_a]) AS peer FROM pairs) QUALIFY place <= 5
+"""
+
+
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stocks in an industry that move together, directly or through a chain of others."""
     return comoving_groups(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "listing"))
@@ -60,5 +75,19 @@ def cluster_price_shapes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def approx_similar_stocks(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
     """For each stock, the five in the whole market whose last 365 days of returns resemble its own most."""
-    year = Period(as_of - timedelta(days=364), as_of)
-    return similar_stocks(read_table(spark, data_dir, "stocks"), year).neighbours
+    return similar_stocks(read_table(spark, data_dir, "stocks"), _year_to(as_of)).neighbours
+
+
+def similar_past_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stock, the three past stretches in its industry most like its last twenty closes, and what followed."""
+    return similar_stretches(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "listing"))
+
+
+def minimum_risk_portfolio(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
+    """The mix of all eligible stocks, without short sales, whose daily value swung least over the last 365 days."""
+    stocks, eligible = read_table(spark, data_dir, "stocks"), listed_universe(spark, data_dir)
+    return minimum_risk_weights(stocks, eligible, _year_to(as_of))
+
+
+def _year_to(day: date) -> Period:
+    return Period(day - timedelta(days=364), day)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from candlemill.conventions import Period
-from candlemill.models.correlation import comoving_groups, pair_correlations
+from candlemill.models.correlation import closest_peers, comoving_groups, pair_correlations
 from candlemill.models.factor import market_factor
 from candlemill.models.neighbours import similar_stocks
 from candlemill.models.shapes import cluster_shapes, settle_clusters
@@ -55,6 +55,7 @@ def test_an_industry_cut_into_blocks_gives_the_same_pairs_and_groups(spark, data
     pairs, groups = relations.INDUSTRY_PAIR_CORRELATIONS_SQL, relations.COMOVEMENT_GROUPS_SQL
     assert_same_rows(pair_correlations(stocks, listing, block_size=3), run_sql(dataset, pairs))
     assert_same_rows(comoving_groups(stocks, listing, block_size=3), run_sql(dataset, groups))
+    assert_same_rows(closest_peers(stocks, listing, block_size=3), run_sql(dataset, relations.TOP_CORRELATED_PEERS_SQL))
 
 
 def test_a_steady_return_correlates_with_nothing_and_a_nearly_steady_one_exactly(spark):
@@ -144,12 +145,12 @@ def test_an_empty_cluster_is_seeded_again(spark):
 
 
 def test_most_true_neighbours_are_found(spark, dataset):
-    assert neighbour_recall(relations.approx_similar_stocks(spark, dataset), dataset, 120) >= 0.85
+    assert neighbour_recall(relations.approx_similar_stocks(spark, dataset), dataset, 120) >= 0.9
 
 
 def test_most_true_neighbours_are_found_in_the_larger_market(spark, sample):
     larger = str(Path(sample).with_name("sf0.1"))
-    assert neighbour_recall(relations.approx_similar_stocks(spark, larger), larger, 120) >= 0.85
+    assert neighbour_recall(relations.approx_similar_stocks(spark, larger), larger, 120) >= 0.9
 
 
 @pytest.mark.parametrize("industry_weight", [1.0, 0.0], ids=["industries", "pure noise"])
@@ -158,7 +159,7 @@ def test_recall_holds_across_many_cells_when_a_third_of_the_stocks_are_copies(sp
     moves = industry_weight * random.normal(size=(60, 40)).repeat(10, axis=0) + random.normal(size=(600, 40))
     data_dir = market_of(tmp_path, np.vstack([moves, moves[:1].repeat(300, axis=0)]))
     search = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30, shard_size=64)
-    assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.85
+    assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.9
 
 
 def test_the_share_of_compared_pairs_falls_as_the_market_grows(spark, tmp_path):
@@ -167,6 +168,6 @@ def test_the_share_of_compared_pairs_falls_as_the_market_grows(spark, tmp_path):
         common = random.normal(size=(industries, 32)).repeat(10, axis=0)
         data_dir = market_of(tmp_path / str(industries), common + 0.3 * random.normal(size=common.shape))
         search = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30)
-        assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.85
+        assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.9
         shares.append(search.compared_share)
     assert shares[1] < 0.6 * shares[0]
