@@ -13,6 +13,7 @@ from candlemill.functions.numbers import reals
 from candlemill.functions.payloads import is_sound, payload_defect
 from candlemill.functions.text import to_code, to_symbol
 from candlemill.functions.times import EPOCH_MS_RANGE, date_of, epoch_ms_to_local, local_to_epoch_ms
+from candlemill.operators.lookup import number_bars
 from candlemill.operators.series import collect_sorted
 from candlemill.operators.skew import SMALLEST_PIECE, count_copies, join_on_hot_keys, repeat_rows
 from candlemill.schemas import BAR_COLUMNS, PAYLOAD_ARRAYS, VALUES
@@ -131,11 +132,25 @@ def newer_finished_bars(stocks: DataFrame, responses: DataFrame) -> DataFrame:
 def pack_history(bars: DataFrame, tz: str = EXCHANGE_ZONE) -> DataFrame:
     """The inverse of :func:`unpack_history`: per ``symbol``, six parallel arrays in time order.
 
-    A record is by its nature one code's whole history, so cut the bars to a period first. They are
-    sorted and packed month by month in many tasks, and only the finished arrays meet in one.
+    A record is by its nature one code's whole history, so cut the bars to a period first, or use :func:`pack_pages`.
+    They are sorted and packed month by month in many tasks, and only the finished arrays meet in one.
     """
     rows = bars.select("code", "datetime", *reals(*VALUES), local_to_epoch_ms("datetime", tz).alias("timestamp"))
     rows = rows.withColumn("month", F.trunc(date_of("datetime"), "month"))
     months = collect_sorted(rows, ["code", "month"], ["datetime", *VALUES, "timestamp"])
     records = collect_sorted(months, ["code"], ["month", *PAYLOAD_ARRAYS])
     return records.select(to_symbol("code").alias("symbol"), *(F.flatten(name).alias(name) for name in PAYLOAD_ARRAYS))
+
+
+def pack_pages(bars: DataFrame, page_bars: int = 250, tz: str = EXCHANGE_ZONE) -> DataFrame:
+    """The records of :func:`pack_history` in pieces of ``page_bars``, by ``page_no`` from 1.
+
+    No record and no task grows with a code's share of the rows.
+    """
+    if page_bars < 1:
+        raise ValueError(f"a page needs at least one bar, not {page_bars}")
+    rows = number_bars(bars.select("code", "datetime", *reals(*VALUES))).withColumns(
+        {"page_no": F.expr(f"int((bar_no - 1) DIV {page_bars}) + 1"), "timestamp": local_to_epoch_ms("datetime", tz)}
+    )
+    pages = collect_sorted(rows, ["code", "page_no"], ["bar_no", *PAYLOAD_ARRAYS])
+    return pages.select(to_symbol("code").alias("symbol"), "page_no", *PAYLOAD_ARRAYS)

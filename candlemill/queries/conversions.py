@@ -106,16 +106,29 @@ def pack_history_payloads(
     return save(records, f"{output_folder(spark, out_dir)}/histories", "json")
 
 
-PACK_HISTORY_PAYLOADS_SQL = f"""
-WITH bars AS (
+_NUMBERED_BARS = f"""(
     SELECT *, epoch_ms(timezone('Asia/Tokyo', date_trunc('millisecond', datetime))) AS ms, row_number() OVER (
+        PARTITION BY code
         ORDER BY datetime, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST
     ) AS n
-    FROM (SELECT code, datetime, {sql.FIVE_REAL} FROM stocks WHERE datetime::DATE {sql.LOAD_PERIOD}))
-SELECT code || '.T' AS symbol, list(ms ORDER BY n) AS "timestamp", list(open ORDER BY n) AS open,
-    list(high ORDER BY n) AS high, list(low ORDER BY n) AS low, list(close ORDER BY n) AS close,
-    list(volume ORDER BY n) AS volume
-FROM bars GROUP BY code
+    FROM (SELECT code, datetime, {sql.FIVE_REAL} FROM stocks WHERE datetime::DATE {sql.LOAD_PERIOD}))"""
+_SIX_ARRAYS = """list(ms ORDER BY n) AS "timestamp", list(open ORDER BY n) AS open, list(high ORDER BY n) AS high,
+    list(low ORDER BY n) AS low, list(close ORDER BY n) AS close, list(volume ORDER BY n) AS volume"""
+
+PACK_HISTORY_PAYLOADS_SQL = f"SELECT code || '.T' AS symbol, {_SIX_ARRAYS} FROM {_NUMBERED_BARS} GROUP BY code"
+
+
+def paged_history_payloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """Write the same histories as pages of 250 bars, which stay small however many rows a code has."""
+    pages = history.pack_pages(history.lookback(read_table(spark, data_dir, "stocks"), as_of))
+    return save(pages, f"{output_folder(spark, out_dir)}/pages", "json")
+
+
+PAGED_HISTORY_PAYLOADS_SQL = f"""
+SELECT code || '.T' AS symbol, ((n - 1) // 250 + 1)::INT AS page_no, {_SIX_ARRAYS}
+FROM {_NUMBERED_BARS} GROUP BY code, page_no
 """
 
 
