@@ -63,6 +63,7 @@ def refresh_nightly(
     months = set(offered.append(current_bars(parsed)))
 
     months.update(offered.partitions_beyond(earlier.period) if earlier else offered.partitions)
+    months = {month for month in months if offered.layout.partition_of(period.start) <= month <= str(period.end)}
     is_news = unmerged | ~earlier.period.covers("datetime") if earlier else unmerged
     current = latest_per_day(offered.read(months).where(period.covers("datetime")), *LINE_PRECEDENCE)
     changes = materialize(changed_bars(table.read(months), current.where(is_news)), "changes")
