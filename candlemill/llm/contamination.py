@@ -11,7 +11,7 @@ as a whole. A Bloom filter keeps nearly all of the documents' other windows out
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from candlemill.llm.batches import Batches, lists, map_batches, slices
 from candlemill.llm.bloom import BloomFilter
 from candlemill.llm.frames import identity, keyed, store, text_column, unwrap
-from candlemill.llm.templates import FULL_TEMPLATE, Tokens, canonicalise
+from candlemill.llm.templates import FULL_TEMPLATE, WORDING, Tokens, canonicalise
 from candlemill.operators.skew import join_on_hot_keys
 
 # What a hash stands for: a window, the first tokens of a template, all of one, or all of one as a text of its own.
 _PART, _OPENING, _WHOLE, _ALONE = range(4)
 _KEY = pa.struct({"unnamed": pa.bool_(), "id": pa.int64(), "digest": pa.int64()})
-_WINDOW = pa.struct({"window": pa.int64(), "start": pa.int32(), "slots": pa.list_(pa.int32())})
+_WINDOW = pa.struct({"window": pa.int64(), "counted_as": pa.int64(), "start": pa.int32(), "slots": pa.list_(pa.int32())})
 _ITEM_VIEWS = pa.schema(
     {"item": _KEY}
     | dict.fromkeys(["view", "n_tokens", "n_words"], pa.int32())
@@ -43,9 +43,10 @@ class Overlap:
     """When a document holds an item.
 
     Windows have ``window`` tokens, at least half of them plain words, and are rare if at most ``max_sharing``
-    templates have them. An item's *own* tokens are in no window that another template has, and its *telling* ones
-    in no common window. Up to ``slot_tolerance`` of the slots at one shift may break the one-to-one filling, since
-    two numbers can be equal by chance. Then any of these suffices:
+    templates have them. For a window without a slot, each wording counts as a template. An item's *own* tokens are
+    in no window that another template has, and its *telling* ones in no common window. Up to ``slot_tolerance`` of
+    the slots at one shift may break the one-to-one filling, since two numbers can be equal by chance. Then any of
+    these suffices:
 
     - The matching windows cover ``min_tokens`` own tokens.
     - They cover ``min_share`` of the own or of the telling tokens, and either these are a window's worth or
@@ -123,8 +124,8 @@ def index_benchmark(benchmark: DataFrame, overlap: Overlap = Overlap()) -> Bench
     items = benchmark.select(identity("item_id").alias("key"), text_column().alias("text")).distinct()
     views = store(map_batches(items, partial(_describe_items, overlap), _ITEM_VIEWS), "item-views")
     parts = views.select("template", F.inline("windows")).distinct()
-    sharing = parts.groupBy("window").agg(F.count_distinct("template").alias("sharing"))
-    parts = join_on_hot_keys(parts, sharing, ["window"]).withColumn("width", F.lit(overlap.window))
+    sharing = parts.groupBy(F.col("window").alias("counted_as")).agg(F.count_distinct("template").alias("sharing"))
+    parts = join_on_hot_keys(parts, sharing, ["counted_as"]).withColumn("width", F.lit(overlap.window))
     parts = store(parts.withColumn("rare", F.col("sharing") <= overlap.max_sharing), "item-windows")
 
     def tokens_in(condition: str) -> str:
@@ -219,7 +220,9 @@ def _item_windows(view: Tokens, width: int) -> pa.ListArray:
     starts, firsts = starts[usable], firsts[usable]
     slots, counts = view.slots_within(starts, starts + width)
     slots = lists((slots - firsts.repeat(counts)).astype(np.int32), counts)
-    windows = pa.record_batch([hashes[starts], starts - firsts, slots], schema=pa.schema(_WINDOW)).to_struct_array()
+    counted_as = np.where(counts, hashes[starts], replace(view, view=WORDING).windows(width, _PART)[starts])
+    fields = [hashes[starts], counted_as, starts - firsts, slots]
+    windows = pa.record_batch(fields, schema=pa.schema(_WINDOW)).to_struct_array()
     return lists(windows, starts.searchsorted(view.texts[1]) - starts.searchsorted(view.texts[0]))
 
 

@@ -66,6 +66,7 @@ def plain_matcher(items: list[str], texts: list[str]) -> list[bool]:
     views = [{}, quantities, quantities | {"NAME": "[A-Z][a-z]+"}]
     distinct = [{template(item, slots) for item in items} for slots in views]
     sharing = [Counter(window for tokens in own for window in set(windows(tokens).values())) for own in distinct]
+    sharing = [own | sharing[0] for own in sharing]
     return [any(holds(text, item, *view) for item in items for view in zip(views, sharing)) for text in texts]
 
 
@@ -165,6 +166,12 @@ def test_a_numbered_instruction_in_every_item_flags_nothing_alone_and_is_not_joi
     assert matching_windows(docs, index_benchmark(benchmark)).count() < 12 * len(rows)
 
 
+def test_an_instruction_flags_nothing_either_where_all_items_have_one_template(spark):
+    items = [(own, f"{INSTRUCTION}: what is {own} times {own + 1}?") for own in range(20)]
+    docs = documents(spark, [(1, f"{INSTRUCTION}: what is love?"), (2, f"{INSTRUCTION}: what is 70 times 90?")])
+    assert_same_rows(drop_contaminated(docs, frame(spark, items, BENCHMARK)).select("doc_id"), [(1,)])
+
+
 def test_odd_rows(spark):
     first, second = SHORT_ITEM.split(" the ")
     rows = [(1, None), (2, ""), (3, f"{prose(0, 200_000)} {ITEM}"), (4, ITEM), (4, ITEM), (4, "clean"), (None, ITEM)]
