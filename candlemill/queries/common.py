@@ -6,10 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.conventions import Period
 from candlemill.operators.listing import current_universe
+from candlemill.sources.archive_client import ArchiveClient
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import scratch_folder
-from candlemill.sources.providers import ReplayProvider
+from candlemill.sources.history_source import HistorySource, history_source
+from candlemill.sources.providers import CallLimits, Client, ReplayProvider
 from candlemill.sources.tables import BAR_LAYOUT, Layout, Table, bar_table
 from candlemill.sources.workbooks import extract_archive
 
@@ -33,6 +36,13 @@ def recorded_provider(spark: SparkSession, data_dir: str, **options) -> ReplayPr
     return ReplayProvider(read_table(spark, data_dir, "responses"), **options)
 
 
+def listed_histories(spark: SparkSession, data_dir: str, client: Client | None, as_of: date) -> HistorySource:
+    """Three years of every eligible symbol as a data source over ``client``, or else over the archive of answers."""
+    client = client or ArchiveClient.over(read_table(spark, data_dir, "responses"))
+    limits = CallLimits(spark.sparkContext.defaultParallelism)
+    return history_source(listed_universe(spark, data_dir), client, Period.trailing(as_of), limits)
+
+
 def workbook_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """The dataset's archived workbooks, restored to files."""
     return extract_archive(read_table(spark, data_dir, "listing_workbooks"), output_folder(spark, out_dir))

@@ -15,12 +15,10 @@ from candlemill.operators import answers, history
 from candlemill.operators.coverage import next_requests
 from candlemill.plans.fetching import land_answers, land_with_retries
 from candlemill.queries import sql
-from candlemill.queries.common import LOAD_DATE, listed_universe, output_folder, recorded_provider
+from candlemill.queries.common import LOAD_DATE, listed_histories, listed_universe, output_folder, recorded_provider
 from candlemill.sources import providers
-from candlemill.sources.archive_client import ArchiveClient
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
-from candlemill.sources.history_source import history_source
 from candlemill.sources.providers import CallLimits, Client, Provider
 
 _TIMESTAMPS = "array_size(payload.timestamp) AS timestamps"
@@ -48,10 +46,7 @@ def query_provider_as_table(
 
     The filter on the date reaches the provider. A symbol whose call fails has its ``error`` on each of the days.
     """
-    client = client or ArchiveClient.over(read_table(spark, data_dir, "responses"))
-    limits = CallLimits(spark.sparkContext.defaultParallelism)
-    source = history_source(listed_universe(spark, data_dir), client, Period.trailing(as_of), limits)
-    return source.read().where(F.col("trade_date") > as_of - timedelta(days))
+    return listed_histories(spark, data_dir, client, as_of).read().where(F.col("trade_date") > as_of - timedelta(days))
 
 
 QUERY_PROVIDER_AS_TABLE_SQL = f"""

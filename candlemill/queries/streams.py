@@ -5,15 +5,19 @@ Call one again with the same ``out_dir`` to continue with the files that have ar
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.queries import sql
-from candlemill.queries.common import listed_universe, output_folder
+from candlemill.queries.common import LOAD_DATE, listed_histories, listed_universe, output_folder
 from candlemill.sources.dataset import read_table, stream_table
+from candlemill.sources.providers import Client
 from candlemill.streaming.alerts import raise_price_alerts
 from candlemill.streaming.answers import append_answers, upsert_lines
 from candlemill.streaming.halts import alert_silences, detect_halts
 from candlemill.streaming.outages import detect_outages
+from candlemill.streaming.polling import follow_provider
 from candlemill.streaming.recoveries import track_recoveries
 from candlemill.streaming.trades import maintain_daily_bars, maintain_quote_board, watch_feed_delays
 from candlemill.streaming.trends import refresh_trends
@@ -32,6 +36,24 @@ WHERE datetime::DATE BETWEEN fetched_at::DATE - INTERVAL 3 YEAR AND fetched_at::
 """
 
 
+def stream_provider_bars(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    client: Client | None = None,
+    as_of: date = LOAD_DATE,
+) -> DataFrame:
+    """Load three years of every eligible symbol from the provider, and with a later ``as_of`` just the days since."""
+    return follow_provider(listed_histories(spark, data_dir, client, as_of), output_folder(spark, out_dir)).finish()
+
+
+STREAM_PROVIDER_BARS_SQL = f"""
+SELECT code, datetime, {sql.FIVE}
+FROM (SELECT DISTINCT * FROM {sql.UNIVERSE}) JOIN {sql.bars_of(sql.NEWEST_ANSWERS)} USING (symbol)
+WHERE error IS NULL AND datetime::DATE {sql.LOAD_PERIOD}
+"""
+
+
 def stream_landed_json_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one current bar per code and date from nightly answers that overlap and land out of order."""
     return upsert_lines(stream_table(spark, data_dir, "response_lines"), output_folder(spark, out_dir)).finish()

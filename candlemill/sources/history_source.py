@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from uuid import uuid4
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.conventions import EXCHANGE_ZONE, Period
+from candlemill.conventions import CLOSING_HOUR, EXCHANGE_ZONE, Period
 from candlemill.functions.times import EPOCH_MS_RANGE
 from candlemill.session import ship_library
 from candlemill.sources import files
@@ -65,6 +66,13 @@ class HistorySource:
         # With a filter that is always pushed, no query is planned with what an earlier one left behind.
         return self.spark.read.format(self.name).load().where(F.isnotnull("symbol"))
 
+    def read_stream(self) -> DataFrame:
+        """The same rows as a stream. Each batch asks for the days of the period that have closed since the last.
+
+        The checkpoint holds only a date, so a query can continue on a source with other symbols or a later end.
+        """
+        return self.spark.readStream.format(self.name).load()
+
 
 def history_source(
     symbols: DataFrame, client: Client, period: Period, limits: CallLimits = CallLimits(), tz: str = EXCHANGE_ZONE
@@ -98,6 +106,9 @@ def history_source(
         def reader(self, schema) -> HistoryReader:
             return HistoryReader(client, lanes, pauses, limits, tz, period.start, period.end)
 
+        def streamReader(self, schema) -> HistoryStreamReader:
+            return HistoryStreamReader(self.reader(schema))
+
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PriceHistory)
     return HistorySource(spark, name)
@@ -175,6 +186,30 @@ class HistoryReader(datasource.DataSourceReader):
         return rows.filter(pc.and_(pc.greater_equal(dates, self.start), pc.less_equal(dates, self.end)))
 
 
+@dataclass
+class HistoryStreamReader(datasource.DataSourceStreamReader):
+    """Reads the days of ``whole`` batch by batch. An offset is the first day that has not been read."""
+
+    whole: HistoryReader
+
+    def initialOffset(self) -> dict:
+        return {"day": self.whole.start.isoformat()}
+
+    def latestOffset(self) -> dict:
+        closed = (datetime.now(ZoneInfo(self.whole.tz)) - timedelta(hours=CLOSING_HOUR)).date()
+        return {"day": max(min(closed, self.whole.end) + timedelta(1), self.whole.start).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[datasource.InputPartition]:
+        first, unread = date.fromisoformat(start["day"]), date.fromisoformat(end["day"])
+        if unread < first:
+            raise ValueError(f"the days before {first} have been read, and an earlier end would repeat them later")
+        return [datasource.InputPartition((lane, first, unread - timedelta(1))) for lane in self.whole.partitions()]
+
+    def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
+        lane, start, end = partition.value
+        return replace(self.whole, start=start, end=end).read(lane)
+
+
 def _values(condition: datasource.Filter) -> tuple:
     return condition.value if isinstance(condition, datasource.In) else (condition.value,)
 

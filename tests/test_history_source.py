@@ -4,10 +4,13 @@ from datetime import date
 from math import nan
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from candlemill.conventions import Period
 from candlemill.sources.history_source import HISTORY, UNSOUND, history_source
 from candlemill.sources.providers import CallLimits
+from candlemill.sources.tables import open_table
+from candlemill.streaming.polling import follow_provider
 from tests.support import assert_same_rows, at, bar, frame, logged_calls, logging_client, payload
 
 MARCH = Period(date(2025, 3, 1), date(2025, 3, 14))
@@ -70,3 +73,21 @@ def test_the_client_is_asked_for_just_what_the_filters_leave(spark, history, log
 def test_branches_that_each_open_the_source_keep_their_own_filters(source):
     both = source.read().where("symbol = '1301.T'").union(source.read().where("symbol = '130A.T'"))
     assert_same_rows(both, ROWS[:6])
+
+
+def test_a_stream_asks_only_for_new_days_and_stores_them_once_despite_a_stop(spark, tmp_path, stop_before_publishing):
+    symbols, client = frame(spark, [("1301.T",), ("2000.T",)], "symbol string"), logging_client(tmp_path, ANSWERS)
+
+    def follow(until: int):
+        source = history_source(symbols, client, Period(MARCH.start, date(2025, 3, until)), CallLimits(1))
+        return follow_provider(source, f"{tmp_path}/out").finish()
+
+    assert follow(10).count() == 2
+    stop_before_publishing("bars")
+    with pytest.raises(StreamingQueryException, match="stopped before publishing"):
+        follow(14)
+    assert_same_rows(follow(14), [("1301", *row[2:-1]) for row in ROWS[:3]])
+    asked = [call[1:3] for call in logged_calls(tmp_path) if call[0] == "1301.T"]
+    assert asked == [["2025-03-01", "2025-03-10"], *[["2025-03-11", "2025-03-14"]] * 2]
+    missed = [("2000.T", *map(date.fromisoformat, days), "busy") for days in asked[:2]]
+    assert_same_rows(open_table(spark, f"{tmp_path}/out/missed").read(), missed)
