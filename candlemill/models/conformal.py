@@ -3,6 +3,9 @@
 A line's standard error assumes independent scatter around a true trend. Prices wander instead, so that error says
 little about the days ahead. Here the projection is made at every past close, and its misses, as shares of that
 close, are pooled over all stocks. If later misses resemble these, the bands hold the promised share of them.
+
+That promise is for the market as a whole: the same share of the close is too much for a calm stock and too little
+for a wild one. Measuring the misses in each stock's own recent ``swing`` instead evens this out.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +27,10 @@ from candlemill.operators.skew import order_statistic
 from candlemill.sources.files import materialize
 
 HORIZONS = (7, 14, 28)
+# The least swing, as a share of the close, so that a frozen price still gets a band.
+LEAST_SWING = 0.001
 
-_TRIALS = "trade_date date, horizon_days int, close double, projected_close double, actual_close double"
+_TRIALS = "trade_date date, horizon_days int, close double, swing double, projected_close double, actual_close double"
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,8 @@ class Calibration:
 def projection_trials(stocks: DataFrame, lookback: int = 60, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """At every daily close, the line through the last ``lookback`` closes continued by each of ``horizons`` in days.
 
-    ``actual_close`` is the close of exactly that later date, or null.
+    ``actual_close`` is the close of exactly that later date, or null. ``swing`` is the close times the median size
+    of the returns among those closes.
     """
     if lookback < 2 or min(horizons) < 1:
         raise ValueError("a line needs two closes, and a horizon at least one day")
@@ -54,11 +61,11 @@ def projection_trials(stocks: DataFrame, lookback: int = 60, horizons: Sequence[
     return trials.withColumn("actual_close", to_real("actual_close"))
 
 
-def calibrate(trials: DataFrame, until: date, level: float = 0.9) -> Calibration:
+def calibrate(trials: DataFrame, until: date, level: float = 0.9, unit: str = "close") -> Calibration:
     """Size the bands on the trials whose target date is ``until`` or earlier, and draw them for those made later.
 
-    Of a horizon's n misses the margin is exactly the ⌈``level`` (n + 1)⌉-th smallest. With too few there is none,
-    and the band is null.
+    Misses and margins are multiples of the column ``unit``. Of a horizon's n misses the margin is exactly the
+    ⌈``level`` (n + 1)⌉-th smallest. With too few there is none, and the band is null.
     """
     if not 0 < level < 1:
         raise ValueError(f"level must lie between 0 and 1, not {level}")
@@ -70,7 +77,7 @@ def calibrate(trials: DataFrame, until: date, level: float = 0.9) -> Calibration
 
     trials = materialize(trials, "trials")
     settled = trials.where(F.isnotnull("actual_close") & (F.date_add("trade_date", "horizon_days") <= until))
-    misses = settled.selectExpr("horizon_days", "abs(actual_close - projected_close) / close AS margin")
+    misses = settled.selectExpr("horizon_days", f"abs(actual_close - projected_close) / {unit} AS margin")
     margins = materialize(order_statistic(misses, "horizon_days", "margin", rank), "margins")
     later = trials.where(F.col("trade_date") > until).join(F.broadcast(margins), "horizon_days", "left")
     bands = later.selectExpr(
@@ -80,8 +87,8 @@ def calibrate(trials: DataFrame, until: date, level: float = 0.9) -> Calibration
         "close",
         "projected_close",
         "margin",
-        "projected_close - margin * close AS band_low",
-        "projected_close + margin * close AS band_high",
+        f"projected_close - margin * {unit} AS band_low",
+        f"projected_close + margin * {unit} AS band_high",
         "actual_close",
     )
     return Calibration(margins, bands)
@@ -90,16 +97,18 @@ def calibrate(trials: DataFrame, until: date, level: float = 0.9) -> Calibration
 def _project_everywhere(lookback: int, horizons: np.ndarray, days: np.ndarray, closes: np.ndarray) -> dict:
     """Each window is centred on its own, so a spike spoils only the lines that run through it."""
     origins, at_origin = days[lookback - 1 :], closes[lookback - 1 :]
-    x, y = (np.lib.stride_tricks.sliding_window_view(values, lookback) for values in (days, closes))
+    x, y = (sliding_window_view(values, lookback) for values in (days, closes))
     x, y = x - origins[:, None], y - at_origin[:, None]
     mean_x = x.mean(axis=1, keepdims=True)
     slopes = ((x - mean_x) * y).sum(axis=1, keepdims=True) / ((x - mean_x) ** 2).sum(axis=1, keepdims=True)
+    typical = np.median(sliding_window_view(np.abs(closes[1:] / closes[:-1] - 1), lookback - 1), axis=1)
     targets = (origins[:, None] + horizons).ravel()
     nearest = days[:-1].searchsorted(targets)
     return {
         "trade_date": origins.repeat(len(horizons)),
         "horizon_days": np.tile(horizons, len(origins)),
         "close": at_origin.repeat(len(horizons)),
+        "swing": (at_origin * np.maximum(typical, LEAST_SWING)).repeat(len(horizons)),
         "projected_close": ((at_origin + y.mean(axis=1))[:, None] + slopes * (horizons - mean_x)).ravel(),
         "actual_close": np.where(days[nearest] == targets, closes[nearest], np.nan),
     }

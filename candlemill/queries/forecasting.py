@@ -86,27 +86,41 @@ def calibrated_projection_bands(
     return calibration.bands
 
 
-CALIBRATED_PROJECTION_BANDS_SQL = f"""
+def _bands_sql(unit: str) -> str:
+    return f"""
 WITH lines AS (
     SELECT *, unnest([7, 14, 28]) AS horizon_days FROM (
         SELECT *, avg(close) OVER recent AS mean_close, avg(x) OVER recent AS mean_x,
-            regr_slope(close, x) OVER recent AS slope
-        FROM (SELECT *, trade_date - DATE '2024-01-01' AS x FROM {sql.CLOSES})
+            regr_slope(close, x) OVER recent AS slope, {unit} AS unit
+        FROM (SELECT *, trade_date - DATE '2024-01-01' AS x FROM {sql.RATIOS})
         WINDOW recent AS ({sql.BY_DATE} ROWS 59 PRECEDING) QUALIFY count(*) OVER recent = 60)),
 trials AS (
-    SELECT l.code, l.trade_date, horizon_days, l.close, t.close AS actual_close,
+    SELECT l.code, l.trade_date, horizon_days, l.close, unit, t.close AS actual_close,
         mean_close + slope * (x + horizon_days - mean_x) AS projected_close
     FROM lines l LEFT JOIN {sql.CLOSES} t ON l.code = t.code AND t.trade_date = l.trade_date + horizon_days),
 margins AS (
     SELECT horizon_days,
-        list_sort(list(abs(actual_close - projected_close) / close))[(9 * (count(*) + 1) + 9) // 10] AS margin
+        list_sort(list(abs(actual_close - projected_close) / unit))[(9 * (count(*) + 1) + 9) // 10] AS margin
     FROM trials WHERE actual_close IS NOT NULL AND trade_date + horizon_days <= DATE '2024-08-31' GROUP BY 1)
 SELECT code, trade_date, horizon_days, close, projected_close, margin,
-    projected_close - margin * close AS band_low, projected_close + margin * close AS band_high, actual_close
+    projected_close - margin * unit AS band_low, projected_close + margin * unit AS band_high, actual_close
 FROM trials LEFT JOIN margins USING (horizon_days) WHERE trade_date > DATE '2024-08-31'
 """
 
 
+CALIBRATED_PROJECTION_BANDS_SQL = _bands_sql("close")
+
+
+def volatility_scaled_bands(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
+    """The same bands, but narrow for calm stocks and wide for wild ones. The margin counts median daily moves."""
+    return _calibration(spark, data_dir, trained_until, unit="swing").bands
+
+
+VOLATILITY_SCALED_BANDS_SQL = _bands_sql(
+    f"close * greatest(median(abs(ratio - 1)) OVER ({sql.BY_DATE} ROWS 58 PRECEDING), 0.001)"
+)
+
+
 def projection_band_coverage(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Whether the 90% bands keep their promise: per horizon, the share of later closes that fell inside."""
     return _calibration(spark, data_dir, trained_until).coverage()
@@ -163,5 +177,5 @@ def large_move_probability(
     return forecasts.forecast_large_moves(stocks, trained_until, output_folder(spark, out_dir))
 
 
-def _calibration(spark: SparkSession, data_dir: str, until: date) -> conformal.Calibration:
-    return conformal.calibrate(conformal.projection_trials(read_table(spark, data_dir, "stocks")), until)
+def _calibration(spark: SparkSession, data_dir: str, until: date, unit: str = "close") -> conformal.Calibration:
+    return conformal.calibrate(conformal.projection_trials(read_table(spark, data_dir, "stocks")), until, unit=unit)

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 
 from candlemill.models.conformal import calibrate
 from candlemill.operators.skew import order_statistic
-from candlemill.queries.forecasting import calibrated_projection_bands
+from candlemill.queries.forecasting import calibrated_projection_bands, volatility_scaled_bands
 from tests.support import assert_same_rows, frame
 
 TRIALS = "code string, trade_date date, horizon_days int, close double, projected_close double, actual_close double"
 UNTIL = date(2024, 8, 31)
 
 
-def test_the_bands_hold_about_nine_in_ten_later_closes(spark, sample, tmp_path):
-    calibrated_projection_bands(spark, str(Path(sample).with_name("sf0.1")), str(tmp_path))
+def test_the_bands_hold_about_nine_in_ten_later_closes_and_scaled_ones_more_evenly(spark, sample, tmp_path):
+    def by_stock(bands) -> tuple[float, float]:
+        shares = bands.groupBy("code").agg(F.expr("avg(int(actual_close BETWEEN band_low AND band_high)) AS share"))
+        return shares.agg(F.avg("share"), F.stddev("share")).first()
+
+    larger = str(Path(sample).with_name("sf0.1"))
+    _, pooled_spread = by_stock(calibrated_projection_bands(spark, larger, str(tmp_path)))
+    scaled_share, scaled_spread = by_stock(volatility_scaled_bands(spark, larger))
+    assert scaled_share == pytest.approx(0.9, abs=0.02) and scaled_spread < pooled_spread
     report = sorted(spark.read.parquet(f"{tmp_path}/coverage").collect())
     assert [row.horizon_days for row in report] == [7, 14, 28] and report[0].margin < report[2].margin
     assert [row.share_inside for row in report] == pytest.approx([0.9] * 3, abs=0.02)
