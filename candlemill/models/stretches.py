@@ -10,7 +10,9 @@ tasks of a fixed size, and the result grows with the number of stocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import ship_library
 from candlemill.sources.files import materialize
 
+HISTORIES_AT_ONCE = 64
+
 # Distances are compared to this many decimals, so that rounding errors don't decide between equal stretches.
 _DECIMALS = 6
 _FIRST_GUESSES = 64
+_BEST_FIRST = ("rounded", "match_code", "match_end")
 _MATCHES = "code string, match_code string, match_end date, distance double, rounded double, later_return double"
 
 
@@ -50,7 +55,7 @@ def similar_stretches(
     stocks: DataFrame,
     listing: DataFrame,
     likeness: Likeness = Likeness(),
-    histories_per_task: int = 64,
+    histories_per_task: int = HISTORIES_AT_ONCE,
     patterns_per_task: int = 4096,
 ) -> DataFrame:
     """For the stretch that ends each code's daily closes, the best earlier ones of its peers, by ``place``.
@@ -81,10 +86,32 @@ def similar_stretches(
     ends = {name: F.slice(name, -likeness.length, likeness.length) for name in ("days", "values")}
     tiles = dealt("history", "pattern").unionByName(dealt("pattern", "history").withColumns(ends))
     tiles = tiles.groupBy("peers", "history_block", "pattern_block")
-    found = tiles.applyInArrow(lambda tile: _search_tile(tile, likeness), _MATCHES)
-    place = F.row_number().over(Window.partitionBy("code").orderBy("rounded", "match_code", "match_end"))
-    placed = found.select("code", place.alias("place"), "match_code", "match_end", "distance", "later_return")
-    return placed.where(F.col("place") <= likeness.matches)
+
+    def search(tile: pa.Table) -> pa.Table:
+        is_pattern = tile["is_pattern"].to_numpy()
+        return _match(tile.filter(is_pattern), tile.filter(~is_pattern), likeness)
+
+    return _best_places(tiles.applyInArrow(search, _MATCHES), likeness)
+
+
+def find_pattern(stocks: DataFrame, pattern: Sequence[float], before: date, likeness: Likeness) -> DataFrame:
+    """The stretches in the whole market that are most like ``pattern``, at any price level, and one per code at most.
+
+    What followed a match lies wholly ``before`` that date. A flat pattern matches nothing.
+    """
+    if len(pattern) != likeness.length or not np.isfinite(pattern).all():
+        raise ValueError(f"the pattern needs {likeness.length} finite values")
+    ship_library(stocks.sparkSession)
+    days = [(before - date(1970, 1, 1)).days] * len(pattern)
+    asking = pa.table({"code": [""], "days": [days], "values": [np.array(pattern, float)]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), HISTORIES_AT_ONCE):
+                yield from _match(asking, pa.table(batch.slice(first, HISTORIES_AT_ONCE)), likeness).to_batches()
+
+    found = pack_series(daily_closes(stocks), "close").mapInArrow(search, _MATCHES)
+    return _best_places(found.orderBy(*_BEST_FIRST).limit(likeness.matches), likeness).drop("code")
 
 
 class Stretches:
@@ -155,9 +182,14 @@ def warped_distances(pattern: np.ndarray, shapes: np.ndarray, warp: int) -> np.n
     return np.sqrt(above[len(pattern) - 1])
 
 
-def _search_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    is_pattern = tile["is_pattern"].to_numpy()
-    histories, asking = tile.filter(~is_pattern).sort_by("code"), tile.filter(is_pattern)
+def _best_places(found: DataFrame, likeness: Likeness) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("code").orderBy(*_BEST_FIRST))
+    placed = found.select("code", place.alias("place"), "match_code", "match_end", "distance", "later_return")
+    return placed.where(F.col("place") <= likeness.matches)
+
+
+def _match(asking: pa.Table, histories: pa.Table, likeness: Likeness) -> pa.Table:
+    histories = histories.sort_by("code")
     stretches = Stretches(*flatten_series(histories), likeness)
     _, days, closes = (entries.reshape(-1, likeness.length) for entries in flatten_series(asking))
     patterns, varied = standardise(closes.T)

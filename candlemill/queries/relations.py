@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,15 @@ from candlemill.models.factor import market_factor
 from candlemill.models.minimum_risk import minimum_risk_weights
 from candlemill.models.neighbours import similar_stocks
 from candlemill.models.shapes import cluster_shapes, monthly_shapes
-from candlemill.models.stretches import similar_stretches
+from candlemill.models.stretches import Likeness, find_pattern, similar_stretches
 from candlemill.queries import sql
 from candlemill.queries.common import CHART_DATE, listed_universe, output_folder
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
 
+# A chart that falls to the same low twice and then recovers.
+DOUBLE_BOTTOM = (10, 8, 6, 4, 2, 0, 1, 3, 4, 5, 5, 4, 3, 1, 0, 2, 4, 6, 8, 10)
+
 
 def industry_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of returns within each industry."""
@@ -83,6 +87,14 @@ def similar_past_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_stretches(read_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "listing"))
 
 
+def chart_pattern_matches(
+    spark: SparkSession, data_dir: str, pattern: Sequence[float] = DOUBLE_BOTTOM, as_of: date = CHART_DATE
+) -> DataFrame:
+    """The twenty stocks whose charts ever came closest to a drawn pattern, when that was, and what followed."""
+    likeness = Likeness(length=len(pattern), matches=20)
+    return find_pattern(read_table(spark, data_dir, "stocks"), pattern, as_of + timedelta(1), likeness)
+
+
 def minimum_risk_portfolio(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
     """The mix of all eligible stocks, without short sales, whose daily value swung least over the last 365 days."""
     stocks, eligible = read_table(spark, data_dir, "stocks"), listed_universe(spark, data_dir)
