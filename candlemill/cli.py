@@ -18,7 +18,8 @@ from candlemill.plans.ingest import Sitting, load_market
 from candlemill.plans.nightly import refresh_nightly
 from candlemill.queries import all_jobs
 from candlemill.session import build_session
-from candlemill.sources.files import new_folder, save
+from candlemill.sources.buckets import buckets_for, ensure_bucketed_table
+from candlemill.sources.files import list_names, new_folder, save
 from candlemill.sources.providers import CallLimits, LiveProvider, Provider, ReplayProvider
 from candlemill.sources.quote_service import QuoteServiceClient
 from candlemill.sources.tables import open_table
@@ -75,6 +76,14 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{options.out}/projection holds {projection.count()} stocks")
 
 
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> None:
+    if list_names(spark, options.out):
+        raise FileExistsError(f"{options.out} is not empty")
+    bars = open_table(spark, options.table).read()
+    copy = ensure_bucketed_table(spark, options.name, options.out, options.buckets or buckets_for(bars)).append(bars)
+    print(f"{options.out} holds {copy.read().count()} bars in {copy.buckets} buckets")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     writes = options.out and "out_dir" in inspect.signature(job).parameters
@@ -137,6 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--days", type=_at_least_one, default=DAYS_AHEAD)
     nightly.add_argument("--out", required=True, type=_folder, help="folder of the projection and quarantine tables")
 
+    bucket = commands.add_parser("bucket", help="copy the bars into buckets by code, for analyses without a shuffle")
+    bucket.set_defaults(command=_bucket)
+    bucket.add_argument("--table", required=True, type=_folder, help="folder of the bar table")
+    bucket.add_argument("--out", required=True, type=_folder, help="new folder for the copy")
+    bucket.add_argument("--name", default="bucketed_stocks", help="of the copy in Spark's catalog")
+    bucket.add_argument("--buckets", type=_at_least_one, help="by default, as many as the table's size calls for")
+
     run = commands.add_parser("run", help="run a ready-made job on a dataset folder")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")

@@ -9,9 +9,11 @@ Parquet: the same rows, which jobs then spread over tasks as they do for any oth
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +68,8 @@ def ensure_bucketed_table(spark: SparkSession, name: str, path: str, buckets: in
     therefore kept in the folder, where it outlasts a session's catalog, and ``buckets`` is needed only the first time.
     """
     path = files.make_folder(spark, path)
+    if spark.catalog.tableExists(name) and _location(spark, name) != path:
+        raise FileExistsError(f"the table {name} exists already, in {_location(spark, name)}")
     present = files.list_names(spark, path)
     if not present:
         if buckets is None or buckets < 1:
@@ -86,3 +90,8 @@ def buckets_for(bars: DataFrame) -> int:
     """A power of two that keeps every core busy and a bucket at a size for one task."""
     needed = max(bars.sparkSession.sparkContext.defaultParallelism, bars.count() // BARS_PER_BUCKET)
     return 1 << (needed - 1).bit_length()
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
+    return files.make_folder(spark, unquote(json.loads(described)["location"]))

@@ -6,10 +6,12 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill.cli import main
 from candlemill.operators.series import daily_closes
 from candlemill.queries.loads import bucketed_gains_to_date
 from candlemill.schemas import BARS
 from candlemill.sources.buckets import ensure_bucketed_table
+from candlemill.sources.tables import bar_table
 from tests.support import assert_same_rows, bar, frame, plan_of, rows_of, settings
 
 ROWS = [bar(f"{no % 30:04d}", datetime(2024, 1, 1, 9) + timedelta(no * 7 % 100), no + 1) for no in range(300)]
@@ -37,9 +39,12 @@ def test_appends_keep_every_row_in_sorted_files_that_a_new_catalog_entry_finds(s
 
 
 def test_files_are_never_read_under_another_number_of_buckets(spark, tmp_path):
-    new_table(spark, tmp_path / "bucketed", 4)
+    table = new_table(spark, tmp_path / "in buckets", 4)
+    assert ensure_bucketed_table(spark, table.name, f"{tmp_path}/in buckets") == table
+    with pytest.raises(FileExistsError, match="exists already"):
+        ensure_bucketed_table(spark, table.name, f"{tmp_path}/elsewhere", 4)
     with pytest.raises(ValueError, match="has 4 buckets"):
-        new_table(spark, tmp_path / "bucketed", 8)
+        new_table(spark, tmp_path / "in buckets", 8)
     with pytest.raises(ValueError, match="number of buckets"):
         new_table(spark, tmp_path / "new", None)
     frame(spark, ROWS, BARS).write.parquet(f"{tmp_path}/plain")
@@ -56,3 +61,13 @@ def test_a_hot_code_is_written_and_read_by_several_tasks(spark, tmp_path):
     spread = daily_closes(table.read(max_bucket_bytes=10_000))
     assert "Exchange" in plan_of(spread)
     assert_same_rows(spread, daily_closes(table.read()))
+
+
+def test_the_command_copies_a_table_once(spark, tmp_path, capsys):
+    bar_table(spark, f"{tmp_path}/stocks").append(frame(spark, ROWS, BARS))
+    command = ["bucket", "--table", f"{tmp_path}/stocks", "--out", f"{tmp_path}/copy", "--buckets", "2"]
+    main(command)
+    assert "300 bars in 2 buckets" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(command)
+    assert_same_rows(spark.table("bucketed_stocks"), ROWS)
