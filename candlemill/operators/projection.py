@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.conventions import DAYS_AHEAD, HISTORY_YEARS, MAX_HORIZON_DAYS, up_to
 from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.numbers import is_finite
+from candlemill.functions.residuals import limbs_of, mean_squared_residual
 from candlemill.functions.times import date_of
 from candlemill.operators.calendar import broadcast_dates, number_dates, with_latest_date
 from candlemill.operators.lookup import Codes, distinct_requests, select_codes
@@ -50,13 +51,15 @@ def trading_days_ahead(requests: DataFrame, trading_days: DataFrame) -> DataFram
     )
 
 
-def fit_trends(stocks: DataFrame) -> DataFrame:
+def fit_trends(stocks: DataFrame, with_scatter: bool = False) -> DataFrame:
     """Each code's least-squares line through its finite closes; flat if they share one date.
 
     This is one aggregate of mergeable moments, so it also runs on a stream. Evaluate the line with
-    :func:`trend_on`.
+    :func:`trend_on`. ``with_scatter`` adds the mean of its squared residuals as ``squares``.
     """
-    points = stocks.where(is_finite("close")).selectExpr("code", "close", "unix_date(DATE(datetime)) AS day")
+    limbs = limbs_of("close") if with_scatter else []
+    scatter = [mean_squared_residual("close", "day").alias("squares")] if with_scatter else []
+    points = stocks.where(is_finite("close")).selectExpr("code", "close", "unix_date(DATE(datetime)) AS day", *limbs)
     return points.groupBy("code").agg(
         F.expr("count(*) AS closes"),
         F.expr("date_from_unix_date(max(day)) AS last_date"),
@@ -64,6 +67,7 @@ def fit_trends(stocks: DataFrame) -> DataFrame:
         F.expr("avg(close) AS mean_close"),
         F.expr("if(min(day) < max(day), covar_pop(close, day) / var_pop(day), 0) AS slope"),
         F.expr("if(min(day) < max(day), var_pop(day), NULL) AS day_variance"),
+        *scatter,
     )
 
 
@@ -75,20 +79,12 @@ def trend_on(day: ColumnOrName) -> Column:
 def project_prices(stocks: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
     """Each code's trend up to ``as_of``, continued for ``days``, with its standard error of prediction.
 
-    The error is null with fewer than three closes or a single date. It comes from the residuals themselves:
-    taken as a difference of variances, it would lose all its digits in a tight fit.
+    The error is null with fewer than three closes or a single date. Only a few sums per code are shuffled.
     """
-    fitted = _trends_with_residuals(stocks.where(up_to("datetime", as_of) & is_finite("close")))
-    ahead = future_dates(fitted, as_of, days)
-    leverage = F.expr("(1 + pow(unix_date(target_date) - mean_day, 2) / day_variance) / closes")
-    error = F.sqrt(F.expr("squares * closes / (closes - 2)") * (1 + leverage))
-    return ahead.select(
-        "code",
-        "step",
-        "target_date",
-        trend_on("target_date").alias("projected_close"),
-        F.when(F.col("closes") > 2, error).alias("standard_error"),
-    )
+    ahead = future_dates(fit_trends(stocks.where(up_to("datetime", as_of)), with_scatter=True), as_of, days)
+    leverage = "(1 + pow(unix_date(target_date) - mean_day, 2) / day_variance) / closes"
+    error = F.expr(f"if(closes > 2, sqrt(squares * closes / (closes - 2) * (1 + {leverage})), NULL) AS standard_error")
+    return ahead.select("code", "step", "target_date", trend_on("target_date").alias("projected_close"), error)
 
 
 def chart_points(stocks: DataFrame, codes: Codes, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
@@ -117,31 +113,6 @@ def answer_requests(requests: DataFrame, stocks: DataFrame, years: int = HISTORY
     )
 
 
-def _trends_with_residuals(points: DataFrame) -> DataFrame:
-    """Each code's line, and as ``squares`` the mean of its squared residuals, from one scan.
-
-    The rows are reduced to their count, mean and variance per day, which the calendar bounds for any code. A row's
-    residual is its distance from its day's mean plus that mean's distance from the line.
-    """
-    days = points.groupBy("code", F.unix_date(date_of("datetime")).alias("day")).agg(
-        F.expr("count(*) AS n"), F.expr("avg(close) AS close"), F.expr("var_pop(close) AS scatter")
-    )
-    series = days.repartition("code").groupBy("code").agg(
-        F.expr("sum(n) AS closes"),
-        F.expr("sum(n * day) / sum(n) AS mean_day"),
-        F.expr("sum(n * close) / sum(n) AS mean_close"),
-        F.expr("collect_list(struct(day, n, close, scatter)) AS days"),
-    )
-
-    def mean(term: str) -> str:
-        return f"aggregate(days, 0D, (total, it) -> total + it.n * ({term})) / closes"
-
-    x, y = "(it.day - mean_day)", "(it.close - mean_close)"
-    spread = series.selectExpr("*", f"if(size(days) > 1, {mean(f'{x} * {x}')}, NULL) AS day_variance")
-    sloped = spread.selectExpr("*", f"coalesce({mean(f'{x} * {y}')} / day_variance, 0) AS slope")
-    return sloped.selectExpr("*", f"{mean(f'it.scatter + pow({y} - slope * {x}, 2)')} AS squares").drop("days")
-
-
 def _trailing_trends(questions: DataFrame, stocks: DataFrame, years: int) -> DataFrame:
     """The trend of the ``years`` before each distinct ``(code, present)`` that has closes in them.
 
