@@ -99,8 +99,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     """``docs`` with the ``base_spans`` of each whole text, all its ``spans``, and the ``redacted`` text.
 
     A span is a kind and its code points from ``start`` up to ``end``; spans are sorted by start, then kind.
-    Base spans of different kinds may overlap. An added span overlaps no other: the likelier wins. Without a
-    model nothing is added. In ``redacted``, each run of overlapping spans is the first's kind in brackets.
+    Base spans of different kinds may overlap. An added span overlaps no other: the likelier wins, then the
+    longer, then the earlier. Without a model nothing is added. In ``redacted``, each run of overlapping spans is
+    the first's kind in brackets.
 
     A null or empty text has no spans and is its own redaction. Each row is searched on its own.
     """

@@ -31,22 +31,23 @@ _ALPHABETS = {
 # Shapes that are personal wherever they stand, unless a word before them says otherwise.
 _TELLING = {
     "mailbox": ["~@~.com", "~.~@~.org", "~é##@~#.~.de", "~ [at] ~ [dot] com", "~(at)~.org", "~ at ~ dot net",
-                "~ @ ~.com", "~.~{at}~{dot}~{dot}org", "~ AT ~ DOT com"],
+                "~ @ ~.com", "~.~{at}~{dot}~{dot}org", "~ AT ~ DOT com", "~ dot ~ at ~ dot org"],
     "telephone": ["(%##) ###-####", "%##-###-####", "%##.###.####", "0## #### ####", "0% ## ## ## ##", "0###/#######",
                   "1-8##-###-####", "+# (###) ###-####", "+## ### #######", "00## ### ######", "+### ## ####"],
-    "account": ["#" * 16, "#" * 16, "3" + "#" * 14, "#### #### #### ####", "####-####-####-####", "3### ###### #####",
-                "^^## #### #### #### #### ##", "^^##^^^^" + "#" * 14],
+    "account": ["#### #### #### ####", "####-####-####-####", "3### ###### #####", "^^## #### #### #### #### ##",
+                "^^##^^^^" + "#" * 14],
     "identity": ["###-##-####"],
     "host": ["2&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2&&&:&&&::&&&&:&&&", "fe80::&&&&:&&&&:&&&&:&&&&",
              "&&:&&:&&:&&:&&:&#", "1##[.]##[.]1##[.]##", "## dot 1## dot # dot ##"],
     "secret": ["sk-#" + "*" * 31, "ghp_#" + "*" * 35, "AKIA^^#^^^^#^^^^^^#^", "xoxb-############-" + "*" * 24],
 }
-# Shapes that are personal only after a word that announces them.
+# Shapes that are personal only after a word that announces them. A valid card number needs no such word.
 _AMBIGUOUS = {
     "telephone": ["%#########", "0##########", "%##-####", "%## ### ####"],
-    "account": ["#" * 8, "#" * 10, "#" * 12],
+    "account": ["#" * 8, "#" * 10, "#" * 12, "3" + "#" * 14, "#" * 16],
     "identity": ["^########", "^^######^", "### ## ####"],
-    "secret": ["&" * 31 + "#", "#" + "&" * 39, "&" * 63 + "#", "#" + "*" * 19, "*" * 39 + "#", "#" + "*" * 42 + "="],
+    "secret": ["&" * 31 + "#", "#" + "&" * 39, "&" * 63 + "#", "#" + "*" * 19, "*" * 39 + "#", "#" + "*" * 42 + "=",
+               "~#~~", "^~~##", "~~_####", "^~#@~#", "#" + "*" * 7, "*" * 11 + "#"],
 }
 # Dates, times, ranges, amounts, versions, book numbers, identifiers, paths and mentions.
 _HARMLESS = [

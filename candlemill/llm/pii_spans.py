@@ -75,11 +75,14 @@ _BASE_RULES = {
 
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
-# For each kind: what a text must hold to be worth searching, and patterns that accept far too much.
+_LOCAL_PART = r"[\w.%+-]{1,64}+(?: dot \w{1,64}+){0,3}"
+_PASSWORD = r"""(?=\S{0,63}[0-9])[^\s"']{1,63}[^\s"'.,;!)]"""
+# For each kind: what a text must hold to be worth searching, and patterns that accept far too much. Where a
+# pattern has a group, that is the candidate.
 _GENERATORS = {
     "mailbox": (
         r"@|[\[({](?:at|AT)[\])}]| (?:dot|DOT) ",
-        [rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,6}}"],
+        [rf"(?i)(?<![\w.%+-]){_LOCAL_PART}{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,6}}"],
     ),
     "telephone": ("[0-9]{2}", [r"(?<![\w+])\+?\(?[0-9]{1,12}\)?(?:[ ./-]\(?[0-9]{2,8}\)?){0,5}(?<=[0-9])(?!\w)"]),
     "account": (
@@ -98,7 +101,13 @@ _GENERATORS = {
             rf"\b[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}\b",
         ],
     ),
-    "secret": ("[0-9]", [r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,200}+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"]),
+    "secret": (
+        "[0-9]",
+        [
+            r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,200}+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}",
+            rf"(?i:{'|'.join(CUE_WORDS['secret'].split())})(?: is |: ?| ?= ?)[\"']?({_PASSWORD})",
+        ],
+    ),
 }
 _SHORTEST_CANDIDATE = 7
 
@@ -125,7 +134,7 @@ def candidate_spans(text: str) -> Iterator[Span]:
     """What each generator proposes. Spans of different patterns often overlap."""
     for kind, (sign, patterns) in _GENERATORS.items():
         if re.search(sign, text):
-            places = {match.span() for pattern in patterns for match in re.finditer(pattern, text)}
+            places = {match.span(match.lastindex or 0) for pattern in patterns for match in re.finditer(pattern, text)}
             yield from (Span(kind, start, end) for start, end in sorted(places) if end - start >= _SHORTEST_CANDIDATE)
 
 

@@ -2,6 +2,7 @@
 
 import re
 import time
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -15,6 +16,7 @@ from candlemill.llm.pii import find_personal_data, fit_span_model, precise_thres
 from candlemill.llm.pii_examples import seed_examples
 from candlemill.llm.pii_spans import base_spans, candidate_spans
 from tests.llm.corpus import by_id, dicts, documents, kept_their_columns, prose, with_clashing_columns
+from tests.llm.hand_written import HAND_WRITTEN
 from tests.support import assert_same_rows, records
 
 PLAIN_PATTERNS = {
@@ -82,7 +84,7 @@ def test_the_sample_corpus(spark, sample):
         assert own["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert all(own[f"n_{kind}"] == sum(span[0] == kind for span in expected) for kind in PLAIN_PATTERNS)
         assert set(listed) <= set(own["spans"].split(","))
-        assert bool(own["spans"]) == bool(expected or re.search("[0-9a-fA-F]{16}", row["text"]))
+        assert bool(own["spans"]) == bool(expected or re.search("(?![0-9]{16})[0-9a-fA-F]{16}", row["text"]))
     assert not found
 
 
@@ -103,6 +105,21 @@ def test_format_and_context_decide_what_is_added(spark, model):
     assert {row["text"]: row["redacted"] for row in found} == redacted | {text: text for text in harmless}
 
 
+def test_precision_and_recall_on_sentences_written_by_hand(spark, model):
+    texts = [sentence.replace("«", "").replace("»", "") for sentence in HAND_WRITTEN]
+    rows = by_id(find_personal_data(documents(spark, enumerate(texts)), model))
+    found = {(own, row["text"][span["start"] : span["end"]]) for own, row in rows.items() for span in row["spans"]}
+    marked = {(own, value) for own, sentence in enumerate(HAND_WRITTEN) for value in re.findall("«(.*?)»", sentence)}
+    assert len(found & marked) >= 0.9 * len(found) and len(found & marked) >= 0.9 * len(marked)
+
+
+def test_of_equally_likely_candidates_the_longer_and_then_the_earlier_wins(spark, model):
+    undecided = replace(model, slope=0.0, intercept=50.0)
+    docs = documents(spark, enumerate(["at DE44 5001 0517 5407 3249 31", "12 34 5678 1234 5678 9012", "123456789"]))
+    expected = enumerate(["at [ACCOUNT]", "[TELEPHONE]", "[TELEPHONE]"])
+    assert_same_rows(find_personal_data(docs, undecided).select("doc_id", "redacted"), expected)
+
+
 def test_unseen_examples(spark, model):
     examples = seed_examples(documents(spark, [(own, prose(own)) for own in range(100, 110)]), 2000)
     found = dicts(find_personal_data(examples.withColumnRenamed("spans", "true"), model))
