@@ -1,12 +1,14 @@
 """The corpus here, with its stand-in insult and its benchmark item, is made up for the tests."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from candlemill.llm.frames import store
 from candlemill.llm.queries import read_corpus
 from tests.llm.corpus import dicts, kept_their_columns, prose, with_clashing_columns
-from tests.support import arrow_table, assert_same_rows
+from tests.llm.test_minhash import all_pairs_groups
+from tests.support import arrow_table, assert_same_rows, rows_of
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -26,7 +28,8 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows_on(spark, tmp_path
     texts = {own: prose(own) + " zorked zorked" * (own % 5 == 0) for own in range(60)}
     texts |= {100: passage, 101: passage, 102: f"{passage}\n{prose(1)} again", 103: f"{prose(103)}\n{passage}"}
     texts |= {104: f"{prose(104)} {item}", 105: None, 106: "", 107: prose(107, 100_000), None: prose(108)}
-    rows = [(own, text, None, None, len(text or "")) for own, text in [*texts.items(), (2, texts[2])]]
+    sharing_ids = [(2, texts[2]), (104, prose(109))]
+    rows = [(own, text, None, None, len(text or "")) for own, text in [*texts.items(), *sharing_ids]]
     labels = [(own, None, int(own % 5 == 0)) for own in range(50)]
     data_dir = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
@@ -40,9 +43,20 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows_on(spark, tmp_path
         docs = result
     assert kept_their_columns(dicts(docs))
     assert_same_rows(docs.where("doc_id = 103").select("text", "n_chars"), [(prose(103), len(prose(103)))])
+    assert_same_rows(docs.where("doc_id = 104").select("text"), [(prose(109),)])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert_same_rows(packed.where("piece = 0").select("doc_id"), [(own,) for own in left])
 
 
+@pytest.mark.parametrize("options", [{}, {"shingle_words": 2}])
+def test_near_duplicates_go_exactly_as_comparing_all_pairs_has_it(spark, sample, options):
+    docs = read_corpus(spark, sample)
+    rows = rows_of(docs)
+    groups = all_pairs_groups(rows, options.get("shingle_words", 5))
+    expected = [row for row, (*_, kept) in zip(rows, groups) if kept]
+    assert len(expected) < len({row[1] for row in rows})
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, docs, sample, **options), expected)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
