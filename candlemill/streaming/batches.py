@@ -4,7 +4,7 @@ A job keeps its checkpoint and its tables together in one folder; start it on th
 continue. After a stop Spark delivers the last batch again under the same number. Every table notes
 the number of its last batch together with the change itself, and skips a batch that it has seen.
 
-No job sets a watermark, since a row counts however late it comes.
+A row counts however late it comes, so only the alerts on silence, which cannot wait, set a watermark.
 """
 
 from __future__ import annotations
