@@ -7,4 +7,6 @@ Documents are rows with an integer ``doc_id`` and a ``text``. The operators agre
 - Other columns never disturb an operator, whatever they are called. Where a result is added to the
   input rows, it replaces the columns that have its names.
 - An empty table gives an empty result.
+
+The operators on vectors say themselves what becomes of null ids and entries.
 """

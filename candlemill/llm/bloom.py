@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import numbers
+from candlemill.session import ship_library
 
-_BITS_PER_HASH = 64
 _MAX_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 12, 24, 36)
 
@@ -22,9 +23,9 @@ class BloomFilter:
     words: np.ndarray
 
     @classmethod
-    def of(cls, hashes: DataFrame) -> BloomFilter:
+    def of(cls, hashes: DataFrame, bits_per_hash: int = 64) -> BloomFilter:
         """The filter of the one column of ``hashes``. Executors set the bits."""
-        size = min(1 << (_BITS_PER_HASH * (hashes.count() + 1)).bit_length(), _MAX_BITS)
+        size = min(1 << (bits_per_hash * hashes.count() + 64).bit_length(), _MAX_BITS)
         places = ", ".join(f"shiftright(hash, {shift}) & {size - 1}" for shift in _PROBE_SHIFTS)
         bits = hashes.toDF("hash").selectExpr(f"explode(array({places})) AS place")
         filled = bits.groupBy(F.expr("place DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
@@ -40,3 +41,17 @@ class BloomFilter:
             is_set = np.flatnonzero((self.words.take(places >> 6) >> (places & 63) & 1).astype(bool))
             kept, hashes = kept[is_set], hashes[is_set]
         return kept
+
+
+def may_be_among(listed: DataFrame, key: str) -> Column:
+    """True for every row whose ``key`` is ``listed``, and for a few others. Python sees only a hash of the key.
+
+    Rows that fail this test can bypass a join with ``listed``, and with it the shuffle of their texts.
+    """
+    ship_library(listed.sparkSession)
+    shared = listed.sparkSession.sparkContext.broadcast(BloomFilter.of(listed.select(F.xxhash64(key)), 12))
+
+    def passes(hashes: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(shared.value.passing(numbers(hashes)), minlength=len(hashes)) > 0)
+
+    return F.arrow_udf(passes, "boolean").asNondeterministic()(F.xxhash64(key))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, lists, map_batches, slices
-from candlemill.llm.bloom import BloomFilter
+from candlemill.llm.bloom import BloomFilter, may_be_among
 from candlemill.llm.frames import identity, keyed, store, text_column, unwrap
 from candlemill.llm.templates import FULL_TEMPLATE, WORDING, Tokens, canonicalise
 from candlemill.operators.skew import join_on_hot_keys
@@ -28,7 +28,9 @@ from candlemill.operators.skew import join_on_hot_keys
 # What a hash stands for: a window, the first tokens of a template, all of one, or all of one as a text of its own.
 _PART, _OPENING, _WHOLE, _ALONE = range(4)
 _KEY = pa.struct({"unnamed": pa.bool_(), "id": pa.int64(), "digest": pa.int64()})
-_WINDOW = pa.struct({"window": pa.int64(), "counted_as": pa.int64(), "start": pa.int32(), "slots": pa.list_(pa.int32())})
+_WINDOW = pa.struct(
+    {"window": pa.int64(), "counted_as": pa.int64(), "start": pa.int32(), "slots": pa.list_(pa.int32())}
+)
 _ITEM_VIEWS = pa.schema(
     {"item": _KEY}
     | dict.fromkeys(["view", "n_tokens", "n_words"], pa.int32())
@@ -116,8 +118,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item, unchanged."""
-    contaminated = _matches(docs, index_benchmark(benchmark, overlap)).select("key").distinct()
-    return unwrap(keyed(docs).join(store(contaminated, "contaminated"), "key", "left_anti"))
+    contaminated = store(_matches(docs, index_benchmark(benchmark, overlap)).select("key").distinct(), "contaminated")
+    rows, in_doubt = keyed(docs), may_be_among(contaminated, "key")
+    cleared = join_on_hot_keys(rows.where(in_doubt), contaminated, ["key"], "left_anti")
+    return unwrap(rows.where(~in_doubt).union(cleared))
 
 
 def index_benchmark(benchmark: DataFrame, overlap: Overlap = Overlap()) -> BenchmarkIndex:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, lists, map_batches, numbers, per_text, slices, to_batches
+from candlemill.llm.bloom import may_be_among
 from candlemill.llm.frames import identity, keyed, store, text_column, unwrap
 from candlemill.llm.graph import (
     LINKS,
@@ -108,12 +109,10 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     Of rows with equal id and text only one stays. Other ties on the id go by a hash of the text.
     """
     fates = _place(docs, forest).groupBy("key", F.expr("key = leader AS leads")).count()
-    # Only the few texts that are stored twice need a shuffle; all others are just filtered.
     touched = store(fates.where("count > 1 OR NOT leads"), "duplicates")
-    kept, repeated = keyed(docs).join(touched.select("key"), "key", "left_anti"), touched.where("leads").select("key")
-    if not repeated.isEmpty():
-        kept = kept.union(keyed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]))
-    return unwrap(kept)
+    rows, in_doubt = keyed(docs), may_be_among(touched, "key")
+    cleared = rows.where(in_doubt).dropDuplicates(["key"]).join(touched.where("NOT leads"), "key", "left_anti")
+    return unwrap(rows.where(~in_doubt).union(cleared))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -213,9 +212,8 @@ def _suspects(docs: DataFrame, nodes: DataFrame, leaves: DataFrame, forest: Fore
     # An anchor joins its cell only if another node comes. With a null cell, a node's text is merely fetched.
     members = visits.selectExpr("explode(array(node, cell)) AS member", "nullif(cell, node) AS shared")
     cells = members.groupBy(F.col("member").alias("node")).agg(F.collect_set("shared").alias("cells"))
-    # Once stored, the wanted keys have a known size, and few of them filter the texts as they are read.
     wanted = store(cells.join(nodes.select("node", "key", "n_shingles"), "node"), "wanted")
-    texts = docs.select(identity().alias("key"), text_column().alias("text"))
+    texts = docs.select(identity().alias("key"), text_column().alias("text")).where(may_be_among(wanted, "key"))
     return texts.join(wanted, "key").drop("key").dropDuplicates(["node"])
 
 
@@ -260,7 +258,8 @@ def _confirm(texts: DataFrame, forest: Forest) -> DataFrame:
             linked, roots = local_roots(np.take(nodes, left), np.take(nodes, right))
             yield from (link for link in zip(linked.tolist(), roots.tolist()) if link[0] != link[1])
 
-    tiles = texts.repartition("tile").sortWithinPartitions("tile")
+    # Tiles hold from two texts to hundreds. Ranges give the tasks equally many texts, where hashes would not.
+    tiles = texts.repartitionByRange("tile").sortWithinPartitions("tile")
     return map_batches(tiles, lambda batches: to_batches(links_of(batches), LINKS), LINKS)
 
 
