@@ -1,8 +1,9 @@
 """The most similar stocks across the whole market, by an inverted-file search.
 
 Spherical k-means over all n stocks sorts them into about √n cells. Every stock is compared with the members
-of its nearest cells, then with those of as many again, and so on. Farther cells yield fewer neighbours, so
-what the last cells yielded bounds what the others still hold, and the search ends when that is little enough.
+of its nearest cells, then with those of as many again, and so on. Farther cells yield fewer neighbours, so what
+the farther half of the visited cells yielded bounds what the others still hold, and the search ends when that is
+little enough.
 
 Stocks and centres stay on the executors: the stocks are cut into chunks, and each is joined with the centres.
 Cells are searched in bundles of a task's size, and a stock travels to a bundle once for all its cells there.
@@ -31,7 +32,7 @@ _TRAINING_PASSES = 2
 # The cells are ranked this many times as far as the search has come, which serves three widenings.
 _LOOK_AHEAD = 8
 _ROWS_PER_PRODUCT = 2048
-_MATCHES = "code string, compared bigint, best array<struct<negated double, neighbour string, stage bigint>>"
+_MATCHES = "code string, compared bigint, best array<struct<negated double, neighbour string, rank int>>"
 
 
 @dataclass(frozen=True)
@@ -65,20 +66,21 @@ def similar_stocks(
     cells = centres.count()
     bundles = min(cells, ceil(total / shard_size))
 
-    best, visited, ranked = None, range(ceil(sqrt(cells))), -1
+    best, visited, ranked = None, range(min(2 * ceil(sqrt(cells)), cells)), -1
     while True:
         if ranked < visited.stop:
             ranked = _LOOK_AHEAD * visited.stop
             placed = index.place(centres, ranked)
         found = _compare(placed, visited, bundles, period, neighbours, shard_size)
         best = materialize(_keep_best(found if best is None else found.unionByName(best), neighbours), "neighbours")
+        farther, unvisited = range(visited.stop // 2, visited.stop), cells - visited.stop
         held, gained, compared = best.selectExpr(
-            "sum(size(best))", f"sum(size(filter(best, it -> it.stage = {visited.start})))", "sum(compared)"
+            "sum(size(best))", f"sum(size(filter(best, it -> it.rank >= {farther.start})))", "sum(compared)"
         ).first()
-        unvisited = cells - visited.stop
-        if not unvisited or (held == total * neighbours and gained * unvisited <= (1 - recall) * held * len(visited)):
+        if not unvisited or (held == total * neighbours and gained * unvisited <= (1 - recall) * held * len(farther)):
             break
-        visited = range(visited.stop, min(2 * visited.stop, cells))
+        # A last few cells are not worth a pass of their own.
+        visited = range(visited.stop, 2 * visited.stop if unvisited > 1.5 * visited.stop else cells)
     rows = best.selectExpr("code", "posexplode(best) AS (index, it)")
     rows = rows.selectExpr("code", "index + 1 AS place", "it.neighbour", "-it.negated AS similarity")
     return Search(rows, (compared or 0) / total**2)
@@ -154,7 +156,8 @@ def _compare(
         F.ceil(F.count_if(F.col("role") == 0) / shard_size).alias("member_shards"),
         F.ceil(F.count_if(F.col("role") > 0) / shard_size).alias("visitor_shards"),
     )
-    roles = roles.withColumn("cells", F.expr(f"filter(cells, cell -> pmod(cell, {bundles}) = bundle)"))
+    ranked = f"transform(cells, (cell, place) -> struct(cell, {ranks.start} + place AS rank))"
+    roles = roles.withColumn("cells", F.expr(f"filter({ranked}, it -> pmod(it.cell, {bundles}) = bundle)"))
     tiles = join_on_hot_keys(roles, shards.where("member_shards > 0 AND visitor_shards > 0"), ["bundle"]).selectExpr(
         *roles.columns,
         "pmod(xxhash64(code), if(role = 0, member_shards, visitor_shards)) AS own",
@@ -163,29 +166,31 @@ def _compare(
 
     def match(tile: pa.Table) -> pa.Table:
         is_member = tile["role"].to_numpy() == 0
-        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours, ranks.start)
+        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours)
 
     tiles = tiles.selectExpr("*", "if(role = 0, own, other) AS members", "if(role = 0, other, own) AS visitors")
     return tiles.groupBy("bundle", "members", "visitors").applyInArrow(match, _MATCHES)
 
 
-def _best_matches(visitors: pa.Table, members: pa.Table, period: Period, neighbours: int, stage: int) -> pa.Table:
+def _best_matches(visitors: pa.Table, members: pa.Table, period: Period, neighbours: int) -> pa.Table:
     """Each visitor's best members, with one to spare for itself. Similarities are negated, to sort best first."""
     own, other = _unit_vectors(visitors, period), _unit_vectors(members, period)
     visits, homes = visitors["cells"].combine_chunks(), members["home"].to_numpy()
-    visiting, cells = np.repeat(np.arange(len(own)), visits.value_lengths()), visits.flatten().to_numpy()
-    rough = np.full((len(own), len(other)), np.inf)
+    visiting = np.repeat(np.arange(len(own)), visits.value_lengths())
+    cells, ranks = (field.to_numpy() for field in visits.flatten().flatten())
+    rough, found_at = np.full((len(own), len(other)), np.inf), np.zeros((len(own), len(other)), np.int32)
     for cell in np.unique(homes):
-        guests, hosts = visiting[cells == cell], np.flatnonzero(homes == cell)
-        rough[np.ix_(guests, hosts)] = -own[guests] @ other[hosts].T
+        here, hosts = np.flatnonzero(cells == cell), np.flatnonzero(homes == cell)
+        block = np.ix_(visiting[here], hosts)
+        rough[block], found_at[block] = -own[visiting[here]] @ other[hosts].T, ranks[here, None]
     kept = min(neighbours + 1, len(members))
     nearest = np.argpartition(rough, kept - 1, axis=1)[:, :kept]
     met = np.isfinite(np.take_along_axis(rough, nearest, axis=1))
     visitor, member = np.nonzero(met)[0], nearest[met]
     # Computed again pair by pair, because the last digits of a matrix product depend on its shape.
     negated = -np.clip((own[visitor] * other[member]).sum(axis=1), -1, 1)
-    fields = [negated, members["code"].take(member).combine_chunks(), np.full(len(member), stage)]
-    matches = pa.StructArray.from_arrays(fields, ["negated", "neighbour", "stage"])
+    fields = [negated, members["code"].take(member).combine_chunks(), found_at[visitor, member]]
+    matches = pa.StructArray.from_arrays(fields, ["negated", "neighbour", "rank"])
     best = pa.ListArray.from_arrays(np.append(0, met.sum(axis=1).cumsum()).astype(np.int32), matches)
     return pa.table({"code": visitors["code"], "compared": np.isfinite(rough).sum(axis=1), "best": best})
 
