@@ -31,9 +31,9 @@ def quotes_as_of(moments: DataFrame, ticks: DataFrame, slot_seconds: int = 5) ->
     trades = usable_ticks(ticks).withColumn("slot", slot_start("ts", seconds=slot_seconds))
     last_trade = F.max(trade_order()).alias("quote")
 
+    # Spark moves this join below the aggregate if the codes are few enough to broadcast.
+    closing = trades.groupBy("slot", "code").agg(last_trade).join(moments.select("code").distinct(), "code", "semi")
     # A slot is asked about before its own closing trade, and a moment after the trades made in it.
-    wanted = join_on_hot_keys(trades, moments.select("code").distinct(), ["code"], "left_semi")
-    closing = wanted.groupBy("slot", "code").agg(last_trade)
     opening = _carry_quotes(closing, asked_slots, Window.partitionBy("code").orderBy("slot", F.desc("asked")))
     inside = join_on_hot_keys(trades, asked_slots, ["code", "slot"], "left_semi")
     inside = inside.groupBy("ts", "code", "slot").agg(last_trade).drop("ts")

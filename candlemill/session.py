@@ -14,6 +14,8 @@ from candlemill.sources import files
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Even without a web page, Spark describes a plan anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load or micro-batch has more generated classes than the default of 100, and would compile all anew.
