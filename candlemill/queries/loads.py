@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.conventions import Period
 from candlemill.operators import history
 from candlemill.operators.market import gains_to_date
 from candlemill.plans import ingest
@@ -183,8 +184,50 @@ FROM {sql.RATIOS} LEFT JOIN latest USING (code)
 """
 
 
+def merge_into_buckets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """Bring a bucketed table up to date: the newest answers replace their days, and three years are kept.
+
+    Only the fetched bars are shuffled, however large the table is.
+    """
+    out_dir, stocks = output_folder(spark, out_dir), read_table(spark, data_dir, "stocks")
+    table = _new_bucketed_table(spark, f"{out_dir}/stocks", buckets.buckets_for(stocks)).append(stocks)
+    fetched = history.unpack_history(history.newest_sound_payloads(read_table(spark, data_dir, "responses")))
+    newest = history.latest_per_day(fetched, "datetime", "position")
+    target = _new_bucketed_table(spark, f"{out_dir}/merged", table.buckets)
+    return table.merge_into(target, newest, Period.trailing(as_of)).read()
+
+
+MERGE_INTO_BUCKETS_SQL = f"""
+WITH incoming AS (
+    SELECT code, datetime, {sql.FIVE}
+    FROM {sql.bars_of(sql.coded(f"(SELECT * FROM responses WHERE {sql.SOUND} {sql.NEWEST})"))}
+    QUALIFY row_number() OVER (PARTITION BY code, datetime::DATE ORDER BY datetime DESC, position DESC) = 1)
+SELECT * FROM (
+    SELECT s.* FROM stocks s ANTI JOIN incoming i ON s.code = i.code AND s.datetime::DATE = i.datetime::DATE
+    UNION ALL SELECT * FROM incoming)
+WHERE datetime::DATE {sql.LOAD_PERIOD}
+"""
+
+
+def compact_buckets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append all archived bars to the bucketed stored ones, then gather each bucket's files into one sorted file."""
+    out_dir, stocks = output_folder(spark, out_dir), read_table(spark, data_dir, "stocks")
+    table = _new_bucketed_table(spark, f"{out_dir}/stocks", buckets.buckets_for(stocks)).append(stocks)
+    table.append(history.unpack_history(history.with_codes(read_table(spark, data_dir, "responses"))))
+    return table.compact_into(_new_bucketed_table(spark, f"{out_dir}/compacted", table.buckets)).read()
+
+
+COMPACT_BUCKETS_SQL = APPEND_BARS_SQL
+
+
 def _in_buckets(bars: DataFrame, path: str, count: int) -> DataFrame:
-    return buckets.ensure_bucketed_table(bars.sparkSession, f"stocks_{uuid4().hex}", path, count).append(bars).read()
+    return _new_bucketed_table(bars.sparkSession, path, count).append(bars).read()
+
+
+def _new_bucketed_table(spark: SparkSession, path: str, count: int) -> buckets.BucketedTable:
+    return buckets.ensure_bucketed_table(spark, f"stocks_{uuid4().hex}", path, count)
 
 
 def _new_catalog_table(spark: SparkSession, path: str) -> str:

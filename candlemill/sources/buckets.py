@@ -3,6 +3,9 @@
 The shuffle by code is paid once, when bars are appended. After that, windows and aggregates per code, and joins by
 code between tables with as many buckets, need no exchange, and a look-up opens only its code's bucket.
 
+Upkeep keeps that advantage. Merging new bars and gathering small files each write the next table bucket by bucket,
+without shuffling a stored bar, and leave the old one to its readers.
+
 One task reads one whole bucket. A table in which a hot code has made a bucket lopsided is therefore read as plain
 Parquet: the same rows, which jobs then spread over tasks as they do for any other input.
 """
@@ -18,7 +21,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.conventions import Period
+from candlemill.functions.times import date_of
+from candlemill.operators.revisions import overlay_bars
 from candlemill.schemas import BAR_COLUMNS, BARS
+from candlemill.session import overridden
 from candlemill.sources import files
 
 BUCKET_BYTES = 256 * 1024 * 1024
@@ -47,11 +54,38 @@ class BucketedTable:
 
     def read(self, max_bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
         """All bars, by bucket unless one is both over ``max_bucket_bytes`` and several times the others' mean."""
-        *others, largest = sorted(self.bucket_bytes())
-        if largest > max(max_bucket_bytes, _LOPSIDED * sum(others) / max(len(others), 1)):
+        if self._is_lopsided(max_bucket_bytes):
             return self.spark.read.schema(BARS).parquet(self.path)
         return self.spark.table(self.name)
 
+    def compact_into(self, target: BucketedTable, max_bucket_bytes: int = BUCKET_BYTES) -> BucketedTable:
+        """Copy all bars into the empty table ``target``, where the files of many appends become one per bucket.
+
+        Bars are shuffled only if ``target`` has another number of buckets, or if a bucket is lopsided.
+        """
+        target._require_empty()
+        stored = self.read(max_bucket_bytes)
+        return target._fill_in_place(stored) if self._matches(target, max_bucket_bytes) else target.append(stored)
+
+    def merge_into(
+        self, target: BucketedTable, bars: DataFrame, keep: Period | None = None, max_bucket_bytes: int = BUCKET_BYTES
+    ) -> BucketedTable:
+        """Fill the empty table ``target`` with the stored bars, and ``bars`` in the place of all those of their days.
+
+        ``bars`` must have at most one per code and day. Only they are shuffled, on the terms of :meth:`compact_into`.
+        With ``keep``, bars of either side that lie outside this period are left behind.
+        """
+        target._require_empty()
+        wanted, dated = keep.covers("datetime") if keep else F.lit(True), date_of("datetime").alias("trade_date")
+        stored, incoming = (it.where(wanted).select(*BAR_COLUMNS, dated) for it in (self.read(max_bucket_bytes), bars))
+        with files.temporary_folder(self.spark, "incoming") as folder:
+            incoming = files.save(incoming, folder)
+            if not self._matches(target, max_bucket_bytes):
+                return target.append(overlay_bars(stored, incoming))
+            incoming = incoming.repartition(self.buckets, "code")
+            kept = stored.join(incoming.hint("merge"), ["code", "trade_date"], "left_anti")
+            return target._fill_in_place(kept.select(*BAR_COLUMNS).union(incoming.select(*BAR_COLUMNS)))
+
     def bucket_bytes(self) -> list[int]:
         """The size on disk of each bucket."""
         sizes = Counter()
@@ -60,6 +94,27 @@ class BucketedTable:
                 sizes[int(bucket[1])] += size
         return [sizes[bucket] for bucket in range(self.buckets)]
 
+    def _is_lopsided(self, max_bucket_bytes: int) -> bool:
+        *others, largest = sorted(self.bucket_bytes())
+        return largest > max(max_bucket_bytes, _LOPSIDED * sum(others) / max(len(others), 1))
+
+    def _matches(self, target: BucketedTable, max_bucket_bytes: int) -> bool:
+        """Whether one task can turn each bucket of this table into the same bucket of ``target``."""
+        return target.buckets == self.buckets and not self._is_lopsided(max_bucket_bytes)
+
+    def _require_empty(self) -> None:
+        if any(self.bucket_bytes()):
+            raise FileExistsError(f"{self.path} holds bars already")
+
+    def _fill_in_place(self, bars: DataFrame) -> BucketedTable:
+        """Write bars that come bucket by bucket. Left to itself, Spark would read by file and join by code and day."""
+        with (
+            overridden(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"),
+            overridden(self.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+        ):
+            bars.write.insertInto(self.name)
+        return self
+
 
 def ensure_bucketed_table(spark: SparkSession, name: str, path: str, buckets: int | None = None) -> BucketedTable:
     """Create the table ``name`` in ``path`` if the catalog lacks it. Bars that lie there already are kept.

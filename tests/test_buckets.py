@@ -1,4 +1,5 @@
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.cli import main
+from candlemill.conventions import Period
 from candlemill.operators.series import daily_closes
 from candlemill.queries.loads import bucketed_gains_to_date
 from candlemill.schemas import BARS
@@ -15,12 +17,41 @@ from candlemill.sources.tables import bar_table
 from tests.support import assert_same_rows, bar, frame, plan_of, rows_of, settings
 
 ROWS = [bar(f"{no % 30:04d}", datetime(2024, 1, 1, 9) + timedelta(no * 7 % 100), no + 1) for no in range(300)]
+INCOMING = [bar(code, datetime(2024, 1, 1, 15) + timedelta(day), 0.5) for code in ("0007", "NEW") for day in range(60)]
+KEPT = Period(date(2024, 1, 11), date(2024, 3, 31))
 
 
 def new_table(spark, path: Path, buckets: int | None):
     return ensure_bucketed_table(spark, f"bars_{uuid4().hex}", str(path), buckets)
 
 
+def shuffled_rows(spark, action) -> int:
+    """How many rows the tasks of ``action`` wrote to shuffles, by Spark's own record of its stages."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert stages
+    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def assert_one_sorted_file_per_bucket(path: Path, buckets: int) -> None:
+    stored = [rows_of(pq.read_table(file)) for file in path.glob("part-*")]
+    assert len(stored) == buckets and all(rows == sorted(rows, key=lambda row: row[:2]) for rows in stored)
+
+
+def merged_by_hand(stored: list[tuple], incoming: list[tuple], keep: Period) -> list[tuple]:
+    replaced = {(code, moment.date()) for code, moment, *_ in incoming}
+    rows = [row for row in stored if (row[0], row[1].date()) not in replaced] + incoming
+    return [row for row in rows if keep.start <= row[1].date() <= keep.end]
+
+
 def test_a_window_and_a_join_by_code_need_no_exchange(spark, sample):
     plan = plan_of(bucketed_gains_to_date(spark, sample))
     assert "Window" in plan and "SortMergeJoin" in plan and "Exchange" not in plan
@@ -28,8 +59,7 @@ def test_a_window_and_a_join_by_code_need_no_exchange(spark, sample):
 
 def test_appends_keep_every_row_in_sorted_files_that_a_new_catalog_entry_finds(spark, tmp_path):
     table = new_table(spark, tmp_path, 4).append(frame(spark, ROWS, BARS).repartition(3))
-    stored = [pq.read_table(file) for file in tmp_path.glob("part-*")]
-    assert len(stored) == 4 and all(rows == sorted(rows, key=lambda row: row[:2]) for rows in map(rows_of, stored))
+    assert_one_sorted_file_per_bucket(tmp_path, 4)
     table.append(frame(spark, ROWS[:50], BARS))
 
     reopened = new_table(spark, tmp_path, None).read()
@@ -63,6 +93,39 @@ def test_a_hot_code_is_written_and_read_by_several_tasks(spark, tmp_path):
     assert_same_rows(spread, daily_closes(table.read()))
 
 
+def test_a_merge_shuffles_only_the_new_bars_and_leaves_the_old_table_alone(spark, tmp_path):
+    table = new_table(spark, tmp_path / "old", 4).append(frame(spark, ROWS * 5, BARS)).append(frame(spark, ROWS, BARS))
+    target, incoming = new_table(spark, tmp_path / "new", 4), frame(spark, INCOMING, BARS)
+    assert 0 < shuffled_rows(spark, lambda: table.merge_into(target, incoming, KEPT)) <= 2 * len(INCOMING)
+    expected = merged_by_hand(ROWS * 6, INCOMING, KEPT)
+    assert_same_rows(target.read(), expected)
+    assert_same_rows(target.read().where("code = 'NEW'"), [row for row in expected if row[0] == "NEW"])
+    assert_one_sorted_file_per_bucket(tmp_path / "new", 4)
+    assert_same_rows(table.read(), ROWS * 6)
+    for taken in (target, table):
+        with pytest.raises(FileExistsError, match="holds bars already"):
+            table.merge_into(taken, incoming)
+
+
+def test_compacting_shuffles_only_to_change_the_number_of_buckets(spark, tmp_path):
+    table = new_table(spark, tmp_path / "old", 4).append(frame(spark, ROWS, BARS)).append(frame(spark, ROWS, BARS))
+    for buckets, shuffled in ((4, 0), (2, 2 * len(ROWS))):
+        target = new_table(spark, tmp_path / str(buckets), buckets)
+        assert shuffled_rows(spark, partial(table.compact_into, target)) == shuffled
+        assert_same_rows(target.read(), ROWS * 2)
+        assert_one_sorted_file_per_bucket(tmp_path / str(buckets), buckets)
+
+
+def test_a_merge_spreads_a_hot_code_over_several_tasks(spark, tmp_path):
+    random = Random(0)
+    rows = ROWS + [bar("0007", ROWS[no % 100][1], random.randrange(10**6)) for no in range(40_000)]
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB"}):
+        table = new_table(spark, tmp_path / "old", 4).append(frame(spark, rows, BARS).repartition(8))
+        merged = table.merge_into(new_table(spark, tmp_path / "new", 4), frame(spark, INCOMING, BARS), KEPT, 10_000)
+    assert len(list(tmp_path.glob("new/part-*"))) > 4
+    assert_same_rows(merged.read(), merged_by_hand(rows, INCOMING, KEPT))
+
+
 def test_the_command_copies_a_table_once(spark, tmp_path, capsys):
     bar_table(spark, f"{tmp_path}/stocks").append(frame(spark, ROWS, BARS))
     command = ["bucket", "--table", f"{tmp_path}/stocks", "--out", f"{tmp_path}/copy", "--buckets", "2"]
