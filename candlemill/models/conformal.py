@@ -6,11 +6,14 @@ close, are pooled over all stocks. If later misses resemble these, the bands hol
 
 That promise is for the market as a whole: the same share of the close is too much for a calm stock and too little
 for a wild one. Measuring the misses in each stock's own recent ``swing`` instead evens this out.
+
+It also fades as the market calms down or heats up. :func:`recalibrate_monthly` keeps it by sizing each month's bands
+on only the latest misses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
@@ -35,15 +38,15 @@ _TRIALS = "trade_date date, horizon_days int, close double, swing double, projec
 
 @dataclass(frozen=True)
 class Calibration:
-    """The ``margins``, one row per horizon, and the ``bands`` that they give the projections made afterwards."""
+    """The ``margins`` of each horizon, and the ``bands`` that they give the projections made afterwards."""
 
     margins: DataFrame
     bands: DataFrame
 
-    def coverage(self) -> DataFrame:
-        """Per horizon, the ``margin``, how many later closes were ``tested``, and the ``share_inside`` their band."""
+    def coverage(self, *by: Column) -> DataFrame:
+        """Per horizon and ``by``: the ``margin``, how many closes were ``tested``, and the ``share_inside`` a band."""
         inside = F.col("actual_close").between(F.col("band_low"), F.col("band_high")).cast("int")
-        return self.bands.groupBy("horizon_days", "margin").agg(
+        return self.bands.groupBy(*by, "horizon_days", "margin").agg(
             F.count(inside).alias("tested"), F.avg(inside).alias("share_inside")
         )
 
@@ -67,6 +70,32 @@ def calibrate(trials: DataFrame, until: date, level: float = 0.9, unit: str = "c
     Misses and margins are multiples of the column ``unit``. Of a horizon's n misses the margin is exactly the
     ⌈``level`` (n + 1)⌉-th smallest. With too few there is none, and the band is null.
     """
+    rank, trials = _conformal_rank(level), materialize(trials, "trials")
+    misses = _misses(trials, unit).where(F.col("target_date") <= until)
+    margins = materialize(order_statistic(misses, "horizon_days", "margin", rank), "margins")
+    later = trials.where(F.col("trade_date") > until).join(F.broadcast(margins), "horizon_days", "left")
+    return Calibration(margins, _draw_bands(later, unit))
+
+
+def recalibrate_monthly(trials: DataFrame, months: int = 3, level: float = 0.9, unit: str = "close") -> Calibration:
+    """Bands for all trials, each sized on the misses that fell in the ``months`` calendar months before its own.
+
+    No band uses a close of its own month or a later one, so all could have been drawn at the time. Margins are chosen
+    as in :func:`calibrate`, one per ``month`` and horizon, and a month with too few misses before it has null bands.
+    """
+    if months < 1:
+        raise ValueError(f"months must be at least 1, not {months}")
+    rank, trials = _conformal_rank(level), materialize(trials, "trials")
+    lent = _misses(trials, unit).withColumn("later", F.explode(F.sequence(F.lit(1), F.lit(months))))
+    pool = F.struct(F.add_months(F.trunc("target_date", "month"), "later").alias("month"), "horizon_days")
+    margins = order_statistic(lent.withColumn("pool", pool), "pool", "margin", rank)
+    margins = materialize(margins.select("pool.*", "margin"), "margins")
+    dated = trials.withColumn("month", F.trunc("trade_date", "month"))
+    return Calibration(margins, _draw_bands(dated.join(F.broadcast(margins), ["month", "horizon_days"], "left"), unit))
+
+
+def _conformal_rank(level: float) -> Callable[[Column], Column]:
+    """From a count n to ⌈``level`` (n + 1)⌉, in exact arithmetic."""
     if not 0 < level < 1:
         raise ValueError(f"level must lie between 0 and 1, not {level}")
     share = Fraction(str(level))
@@ -75,12 +104,20 @@ def calibrate(trials: DataFrame, until: date, level: float = 0.9, unit: str = "c
         scaled = (count + 1).cast("decimal(20, 0)") * share.numerator + (share.denominator - 1)
         return F.call_function("div", scaled, F.lit(share.denominator))
 
-    trials = materialize(trials, "trials")
-    settled = trials.where(F.isnotnull("actual_close") & (F.date_add("trade_date", "horizon_days") <= until))
-    misses = settled.selectExpr("horizon_days", f"abs(actual_close - projected_close) / {unit} AS margin")
-    margins = materialize(order_statistic(misses, "horizon_days", "margin", rank), "margins")
-    later = trials.where(F.col("trade_date") > until).join(F.broadcast(margins), "horizon_days", "left")
-    bands = later.selectExpr(
+    return rank
+
+
+def _misses(trials: DataFrame, unit: str) -> DataFrame:
+    """For each trial whose close is known, the ``margin`` that would just have covered it."""
+    return trials.where("actual_close IS NOT NULL").selectExpr(
+        "horizon_days",
+        "date_add(trade_date, horizon_days) AS target_date",
+        f"abs(actual_close - projected_close) / {unit} AS margin",
+    )
+
+
+def _draw_bands(trials: DataFrame, unit: str) -> DataFrame:
+    return trials.selectExpr(
         "code",
         "trade_date",
         "horizon_days",
@@ -91,7 +128,6 @@ def calibrate(trials: DataFrame, until: date, level: float = 0.9, unit: str = "c
         f"projected_close + margin * {unit} AS band_high",
         "actual_close",
     )
-    return Calibration(margins, bands)
 
 
 def _project_everywhere(lookback: int, horizons: np.ndarray, days: np.ndarray, closes: np.ndarray) -> dict:

@@ -2,12 +2,17 @@
 
 The cuts are the best of all possible ones, found by pruned dynamic programming (PELT: Killick, Fearnhead and
 Eckley, 2012). A stock's series is bounded by the calendar, so each is one row and one small piece of work.
+
+How many cuts are best depends on the penalty for each. :func:`regime_paths` gives the answer for every penalty in a
+range (CROPS: Haynes, Eckley and Fearnhead, 2017), which tells a firm cut from one that hangs on that choice.
 """
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +27,21 @@ from candlemill.sources.files import materialize
 VARIANCE_FLOOR = 1e-6
 
 _FIELDS = "regime_no int, first_date date, last_date date, return_count int, mean_return double, volatility double"
+_PATH_FIELDS = "regimes int, penalty_from double, penalty_to double, fit double, current_since date"
+# Costs that differ by less than this are equal but for rounding.
+_COST_TOLERANCE = 1e-7
+
+
+class Division(NamedTuple):
+    """A series cut at ``cuts`` into ``parts``, and what these cost without the penalty."""
+
+    parts: int
+    fit: float
+    cuts: np.ndarray
+
+    def break_even(self, coarser: Division) -> float:
+        """The price of a part at which a division into fewer costs the same."""
+        return (coarser.fit - self.fit) / (self.parts - coarser.parts)
 
 
 def find_regimes(stocks: DataFrame, min_returns: int = 20, penalty: float = 3.0) -> DataFrame:
@@ -30,10 +50,19 @@ def find_regimes(stocks: DataFrame, min_returns: int = 20, penalty: float = 3.0)
     Of a code's N plausible returns, a regime of n with variance v costs n ln(v + ``VARIANCE_FLOOR``) + ``penalty``
     ln N, and the total is the least possible. A regime has at least ``min_returns``; a code with fewer has none.
     """
-    if min_returns < 1:
-        raise ValueError(f"min_returns must be at least 1, not {min_returns}")
-    series = pack_series(plausible_returns(stocks), "daily_return").where(F.size("days") >= min_returns)
-    return map_series(series, partial(_describe_regimes, min_returns, penalty), _FIELDS)
+    return map_series(_return_series(stocks, min_returns), partial(_describe_regimes, min_returns, penalty), _FIELDS)
+
+
+def regime_paths(stocks: DataFrame, penalties: tuple[float, float] = (1.5, 12.0), min_returns: int = 20) -> DataFrame:
+    """Each code's number of ``regimes`` that :func:`find_regimes` gives from ``penalty_from`` to ``penalty_to``.
+
+    A code's rows cover the range ``penalties`` without gaps. ``fit`` is the cost without the penalty, and
+    ``current_since`` the first date of the last regime.
+    """
+    if not 0 < penalties[0] < penalties[1]:
+        raise ValueError(f"penalties must be positive and rising, not {penalties}")
+    series = _return_series(stocks, min_returns)
+    return map_series(series, partial(_describe_path, min_returns, penalties), _PATH_FIELDS)
 
 
 def project_current_regimes(stocks: DataFrame, as_of: date, days: int = DAYS_AHEAD) -> DataFrame:
@@ -74,6 +103,52 @@ def best_cuts(values: np.ndarray, shortest: int, price: float) -> np.ndarray:
     return np.array(cuts[::-1])
 
 
+def best_divisions(values: np.ndarray, shortest: int, least_price: float, most_price: float) -> list[Division]:
+    """Every division that is the cheapest at some prices in a range, from the finest to the coarsest.
+
+    A division's cost is a straight line in the price. If any beats two known ones between their prices, it does so
+    where their lines cross. About two searches for each division therefore find them all.
+    """
+
+    def cheapest(price: float) -> Division:
+        cuts = best_cuts(values, shortest, price)
+        fits = [len(part) * np.log(part.var() + VARIANCE_FLOOR) for part in np.split(values, cuts[1:-1])]
+        return Division(len(fits), float(sum(fits)), cuts)
+
+    settled, pending = [cheapest(least_price)], [cheapest(most_price)]
+    while pending:
+        finer, coarser = settled[-1], pending.pop()
+        if finer.parts > coarser.parts + 1:
+            price = finer.break_even(coarser)
+            between = cheapest(price)
+            saving = finer.fit - between.fit + price * (finer.parts - between.parts)
+            if coarser.parts < between.parts < finer.parts and saving > _COST_TOLERANCE:
+                pending += [coarser, between]
+                continue
+        if coarser.parts < finer.parts:
+            settled.append(coarser)
+    return settled
+
+
+def _return_series(stocks: DataFrame, min_returns: int) -> DataFrame:
+    if min_returns < 1:
+        raise ValueError(f"min_returns must be at least 1, not {min_returns}")
+    return pack_series(plausible_returns(stocks), "daily_return").where(F.size("days") >= min_returns)
+
+
+def _describe_path(min_returns: int, penalties: tuple[float, float], days: np.ndarray, returns: np.ndarray) -> dict:
+    (least, most), unit = penalties, np.log(len(returns))
+    path = best_divisions(returns, min_returns, least * unit, most * unit)
+    changes = [finer.break_even(coarser) / unit for finer, coarser in pairwise(path)]
+    return {
+        "regimes": [division.parts for division in path],
+        "penalty_from": np.append(least, changes),
+        "penalty_to": np.append(changes, most),
+        "fit": [division.fit for division in path],
+        "current_since": days[[division.cuts[-2] for division in path]],
+    }
+
+
 def _describe_regimes(min_returns: int, penalty: float, days: np.ndarray, returns: np.ndarray) -> dict:
     cuts = best_cuts(returns, min_returns, penalty * np.log(len(returns)))
     regimes = np.split(returns, cuts[1:-1])

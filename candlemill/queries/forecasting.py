@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.models import conformal, forecasts, regimes
 from candlemill.models.backtest import backtest_trends
@@ -86,9 +87,14 @@ def calibrated_projection_bands(
     return calibration.bands
 
 
-def _bands_sql(unit: str) -> str:
+_MARGIN = "list_sort(list(abs(actual_close - projected_close) / unit))[(9 * (count(*) + 1) + 9) // 10] AS margin"
+_BANDS = """code, trade_date, horizon_days, close, projected_close, margin,
+    projected_close - margin * unit AS band_low, projected_close + margin * unit AS band_high, actual_close"""
+
+
+def _trials_sql(unit: str) -> str:
     return f"""
-WITH lines AS (
+lines AS (
     SELECT *, unnest([7, 14, 28]) AS horizon_days FROM (
         SELECT *, avg(close) OVER recent AS mean_close, avg(x) OVER recent AS mean_x,
             regr_slope(close, x) OVER recent AS slope, {unit} AS unit
@@ -97,14 +103,16 @@ WITH lines AS (
 trials AS (
     SELECT l.code, l.trade_date, horizon_days, l.close, unit, t.close AS actual_close,
         mean_close + slope * (x + horizon_days - mean_x) AS projected_close
-    FROM lines l LEFT JOIN {sql.CLOSES} t ON l.code = t.code AND t.trade_date = l.trade_date + horizon_days),
+    FROM lines l LEFT JOIN {sql.CLOSES} t ON l.code = t.code AND t.trade_date = l.trade_date + horizon_days)"""
+
+
+def _bands_sql(unit: str) -> str:
+    return f"""
+WITH {_trials_sql(unit)},
 margins AS (
-    SELECT horizon_days,
-        list_sort(list(abs(actual_close - projected_close) / unit))[(9 * (count(*) + 1) + 9) // 10] AS margin
+    SELECT horizon_days, {_MARGIN}
     FROM trials WHERE actual_close IS NOT NULL AND trade_date + horizon_days <= DATE '2024-08-31' GROUP BY 1)
-SELECT code, trade_date, horizon_days, close, projected_close, margin,
-    projected_close - margin * unit AS band_low, projected_close + margin * unit AS band_high, actual_close
-FROM trials LEFT JOIN margins USING (horizon_days) WHERE trade_date > DATE '2024-08-31'
+SELECT {_BANDS} FROM trials LEFT JOIN margins USING (horizon_days) WHERE trade_date > DATE '2024-08-31'
 """
 
 
@@ -133,11 +141,39 @@ GROUP BY 1, 2
 """
 
 
+def recalibrated_projection_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """90% bands at every close, sized anew each month by the market's misses of the three months before.
+
+    The share of closes inside their band is written to ``coverage``, by month and horizon.
+    """
+    calibration = conformal.recalibrate_monthly(conformal.projection_trials(read_table(spark, data_dir, "stocks")))
+    by_month = calibration.coverage(F.trunc("trade_date", "month").alias("month"))
+    save(by_month, f"{output_folder(spark, out_dir)}/coverage")
+    return calibration.bands
+
+
+RECALIBRATED_PROJECTION_BANDS_SQL = f"""
+WITH {_trials_sql("close")},
+dated AS (SELECT *, date_trunc('month', trade_date) AS month FROM trials),
+margins AS (
+    SELECT month, horizon_days, {_MARGIN}
+    FROM (SELECT DISTINCT month FROM dated)
+    JOIN trials ON trade_date + horizon_days >= month - INTERVAL 3 MONTH AND trade_date + horizon_days < month
+    WHERE actual_close IS NOT NULL GROUP BY 1, 2)
+SELECT {_BANDS} FROM dated LEFT JOIN margins USING (month, horizon_days)
+"""
+
+
 def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's history, cut where the mean or the volatility of its returns changed."""
     return regimes.find_regimes(read_table(spark, data_dir, "stocks"))
 
 
+def regime_penalty_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many regimes each stock has, and when its last one began, at every penalty from lenient to strict."""
+    return regimes.regime_paths(read_table(spark, data_dir, "stocks"))
+
+
 def current_regime_projection(spark: SparkSession, data_dir: str, as_of: date = CHART_DATE) -> DataFrame:
     """Each stock five days ahead, from only the closes since its drift or volatility last changed."""
     return regimes.project_current_regimes(read_table(spark, data_dir, "stocks"), as_of)

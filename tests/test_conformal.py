@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.models.conformal import calibrate
+from candlemill.models.conformal import calibrate, recalibrate_monthly
 from candlemill.operators.skew import order_statistic
 from candlemill.queries.forecasting import calibrated_projection_bands, volatility_scaled_bands
 from tests.support import assert_same_rows, frame
@@ -41,6 +41,19 @@ def test_a_margin_needs_nine_misses_that_were_known_in_time(spark):
     assert_same_rows(calibration.coverage(), [(1, None, 0, None), (2, 0.09, 1, 0.0), (3, 0.18, 1, 1.0)])
 
 
+def test_monthly_margins_follow_a_market_that_turns_wild_without_looking_ahead(spark):
+    trials = [
+        ("A", date(2024, month, day), 1, 100.0, 100.0, 100.0 + day * (1.0 if month < 4 else 5.0))
+        for month in range(1, 9)
+        for day in range(1, 20)
+    ]
+    monthly = recalibrate_monthly(frame(spark, trials, TRIALS), months=2).coverage(F.month("trade_date").alias("month"))
+    expected = [(1, None, None), (2, 0.18, 18 / 19), (3, 0.18, 18 / 19), (4, 0.18, 3 / 19), (5, 0.85, 17 / 19)]
+    expected += [(month, 0.9, 18 / 19) for month in (6, 7, 8)]
+    assert_same_rows(monthly.select("month", "margin", "share_inside"), expected)
+    assert calibrate(frame(spark, trials, TRIALS), date(2024, 3, 31)).coverage().first().share_inside < 0.2
+
+
 def test_an_order_statistic_is_exact_among_ties_and_values_that_differ_in_the_last_digit(spark):
     random = Random(0)
     choices = [0.0, 0.0, 5e-324, 1.0, 1 + 2**-52, 1 + 2**-51, 1 + 1e-6, 1.001, 1e300, inf]

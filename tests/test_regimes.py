@@ -1,15 +1,16 @@
 from datetime import date, datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from math import log
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlemill.models.regimes import best_cuts, find_regimes, project_current_regimes
+from candlemill.models.regimes import best_cuts, best_divisions, find_regimes, project_current_regimes, regime_paths
 from candlemill.operators.projection import project_prices
-from candlemill.queries.forecasting import price_regimes
+from candlemill.queries.forecasting import price_regimes, regime_penalty_paths
 from candlemill.schemas import BARS
 from tests import brute_force
 from tests.support import assert_same_rows, bar, frame, rows_of
@@ -72,3 +73,33 @@ def test_a_planted_change_is_found_and_the_projection_starts_there(spark):
     projected = project_current_regimes(stocks, as_of)
     assert {row.since for row in projected.collect()} == {date(2024, 1, 1) + timedelta(101)}
     assert_same_rows(projected.drop("since"), project_prices(frame(spark, rows[101:141], BARS), as_of))
+
+
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.sampled_from([0, 0.001, 0.01, -0.02, 0.05, 0.2]), min_size=2, max_size=40), st.integers(1, 2))
+def test_at_every_price_one_of_the_listed_divisions_is_the_cheapest(values, shortest):
+    values = np.array(values, float)
+    path = best_divisions(values, shortest, 0.5, 30)
+    assert all(finer.parts > coarser.parts for finer, coarser in pairwise(path))
+    for price in np.geomspace(0.5, 30, 12):
+        cheapest = min(cost(values, division.cuts, price) for division in path)
+        assert cheapest == pytest.approx(least_cost(values, shortest, price), abs=1e-6)
+
+
+def test_a_path_covers_all_penalties_and_is_the_cheapest_wherever_it_turns(spark, dataset):
+    """The least cost is concave in the penalty, so a division that is best at two penalties is so between them."""
+    found, returns = sorted(rows_of(regime_penalty_paths(spark, dataset)), reverse=True), brute_force.returns(dataset)
+    assert {row[0] for row in found} == {code for code, entries in returns.items() if len(entries) >= 20}
+    for code, rows in groupby(found, itemgetter(0)):
+        _, counts, lows, highs, fits, _ = zip(*rows)
+        values = np.array(list(returns[code].values()))
+        assert (*lows, 12) == (1.5, *highs) == tuple(sorted((1.5, *highs)))
+        for count, fit, penalty in [(counts[0], fits[0], 1.5), *zip(counts, fits, highs)]:
+            price = penalty * log(len(values))
+            assert fit + count * price == pytest.approx(least_cost(values, 20, price), rel=0, abs=1e-6)
+
+
+def test_a_slight_change_gives_way_to_the_penalty_and_a_great_one_does_not(spark):
+    stocks = frame(spark, history("A", [0.1, -0.1] * 30 + [0.01, -0.01] * 30 + [0.02, -0.02] * 30), BARS)
+    path = regime_paths(stocks).selectExpr("regimes", "datediff(current_since, DATE '2024-01-01')")
+    assert_same_rows(path, [(3, 121), (2, 61)])
