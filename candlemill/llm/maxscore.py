@@ -7,6 +7,9 @@ the k-th best score of the earlier ones sets the score to beat in the next.
 No candidate gains more from a term than the term's *bound*. The terms with the least bounds, as many as cannot
 reach the score together, are *non-essential*: their postings are never traversed, only probed for the candidates
 that the essential terms left within reach. Spark then merges the best of all shards.
+
+Many shards are searched in growing *waves*. A query's k-th best score in the earlier waves is its *floor* in the next,
+so a shard is pruned from its first candidate on, and sends to the merge only the few matches that could still count.
 """
 
 from bisect import bisect_left
@@ -25,6 +28,7 @@ from candlemill.llm.frames import store
 from candlemill.session import ship_library
 
 _MATCHES = "query bigint, query_id bigint, id bigint, score bigint"
+_NO_FLOOR = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Layout:
     """The size of the work's parts, which affects only the cost.
 
     A shard has about ``shard_postings`` weights and a block of queries ``block_postings``. A shard's first segment
-    has ``first_segment`` candidates, and each later one ends ``growth`` times as far in.
+    has ``first_segment`` candidates, and each later one ends ``growth`` times as far in. So does each wave of shards.
     """
 
     shard_postings: int = 1 << 19
@@ -40,6 +44,14 @@ class Layout:
     first_segment: int = 1024
     growth: int = 16
 
+    def __post_init__(self) -> None:
+        if min(self.shard_postings, self.block_postings, self.first_segment) < 1 or self.growth < 2:
+            raise ValueError(f"sizes must be positive and the growth at least 2: {self}")
+
+    def waves(self, shards: int) -> list[range]:
+        earlier = shards // self.growth
+        return [*(self.waves(earlier) if earlier else []), range(earlier, shards)]
+
 
 def dense_terms(vector: Column) -> list[Column]:
     """``terms`` and ``weights`` of an array of integers, whose terms are the places of its entries."""
@@ -62,14 +74,17 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 10, layout: Layou
     ship_library(queries.sparkSession)
     asking, blocks = _deal(queries, "block", layout.block_postings)
     indexed, shards = _deal(candidates, "shard", layout.shard_postings)
-    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    indexed = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    # A task's work is the product of its two sides, so Spark must not merge tasks for having few bytes.
-    tasks = min(blocks * shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asking, indexed = (it.repartition(tasks, "block", "shard").groupBy("block", "shard") for it in (asking, indexed))
-    matches = asking.cogroup(indexed).applyInArrow(lambda block, shard: search_shard(block, shard, k, layout), _MATCHES)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    return matches.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    best, floored = None, asking.withColumn("floor", F.lit(None).cast("long"))
+    for wave in layout.waves(shards):
+        matches = _search_wave(floored, indexed, blocks, wave, k, layout)
+        merged = matches if best is None else matches.unionByName(best.drop("rank"))
+        best = merged.withColumn("rank", rank).where(F.col("rank") <= k)
+        if wave.stop < shards:
+            best = store(best, "matches")
+            floors = best.where(F.col("rank") == k).selectExpr("query AS serial", "score AS floor")
+            floored = asking.join(floors, "serial", "left")
+    return best.select("query_id", "rank", "id", "score")
 
 
 class Segment:
@@ -123,30 +138,51 @@ class Segment:
 
 
 def search_shard(queries: pa.Table, shard: pa.Table, k: int, layout: Layout) -> pa.Table:
-    """The ``k`` best of one shard for each query of a block."""
+    """The ``k`` best of one shard for each query of a block, as far as they reach its ``floor``, if it has one."""
     shard, ends = shard.sort_by("id"), [0, layout.first_segment]
     while ends[-1] < len(shard):
         ends.append(ends[-1] * layout.growth)
     best_of = partial(best_matches, [Segment(shard[first:end]) for first, end in pairwise(ends)], k)
     terms, rows, weights = _postings(queries)
     by_query = np.split(np.argsort(rows), np.cumsum(np.bincount(rows, minlength=len(queries))))
-    found = [best_of(own_id, terms[own], weights[own]) for own_id, own in zip(numbers(queries["id"]), by_query)]
+    asked = zip(numbers(queries["id"]), by_query, queries["floor"].fill_null(_NO_FLOOR).to_pylist())
+    found = [best_of(own_id, terms[own], weights[own], floor) for own_id, own, floor in asked]
     askers = queries.select(["serial", "id"]).take(np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found]))
     ids, scores = np.hstack([np.zeros((2, 0), np.int64), *found])
     return pa.table({"query": askers["serial"], "query_id": askers["id"], "id": ids, "score": scores})
 
 
-def best_matches(segments: list[Segment], k: int, own_id: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The ids, and below them the scores, of one query's best. Ids rise through the segments, so a later tie loses."""
+def best_matches(
+    segments: list[Segment], k: int, own_id: int, terms: np.ndarray, weights: np.ndarray, floor: int = _NO_FLOOR
+) -> np.ndarray:
+    """The ids, and below them the scores, of one query's best.
+
+    Ids rise through the segments, so a later tie loses. One with the ``floor``, which other shards set, may still win.
+    """
     best = np.zeros((2, 0), np.int64)
     for segment in segments:
-        needed = int(best[1, -1]) + 1 if best.shape[1] == k else -(1 << 63)
+        needed = int(best[1, -1]) + 1 if best.shape[1] == k else floor
         best = np.hstack([best, segment.reaching(terms, weights, needed)])
         best = best[:, best[0] != own_id]
         best = best[:, np.lexsort((best[0], -best[1]))[:k]]
     return best
 
 
+def _search_wave(asking: DataFrame, indexed: DataFrame, blocks: int, wave: range, k: int, layout: Layout) -> DataFrame:
+    """The matches in each ``tile``, which is one block of queries and one of the wave's shards."""
+    tiles, place = blocks * len(wave), F.col("shard") - wave.start
+    of_block = F.sequence(F.col("block") * len(wave), (F.col("block") + 1) * len(wave) - 1)
+    of_shard = F.sequence(place, F.lit(tiles - 1), F.lit(len(wave)))
+    # A tile's work is the product of its two sides. Spark must not merge tasks for having few bytes, and hashes would
+    # give some tasks several tiles and others none, so the tiles are dealt in turn.
+    tasks = min(tiles, int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    asking, indexed = (
+        side.withColumn("tile", F.explode(own)).repartitionById(tasks, "tile").groupBy("tile")
+        for side, own in ((asking, of_block), (indexed.where(place.between(0, len(wave) - 1)), of_shard))
+    )
+    return asking.cogroup(indexed).applyInArrow(lambda block, shard: search_shard(block, shard, k, layout), _MATCHES)
+
+
 def _deal(rows: DataFrame, part: str, postings: int) -> tuple[DataFrame, int]:
     """The usable rows, each with a ``serial`` and the number of its ``part``, and how many parts there are.
 

@@ -8,16 +8,15 @@ from hypothesis import strategies as st
 
 from candlemill.llm.maxscore import Layout, Segment, best_matches, search, search_shard
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 ROWS = "id bigint, terms array<bigint>, weights array<bigint>"
-SMALL_PARTS = Layout(shard_postings=400, block_postings=60, first_segment=8, growth=2)
 
 
-def table(rows: list[tuple]) -> pa.Table:
+def table(rows: list[tuple], floor: int | None = None) -> pa.Table:
     schema = pa.schema({"id": pa.int64(), "terms": pa.list_(pa.int64()), "weights": pa.list_(pa.int64())})
     rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return rows.append_column("serial", rows["id"])
+    return rows.append_column("serial", rows["id"]).append_column("floor", pa.array([floor] * len(rows), pa.int64()))
 
 
 def all_pairs_best(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
@@ -34,13 +33,30 @@ def all_pairs_best(queries: list[tuple], candidates: list[tuple], k: int) -> lis
 
 @settings(deadline=None)
 @given(
-    st.lists(st.lists(st.tuples(st.integers(-2, 5), st.integers(-4, 4)), max_size=6), max_size=30), st.integers(1, 4)
+    st.lists(st.lists(st.tuples(st.integers(-2, 5), st.integers(-4, 4)), max_size=6), max_size=30),
+    st.integers(1, 4),
+    st.none() | st.integers(-5, 9),
 )
-def test_pruning_changes_nothing_among_ties_and_negative_scores(vectors, k):
+def test_pruning_changes_nothing_among_ties_and_negative_scores(vectors, k, floor):
     rows = [(own, [term for term, _ in row], [weight for _, weight in row]) for own, row in enumerate(vectors)]
-    found = search_shard(table(rows), table(rows[::-1]), k, Layout(first_segment=2, growth=2))
-    expected = [(query, query, own, score) for query, _, own, score in all_pairs_best(rows, rows, k)]
-    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+    found = search_shard(table(rows, floor), table(rows[::-1]), k, Layout(first_segment=2, growth=2))
+    best = [(query, query, own, score) for query, _, own, score in all_pairs_best(rows, rows, k)]
+    assert rows_of(found) == [match for match in best if floor is None or match[-1] >= floor]
+
+
+@given(st.integers(1, 10**6), st.integers(2, 16))
+def test_a_few_waves_take_every_shard_once(shards, growth):
+    waves = Layout(growth=growth).waves(shards)
+    assert [*(wave.start for wave in waves), shards] == [0, *(wave.stop for wave in waves)]
+    assert all(waves) and growth ** (len(waves) - 1) <= shards
+
+
+def test_a_floor_prunes_a_shard_from_its_first_candidate_on():
+    rows = [(own, [0, 1, 2 + own % 50], [1, 1, 40 + own // 50]) for own in range(500)]
+    unaided, aided, query = Segment(table(rows)), Segment(table(rows)), (-1, np.array([0, 1, 7]), np.array([1, 1, 9]))
+    assert best_matches([unaided], 3, *query).T.tolist() == [[455, 443], [405, 434], [355, 425]]
+    assert best_matches([aided], 3, *query, floor=443).T.tolist() == [[455, 443]]
+    assert (unaided.traversed, aided.traversed) == (1010, 10)
 
 
 def test_the_postings_of_common_weak_terms_are_only_probed():
@@ -51,13 +67,19 @@ def test_the_postings_of_common_weak_terms_are_only_probed():
     assert segments[1].traversed == 90 and 0 < segments[1].probed <= 2 * 90
 
 
-def test_many_shards_and_blocks_give_what_all_pairs_do(spark):
+@pytest.mark.parametrize("growth", [2, 100], ids=["four waves", "one wave"])
+def test_many_shards_and_blocks_give_what_all_pairs_do(spark, growth):
     chance = random.Random(0)
     rows = [(own, chance.sample(range(20), 6), [chance.randint(-9, 9) for _ in range(6)]) for own in range(300)]
     rows += [(own, *rows[0][1:]) for own in range(300, 450)]
-    result = search(frame(spark, rows[::15], ROWS), frame(spark, rows, ROWS).repartition(3), 5, SMALL_PARTS)
+    layout = Layout(shard_postings=400, block_postings=60, first_segment=8, growth=growth)
+    result = search(frame(spark, rows[::15], ROWS), frame(spark, rows, ROWS).repartition(3), 5, layout)
     assert_same_rows(result, all_pairs_best(rows[::15], rows, 5))
-    assert "Join" not in plan_of(result) and "Broadcast" not in plan_of(result)
+    plan = plan_of(result)
+    assert "hashpartitioning(tile" not in plan
+    # The only join gives each query its floor; candidates are never joined or broadcast.
+    assert all("serial" in step and growth == 2 for step in plan.splitlines() if "Join" in step)
+    assert plan.count("BroadcastExchange") <= (growth == 2)
 
 
 def test_odd_rows(spark):
