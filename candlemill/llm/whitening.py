@@ -5,6 +5,8 @@ no digits. Only the mean and the covariance reach the driver, and only the proje
 each follows from the vectors' width, whatever the number of rows.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import computed_once
 from candlemill.functions.numbers import sum_of_arrays
 from candlemill.llm.batches import SLICE_ROWS, Batches, lists, map_batches, numbers
 from candlemill.llm.eigen import leading_eigenpairs
-from candlemill.llm.frames import with_fields
+from candlemill.llm.frames import store, with_fields
 from candlemill.llm.vectors import as_matrix, is_complete
 from candlemill.session import ship_library
 
@@ -33,6 +36,14 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets together (Chan, Golub and LeVeque, 1979), so a growing corpus is read only once."""
+        width, count = max(len(self.mean), len(other.mean)), self.count + other.count
+        means = [np.pad(part.mean, (0, width - len(part.mean))) for part in (self, other)]
+        within = sum(part.count * np.pad(part.covariance, (0, width - len(part.mean))) for part in (self, other))
+        share, gap = other.count / max(count, 1), means[1] - means[0]
+        return Moments(count, means[0] + share * gap, within / max(count, 1) + share * (1 - share) * np.outer(gap, gap))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -76,9 +87,13 @@ def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -
     Directions without variance are no components, so an empty table or a single vector gives none. Equal
     variances get one orthonormal basis of their space. Each component's largest entry is positive.
     """
+    return whitening_of(centred_moments(rows, column), components)
+
+
+def whitening_of(moments: Moments, components: int) -> Whitening:
+    """What :func:`fit_whitening` learns from vectors with these moments."""
     if components < 1:
         raise ValueError(f"components must be at least 1, not {components}")
-    moments = centred_moments(rows, column)
     variances, directions = leading_eigenpairs(moments.covariance, components)
     # Equal vectors still differ from their computed mean by its rounding error.
     noise = _NO_VARIANCE * (variances.max(initial=0) + _NO_VARIANCE * (moments.mean @ moments.mean))
@@ -100,7 +115,7 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
             return shared.value.project(vectors)
 
     whitened = F.when(is_complete(column), F.arrow_udf(project, "array<double>")(column))
-    return with_fields(rows, F.struct(whitened.alias("whitened")))
+    return with_fields(rows, computed_once(F.struct(whitened.alias("whitened"))))
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
@@ -108,7 +123,8 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
 
     On the rows that the model was fitted to it checks the fit, and on others it measures their drift.
     """
-    covariance = centred_moments(whiten(rows.select(column), model, column), "whitened").covariance
+    whitened = store(whiten(rows.select(column), model, column).select("whitened"), "whitened")
+    covariance = centred_moments(whitened, "whitened").covariance
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 

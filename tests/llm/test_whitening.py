@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from candlemill.llm import queries
 from candlemill.llm.eigen import count_below, leading_eigenpairs, tridiagonalise
-from candlemill.llm.whitening import centred_moments, fit_whitening, identity_error, whiten
+from candlemill.llm.whitening import centred_moments, fit_whitening, identity_error, whiten, whitening_of
 from tests.llm.corpus import dicts, kept_their_columns, with_clashing_columns
-from tests.support import arrow_table, assert_same_rows, frame, records
+from tests.support import arrow_table, assert_same_rows, frame, plan_of, records
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -81,6 +81,21 @@ def test_fitted_rows_come_out_white_and_drifted_ones_do_not(spark):
     assert identity_error(vectors(spark, 2 * matrix), model) == pytest.approx(3)
 
 
+def test_the_moments_of_deliveries_add_up_to_those_of_the_whole(spark):
+    matrix = np.random.default_rng(0).integers(-50, 50, (300, 3)) + np.repeat([[1e8, 0, 0], [1e8, 90, 9]], 150, axis=0)
+    matrix[:100, 2] = 0
+    narrow, nothing, wide = (centred_moments(vectors(spark, part)) for part in (matrix[:100, :2], [], matrix[100:]))
+    whole = nothing + nothing + narrow + wide
+    assert whole.count == 300 and whole.mean == pytest.approx(matrix.mean(axis=0), rel=1e-12)
+    assert whole.covariance == pytest.approx(np.cov(matrix.T, bias=True), abs=1e-6)
+    assert whitening_of(whole, 2).variances == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[:0:-1])
+
+
+def test_a_filter_on_the_result_does_not_project_the_vectors_again(spark):
+    rows = vectors(spark, np.eye(3))
+    assert plan_of(whiten(rows, fit_whitening(rows, 1)).where("whitened[0] > 0")).count("ArrowEvalPython") == 1
+
+
 def test_the_sample_corpus(spark, sample):
     rows = [(row["vec_id"], row["embedding"]) for row in records(sample, "embeddings")]
     assert_same_rows(queries.whitened_embeddings(spark, sample), plain_report(rows))
