@@ -18,7 +18,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.conventions import Period, up_to
@@ -26,7 +26,7 @@ from candlemill.functions.numbers import sum_of_arrays
 from candlemill.operators.series import flatten_series, pack_series, plausible_returns
 from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import ship_library
-from candlemill.sources.files import materialize
+from candlemill.sources.files import materialize, materialize_measured
 
 _TRAINING_PASSES = 2
 # The cells are ranked this many times as far as the search has come, which serves three widenings.
@@ -59,11 +59,12 @@ def similar_stocks(
     ship_library(stocks.sparkSession)
     returns = plausible_returns(stocks.where(up_to("datetime", period.end))).where(F.col("trade_date") >= period.start)
     packed = pack_series(returns, "daily_return").where(F.size("days") >= min_returns)
-    vectors = materialize(packed.where("exists(`values`, value -> value != 0)"), "vectors")
-    total = max(vectors.count(), 1)
+    moving = packed.where("exists(`values`, value -> value != 0)")
+    vectors, (count, least_hash) = materialize_measured(moving, "vectors", "count(*)", "min(xxhash64(code))")
+    total = max(count, 1)
     index = _Index(vectors, period, ceil(total / max(shard_size, sqrt(total))))
-    centres = materialize(index.learn_centres(total), "centres")
-    cells = centres.count()
+    is_seed = F.xxhash64("code") <= (least_hash or 0) + 2.0**64 / sqrt(total)
+    centres, (cells,) = materialize_measured(index.learn_centres(is_seed), "centres", "count(*)")
     bundles = min(cells, ceil(total / shard_size))
 
     best, visited, ranked = None, range(min(2 * ceil(sqrt(cells)), cells)), -1
@@ -72,11 +73,14 @@ def similar_stocks(
             ranked = _LOOK_AHEAD * visited.stop
             placed = index.place(centres, ranked)
         found = _compare(placed, visited, bundles, period, neighbours, shard_size)
-        best = materialize(_keep_best(found if best is None else found.unionByName(best), neighbours), "neighbours")
         farther, unvisited = range(visited.stop // 2, visited.stop), cells - visited.stop
-        held, gained, compared = best.selectExpr(
-            "sum(size(best))", f"sum(size(filter(best, it -> it.rank >= {farther.start})))", "sum(compared)"
-        ).first()
+        best, (held, gained, compared) = materialize_measured(
+            _keep_best(found if best is None else found.unionByName(best), neighbours),
+            "neighbours",
+            "sum(size(best))",
+            f"sum(size(filter(best, it -> it.rank >= {farther.start})))",
+            "sum(compared)",
+        )
         if not unvisited or (held == total * neighbours and gained * unvisited <= (1 - recall) * held * len(farther)):
             break
         # A last few cells are not worth a pass of their own.
@@ -92,10 +96,9 @@ class _Index:
     period: Period
     chunks: int
 
-    def learn_centres(self, total: int) -> DataFrame:
-        """``cell`` and ``centre``, starting from the stocks with the least hashes."""
-        period, seeded = self.period, self.vectors.withColumn("cell", F.xxhash64("code"))
-        seeds = seeded.where(F.col("cell") <= seeded.agg(F.min("cell")).scalar() + 2.0**64 / sqrt(total))
+    def learn_centres(self, is_seed: Column) -> DataFrame:
+        """``cell`` and ``centre``, starting from one cell for each stock that ``is_seed``."""
+        period, seeds = self.period, self.vectors.where(is_seed).withColumn("cell", F.xxhash64("code"))
 
         def as_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _scratch_roots: dict[str, str] = {}
 
@@ -67,6 +68,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_measured(rows: DataFrame, label: str, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """:func:`materialize`, and the values of SQL ``aggregates`` over the rows, taken as they are written."""
+    observation = Observation()
+    named = [F.expr(aggregate).alias(str(place)) for place, aggregate in enumerate(aggregates)]
+    return materialize(rows.observe(observation, *named), label), tuple(observation.get.values())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block, leaving no files behind. Lost parts are recomputed."""
