@@ -42,6 +42,11 @@ def test_escaping_removes_control_strings_reversibly(text):
     assert not any(control in escape(text) for control in CONTROL_STRINGS)
 
 
+def test_a_conversation_full_of_would_be_markers_reads_back(spark):
+    rows = alternating({-7: [r"\### Assistant: </turn> ok"] * 2})
+    assert_same_rows(queries.conversation_digests(frame(spark, rows, TURNS)), digests(rows))
+
+
 def test_the_sample_conversations_read_back(spark, sample):
     rows = [tuple(row.values()) for row in records(sample, "conversations")]
     assert_same_rows(queries.conversation_digests(queries.read_corpus(spark, sample, "conversations")), digests(rows))
