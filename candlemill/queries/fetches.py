@@ -14,9 +14,11 @@ from candlemill.conventions import Period
 from candlemill.operators import answers, history
 from candlemill.operators.coverage import next_requests
 from candlemill.plans.fetching import land_answers, land_with_retries
+from candlemill.plans.read_through import read_through
 from candlemill.queries import sql
 from candlemill.queries.common import LOAD_DATE, listed_histories, listed_universe, output_folder, recorded_provider
 from candlemill.sources import providers
+from candlemill.sources.archive_client import ArchiveClient
 from candlemill.sources.dataset import read_table
 from candlemill.sources.files import save
 from candlemill.sources.providers import CallLimits, Client, Provider
@@ -59,6 +61,32 @@ FROM answers WHERE error IS NOT NULL OR (payload IS NOT NULL AND ({sql.SOUND}) I
 """
 
 
+def read_through_bars(
+    spark: SparkSession, data_dir: str, client: Client | None = None, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """Three years of every eligible code without a load: its stored bars, and from the provider only the days since."""
+    client = client or ArchiveClient.over(read_table(spark, data_dir, "responses"))
+    stocks, limits = read_table(spark, data_dir, "stocks"), CallLimits(spark.sparkContext.defaultParallelism)
+    return read_through(stocks, listed_universe(spark, data_dir), client, Period.trailing(as_of), limits)
+
+
+READ_THROUGH_BARS_SQL = f"""
+WITH held AS (SELECT * FROM stocks SEMI JOIN {sql.UNIVERSE} USING (code) WHERE datetime::DATE {sql.LOAD_PERIOD}),
+answers AS (
+    SELECT * FROM (
+        SELECT code, symbol, coalesce(max(datetime::DATE) + 1, DATE '2022-03-14') AS since
+        FROM {sql.UNIVERSE} LEFT JOIN held USING (code) GROUP BY 1, 2)
+    JOIN {sql.NEWEST_ANSWERS} USING (symbol) WHERE since <= DATE '2025-03-14')
+SELECT *, 'stored' AS origin FROM held
+UNION ALL BY NAME
+SELECT code, datetime, {sql.FIVE}, 'provider' AS origin FROM {sql.bars_of("answers")}
+WHERE error IS NULL AND datetime::DATE BETWEEN since AND DATE '2025-03-14'
+UNION ALL BY NAME
+SELECT code, 'provider' AS origin, coalesce(error, 'unsound payload') AS error
+FROM answers WHERE error IS NOT NULL OR (payload IS NOT NULL AND ({sql.SOUND}) IS NOT TRUE)
+"""
+
+
 def fetch_and_land_histories(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from itertools import tee
 from uuid import uuid4
 from zoneinfo import ZoneInfo
 
@@ -75,12 +76,18 @@ class HistorySource:
 
 
 def history_source(
-    symbols: DataFrame, client: Client, period: Period, limits: CallLimits = CallLimits(), tz: str = EXCHANGE_ZONE
+    symbols: DataFrame,
+    client: Client,
+    period: Period,
+    limits: CallLimits = CallLimits(),
+    tz: str = EXCHANGE_ZONE,
+    since: str | None = None,
 ) -> HistorySource:
     """Offer the bars in ``period`` of each distinct ``symbol`` as a table, and turn on the session's filter pushdown.
 
     Comparisons, lists and string tests on ``symbol``, and their negations, decide whom ``client`` is asked for.
     Comparisons and lists on ``trade_date`` or ``datetime`` narrow the days. Spark applies all other filters.
+    ``since`` may name a date column of ``symbols``, before which a symbol's days are not wanted; null wants them all.
 
     A failed call or an unsound payload gives a row with the ``error`` for every calendar day asked for, so that no
     filter on ``trade_date`` can make a failure look like a lack of bars.
@@ -89,8 +96,9 @@ def history_source(
     limits.require_enforceable(spark)
     ship_library(spark)
     folder = files.make_folder(spark, files.scratch_folder(spark, "source"))
-    dealt = symbols.select("symbol").dropna().distinct().repartition(limits.simultaneous, F.xxhash64("symbol"))
-    files.save(dealt, f"{folder}/symbols")
+    first_day = F.greatest(since, F.lit(period.start)) if since else F.lit(period.start)
+    wanted = symbols.where("symbol IS NOT NULL").groupBy("symbol").agg(F.min(first_day).alias("since"))
+    files.save(wanted.repartition(limits.simultaneous, F.xxhash64("symbol")), f"{folder}/symbols")
     names = [name for name in files.list_names(spark, f"{folder}/symbols") if name.startswith("part-")]
     lanes = [f"{folder}/symbols/{name}" for name in names]
     pauses, name = files.make_folder(spark, f"{folder}/pauses"), f"price_history_{uuid4().hex}"
@@ -144,9 +152,10 @@ class HistoryReader(datasource.DataSourceReader):
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         if self.start > self.end:
             return
-        requests = ((symbol, self.start, self.end) for symbol in self._symbols(self.lanes[partition.value]))
-        for call in paced_calls(self.client, requests, self.limits, SharedPause(self.pauses), partition.value):
-            rows = self._rows(call["symbol"], pa.array([call["payload"]], PAYLOAD_ARROW)[0], call.get("error"))
+        requests, asked = tee(self._requests(self.lanes[partition.value]))
+        calls = paced_calls(self.client, requests, self.limits, SharedPause(self.pauses), partition.value)
+        for (symbol, start, _), call in zip(asked, calls, strict=True):
+            rows = self._rows(symbol, start, pa.array([call["payload"]], PAYLOAD_ARROW)[0], call.get("error"))
             yield from rows.to_batches()
 
     def _narrow(self, condition: datasource.Filter) -> None:
@@ -164,26 +173,26 @@ class HistoryReader(datasource.DataSourceReader):
                 self.start = max(self.start, min(days, default=date.max))
                 self.end = min(self.end, max(days, default=date.min))
 
-    def _symbols(self, lane: str) -> Iterator[str]:
+    def _requests(self, lane: str) -> Iterator[tuple[str, date, date]]:
         system, path = files.task_file_system(lane)
         with pq.ParquetFile(path, filesystem=system) as stored:
             for batch in stored.iter_batches():
-                for symbol in batch["symbol"].to_pylist():
-                    if all(_passes(condition, symbol) for condition in self.symbol_filters):
-                        yield symbol
+                for symbol, since in zip(batch["symbol"].to_pylist(), batch["since"].to_pylist()):
+                    if since <= self.end and all(_passes(condition, symbol) for condition in self.symbol_filters):
+                        yield symbol, max(since, self.start), self.end
 
-    def _rows(self, symbol: str, payload: pa.StructScalar, error: str | None) -> pa.Table:
+    def _rows(self, symbol: str, start: date, payload: pa.StructScalar, error: str | None) -> pa.Table:
         if error is None and not payload.is_valid:
             return _HISTORY_ARROW.empty_table()
         columns = None if error is not None else _bars(payload, self.tz)
         if columns is None:
-            days = [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
+            days = [start + timedelta(offset) for offset in range((self.end - start).days + 1)]
             columns = {"trade_date": days, "error": [UNSOUND if error is None else error] * len(days)}
         count = len(columns["trade_date"])
         blank = {field.name: pa.nulls(count, field.type) for field in _HISTORY_ARROW}
         rows = pa.table(blank | columns | {"symbol": pa.repeat(symbol, count)}, _HISTORY_ARROW)
         dates = rows["trade_date"]
-        return rows.filter(pc.and_(pc.greater_equal(dates, self.start), pc.less_equal(dates, self.end)))
+        return rows.filter(pc.and_(pc.greater_equal(dates, start), pc.less_equal(dates, self.end)))
 
 
 @dataclass

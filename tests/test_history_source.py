@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill.conventions import Period
+from candlemill.plans.read_through import read_through
+from candlemill.schemas import BARS
 from candlemill.sources.history_source import HISTORY, UNSOUND, history_source
 from candlemill.sources.providers import CallLimits
 from candlemill.sources.tables import open_table
@@ -75,6 +77,20 @@ def test_branches_that_each_open_the_source_keep_their_own_filters(source):
     assert_same_rows(both, ROWS[:6])
 
 
+def test_reading_through_asks_for_each_code_only_what_it_lacks(spark, tmp_path):
+    stored = [bar("1301", "2025-03-01 09:00", 7)] * 2 + [bar("2000", "2025-03-12", 8), bar("DONE", "2025-03-14", 9)]
+    ignored = [bar("130A", "2025-02-28", 1), bar("130A", "2025-03-15", 1), bar("UNWANTED", "2025-03-03", 1)]
+    codes = frame(spark, [("1301",), ("1301",), ("130A",), ("2000",), ("DONE",), (None,)], "code string")
+    bars = read_through(frame(spark, stored + ignored, BARS), codes, logging_client(tmp_path, ANSWERS), MARCH)
+
+    fetched = [(row[0].removesuffix(".T"), *row[2:-1], "provider", None) for row in ROWS[1:6]]
+    failure = ("2000", *[None] * 6, "provider", "busy")
+    assert_same_rows(bars, [*((*row, "stored", None) for row in stored), *fetched, failure])
+    asked = {symbol: start for symbol, start, *_ in logged_calls(tmp_path)}
+    assert asked == {"1301.T": "2025-03-02", "130A.T": "2025-03-01", "2000.T": "2025-03-13"}
+    assert len(logged_calls(tmp_path)) == 3
+
+
 def test_a_stream_asks_only_for_new_days_and_stores_them_once_despite_a_stop(spark, tmp_path, stop_before_publishing):
     symbols, client = frame(spark, [("1301.T",), ("2000.T",)], "symbol string"), logging_client(tmp_path, ANSWERS)
 
