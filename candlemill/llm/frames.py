@@ -1,12 +1,13 @@
 """DataFrame steps that several operators share."""
 
+import uuid
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.session import overridden
-from candlemill.sources.files import materialize, save, temporary_folder
+from candlemill.sources.files import materialize, save, scratch_folder, temporary_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,6 +46,23 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """:func:`store`, so that grouping and joining by ``key`` shuffle none of the rows.
+
+    There is a bucket for each shuffle partition, and a task writes a file for each bucket that it has keys of. Spark
+    knows buckets only of a catalog table, so an external one is listed until its files are opened.
+    """
+    spark, name = rows.sparkSession, f"candlemill_{label}_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    with overridden(spark, _FREE_SHUFFLE_FILES, "true"):
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class StoredSteps(ExitStack):
     """Stores the successive states of a computation, each only until the next is complete or the block ends."""
 

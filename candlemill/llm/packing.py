@@ -2,7 +2,7 @@
 
 Pieces of equal length are interchangeable, so the plan is made from a histogram of all lengths. Histogram
 and plan grow with the capacity of a sequence and not with the corpus. Spark then numbers the pieces of
-each length and looks up the place that the plan has for each number.
+each length and looks up the place that the plan has for each number. Only counts are shuffled, never a piece.
 """
 
 from bisect import bisect_right
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, map_batches, slices, to_batches
-from candlemill.llm.frames import store, text_column, unwrap
+from candlemill.llm.frames import store_in_buckets, text_column, unwrap
 from candlemill.llm.tokens import binaries, share_vocabulary, worker_encoder
 
 CAPACITY = 2048
@@ -69,10 +69,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     several equally long pieces takes which place depends on how the input is partitioned.
     """
     spark = pieces.sparkSession
-    serial = F.monotonically_increasing_id().alias("serial")
-    stored = store(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), serial), "pieces")
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).count().collect())
+    fitting = F.when(F.col("length").cast("long").between(1, capacity), F.col("length").cast("int"))
+    runs = pieces.select(F.struct("*").alias("row"), fitting.alias("length")).sortWithinPartitions("length")
+    numbered = runs.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    stored = store_in_buckets(numbered, "part", "pieces")
+    histogram = dict(stored.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
@@ -152,10 +153,14 @@ def _places(plan: Iterable[tuple[Counter, int]]) -> Iterator[tuple]:
 
 
 def _rank_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A length is spread over as many lanes as there are partitions."""
-    lanes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pieces.withColumn("lane", F.pmod(F.xxhash64("serial"), F.lit(lanes)))
-    sizes = spread.groupBy("length", "lane").count()
-    starts = sizes.selectExpr("length", "lane", "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS before")
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial"))
-    return spread.join(starts, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
+    """Number the pieces of each length from 0, where they lie.
+
+    Within a ``part``, equally long pieces have consecutive serials, which one shift turns into their ranks. Each
+    part's shifts travel to its bucket as a single row.
+    """
+    runs = pieces.groupBy("part", "length").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("length").orderBy("part")) - F.col("size")
+    entries = runs.select("part", F.struct("length", before - F.col("first")).alias("entry"))
+    shifts = entries.groupBy("part").agg(F.map_from_entries(F.collect_list("entry")).alias("shifts"))
+    shifted = pieces.join(shifts.hint("shuffle_hash"), "part")
+    return shifted.selectExpr("row", "length", "serial + shifts[length] AS rank")

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from candlemill.llm import queries, tokens
 from candlemill.llm.packing import assemble_sequences, cut_pieces, fullest_combination, pack_pieces, plan_sequences
 from tests.llm.corpus import dicts, documents, kept_their_columns, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, plan_of, records
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!:'<|7", "  ", "the", "A", "s", "'ll", "é", "語", "😀", "<|endoftext|>"]
 
@@ -109,6 +109,21 @@ def test_odd_rows_and_assembled_sequences(spark):
     assert {row["sequence_id"]: row["ids"] for row in dicts(assemble_sequences(packed))} == joined
 
 
+@pytest.mark.parametrize("parts", [1, 23])
+def test_pieces_are_placed_without_being_shuffled(spark, parts):
+    """Every other piece is a full one, and there are fewer or far more input partitions than buckets."""
+    pieces = spark.range(0, 5000, 1, parts).selectExpr("id", "if(id % 2 = 0, 32, 1 + id * id % 31) AS length")
+    tables = spark.catalog.listTables()
+    packed = pack_pieces(pieces, capacity=32)
+    found = dicts(packed)
+    assert sorted(piece["id"] for piece in found) == list(range(5000))
+    planned = plan_sequences(Counter(piece["length"] for piece in found), 32)
+    assert len(sequences_of(found, 32)) == sum(times for _, times in planned)
+    above_the_pieces, scans = plan_of(packed).split("FileScan", 1)
+    assert "Exchange" not in above_the_pieces and "row#" in scans.splitlines()[0]
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, [(5,), (9,), (None,)], "length int"), capacity=8)
