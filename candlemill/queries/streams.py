@@ -17,6 +17,7 @@ from candlemill.streaming.alerts import raise_price_alerts
 from candlemill.streaming.answers import append_answers, upsert_lines
 from candlemill.streaming.halts import alert_silences, detect_halts
 from candlemill.streaming.outages import detect_outages
+from candlemill.streaming.overdue import alert_overdue_symbols
 from candlemill.streaming.polling import follow_provider
 from candlemill.streaming.recoveries import track_recoveries
 from candlemill.streaming.trades import maintain_daily_bars, maintain_quote_board, watch_feed_delays
@@ -154,9 +155,12 @@ def stream_failure_recoveries(spark: SparkSession, data_dir: str, out_dir: str |
     return track_recoveries(stream_table(spark, data_dir, "response_lines"), output_folder(spark, out_dir)).finish()
 
 
+_SUCCESSES = f"""
+successes AS (
+    SELECT * FROM {sql.JSON_ANSWERS} WHERE error_type = 'NULL' AND len(payload.timestamp) > 0 AND {sql.SOUND})"""
+
 STREAM_FAILURE_RECOVERIES_SQL = f"""
-WITH successes AS (
-    SELECT * FROM {sql.JSON_ANSWERS} WHERE error_type = 'NULL' AND len(payload.timestamp) > 0 AND {sql.SOUND})
+WITH {_SUCCESSES}
 SELECT f.line_id, f.symbol, f.fetched_at AS failed_at,
     CASE WHEN s.line_id IS NOT NULL THEN 'recovered'
         WHEN (SELECT max(fetched_at) FROM response_lines) > f.fetched_at + INTERVAL 72 HOUR THEN 'expired'
@@ -169,6 +173,26 @@ QUALIFY row_number() OVER (PARTITION BY f.line_id ORDER BY s.fetched_at, s.line_
 """
 
 
+def stream_overdue_symbols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name the failures that left a symbol without a good answer for 12 hours. Lines may land four days late."""
+    lines = stream_table(spark, data_dir, "response_lines")
+    return alert_overdue_symbols(lines, output_folder(spark, out_dir)).finish()
+
+
+STREAM_OVERDUE_SYMBOLS_SQL = f"""
+WITH {_SUCCESSES},
+hours AS (
+    SELECT symbol, date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS hour_end, max(fetched_at) AS last_failed_at,
+        count(*) AS failures
+    FROM {sql.JSON_OBJECTS} WHERE error_type = 'VARCHAR' GROUP BY 1, 2),
+calls AS (SELECT fetched_at FROM successes UNION ALL SELECT last_failed_at FROM hours)
+SELECT symbol, last_failed_at, failures
+FROM hours ANTI JOIN successes s
+    ON s.symbol = hours.symbol AND s.fetched_at > last_failed_at AND s.fetched_at <= last_failed_at + INTERVAL 12 HOUR
+WHERE hour_end + INTERVAL 12 HOUR + INTERVAL 4 DAY < (SELECT date_trunc('millisecond', max(fetched_at)) FROM calls)
+"""
+
+
 def stream_trading_halts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find where a stock paused for over an hour of the session, and how many of that time's trades only came late."""
     ticks, days = stream_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "trading_days")

@@ -4,7 +4,8 @@ A job keeps its checkpoint and its tables together in one folder; start it on th
 continue. After a stop Spark delivers the last batch again under the same number. Every table notes
 the number of its last batch together with the change itself, and skips a batch that it has seen.
 
-A row counts however late it comes, so only the alerts on silence, which cannot wait, set a watermark.
+A row counts however late it comes, so only the alerts on silence and on overdue symbols, which cannot wait, set a
+watermark.
 """
 
 from __future__ import annotations
@@ -62,6 +63,20 @@ def start(
     return writer.foreachBatch(lambda rows, number: apply(Batch(rows, number))).start()
 
 
+def append_final_rows(final: DataFrame, folder: str, table: Table, every: str | None) -> StreamJob:
+    """Add to ``table``, each once, the rows that Spark releases from its state as the watermark passes them."""
+
+    def apply(batch: Batch) -> None:
+        if batch.is_new_to(table):
+            table.append(batch.rows, batch.notes)
+            table.compact(recent_only=True)
+        else:
+            # Spark stores a batch's state only as its rows are read.
+            batch.rows.write.format("noop").mode("overwrite").save()
+
+    return StreamJob(start(final, folder, apply, every), table)
+
+
 def mirror_aggregate(aggregate: DataFrame, folder: str, table: Table, keys: list[str], every: str | None) -> StreamJob:
     """Keep ``table`` equal to a streaming aggregate. Spark holds the state and emits the changed rows.
 

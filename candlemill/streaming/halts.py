@@ -24,7 +24,7 @@ from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import overridden
 from candlemill.sources.files import cached
 from candlemill.sources.tables import Layout, Table
-from candlemill.streaming.batches import Batch, StreamJob, start
+from candlemill.streaming.batches import Batch, StreamJob, append_final_rows, start
 
 _TRADE = "struct<ts timestamp_ntz, seq bigint, price double>"
 _SESSIONS = Layout(f"code string, trade_date date, first {_TRADE}, last {_TRADE}", "trade_date", "day", ("code",))
@@ -111,18 +111,9 @@ def alert_silences(
     too_long = closed.where(silence.clock("closes_at") - silence.clock("last.ts") > F.lit(silence.longest_pause))
     alerts = too_long.selectExpr("code", "last.ts AS silent_since", "last.price AS last_price")
     table = Table(ticks.sparkSession, f"{folder}/silences", _SILENCES)
-
-    def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            table.append(batch.rows, batch.notes)
-            table.compact(recent_only=True)
-        else:
-            # Spark stores a batch's state only as its rows are read.
-            batch.rows.write.format("noop").mode("overwrite").save()
-
     # Merged before the shuffle, the ticks of the busiest stock leave each task as a few windows.
     with overridden(ticks.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        return StreamJob(start(alerts, folder, apply, every), table)
+        return append_final_rows(alerts, folder, table, every)
 
 
 def _in_session(ticks: DataFrame, trading_days: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def _lines(random: Random) -> list[tuple]:
         line = random.choice([line] * 25 + [f" {line}\t", line[:-1], f"{line} x", line * 2, f"[{line}]", "", "null"])
         night = random.choice([at("2025-03-11 23:50:00"), at("2025-03-14 23:50:00")])
         rows += [(night + timedelta(seconds=150 * random.randrange(14)), line)] * random.choice([1, 1, 2])
-    return [(2**40 + no, *row) for no, row in enumerate(random.sample(rows, len(rows)))]
+    days_later = (at("2025-03-17 12:00:00"), json.dumps({"symbol": "1301.T", "payload": None, "error": ""}))
+    return [(2**40 + no, *row) for no, row in enumerate([*random.sample(rows, len(rows)), days_later])]
 
 
 def _legacy(random: Random) -> list[tuple]:
