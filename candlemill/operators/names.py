@@ -38,6 +38,45 @@ def link_issuers(listing: DataFrame, max_edits: int = 2, chars_per_edit: int = 5
     return grouped.select("issuer", "first_edition", "last_edition", "links", "group_name", "group_codes")
 
 
+def trace_issuers(listing: DataFrame, max_edits: int = 2, chars_per_edit: int = 5) -> DataFrame:
+    """Each distinct, non-empty ``issuer`` of the latest edition with its nearest name in the editions before.
+
+    ``status`` is ``known`` if that is the same name, ``respelled`` if it is only close, and ``new`` if there is none.
+    ``candidates`` counts the earlier names that are just as near, so that doubtful matches can be looked over.
+    """
+    newest = listing.agg(F.max("edition")).first()[0]
+    named, is_latest = listing.selectExpr("edition", "issuer AS name"), F.col("edition") == F.lit(newest).cast("date")
+    found = nearest_names(named.where(is_latest), named.where(~is_latest), max_edits, chars_per_edit)
+    status = "CASE WHEN edits = 0 THEN 'known' WHEN edits > 0 THEN 'respelled' ELSE 'new' END AS status"
+    return found.selectExpr("name AS issuer", status, "nearest AS earlier_name", "edits", "candidates")
+
+
+def nearest_names(
+    sought: DataFrame, known: DataFrame, max_edits: int = 2, chars_per_edit: int = 5, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """Each distinct, non-empty ``name`` of ``sought`` with the ``nearest`` one of ``known`` that is equal or close.
+
+    ``edits`` is their distance, and ``candidates`` the number of known names at it, of which the smallest is taken.
+    Without one these are null and 0. Names that are known as they stand are not searched for, and the names of one
+    side are never compared with each other.
+    """
+    sides = sought.selectExpr("name", "true AS sought").union(known.selectExpr("name", "false")).where("name != ''")
+    names = sides.groupBy("name").agg(F.max("sought").alias("sought"), (~F.min("sought")).alias("known"))
+    names = materialize(names.withColumn("node", F.monotonically_increasing_id()), "names")
+    pairs = candidates_across(names, max_edits, chars_per_edit, tile_side)
+    measured = pairs.withColumn("edits", F.levenshtein("name", "other_name", max_edits))
+    close = measured.where(f"edits BETWEEN 0 AND greatest(length(name), length(other_name)) DIV {chars_per_edit}")
+    ties = close.distinct().groupBy("name", "edits").agg(F.min("other_name").alias("nearest"), F.count("*").alias("n"))
+    best = ties.groupBy("name").agg(F.min(F.struct("edits", "nearest", "n")).alias("best"))
+    found = names.where("sought").join(best, "name", "left")
+    return found.selectExpr(
+        "name",
+        "if(known, name, best.nearest) AS nearest",
+        "if(known, 0, best.edits) AS edits",
+        "if(known, 1, coalesce(best.n, 0)) AS candidates",
+    )
+
+
 def close_names(names: DataFrame, max_edits: int = 2, chars_per_edit: int = 5, tile_side: int = TILE_SIDE) -> DataFrame:
     """``node`` and a greater ``other`` for every two rows of ``(node, name)`` whose names are close.
 
@@ -55,8 +94,6 @@ def candidate_pairs(names: DataFrame, max_edits: int, chars_per_edit: int, tile_
 
     A crowded block is cut into parts of about ``tile_side`` names, and every two parts meet under a key of their own.
     """
-    if chars_per_edit < 4:
-        raise ValueError("with fewer than four characters per edit, close names need not share two grams")
     blocked = materialize(_blocks(names, max_edits, chars_per_edit), "blocks")
     sizes = blocked.groupBy("block").count().where("count > 1")
     placed = join_on_hot_keys(blocked, sizes.selectExpr("block", f"ceil(count / {tile_side}) AS parts"), ["block"])
@@ -76,8 +113,30 @@ def candidate_pairs(names: DataFrame, max_edits: int, chars_per_edit: int, tile_
     return met.where(f"(low < high OR node < other) AND abs(length - other_length) <= {max_edits}")
 
 
+def candidates_across(names: DataFrame, max_edits: int, chars_per_edit: int, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Each ``name`` that is not ``known`` with every known ``other_name`` that shares a block, once for each block.
+
+    Either side of a crowded block is cut into parts of about ``tile_side`` names, which meet under keys of their own.
+    """
+    blocked = materialize(_blocks(names, max_edits, chars_per_edit).join(names, "node"), "blocks")
+    sizes = blocked.groupBy("block").agg(
+        F.ceil(F.count_if(~F.col("known")) / tile_side).alias("across"),
+        F.ceil(F.count_if("known") / tile_side).alias("down"),
+    )
+    placed = join_on_hot_keys(blocked, sizes.where("across > 0 AND down > 0"), ["block"])
+    one = placed.where("NOT known").selectExpr(
+        "block", "pmod(xxhash64(node), across) AS x", "explode(sequence(0, down - 1)) AS y", "name"
+    )
+    other = placed.where("known").selectExpr(
+        "block", "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(node), down) AS y", "name AS other_name"
+    )
+    return one.join(other, ["block", "x", "y"]).select("name", "other_name")
+
+
 def _blocks(names: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """``node`` and ``block`` for each name that could be close to any other, even a longer one."""
+    if chars_per_edit < 4:
+        raise ValueError("with fewer than four characters per edit, close names need not share two grams")
     edits = f"least({max_edits}, int(length(name) DIV {chars_per_edit - 1})) AS edits"
     spelled = names.selectExpr("node", edits, "regexp_extract_all(' ' || name, '(?s).', 0) AS letters")
     adjacent = "transform(letters, (letter, place) -> xxhash64(letter, get(letters, place + 1)))"

@@ -157,3 +157,8 @@ FROM dated LEFT JOIN {sql.EDITION_ENTRIES} USING (code, edition)
 def link_issuer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the issuer names of all editions that are an edit or two apart, to see respellings and look-alikes."""
     return names.link_issuers(read_table(spark, data_dir, "listing"))
+
+
+def trace_latest_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each issuer of the latest edition whether it is known, a respelling of an earlier name, or new."""
+    return names.trace_issuers(read_table(spark, data_dir, "listing"))

@@ -8,8 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from candlemill.operators.names import candidate_pairs, close_names, link_issuers
-from candlemill.queries.listings import link_issuer_names
+from candlemill.operators.names import candidate_pairs, close_names, link_issuers, nearest_names, trace_issuers
+from candlemill.queries.listings import link_issuer_names, trace_latest_issuers
 from candlemill.schemas import LISTING
 from tests.support import assert_same_rows, frame, records
 
@@ -81,3 +81,37 @@ def test_a_legal_form_that_all_names_share_makes_no_candidates(spark):
     random, syllables = Random(0), [chr(code) for code in range(ord("ア"), ord("ン"))]
     names = frame(spark, [(no, "".join(random.choices(syllables, k=7)) + " Holdings") for no in range(4000)], NAMES)
     assert candidate_pairs(names, 2, 5).count() < 4000
+
+
+def nearest_of_all(name: str, known: set[str]) -> tuple:
+    for edits in range(3):
+        if close := [other for other in known if are_close(name, other, edits)]:
+            return name, min(close), edits, len(close)
+    return name, None, None, 0
+
+
+@pytest.mark.parametrize("letters, tile_side", [("ab", 4), ("abcdeｆ😀 \n", 256)])
+def test_nearest_names_are_those_of_all_pairs(spark, letters, tile_side):
+    names = [*respellings(3, 240, letters), "zzzzzz"]
+    sought, known = [*names[::2], names[-1]], names[:-1:3]
+    sides = (frame(spark, [(name,) for name in [*side, *side, "", None]], "name string") for side in (sought, known))
+    expected = [nearest_of_all(name, set(known) - {""}) for name in set(sought) - {""}]
+    assert {row[2] for row in expected} == {None, 0, 1, 2}
+    assert_same_rows(nearest_names(*sides, tile_side=tile_side), expected)
+
+
+def test_issuers_are_known_respelled_or_new(spark):
+    before, latest = ["Kiso", "Hoku Steel", "Haku Steel", "Umi"], ["Kiso", "Huku Steel", "Ume", "Ume", None, ""]
+    rows = [(date(2025, month, 28), name) for month, names in [(1, before), (2, latest)] for name in names]
+    traced = trace_issuers(frame(spark, rows, "edition date, issuer string"))
+    respelled = ("Huku Steel", "respelled", "Haku Steel", 1, 2)
+    assert_same_rows(traced, [("Kiso", "known", "Kiso", 0, 1), respelled, ("Ume", "new", None, None, 0)])
+
+
+def test_the_sample_issuers_are_traced_as_by_all_pairs(spark, sample):
+    listing = records(sample, "listing")
+    newest, sides = max(row["edition"] for row in listing), defaultdict(set)
+    for row in (row for row in listing if row["issuer"]):
+        sides[row["edition"] == newest].add(row["issuer"])
+    expected = [nearest_of_all(name, sides[False]) for name in sides[True]]
+    assert_same_rows(trace_latest_issuers(spark, sample).drop("status"), expected)
