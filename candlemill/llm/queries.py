@@ -106,7 +106,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_corpus(spark, data_dir).select(
         "doc_id", shards.record_size().alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group")
     )
-    return shards.assign_shards(manifest, N_SHARDS, ["group", "doc_id"], "size").selectExpr(
+    # Unless the manifest is stored, sampling the bounds of the ranges reads and hashes all texts a second time.
+    return shards.assign_shards(store(manifest, "manifest"), N_SHARDS, ["group", "doc_id"], "size").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
