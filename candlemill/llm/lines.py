@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import computed_once
-from candlemill.llm.frames import identity, keyed, text_column, unwrap
+from candlemill.llm.frames import identity, keyed, store, text_column, unwrap
 from candlemill.operators.skew import join_on_hot_keys
 
 
@@ -19,6 +19,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     ``text`` is replaced. ``removed_lines`` lists the merged ranges ``(start, end)`` of line numbers, from 0
     and with the end excluded, and ``n_removed`` counts their lines. A text that loses everything becomes
     empty; a null or short one is unchanged. Repeated rows are one document and all get its result.
+    Every line of even the longest text takes part, and an empty table gives an empty result.
     """
     cleaned = _cleaned(docs, width)
     total = F.expr("aggregate(removed, 0L, (total, range) -> total + range.end - range.start)")
@@ -42,7 +43,8 @@ def _cleaned(docs: DataFrame, width: int) -> DataFrame:
     """Each input ``row`` with the ranges ``removed`` from it and the ``text`` that is left."""
     if width < 1:
         raise ValueError("a window needs at least one line")
-    ranges = _merged_ranges(_later_windows(_windows(docs, width)))
+    # The windows are both counted and joined, and are far cheaper to read again than to hash again.
+    ranges = _merged_ranges(_later_windows(store(_windows(docs, width), "windows")))
     rows = join_on_hot_keys(keyed(docs), ranges, ["key"], "left")
     lines = F.when(F.col("removed").isNotNull(), F.split(F.col("row.text").cast("string"), "\n"))
     kept = """flatten(zip_with(

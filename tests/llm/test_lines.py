@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import queries
 from candlemill.llm.lines import remove_repeated_lines, strip_repeated_lines
 from tests.llm.corpus import by_id, dicts, documents, kept_their_columns, with_clashing_columns
-from tests.support import assert_same_rows, plan_of, records
+from tests.support import assert_same_rows, plan_of, records, settings
 
 
 def one_by_one(rows: list[tuple]) -> list[tuple]:
@@ -65,3 +65,10 @@ def test_stripping_keeps_the_columns_and_drops_emptied_documents(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_the_texts_are_read_once_more_after_their_windows_are_hashed(spark, tmp_path):
+    documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")]).write.parquet(f"{tmp_path}/texts")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(remove_repeated_lines(spark.read.parquet(f"{tmp_path}/texts")))
+    assert plan.count(f"{tmp_path}/texts") == 1
