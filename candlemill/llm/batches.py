@@ -38,6 +38,7 @@ def per_text(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(function(part), schema=schema) for _, part in slices(texts, max_rows=max_rows)]
+        _release_memory()
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(schema)).combine_chunks()
 
     ship_library(spark)
@@ -45,8 +46,19 @@ def per_text(
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, from which NumPy and the tokenizer allocate too.
+    pa.system_memory_pool().release_unused()
 
 
 def to_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = SLICE_ROWS) -> Batches:

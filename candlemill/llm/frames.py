@@ -1,15 +1,17 @@
 """DataFrame steps that several operators share."""
 
 import uuid
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.session import overridden
 from candlemill.sources.files import materialize, save, scratch_folder, temporary_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_column() -> Column:
@@ -40,9 +42,16 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unwrap(wrapped, **{name: F.col("result")[name] for name in wrapped.schema["result"].dataType.names})
 
 
+@contextmanager
+def _sparingly(spark: SparkSession) -> Iterator[None]:
+    """Settings for a step that is written out. A batch for Python exists several times over outside the heap."""
+    with overridden(spark, _FREE_SHUFFLE_FILES, "true"), overridden(spark, _BYTES_PER_BATCH, "2MB"):
+        yield
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into shared storage, then free the shuffle files, which no retry needs any more."""
-    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with _sparingly(rows.sparkSession):
         return materialize(rows, label)
 
 
@@ -55,7 +64,7 @@ def store_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
     spark, name = rows.sparkSession, f"candlemill_{label}_{uuid.uuid4().hex}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
-    with overridden(spark, _FREE_SHUFFLE_FILES, "true"):
+    with _sparingly(spark):
         writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
     try:
         return spark.table(name)
@@ -67,7 +76,7 @@ class StoredSteps(ExitStack):
     """Stores the successive states of a computation, each only until the next is complete or the block ends."""
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        with self.pop_all(), overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        with self.pop_all(), _sparingly(rows.sparkSession):
             return save(rows, self.enter_context(temporary_folder(rows.sparkSession, "step")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, map_batches, slices, to_batches
 from candlemill.llm.frames import store_in_buckets, text_column, unwrap
-from candlemill.llm.tokens import binaries, share_vocabulary, worker_encoder
+from candlemill.llm.tokens import binaries, new_encoder, share_vocabulary
 
 CAPACITY = 2048
 
@@ -45,7 +45,8 @@ def cut_pieces(
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
 
     def cut(batches: Batches) -> Batches:
-        encoder = worker_encoder(vocabulary.value, plain_specials)
+        # Made for each task, so that idle workers don't hold its table of words through all later steps of a job.
+        encoder = new_encoder(vocabulary.value, plain_specials)
         for batch in batches:
             for first, texts in slices(batch["text"]):
                 ids, bounds = encoder.encode(texts)

@@ -39,6 +39,17 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(vocabulary: str, plain_specials: bool) -> Tokenizer:
+    """One tokenizer per Python worker, because each new one leaves a few megabytes behind. It uses one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain_specials
+    return tokenizer
+
+
 class Encoder:
     """The ids that a tokenizer gives for whole texts, without adding special tokens.
 
@@ -46,10 +57,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str, plain_specials: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = plain_specials
+        self._tokenizer = _worker_tokenizer(vocabulary, plain_specials)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which they begin and the last ends."""
@@ -132,11 +140,15 @@ class WordEncoder(Encoder):
         return ids, np.searchsorted(np.append(0, np.cumsum(self._token_bytes[ids])), bounds)
 
 
+def new_encoder(vocabulary: str, plain_specials: bool) -> Encoder:
+    """The fastest encoder that suits the vocabulary. Its memory of words takes about 64 MB."""
+    return (WordEncoder if WordEncoder.suits(vocabulary) else Encoder)(vocabulary, plain_specials)
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(vocabulary: str, plain_specials: bool) -> Encoder:
-    """One encoder per Python worker, so that its memory of words outlasts a task. It uses one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return (WordEncoder if WordEncoder.suits(vocabulary) else Encoder)(vocabulary, plain_specials)
+    """One encoder per Python worker, so that its memory of words outlasts a task."""
+    return new_encoder(vocabulary, plain_specials)
 
 
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
