@@ -76,7 +76,8 @@ class StoredSteps(ExitStack):
     """Stores the successive states of a computation, each only until the next is complete or the block ends."""
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        with self.pop_all(), _sparingly(rows.sparkSession):
+        # Batches keep the session's size here, since the blocks of a state are cut from them.
+        with self.pop_all(), overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
             return save(rows, self.enter_context(temporary_folder(rows.sparkSession, "step")))
 
 
