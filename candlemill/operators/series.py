@@ -23,6 +23,8 @@ from candlemill.session import ship_library
 
 # A move from one close to the next beyond this share is taken for a fault in the data.
 MAX_PLAUSIBLE_RETURN = 0.25
+# A kernel's results are handed to Spark as soon as they amount to this many rows.
+_ROWS_PER_BATCH = 32_768
 
 Kernel = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
 
@@ -93,7 +95,8 @@ def flatten_series(packed: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.nd
 def map_series(packed: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
     """Run a numpy ``kernel(days, values)`` on each packed series, for recursions that SQL lacks.
 
-    The kernel returns equally long arrays for ``fields``, with dates as days since 1970.
+    The kernel returns equally long arrays for ``fields``, with dates as days since 1970. Its results
+    leave in small batches, so a worker's memory does not depend on how many series its task has.
     """
     ship_library(packed.sparkSession)
     schema = StructType.fromDDL(f"code string, {fields}")
@@ -101,10 +104,18 @@ def map_series(packed: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
 
 
 def _run_kernel(kernel: Kernel, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        series = zip(batch["days"], batch["values"])
-        results = [kernel(days.values.to_numpy(), values.values.to_numpy()) for days, values in series]
-        lengths = [len(result[schema.names[1]]) for result in results]
-        codes = batch["code"].take(np.repeat(np.arange(len(batch)), lengths))
-        columns = [np.concatenate([result[name] for result in results]) for name in schema.names[1:]]
-        yield pa.record_batch([codes, *columns], schema=schema)
+    for batch in batches:
+        results, held = {}, 0
+        for row, (days, values) in enumerate(zip(batch["days"], batch["values"])):
+            results[row] = kernel(days.values.to_numpy(), values.values.to_numpy())
+            held += len(results[row][schema.names[1]])
+            if held >= _ROWS_PER_BATCH or row == len(batch) - 1:
+                yield _as_batch(batch["code"], results, schema)
+                results, held = {}, 0
+
+
+def _as_batch(codes: pa.Array, results: Mapping[int, Mapping[str, np.ndarray]], schema: pa.Schema) -> pa.RecordBatch:
+    """The ``results`` of a kernel, which are keyed by their place in ``codes``, as rows."""
+    lengths = [len(result[schema.names[1]]) for result in results.values()]
+    columns = [np.concatenate([result[name] for result in results.values()]) for name in schema.names[1:]]
+    return pa.record_batch([codes.take(np.repeat(list(results), lengths)), *columns], schema=schema)

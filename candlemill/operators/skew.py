@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.sources.files import materialize
+
 SMALLEST_PIECE = 16
 _BUCKETS_PER_DOUBLING = 4096
 
@@ -69,10 +71,15 @@ def order_statistic(rows: DataFrame, key: str, value: str, rank_of: Callable[[Co
     """
     magnitude = F.coalesce(F.log2(value), F.lit(float("-inf")))
     of_key, inside = Window.partitionBy(key), rows.select(key, value, F.lit(None).cast("long").alias("rank"))
-    for bucket in (F.floor(magnitude * 2**8), F.floor(magnitude * 2**24), F.col(value)):
-        histogram = inside.groupBy(key, "rank", bucket.alias("bucket")).count()
+
+    def choose(candidates: DataFrame, bucket: Column) -> DataFrame:
+        histogram = candidates.groupBy(key, "rank", bucket.alias("bucket")).count()
         rank = F.coalesce("rank", rank_of(F.sum("count").over(of_key)))
         below = F.sum("count").over(of_key.orderBy("bucket")) - F.col("count")
-        chosen = histogram.withColumn("rank", rank - below).where("rank BETWEEN 1 AND count").drop("count")
+        return histogram.withColumn("rank", rank - below).where("rank BETWEEN 1 AND count").drop("count")
+
+    for bucket in (F.floor(magnitude * 2**8), F.floor(magnitude * 2**24)):
+        # Unless it is stored, Spark learns how small the choice is only after shuffling all rows for the join.
+        chosen = materialize(choose(inside, bucket), "buckets")
         inside = join_on_hot_keys(rows.select(key, value, bucket.alias("bucket")), chosen, [key, "bucket"])
-    return chosen.select(key, F.col("bucket").alias(value))
+    return choose(inside, F.col(value)).select(key, F.col("bucket").alias(value))
