@@ -6,7 +6,11 @@ the farther half of the visited cells yielded bounds what the others still hold,
 little enough.
 
 Stocks and centres stay on the executors: the stocks are cut into chunks, and each is joined with the centres.
-Cells are searched in bundles of a task's size, and a stock travels to a bundle once for all its cells there.
+A sample of scouts finds out first how many cells it takes, so that the whole market seldom needs a second pass.
+
+A pass is a grid of tiles, in each of which a party of visiting stocks meets the members of a bundle of cells. A stock
+is shuffled once for each row and each column of that grid. The grid therefore follows the cluster's size and not the
+market's, until its tiles would outgrow a task's memory.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby, pairwise
 from math import ceil, sqrt
 
 import numpy as np
@@ -24,7 +29,6 @@ from pyspark.sql import functions as F
 from candlemill.conventions import Period, up_to
 from candlemill.functions.numbers import sum_of_arrays
 from candlemill.operators.series import flatten_series, pack_series, plausible_returns
-from candlemill.operators.skew import join_on_hot_keys
 from candlemill.session import ship_library
 from candlemill.sources.files import materialize, materialize_measured
 
@@ -32,6 +36,10 @@ _TRAINING_PASSES = 2
 # The cells are ranked this many times as far as the search has come, which serves three widenings.
 _LOOK_AHEAD = 8
 _ROWS_PER_PRODUCT = 2048
+# The most shards that a side of a tile is planned for. At the default size, a year of its members takes 240 MB.
+_SHARDS_PER_SIDE = 40
+# Cells are uneven, so a bundle is split only when it holds this many times what a side is planned for.
+_CROWDED = 1.5
 _MATCHES = "code string, compared bigint, best array<struct<negated double, neighbour string, rank int>>"
 
 
@@ -54,7 +62,8 @@ def similar_stocks(
     """Each code's ``neighbours`` by the cosine of their returns in ``period``, with 0 for missing days.
 
     Similarities are exact, and ``recall`` or more of the true neighbours can be expected. Returns without
-    any common movement leave no cell to skip. A task holds about ``shard_size`` stocks on each side.
+    any common movement leave no cell to skip. A task compares at most ``shard_size`` stocks with as many at a time.
+    About half a shard serves as scouts, but only the matches of all stocks can end the search.
     """
     ship_library(stocks.sparkSession)
     returns = plausible_returns(stocks.where(up_to("datetime", period.end))).where(F.col("trade_date") >= period.start)
@@ -65,29 +74,42 @@ def similar_stocks(
     index = _Index(vectors, period, ceil(total / max(shard_size, sqrt(total))))
     is_seed = F.xxhash64("code") <= (least_hash or 0) + 2.0**64 / sqrt(total)
     centres, (cells,) = materialize_measured(index.learn_centres(is_seed), "centres", "count(*)")
-    bundles = min(cells, ceil(total / shard_size))
-
-    best, visited, ranked = None, range(min(2 * ceil(sqrt(cells)), cells)), -1
-    while True:
-        if ranked < visited.stop:
-            ranked = _LOOK_AHEAD * visited.stop
-            placed = index.place(centres, ranked)
-        found = _compare(placed, visited, bundles, period, neighbours, shard_size)
-        farther, unvisited = range(visited.stop // 2, visited.stop), cells - visited.stop
-        best, (held, gained, compared) = materialize_measured(
-            _keep_best(found if best is None else found.unionByName(best), neighbours),
-            "neighbours",
-            "sum(size(best))",
-            f"sum(size(filter(best, it -> it.rank >= {farther.start})))",
-            "sum(compared)",
-        )
-        if not unvisited or (held == total * neighbours and gained * unvisited <= (1 - recall) * held * len(farther)):
-            break
-        # A last few cells are not worth a pass of their own.
-        visited = range(visited.stop, 2 * visited.stop if unvisited > 1.5 * visited.stop else cells)
+    cores = stocks.sparkSession.sparkContext.defaultParallelism
+    placed, ranked = None, -1
+
+    def widen(depth: int, one_in: int) -> tuple[DataFrame, int, int]:
+        """Search for ``one_in`` so many stocks from ``depth`` cells on. Gives matches, depth and pairs compared."""
+        nonlocal placed, ranked
+        grid = _Grid.fitting(total, ceil(total / one_in), shard_size, cores)
+        is_visitor = F.pmod(F.xxhash64("code", F.lit("scout")), F.lit(one_in)) == 0
+        best, visited = None, range(depth)
+        while True:
+            if ranked < visited.stop:
+                ranked = _LOOK_AHEAD * visited.stop
+                placed = index.place(centres, ranked)
+            found = _compare(grid.deal(placed, is_visitor, visited), period, neighbours, shard_size)
+            farther, unvisited = range(visited.stop // 2, visited.stop), cells - visited.stop
+            best, (visitors, held, gained, compared) = materialize_measured(
+                _keep_best(found if best is None else found.unionByName(best), neighbours),
+                "neighbours",
+                "count(*)",
+                "coalesce(sum(size(best)), 0)",
+                f"coalesce(sum(size(filter(best, it -> it.rank >= {farther.start}))), 0)",
+                "coalesce(sum(compared), 0)",
+            )
+            little_left = gained * unvisited <= (1 - recall) * held * len(farther)
+            if not unvisited or (held == visitors * neighbours and little_left):
+                return best, visited.stop, compared
+            # A last few cells are not worth a pass of their own.
+            visited = range(visited.stop, 2 * visited.stop if unvisited > 1.5 * visited.stop else cells)
+
+    depth = min(2 * ceil(sqrt(cells)), cells)
+    if total > shard_size:
+        _, depth, _ = widen(depth, one_in=ceil(2 * total / shard_size))
+    best, _, compared = widen(depth, one_in=1)
     rows = best.selectExpr("code", "posexplode(best) AS (index, it)")
     rows = rows.selectExpr("code", "index + 1 AS place", "it.neighbour", "-it.negated AS similarity")
-    return Search(rows, (compared or 0) / total**2)
+    return Search(rows, compared / total**2)
 
 
 @dataclass(frozen=True)
@@ -112,7 +134,7 @@ class _Index:
 
         centres = seeds.mapInArrow(as_centres, "cell bigint, centre array<double>")
         for _ in range(_TRAINING_PASSES):
-            sums = self._meet(centres, member_sums, "cell bigint, centre array<double>")
+            sums = self._meet(centres, member_sums, "cell int, centre array<double>")
             centres = sums.groupBy("cell").agg(sum_of_arrays("centre").alias("centre"))
         return centres
 
@@ -123,21 +145,21 @@ class _Index:
             cells = pa.array(list(by_distance[:, :count]))
             return stocks.append_column("home", pa.array(by_distance[:, 0])).append_column("cells", cells)
 
-        schema = f"{self.vectors.schema.toDDL()}, home bigint, cells array<bigint>"
+        schema = f"{self.vectors.schema.toDDL()}, home int, cells array<int>"
         return materialize(self._meet(centres, with_cells, schema), "cells")
 
     def _meet(self, centres: DataFrame, describe: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        """``describe`` the stocks, given their unit vectors and, for each, all cells from the nearest on."""
+        """``describe`` the stocks, given their unit vectors and, for each, all cells' numbers from the nearest on."""
         period = self.period
 
         def apply(chunk: pa.Table, copies: pa.Table) -> pa.Table:
-            copies = copies.sort_by("cell")
-            sums, cells = np.stack(copies["centre"].to_numpy()), copies["cell"].to_numpy()
+            sums = np.stack(copies.sort_by("cell")["centre"].to_numpy())
             directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
             parts = []
-            for stocks in chunk.drop_columns("chunk").to_batches(ceil(_ROWS_PER_PRODUCT**2 / len(cells))):
+            for stocks in chunk.drop_columns("chunk").to_batches(ceil(_ROWS_PER_PRODUCT**2 / len(sums))):
                 vectors = _unit_vectors(stocks, period)
-                parts.append(describe(stocks, vectors, cells[np.argsort(-vectors @ directions.T, kind="stable")]))
+                by_distance = np.argsort(-vectors @ directions.T, kind="stable").astype(np.int32)
+                parts.append(describe(stocks, vectors, by_distance))
             return pa.Table.from_batches(parts)
 
         chunks = self.vectors.selectExpr("*", f"int(pmod(hash(code), {self.chunks})) AS chunk")
@@ -145,57 +167,122 @@ class _Index:
         return chunks.groupBy("chunk").cogroup(copies.groupBy("copy")).applyInArrow(apply, schema)
 
 
-def _compare(
-    placed: DataFrame, ranks: range, bundles: int, period: Period, neighbours: int, shard_size: int
-) -> DataFrame:
-    """Each stock's best matches in each bundle, among the cells that have these ``ranks`` in distance from it.
-
-    A task gets one shard of a bundle's members and one of its visitors, however crowded a cell is.
-    """
-    visits = placed.withColumn("cells", F.slice("cells", ranks.start + 1, len(ranks)))
-    visited = f"array_distinct(transform(cells, cell -> pmod(cell, {bundles})))"
-    roles = visits.selectExpr("*", f"posexplode(array_prepend({visited}, pmod(home, {bundles}))) AS (role, bundle)")
-    shards = roles.groupBy("bundle").agg(
-        F.ceil(F.count_if(F.col("role") == 0) / shard_size).alias("member_shards"),
-        F.ceil(F.count_if(F.col("role") > 0) / shard_size).alias("visitor_shards"),
-    )
-    ranked = f"transform(cells, (cell, place) -> struct(cell, {ranks.start} + place AS rank))"
-    roles = roles.withColumn("cells", F.expr(f"filter({ranked}, it -> pmod(it.cell, {bundles}) = bundle)"))
-    tiles = join_on_hot_keys(roles, shards.where("member_shards > 0 AND visitor_shards > 0"), ["bundle"]).selectExpr(
-        *roles.columns,
-        "pmod(xxhash64(code), if(role = 0, member_shards, visitor_shards)) AS own",
-        "explode(sequence(0, if(role = 0, visitor_shards, member_shards) - 1)) AS other",
-    )
-
-    def match(tile: pa.Table) -> pa.Table:
-        is_member = tile["role"].to_numpy() == 0
-        return _best_matches(tile.filter(~is_member), tile.filter(is_member), period, neighbours)
-
-    tiles = tiles.selectExpr("*", "if(role = 0, own, other) AS members", "if(role = 0, other, own) AS visitors")
-    return tiles.groupBy("bundle", "members", "visitors").applyInArrow(match, _MATCHES)
-
-
-def _best_matches(visitors: pa.Table, members: pa.Table, period: Period, neighbours: int) -> pa.Table:
-    """Each visitor's best members, with one to spare for itself. Similarities are negated, to sort best first."""
-    own, other = _unit_vectors(visitors, period), _unit_vectors(members, period)
-    visits, homes = visitors["cells"].combine_chunks(), members["home"].to_numpy()
-    visiting = np.repeat(np.arange(len(own)), visits.value_lengths())
-    cells, ranks = (field.to_numpy() for field in visits.flatten().flatten())
-    rough, found_at = np.full((len(own), len(other)), np.inf), np.zeros((len(own), len(other)), np.int32)
-    for cell in np.unique(homes):
-        here, hosts = np.flatnonzero(cells == cell), np.flatnonzero(homes == cell)
-        block = np.ix_(visiting[here], hosts)
-        rough[block], found_at[block] = -own[visiting[here]] @ other[hosts].T, ranks[here, None]
-    kept = min(neighbours + 1, len(members))
-    nearest = np.argpartition(rough, kept - 1, axis=1)[:, :kept]
-    met = np.isfinite(np.take_along_axis(rough, nearest, axis=1))
-    visitor, member = np.nonzero(met)[0], nearest[met]
-    # Computed again pair by pair, because the last digits of a matrix product depend on its shape.
-    negated = -np.clip((own[visitor] * other[member]).sum(axis=1), -1, 1)
-    fields = [negated, members["code"].take(member).combine_chunks(), found_at[visitor, member]]
-    matches = pa.StructArray.from_arrays(fields, ["negated", "neighbour", "rank"])
-    best = pa.ListArray.from_arrays(np.append(0, met.sum(axis=1).cumsum()).astype(np.int32), matches)
-    return pa.table({"code": visitors["code"], "compared": np.isfinite(rough).sum(axis=1), "best": best})
+@dataclass(frozen=True)
+class _Grid:
+    bundles: int
+    parties: int
+    most_members: int
+
+    @classmethod
+    def fitting(cls, members: int, visitors: int, shard_size: int, cores: int) -> _Grid:
+        """About a tile per core: fewer if a side would not fill a shard, and more if it would not fit in memory."""
+        side = _SHARDS_PER_SIDE * shard_size
+
+        def parts(count: int, wanted: int) -> int:
+            return max(min(wanted, ceil(count / shard_size)), ceil(count / side))
+
+        bundles = parts(members, ceil(sqrt(cores)))
+        return cls(bundles, parts(visitors, cores // bundles), ceil(_CROWDED * side))
+
+    def deal(self, placed: DataFrame, is_visitor: Column, ranks: range) -> DataFrame:
+        """The rows of each ``tile`` in order: its members by ``home``, then its visitors, whose home is -1.
+
+        A visitor brings those ``cells`` of the bundle that have these ``ranks`` in distance from it. The members of a
+        crowded bundle are split over several tiles, even within a cell, and its visitors go to each of them.
+        """
+        home_bundle = F.col("home") % self.bundles
+        sizes = placed.groupBy(home_bundle.alias("bundle")).count()
+        splits = sizes.selectExpr("bundle", f"int(ceil(count / {self.most_members})) AS splits")
+        visits = placed.withColumn("cells", F.slice("cells", ranks.start + 1, is_visitor.cast("int") * len(ranks)))
+        visited = F.array_distinct(F.transform("cells", lambda cell: cell % self.bundles))
+        roles = visits.select("*", F.posexplode(F.array_prepend(visited, home_bundle)).alias("role", "bundle"))
+        copies = roles.join(F.broadcast(splits), "bundle").selectExpr(
+            "*",
+            f"int(pmod(xxhash64(code, role = 0), if(role = 0, splits, {self.parties}))) AS own",
+            f"explode(sequence(0, if(role = 0, {self.parties}, splits) - 1)) AS other",
+        )
+        copies = copies.selectExpr("*", "if(role = 0, own, other) AS split", "if(role = 0, other, own) AS party")
+        is_here = f"(it, place) -> role > 0 AND get(cells, place) % {self.bundles} = bundle"
+        tiles = copies.selectExpr(
+            "code",
+            "days",
+            "`values`",
+            "if(role = 0, home, -1) AS home",
+            f"filter(cells, {is_here}) AS cells",
+            f"filter(sequence({ranks.start}, {ranks.stop - 1}), {is_here}) AS ranks",
+            f"(split * {self.bundles} + bundle) * {self.parties} + party AS tile",
+            f"(split + bundle) * {self.parties} + party AS task",
+        )
+        # Hashing so few tiles would give some tasks several and others none.
+        return tiles.repartitionById(self.bundles * self.parties, "task").sortWithinPartitions("tile", F.desc("home"))
+
+
+class _Members:
+    """The members of one tile, in blocks that each belong to one cell."""
+
+    def __init__(self) -> None:
+        self.blocks: list[tuple[int, int, np.ndarray]] = []
+        self.codes: list[str] = []
+        self.vectors: list[np.ndarray] = []
+
+    def add(self, stocks: pa.RecordBatch, vectors: np.ndarray) -> None:
+        self.blocks.append((stocks["home"][0].as_py(), len(self.codes), vectors))
+        self.codes.extend(stocks["code"].to_pylist())
+        self.vectors.extend(vectors)
+
+    def best_matches(self, visitors: pa.RecordBatch, own: np.ndarray, kept: int) -> pa.RecordBatch:
+        """The ``kept`` best members for each visitor's ``own`` vector. Similarities are negated, to sort best first."""
+        visiting = np.repeat(np.arange(len(own)), visitors["cells"].value_lengths())
+        cells, ranks = (visitors[name].flatten().to_numpy() for name in ("cells", "ranks"))
+        rough, compared = np.full((len(own), kept), -np.inf), np.zeros(len(own), np.int64)
+        nearest, found_at = np.zeros(rough.shape, np.int64), np.zeros(rough.shape, np.int32)
+        for cell, first, hosts in self.blocks:
+            visits = np.flatnonzero(cells == cell)
+            here = visiting[visits]
+            scores = own[here] @ hosts.T
+            compared[here] += len(hosts)
+            gains = scores.max(axis=1) > rough[here].min(axis=1)
+            visits, here = visits[gains], here[gains]
+            scores = np.hstack([rough[here], scores[gains]])
+            top = np.argpartition(scores, -kept, axis=1)[:, -kept:]
+            is_new, earlier = top >= kept, (here[:, None], top % kept)
+            rough[here] = np.take_along_axis(scores, top, axis=1)
+            nearest[here] = np.where(is_new, first + top - kept, nearest[earlier])
+            found_at[here] = np.where(is_new, ranks[visits, None], found_at[earlier])
+        met = np.isfinite(rough)
+        visitor, member = np.nonzero(met)[0], nearest[met].tolist()
+        # Computed again pair by pair, because the last digits of a matrix product depend on its shape.
+        products = np.reshape([self.vectors[no] for no in member], (len(member), own.shape[1]))
+        products *= own[visitor]
+        codes = pa.array([self.codes[no] for no in member], visitors["code"].type)
+        fields = [-np.clip(products.sum(axis=1), -1, 1), codes, found_at[met]]
+        matches = pa.StructArray.from_arrays(fields, ["negated", "neighbour", "rank"])
+        best = pa.ListArray.from_arrays(np.append(0, met.sum(axis=1).cumsum()).astype(np.int32), matches)
+        return pa.record_batch({"code": visitors["code"], "compared": compared, "best": best})
+
+
+def _compare(tiles: DataFrame, period: Period, neighbours: int, shard_size: int) -> DataFrame:
+    """Each visitor's best matches in each tile, with one to spare for itself. Visitors stream past the members."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shards in groupby(_shards(batches, shard_size), key=lambda shard: shard["tile"][0].as_py()):
+            members = _Members()
+            for shard in shards:
+                if shard["home"][0].as_py() >= 0:
+                    members.add(shard, _unit_vectors(shard, period))
+                else:
+                    yield members.best_matches(shard, _unit_vectors(shard, period), neighbours + 1)
+
+    return tiles.mapInArrow(match, _MATCHES)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``shard_size`` at a time, and cut wherever the tile or the home changes."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["tile"].to_numpy()) | np.diff(batch["home"].to_numpy())) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            for first in range(start, end, shard_size):
+                yield batch[first : min(first + shard_size, end)]
 
 
 def _keep_best(matches: DataFrame, neighbours: int) -> DataFrame:

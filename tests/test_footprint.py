@@ -2,15 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
+from threading import Event, Thread
 
 import pytest
 
+from candlemill.conventions import Period
+from candlemill.models.neighbours import similar_stocks
 from candlemill.operators.skew import order_statistic
 from candlemill.queries import forecasting
-from tests.support import assert_same_rows, bar, settings, write_dataset
+from candlemill.sources.dataset import read_table
+from tests.support import assert_same_rows, bar, rows_of, settings, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -43,15 +47,30 @@ def batch_sizes(spark, monkeypatch, tmp_path):
 
 @contextmanager
 def shuffle_files(spark) -> Iterator[list[int]]:
-    """Once the block has ended, the sizes of the shuffle files that it left."""
+    """Once the block has ended, the sizes of the shuffle files that it wrote."""
     manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
-    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
-    before, sizes = {file for folder in folders for file in folder.rglob("shuffle_*.data")}, []
-    yield sizes
-    for file in {file for folder in folders for file in folder.rglob("shuffle_*.data")} - before:
-        # Spark may clean up a finished shuffle at any moment.
-        with suppress(FileNotFoundError):
-            sizes.append(file.stat().st_size)
+    folders, ended = [Path(folder.getPath()) for folder in manager.localDirs()], Event()
+
+    def present() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def watch() -> None:
+        """Spark may clean up a finished shuffle at any moment, so looking only at the end would miss some."""
+        while not ended.wait(0.05):
+            seen.update(present())
+
+    before, seen, sizes, watcher = present(), {}, [], Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        ended.set()
+        watcher.join()
+    sizes.extend(size for file, size in (seen | present()).items() if file not in before)
 
 
 def test_monthly_bands_come_from_small_batches_of_trials(spark, long_histories, batch_sizes):
@@ -65,3 +84,14 @@ def test_an_order_statistic_of_few_keys_does_not_shuffle_the_rows(spark):
         found = order_statistic(rows, "key", "value", lambda count: count - 1)
         assert_same_rows(found, [(0, 1 + 499_996 / 500_000), (1, 1 + 499_997 / 500_000)], tolerance=0)
     assert sum(sizes) < 500_000
+
+
+def test_a_market_of_many_shards_is_not_shuffled_once_per_shard(spark, tmp_path):
+    random, start = Random(1), datetime(2024, 3, 1, 9)
+    rows = [bar(str(no), start + timedelta(day), random.uniform(95, 105)) for no in range(600) for day in range(130)]
+    stocks = read_table(spark, write_dataset(tmp_path, {"stocks": rows}), "stocks")
+    period = Period(date(2024, 3, 1), date(2024, 7, 31))
+    with shuffle_files(spark) as sizes:
+        found = rows_of(similar_stocks(stocks, period, shard_size=16).neighbours)
+    assert len(found) == 600 * 5 and sum(sizes) < 200 * len(rows)
+    assert_same_rows(found, similar_stocks(stocks, period).neighbours, tolerance=0)

@@ -162,6 +162,14 @@ def test_recall_holds_across_many_cells_when_a_third_of_the_stocks_are_copies(sp
     assert neighbour_recall(search.neighbours, data_dir, 30) >= 0.9
 
 
+def test_a_cell_too_crowded_for_one_tile_loses_no_neighbour(spark, tmp_path):
+    random = np.random.default_rng(5)
+    moves = random.normal(size=(80, 40))
+    data_dir = market_of(tmp_path, np.vstack([moves, moves[:1].repeat(150, axis=0)]))
+    search = similar_stocks(read_table(spark, data_dir, "stocks"), YEAR, min_returns=30, recall=1, shard_size=2)
+    assert neighbour_recall(search.neighbours, data_dir, 30) == 1 and search.compared_share == 1
+
+
 def test_the_share_of_compared_pairs_falls_as_the_market_grows(spark, tmp_path):
     random, shares = np.random.default_rng(4), []
     for industries in (10, 400):
