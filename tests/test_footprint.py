@@ -14,7 +14,7 @@ from candlemill.models.neighbours import similar_stocks
 from candlemill.operators.skew import order_statistic
 from candlemill.queries import forecasting
 from candlemill.sources.dataset import read_table
-from tests.support import assert_same_rows, bar, rows_of, settings, write_dataset
+from tests.support import assert_same_rows, bar, rows_of, run_sql, settings, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +95,9 @@ def test_a_market_of_many_shards_is_not_shuffled_once_per_shard(spark, tmp_path)
         found = rows_of(similar_stocks(stocks, period, shard_size=16).neighbours)
     assert len(found) == 600 * 5 and sum(sizes) < 200 * len(rows)
     assert_same_rows(found, similar_stocks(stocks, period).neighbours, tolerance=0)
+
+
+def test_calibrated_bands_are_right_across_small_batches(spark, long_histories, batch_sizes):
+    expected = run_sql(long_histories, forecasting.CALIBRATED_PROJECTION_BANDS_SQL)
+    assert_same_rows(forecasting.calibrated_projection_bands(spark, long_histories), expected)
+    assert max(batch_sizes()) < 40_000
