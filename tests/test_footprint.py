@@ -107,3 +107,9 @@ def test_band_coverage_is_right_across_small_batches(spark, long_histories, batc
     expected = run_sql(long_histories, forecasting.PROJECTION_BAND_COVERAGE_SQL)
     assert_same_rows(forecasting.projection_band_coverage(spark, long_histories), expected)
     assert max(batch_sizes()) < 40_000
+
+
+def test_scaled_bands_are_right_across_small_batches(spark, long_histories, batch_sizes):
+    expected = run_sql(long_histories, forecasting.VOLATILITY_SCALED_BANDS_SQL)
+    assert_same_rows(forecasting.volatility_scaled_bands(spark, long_histories), expected)
+    assert max(batch_sizes()) < 40_000
