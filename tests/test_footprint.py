@@ -12,7 +12,7 @@ import pytest
 from candlemill.conventions import Period
 from candlemill.models.neighbours import similar_stocks
 from candlemill.operators.skew import order_statistic
-from candlemill.queries import forecasting
+from candlemill.queries import analytics, forecasting
 from candlemill.sources.dataset import read_table
 from tests.support import assert_same_rows, bar, rows_of, run_sql, settings, write_dataset
 
@@ -113,3 +113,10 @@ def test_scaled_bands_are_right_across_small_batches(spark, long_histories, batc
     expected = run_sql(long_histories, forecasting.VOLATILITY_SCALED_BANDS_SQL)
     assert_same_rows(forecasting.volatility_scaled_bands(spark, long_histories), expected)
     assert max(batch_sizes()) < 40_000
+
+
+def test_smoothed_indicators_leave_in_small_batches_that_change_no_row(spark, long_histories, batch_sizes):
+    together = rows_of(analytics.smoothed_indicators(spark, long_histories))
+    assert sum(batch_sizes()) == 120 * 700 and max(batch_sizes()) < 40_000
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same_rows(together, analytics.smoothed_indicators(spark, long_histories), tolerance=0)
