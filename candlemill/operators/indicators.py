@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.series import (
@@ -80,33 +82,15 @@ def deepest_drawdowns(stocks: DataFrame) -> DataFrame:
 def record_closes(stocks: DataFrame, days: int = 364) -> DataFrame:
     """The closes above or below all of the ``days`` before them, once a code has been stored that long.
 
-    A sliding frame would look at a year of closes again for every row. Time is cut into blocks of
-    ``days`` instead, so that the past year is the head of the entry's own block and the tail of the
-    one before, and both are running extremes.
+    Each series is searched on its own as an array. Windows would sort all of a task's rows several
+    times over, and hold every sort in memory at once.
     """
-    age = F.datediff("trade_date", F.first("trade_date").over(entries_so_far()))
-    placed = daily_closes(stocks).withColumn("age", age)
-    placed = placed.selectExpr("code", "trade_date", "close", f"age DIV {days} AS block", f"age % {days} AS offset")
-    block = Window.partitionBy("code", "block")
-    heads = placed.withColumn("head", _extremes(block.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)))
-
-    # Every entry is part of the next block's past. One that beats its head is also a candidate in its own.
-    beats_head = "block > 0 AND (head.high IS NULL OR close > head.high.close OR close < head.low.close)"
-    roles = heads.withColumn("candidate", F.explode(F.expr(f"if({beats_head}, array(false, true), array(false))")))
-    roles = roles.withColumn("block", F.expr("if(candidate, block, block + 1)"))
-    backwards = block.orderBy(F.desc("offset"), "candidate").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = roles.withColumn("tail", _extremes(backwards, among="NOT candidate")).where("candidate")
-    records = candidates.selectExpr(
-        "code", "trade_date", "close", "greatest(head.high, tail.high) AS high", "greatest(head.low, tail.low) AS low"
-    )
-    return records.where("close > high.close OR close < low.close").selectExpr(
-        "code",
-        "trade_date",
-        "if(close > high.close, 'high', 'low') AS kind",
-        "close",
-        "if(close > high.close, high, low).close AS previous_record",
-        "if(close > high.close, high, low).trade_date AS record_date",
-    )
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
+    fields = "trade_date date, close double, previous_record double, record_date date"
+    records = map_series(pack_series(daily_closes(stocks), "close"), partial(_records, days), fields)
+    kind = "if(close > previous_record, 'high', 'low') AS kind"
+    return records.selectExpr("code", "trade_date", kind, "close", "previous_record", "record_date")
 
 
 def _with_moving_moments(series: DataFrame, lengths: set[int]) -> DataFrame:
@@ -133,13 +117,21 @@ def _with_moving_moments(series: DataFrame, lengths: set[int]) -> DataFrame:
     return series
 
 
-def _extremes(frame: WindowSpec, among: str = "true") -> Column:
-    """The highest and the lowest entry of a frame, each the latest of its close."""
+def _records(reach: int, days: np.ndarray, closes: np.ndarray) -> dict[str, np.ndarray]:
+    starts = days.searchsorted(days - reach)
+    entries = np.flatnonzero((days - days[0] >= reach) & (starts < np.arange(len(days))))
+    pasts = np.column_stack([starts[entries], entries])
+    high, low = _latest_greatest(closes, pasts), _latest_greatest(-closes, pasts)
+    is_high = closes[entries] > closes[high]
+    is_record = is_high | (closes[entries] < closes[low])
+    new, old = entries[is_record], np.where(is_high, high, low)[is_record]
+    return {"trade_date": days[new], "close": closes[new], "previous_record": closes[old], "record_date": days[old]}
 
-    def greatest_by(rank: str) -> Column:
-        return F.max(F.expr(f"if({among}, struct({rank} AS rank, trade_date, close), NULL)")).over(frame)
 
-    return F.struct(greatest_by("close").alias("high"), greatest_by("-close").alias("low"))
+def _latest_greatest(values: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """For each span, a start and an exclusive end, the last place in it that holds its greatest value."""
+    order = values.argsort(kind="stable")
+    return order[np.maximum.reduceat(order.argsort(), spans.ravel())[::2]]
 
 
 def _exponential_indicators(days: np.ndarray, closes: np.ndarray) -> dict[str, np.ndarray]:

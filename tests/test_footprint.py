@@ -8,13 +8,14 @@ from random import Random
 from threading import Event, Thread
 
 import pytest
+from pyspark.sql import DataFrame
 
 from candlemill.conventions import Period
 from candlemill.models.neighbours import similar_stocks
 from candlemill.operators.skew import order_statistic
 from candlemill.queries import analytics, forecasting
 from candlemill.sources.dataset import read_table
-from tests.support import assert_same_rows, bar, rows_of, run_sql, settings, write_dataset
+from tests.support import assert_same_rows, bar, plan_of, rows_of, run_sql, settings, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,26 @@ def test_smoothed_indicators_leave_in_small_batches_that_change_no_row(spark, lo
     assert sum(batch_sizes()) == 120 * 700 and max(batch_sizes()) < 40_000
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         assert_same_rows(together, analytics.smoothed_indicators(spark, long_histories), tolerance=0)
+
+
+@pytest.fixture(scope="module")
+def ties_and_gaps(tmp_path_factory) -> str:
+    """Histories of one to 500 closes in 1,200 days, with few distinct prices."""
+    random, start = Random(2), datetime(2021, 1, 1, 9)
+    rows = [
+        bar(f"{count}-{no}", start + timedelta(day), 50 + random.randint(0, no) + (no - 3) * (day // 150))
+        for count in (1, 2, 5, 20, 500)
+        for no in range(7)
+        for day in random.sample(range(1200), count)
+    ]
+    return write_dataset(tmp_path_factory.mktemp("ties"), {"stocks": rows})
+
+
+def after_the_last_shuffle(result: DataFrame) -> str:
+    return plan_of(result).split("Exchange")[0]
+
+
+def test_records_are_found_without_sorting_the_rows_several_times(spark, ties_and_gaps):
+    records = analytics.new_year_highs_and_lows(spark, ties_and_gaps)
+    assert_same_rows(records, run_sql(ties_and_gaps, analytics.NEW_YEAR_HIGHS_AND_LOWS_SQL), tolerance=0)
+    assert after_the_last_shuffle(records).count("Sort [") <= 1
