@@ -77,19 +77,26 @@ def spikes(stocks: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFrame:
 
 
 def frozen_runs(stocks: DataFrame, min_closes: int = 5) -> DataFrame:
-    """The stretches of at least ``min_closes`` equal closes, and whether each is still ``ongoing``."""
+    """The stretches of at least ``min_closes`` equal closes, and whether each is still ``ongoing``.
+
+    A run is read off its last entry. Most runs are one close long, so grouping by run would keep
+    about as many groups in memory as there are rows.
+    """
     order = in_date_order()
-    changed = ~F.lag("close").over(order).eqNullSafe(F.col("close"))
     marked = daily_closes(stocks).withColumns(
-        {"run_start": F.when(changed, F.col("trade_date")), "newest": F.lead("close").over(order).isNull()}
+        {
+            "place": F.row_number().over(order),
+            "previous": F.lag("close").over(order),
+            "next": F.lead("close").over(order),
+        }
     )
-    runs = (
-        marked.withColumn("run_start", F.max("run_start").over(entries_so_far()))
-        .groupBy("code", "run_start", "close")
-        .agg(F.expr("max(trade_date) AS run_end"), F.expr("INT(count(*)) AS closes"), F.expr("max(newest) AS ongoing"))
+    changed = ~F.col("previous").eqNullSafe(F.col("close"))
+    run_start, first_place = (
+        F.max(F.when(changed, F.col(name))).over(entries_so_far()) for name in ("trade_date", "place")
     )
-    long_runs = runs.where(F.col("closes") >= min_closes)
-    return long_runs.select("code", "run_start", "run_end", "closes", "close", "ongoing")
+    counted = marked.withColumns({"run_start": run_start, "closes": F.col("place") - first_place + 1})
+    ends = counted.where(~F.col("next").eqNullSafe(F.col("close")) & (F.col("closes") >= min_closes))
+    return ends.selectExpr("code", "run_start", "trade_date AS run_end", "closes", "close", "next IS NULL AS ongoing")
 
 
 def reconcile(ticks: DataFrame, stocks: DataFrame, agreement: tuple[float, float] = (0.99, 1.01)) -> DataFrame:

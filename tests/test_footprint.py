@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from candlemill.conventions import Period
 from candlemill.models.neighbours import similar_stocks
 from candlemill.operators.skew import order_statistic
-from candlemill.queries import analytics, forecasting
+from candlemill.queries import analytics, checks, forecasting
 from candlemill.sources.dataset import read_table
 from tests.support import assert_same_rows, bar, plan_of, rows_of, run_sql, settings, write_dataset
 
@@ -144,3 +144,10 @@ def test_records_are_found_without_sorting_the_rows_several_times(spark, ties_an
     records = analytics.new_year_highs_and_lows(spark, ties_and_gaps)
     assert_same_rows(records, run_sql(ties_and_gaps, analytics.NEW_YEAR_HIGHS_AND_LOWS_SQL), tolerance=0)
     assert after_the_last_shuffle(records).count("Sort [") <= 1
+
+
+def test_frozen_runs_are_found_with_one_sort_and_no_table_of_all_runs(spark, ties_and_gaps):
+    runs = checks.frozen_price_runs(spark, ties_and_gaps)
+    assert_same_rows(runs, run_sql(ties_and_gaps, checks.FROZEN_PRICE_RUNS_SQL), tolerance=0)
+    plan = after_the_last_shuffle(runs)
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
