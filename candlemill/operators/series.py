@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,8 @@ from candlemill.session import ship_library
 MAX_PLAUSIBLE_RETURN = 0.25
 # A kernel's results are handed to Spark as soon as they amount to this many rows.
 _ROWS_PER_BATCH = 32_768
+# Spark sends Python up to 10,000 rows at once. With this many entries in a row, that is about 4 MB.
+_ENTRIES_PER_PIECE = 32
 
 Kernel = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
 
@@ -95,16 +97,39 @@ def flatten_series(packed: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.nd
 def map_series(packed: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
     """Run a numpy ``kernel(days, values)`` on each packed series, for recursions that SQL lacks.
 
-    The kernel returns equally long arrays for ``fields``, with dates as days since 1970. Its results
-    leave in small batches, so a worker's memory does not depend on how many series its task has.
+    The kernel returns equally long arrays for ``fields``, with dates as days since 1970. Series arrive
+    and results leave in small batches, so a worker's memory does not depend on how many series its task has.
     """
     ship_library(packed.sparkSession)
     schema = StructType.fromDDL(f"code string, {fields}")
-    return packed.mapInArrow(partial(_run_kernel, kernel, to_arrow_schema(schema)), schema)
+    return _cut_into_pieces(packed).mapInArrow(partial(_run_kernel, kernel, to_arrow_schema(schema)), schema)
 
 
-def _run_kernel(kernel: Kernel, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_into_pieces(packed: DataFrame) -> DataFrame:
+    """Each series as consecutive rows of a few entries, so that a batch is small however long the histories are."""
+
+    def piece(start: Column) -> Column:
+        entries = (F.slice(name, start, _ENTRIES_PER_PIECE).alias(name) for name in ("days", "values"))
+        return F.struct(*entries, (start + _ENTRIES_PER_PIECE > F.size("days")).alias("is_last"))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("days"), F.lit(1)), F.lit(_ENTRIES_PER_PIECE))
+    return packed.select("code", F.inline(F.transform(starts, piece)))
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo :func:`_cut_into_pieces`. A series that one batch leaves unfinished waits for the next."""
+    waiting = []
     for batch in batches:
+        pieces = pa.Table.from_batches([*waiting, batch])
+        codes, days, values, is_last = (column.combine_chunks() for column in pieces.columns)
+        bounds = np.append(0, np.flatnonzero(is_last) + 1)
+        joined = [pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values) for lists in (days, values)]
+        yield pa.record_batch([codes.take(bounds[:-1]), *joined], names=["code", "days", "values"])
+        waiting = pieces.slice(bounds[-1]).to_batches()
+
+
+def _run_kernel(kernel: Kernel, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _join_pieces(batches):
         results, held = {}, 0
         for row, (days, values) in enumerate(zip(batch["days"], batch["values"])):
             results[row] = kernel(days.values.to_numpy(), values.values.to_numpy())
