@@ -69,3 +69,10 @@ def test_calibrated_bands_take_in_a_few_histories_at_a_time(spark, market, arriv
     with settings(spark, SHORT_BATCHES):
         assert_same_rows(forecasting.calibrated_projection_bands(spark, market), expected)
     assert sum(arrivals()) == 20 * 700 and max(arrivals()) < 3 * 700
+
+
+def test_band_coverage_takes_in_a_few_histories_at_a_time(spark, market, arrivals):
+    expected = run_sql(market, forecasting.PROJECTION_BAND_COVERAGE_SQL)
+    with settings(spark, SHORT_BATCHES):
+        assert_same_rows(forecasting.projection_band_coverage(spark, market), expected)
+    assert sum(arrivals()) == 20 * 700 and max(arrivals()) < 3 * 700
