@@ -76,3 +76,10 @@ def test_band_coverage_takes_in_a_few_histories_at_a_time(spark, market, arrival
     with settings(spark, SHORT_BATCHES):
         assert_same_rows(forecasting.projection_band_coverage(spark, market), expected)
     assert sum(arrivals()) == 20 * 700 and max(arrivals()) < 3 * 700
+
+
+def test_scaled_bands_take_in_a_few_histories_at_a_time(spark, market, arrivals):
+    expected = run_sql(market, forecasting.VOLATILITY_SCALED_BANDS_SQL)
+    with settings(spark, SHORT_BATCHES):
+        assert_same_rows(forecasting.volatility_scaled_bands(spark, market), expected)
+    assert sum(arrivals()) == 20 * 700 and max(arrivals()) < 3 * 700
