@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from candlemill.operators.series import map_series
-from candlemill.queries import forecasting
+from candlemill.queries import analytics, forecasting
 from tests.support import assert_same_rows, bar, frame, run_sql, settings, write_dataset
 
 # Room for all of the market's histories in one batch, if each travelled as one row.
@@ -83,3 +83,10 @@ def test_scaled_bands_take_in_a_few_histories_at_a_time(spark, market, arrivals)
     with settings(spark, SHORT_BATCHES):
         assert_same_rows(forecasting.volatility_scaled_bands(spark, market), expected)
     assert sum(arrivals()) == 20 * 700 and max(arrivals()) < 3 * 700
+
+
+def test_smoothed_indicators_take_in_a_few_histories_at_a_time(spark, market, arrivals):
+    with settings(spark, SHORT_BATCHES):
+        smoothed = analytics.smoothed_indicators(spark, market).toArrow()
+    assert len(smoothed) == sum(arrivals()) == 20 * 700 and max(arrivals()) < 3 * 700
+    assert_same_rows(smoothed, analytics.smoothed_indicators(spark, market), tolerance=0)
