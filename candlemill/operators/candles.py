Shuffle ordinary days once in running_day_bars

Symptom: running_day_bars shuffled about eleven times the size of its ticks.
Evidence: On 6.1 million ticks, four shuffles wrote 695 MB and read 880 MB. Every code's day was cut into one-second pieces, whose 5.3 million totals were shuffled twice and joined back.
Fix: Count the ticks per code and day first, and cut only codes with a day above a quarter of an average shuffle partition. All others lose their copies and get their running values in one shuffle and one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1433 -> 461 s, shuffle 7.49 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.98 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 6696 -> 2483 s, shuffle 46.33 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 11.83 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1402 -> 733 s, shuffle 6.82 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.96 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -13,6 +13,8 @@ from candlemill.schemas import BAR_COLUMNS, PRICES
 
 TRADE_COLUMNS = ("code", "ts", "seq", "price", "qty")
 _LAST_PART = 2**63 - 1
+# A code's day goes to one task only if at least this many such days fit in an average shuffle partition.
+_DAYS_PER_PARTITION = 4
 
 
 def is_usable() -> Column:
@@ -24,9 +26,17 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_usable()).select(*TRADE_COLUMNS)
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """The usable ticks, with those that were delivered several times kept once."""
-    return usable_ticks(ticks).distinct()
+def distinct_ticks(ticks: DataFrame, by_day: bool = False) -> DataFrame:
+    """The usable ticks, with those that were delivered several times kept once.
+
+    ``by_day`` adds ``trade_date`` and finds the copies by sorting each code's day, which must then fit in
+    a task. A window over these days needs no further shuffle or sort.
+    """
+    if not by_day:
+        return usable_ticks(ticks).distinct()
+    dated = usable_ticks(ticks).withColumn("trade_date", date_of("ts"))
+    is_first_copy = F.row_number().over(_through_the_day()) == F.rank().over(_through_the_day())
+    return dated.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
 
 
 def trade_order() -> Column:
@@ -70,10 +80,44 @@ def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
 def running_bars(ticks: DataFrame, slot_seconds: int = 1, auction_piece: int = 1_000_000) -> DataFrame:
     """Each code's unfinished daily bar after every moment at which it traded.
 
-    A busy code's day is too large for one window. Running values are computed within pieces of the
-    day and combined with the totals of its earlier pieces. A piece is a slot of the clock, or a range
-    of trade numbers among the trades at a slot's very start, which is where the auctions lie. The totals
-    of a day then have one row per piece, however many trades it had.
+    A busy code's day is too large for one window and is cut into pieces, which takes four shuffles.
+    The call itself runs a count to find these codes, so that the ticks of all others are shuffled only once.
+    """
+    is_busy = F.col("code").isin(_busy_codes(ticks))
+    in_pieces = _running_bars_in_pieces(ticks.where(is_busy), slot_seconds, auction_piece)
+    return _running_bars_of_whole_days(ticks.where(~is_busy)).unionByName(in_pieces)
+
+
+def _busy_codes(ticks: DataFrame) -> list[str]:
+    """The codes with a day too large for one task. There are fewer than ``shares``, however many the ticks."""
+    shares = _DAYS_PER_PARTITION * int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = usable_ticks(ticks).groupBy("code", date_of("ts")).count()
+    busy = days.where(F.col("count") > days.agg(F.sum("count") / shares).scalar())
+    return sorted({code for (code,) in busy.select("code").collect()})
+
+
+def _running_bars_of_whole_days(ticks: DataFrame) -> DataFrame:
+    so_far = _accumulated(_through_the_day(), 0, "price", "price", "price", "qty", F.expr("price * qty"))
+    running = distinct_ticks(ticks, by_day=True).withColumns(
+        {"so_far": so_far, "next_ts": F.lead("ts").over(_through_the_day())}
+    )
+    return running.where("next_ts IS DISTINCT FROM ts").selectExpr(
+        "code",
+        "ts",
+        "so_far.open",
+        "so_far.high",
+        "so_far.low",
+        "price AS close",
+        "so_far.volume",
+        "so_far.value / so_far.volume AS vwap",
+    )
+
+
+def _running_bars_in_pieces(ticks: DataFrame, slot_seconds: int, auction_piece: int) -> DataFrame:
+    """Running values are computed within pieces of a day and combined with the totals of its earlier pieces.
+
+    A piece is a slot of the clock, or a range of trade numbers among the trades at a slot's very start,
+    which is where the auctions lie. The totals of a day then have one row per piece, however many trades it had.
     """
     piece = ["slot", "code", "part"]
     trades = (
@@ -145,6 +189,11 @@ def earliest_first() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - datetime AS earliness")
 
 
+def _through_the_day() -> WindowSpec:
+    """Each code's ticks of one ``trade_date`` in the order of trading. Only copies of a tick are tied."""
+    return Window.partitionBy("code", "trade_date").orderBy("ts", "seq", "price", "qty")
+
+
 def _accumulated(window: WindowSpec, until: int, *columns: ColumnOrName) -> Column:
     """The running open, high, low, volume and value of five ``columns``, up to the row at offset ``until``."""
     frame = window.rowsBetween(Window.unboundedPreceding, until)
