Keep running_day_bars as it was for ticks without a number

Symptom: With a null seq, running_day_bars gave other rows for a quiet code than for a busy one.
Evidence: In an auction, such ticks form a piece with a bar of its own, which the pass over whole days lacks. A new test showed two bars for the quiet code and three for the busy one, where both had three before.
Fix: The count of ticks also notices a missing number, and all codes are then cut into pieces as before. New tests cover the single shuffle, busy and quiet codes, copies and nulls.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1433 -> 461 s, shuffle 7.49 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.98 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 6696 -> 2483 s, shuffle 46.33 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 11.83 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1402 -> 733 s, shuffle 6.82 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.96 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -83,17 +83,21 @@ def running_bars(ticks: DataFrame, slot_seconds: int = 1, auction_piece: int = 1
     A busy code's day is too large for one window and is cut into pieces, which takes four shuffles.
     The call itself runs a count to find these codes, so that the ticks of all others are shuffled only once.
     """
-    is_busy = F.col("code").isin(_busy_codes(ticks))
-    in_pieces = _running_bars_in_pieces(ticks.where(is_busy), slot_seconds, auction_piece)
-    return _running_bars_of_whole_days(ticks.where(~is_busy)).unionByName(in_pieces)
+    is_cut = _needs_pieces(ticks)
+    in_pieces = _running_bars_in_pieces(ticks.where(is_cut), slot_seconds, auction_piece)
+    return _running_bars_of_whole_days(ticks.where(~is_cut)).unionByName(in_pieces)
 
 
-def _busy_codes(ticks: DataFrame) -> list[str]:
-    """The codes with a day too large for one task. There are fewer than ``shares``, however many the ticks."""
+def _needs_pieces(ticks: DataFrame) -> Column:
+    """Whether a code has a day too large for one task. Fewer than ``shares`` codes can, however many the ticks.
+
+    Ticks without a number form pieces of their own. They are counted under no code, and if there are any, all is cut.
+    """
     shares = _DAYS_PER_PARTITION * int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = usable_ticks(ticks).groupBy("code", date_of("ts")).count()
-    busy = days.where(F.col("count") > days.agg(F.sum("count") / shares).scalar())
-    return sorted({code for (code,) in busy.select("code").collect()})
+    days = usable_ticks(ticks).groupBy(F.expr("if(seq IS NULL, NULL, code) AS code"), date_of("ts")).count()
+    is_busy = F.col("count") > days.agg(F.sum("count") / shares).scalar()
+    codes = {code for (code,) in days.where(is_busy | F.isnull("code")).select("code").collect()}
+    return F.lit(True) if None in codes else F.col("code").isin(sorted(codes))
 
 
 def _running_bars_of_whole_days(ticks: DataFrame) -> DataFrame:
