Find scores and gains of trend_portfolio_backtest in one pass

Symptom: trend_portfolio_backtest shuffled about nine times the size of its input.
Evidence: On 3.7 million bars it wrote 318 MB of shuffle and read 421 MB. It built the series twice, joined it with 8.1 million look-back positions, and read the last joins twice for ranking.
Fix: Pair each close with the editions it bears on inside the task that holds its series, and take score and gain from one aggregate there. The small table of holdings is stored before it is ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 530 s, shuffle 3.90 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 655 -> 516 MB; at 6 GB of input CPU 4022 -> 1319 s, shuffle 31.27 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.18 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 663 -> 663 MB; with hot keys, at 1 GB of input CPU 1027 -> 366 s, shuffle 3.26 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 621 -> 443 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.calendar import broadcast_dates, number_dates, with_latest_date
@@ -18,10 +18,13 @@ def trend_portfolios(stocks: DataFrame, listing: DataFrame, portfolios: int = 5,
     Its trend is the slope of its last ``closes`` over their mean, and it is held until the next edition.
     """
     editions = materialize(number_dates(listing, "edition"), "editions")
-    series = close_ratios(stocks).withColumn("entry", F.row_number().over(in_date_order()))
+    entries = _by_edition(close_ratios(stocks), editions, closes)
+    is_scored = F.expr(f"bool_or(trade_date = edition) AND count_if(is_known) = {closes} AS is_scored")
+    totals = entries.groupBy("edition", "code").agg(_trend_scores(), _gains(), is_scored)
+    scored = totals.where("is_scored").drop("is_scored")
     eligible = to_universe(listing).select("edition", "code").distinct()
-    scored = _trend_scores(series, editions, closes).join(eligible, ["edition", "code"], "left_semi")
-    held = scored.join(_gains(series, editions), ["edition", "code"], "left").fillna(0.0, ["gain"])
+    # Ranking goes over its input twice, the first time to choose the ranges.
+    held = materialize(scored.join(eligible, ["edition", "code"], "left_semi"), "held")
 
     portfolio = F.expr(f"int(({portfolios} * rank - 1) DIV members + 1) AS portfolio")
     groups = _ranked(held).groupBy("edition", portfolio)
@@ -29,20 +32,34 @@ def trend_portfolios(stocks: DataFrame, listing: DataFrame, portfolios: int = 5,
     return groups.agg(F.count("*").alias("holdings"), F.avg("gain").alias("mean_gain")).withColumn("wealth", wealth)
 
 
-def _trend_scores(series: DataFrame, editions: DataFrame, closes: int) -> DataFrame:
-    formed = editions.where("next_day IS NOT NULL").select(F.col("edition").alias("trade_date"))
-    origins = series.where(F.col("entry") >= closes).join(broadcast_dates(formed), "trade_date")
-    entries = f"explode(sequence(entry - {closes - 1}, entry)) AS entry"
-    wanted = origins.selectExpr("code", "trade_date AS edition", entries)
-    score = F.expr("round(regr_slope(close, datediff(trade_date, edition)) / avg(close), 9) AS score")
-    return series.join(wanted, ["code", "entry"]).groupBy("edition", "code").agg(score)
+def _by_edition(series: DataFrame, editions: DataFrame, closes: int) -> DataFrame:
+    """Each entry with every ``edition`` that it bears on, other than the last, at which nothing is bought.
+
+    Its return counts for the latest edition before its date, and its close for all following ones that
+    find it among the last ``closes``. Their numbers are consecutive, so no series has to leave its task.
+    An entry ``is_known`` unless it is dated after the edition; one without a date comes before all others.
+    """
+    dated = with_latest_date(series, F.coalesce("trade_date", F.expr("DATE '0001-01-01'")), editions, "edition")
+    whole_series = in_date_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_no = F.expr("if(trade_date = edition, day_no - 1, day_no)")
+    last_no = F.coalesce(F.lead("day_no", closes - 1).over(in_date_order()), F.max("day_no").over(whole_series))
+    spans = dated.withColumns({"first_no": first_no, "last_no": last_no})
+    numbered = spans.selectExpr(*series.columns, "explode(sequence(first_no, last_no)) AS day_no")
+    formed = editions.where("next_day IS NOT NULL").select("day_no", "edition")
+    paired = numbered.join(broadcast_dates(formed), "day_no")
+    return paired.withColumn("is_known", F.expr("trade_date IS NULL OR trade_date <= edition"))
+
+
+def _trend_scores() -> Column:
+    """The aggregate that gives the slope of the closes up to an edition's date, over their mean."""
+    close = F.when(F.col("is_known"), F.col("close"))
+    return F.round(F.regr_slope(close, F.datediff("trade_date", "edition")) / F.avg(close), 9).alias("score")
 
 
-def _gains(series: DataFrame, editions: DataFrame) -> DataFrame:
-    """Each code's compound plausible return after an edition's date, through that of the next."""
-    moves = series.where(F.abs(F.col("ratio") - 1) <= MAX_PLAUSIBLE_RETURN)
-    dated = with_latest_date(moves, F.date_sub("trade_date", 1), editions, "edition")
-    return dated.groupBy("edition", "code").agg((F.product("ratio") - 1).alias("gain"))
+def _gains() -> Column:
+    """The aggregate that compounds the plausible returns after an edition's date; 0 without any."""
+    is_earned = ~F.col("is_known") & (F.abs(F.col("ratio") - 1) <= MAX_PLAUSIBLE_RETURN)
+    return (F.product(F.when(is_earned, F.col("ratio")).otherwise(1.0)) - 1).alias("gain")
 
 
 def _ranked(held: DataFrame) -> DataFrame:
