@@ -9,7 +9,7 @@ from candlemill import schemas
 from candlemill.functions.times import date_of
 from candlemill.operators.candles import day_candles, final_messages, session_trades
 from candlemill.operators.skew import join_on_hot_keys
-from candlemill.sources.files import materialize
+from candlemill.sources.files import materialize, materialize_measured
 from candlemill.sources.tables import Layout, Table
 
 _BARS = Layout(schemas.DAY_CANDLES, dated_by="trade_date", order=("code", "trade_date"))
@@ -23,11 +23,29 @@ def apply_trade_messages(messages: DataFrame, trading_days: DataFrame, folder: s
     A cancelled high cannot be taken out of a bar, so each trade's final message is kept in ``trades``.
     The bars that the load touches, also by moving a trade away from their date, are rebuilt from
     there. Loads may come in any order and more than once; one that stopped must be applied again.
+    ``messages`` are read once, however costly their source.
     """
     spark = messages.sparkSession
     bars, trades = Table(spark, f"{folder}/bars", _BARS), Table(spark, f"{folder}/trades", _TRADES)
     arriving = messages.where("code IS NOT NULL").select(*trades.schema.names)
-    involved = arriving.unionByName(_stored_versions(trades, arriving)) if trades.partitions else arriving
+    if bars.partitions or trades.partitions:
+        _apply_later_load(bars, trades, arriving, trading_days)
+    else:
+        _store_first_load(bars, trades, arriving, trading_days)
+    return bars
+
+
+def _store_first_load(bars: Table, trades: Table, arriving: DataFrame, trading_days: DataFrame) -> None:
+    """Fill the empty tables. Every bar is new, so there is no need to find out which are affected."""
+    staged = trades.stage(final_messages(arriving))
+    bars.append(day_candles(session_trades(trades.scan(staged), trading_days)))
+    trades.publish(staged)
+
+
+def _apply_later_load(bars: Table, trades: Table, arriving: DataFrame, trading_days: DataFrame) -> None:
+    # Several steps need the load, and each would otherwise pick it out of its whole source again.
+    arriving, (lowest, highest) = materialize_measured(arriving, "arriving", "min(seq)", "max(seq)")
+    involved = arriving.unionByName(_stored_versions(trades, arriving, lowest, highest))
     affected = materialize(involved.select("code", date_of("ts").alias("trade_date")).distinct(), "affected")
 
     days = trades.partitions_of(affected.withColumnRenamed("trade_date", "ts"))
@@ -39,11 +57,9 @@ def apply_trade_messages(messages: DataFrame, trading_days: DataFrame, folder: s
     months = bars.partitions_of(affected)
     bars.replace(bars.read(months).join(affected, _BAR_KEY, "left_anti").unionByName(rebuilt), months)
     trades.publish(staged, days)
-    return bars
 
 
-def _stored_versions(trades: Table, arriving: DataFrame) -> DataFrame:
+def _stored_versions(trades: Table, arriving: DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
     """The stored messages of the arriving trades. Their range of numbers lets the scan skip older days."""
-    lowest, highest = arriving.agg(F.min("seq"), F.max("seq")).first()
     nearby = trades.read().where(F.col("seq").between(lowest, highest))
     return nearby.join(arriving.select("seq", "code").distinct(), ["seq", "code"], "left_semi")
