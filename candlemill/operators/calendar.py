Look up the editions of trend_portfolio_backtest by an integer key

Symptom: The scoring tasks of trend_portfolio_backtest held 17 MB for a look-up of a few years of dates.
Evidence: On 3.7 million bars that stage had the job's peak task memory, 102 MB. Spark gives a broadcast table keyed by dates a whole memory page, but stores integer keys compactly.
Fix: with_latest_date joins on the number of days since 1970. Its other callers get the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 530 s, shuffle 3.90 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 655 -> 516 MB; at 6 GB of input CPU 4022 -> 1319 s, shuffle 31.27 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.18 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 663 -> 663 MB; with hot keys, at 1 GB of input CPU 1027 -> 366 s, shuffle 3.26 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 621 -> 443 MB.

@@ -33,5 +33,7 @@ def with_latest_date(rows: DataFrame, on: Column, numbered: DataFrame, day: str
     in_force = F.sequence(day, F.coalesce(F.date_sub("next_day", 1), day))
     lookup = numbered.select(F.explode(in_force).alias("_day"), day, "day_no")
     last = numbered.agg(F.max(day)).scalar()
-    found = rows.withColumn("_day", F.least(on, last)).join(broadcast_dates(lookup), "_day", "left")
+    # Keyed by dates, the look-up would take a whole page of memory. Spark stores integer keys compactly.
+    lookup = lookup.withColumn("_day", F.unix_date("_day"))
+    found = rows.withColumn("_day", F.unix_date(F.least(on, last))).join(broadcast_dates(lookup), "_day", "left")
     return found.drop("_day").fillna(0, ["day_no"])
