Keep large days of running_day_bars from piling up in one task

Symptom: In running_day_bars, days that each fit in a task could together overfill one and raise its memory.
Evidence: Days are hashed to partitions whole. In a new test with equally large days, the fullest task got about twice the average number of ticks.
Fix: Add up the counted days of each partition, smallest first, and also cut the codes whose days would fill it more than a quarter above the average.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1433 -> 461 s, shuffle 7.49 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.98 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 6696 -> 2483 s, shuffle 46.33 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 11.83 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1402 -> 733 s, shuffle 6.82 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.96 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -13,8 +13,8 @@ from candlemill.schemas import BAR_COLUMNS, PRICES
 
 TRADE_COLUMNS = ("code", "ts", "seq", "price", "qty")
 _LAST_PART = 2**63 - 1
-# A code's day goes to one task only if at least this many such days fit in an average shuffle partition.
-_DAYS_PER_PARTITION = 4
+# As a share of the average shuffle partition: the largest uncut day, and how far such days may overfill a partition.
+_SPARE_ROOM = 0.25
 
 
 def is_usable() -> Column:
@@ -89,14 +89,20 @@ def running_bars(ticks: DataFrame, slot_seconds: int = 1, auction_piece: int = 1
 
 
 def _needs_pieces(ticks: DataFrame) -> Column:
-    """Whether a code has a day too large for one task. Fewer than ``shares`` codes can, however many the ticks.
+    """Whether a code has a day too large for one task, alone or on top of the smaller days in its partition.
 
+    Only the largest few days of a partition can be, so the list of these codes is short however many the ticks.
     Ticks without a number form pieces of their own. They are counted under no code, and if there are any, all is cut.
     """
-    shares = _DAYS_PER_PARTITION * int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = usable_ticks(ticks).groupBy(F.expr("if(seq IS NULL, NULL, code) AS code"), date_of("ts")).count()
-    is_busy = F.col("count") > days.agg(F.sum("count") / shares).scalar()
-    codes = {code for (code,) in days.where(is_busy | F.isnull("code")).select("code").collect()}
+    partitions = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day = [F.expr("if(seq IS NULL, NULL, code) AS code"), date_of("ts").alias("trade_date")]
+    days = usable_ticks(ticks).groupBy(*day).count()
+    shares = days.withColumn("share", F.col("count") / days.agg(F.sum("count") / partitions).scalar())
+    # This is the partition to which Spark's shuffle by code and date sends the day.
+    of_partition = Window.partitionBy(F.pmod(F.hash("code", "trade_date"), partitions))
+    filled = shares.withColumn("filled", F.sum("share").over(of_partition.orderBy("share", "code", "trade_date")))
+    cut = filled.where(f"share > {_SPARE_ROOM} OR filled > {1 + _SPARE_ROOM} OR code IS NULL")
+    codes = {code for (code,) in cut.select("code").collect()}
     return F.lit(True) if None in codes else F.col("code").isin(sorted(codes))
 
 

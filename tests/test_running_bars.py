@@ -9,6 +9,7 @@ from candlemill.operators.candles import running_bars
 from candlemill.queries import trades
 from candlemill.sources.dataset import read_table
 from tests.support import assert_same_rows, at, frame, plan_of, run_sql, settings
+from tests.test_scaling import largest_share
 
 
 def test_the_ticks_of_ordinary_days_are_shuffled_and_sorted_once(spark, sample):
@@ -22,6 +23,19 @@ def test_the_pieces_of_a_busy_code_and_their_totals_share_one_scan(spark, sample
     assert plan.count("FileScan") == 2 and "ReusedExchange" in plan
 
 
+def test_days_that_each_fit_in_a_task_do_not_overfill_one_together(spark):
+    ticks = spark.range(20_000).selectExpr(
+        "string(100000 + id % 50) AS code",
+        "TIMESTAMP_NTZ '2025-03-13 09:00' + id * INTERVAL '1' SECOND AS ts",
+        "id AS seq",
+        "1D AS price",
+        "1D AS qty",
+    )
+    fixed = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, fixed):
+        assert largest_share(running_bars(ticks)) <= 1.25 / 12
+
+
 @pytest.mark.parametrize("partitions", [1, 16, 400])
 def test_bars_do_not_depend_on_how_many_codes_are_busy(spark, awkward, partitions):
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
